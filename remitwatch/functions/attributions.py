@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.functions.text import signed_text
 from remitwatch.schemas import VENDOR_FEATURES
 
@@ -28,13 +29,13 @@ DISPLAY_NAMES = {
 
 def feature_display_name(feature: Column) -> Column:
     """A feature's title; unknown names pass through."""
-    titles = F.map_from_arrays(F.lit(list(DISPLAY_NAMES)), F.lit(list(DISPLAY_NAMES.values())))
+    titles = constant(DISPLAY_NAMES, "map<string,string>")
     return F.coalesce(F.try_element_at(titles, feature), feature)
 
 
 def feature_number(feature: Column) -> Column:
     """A vendor feature's place in the model's input, from 1; unknown names come after all of them."""
-    place = F.array_position(F.lit(list(VENDOR_FEATURES)), feature)
+    place = F.array_position(constant(VENDOR_FEATURES), feature)
     return F.when(place > 0, place).otherwise(len(VENDOR_FEATURES) + 1).cast("int")
 
 

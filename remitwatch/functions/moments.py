@@ -26,6 +26,18 @@ def amount_sums(cents: Column) -> list[Column]:
     return [total.alias(name) for name, total in zip(SUM_COLUMNS, sums, strict=True)]
 
 
+def array_sums(cents: Column) -> Column:
+    """The same three sums of an array of cents, as a struct."""
+
+    def add(sums: Column, value: Column) -> Column:
+        terms = (F.lit(1), value, value.cast("decimal(12,0)") * value)
+        return F.struct(*((sums[name] + term).alias(name) for name, term in zip(SUM_COLUMNS, terms, strict=True)))
+
+    types = ("bigint", "decimal(38,0)", "decimal(38,0)")
+    zeros = F.struct(*(F.lit(0).cast(kind).alias(name) for name, kind in zip(SUM_COLUMNS, types, strict=True)))
+    return F.aggregate(cents, zeros, add)
+
+
 def _mean_in_cents() -> tuple[Column, Column, Column]:
     """The mean's whole part, the remainder of that division, and the mean's fractional part."""
     count, total = F.nullif(F.col("amount_count"), F.lit(0)), F.col("cents_total")

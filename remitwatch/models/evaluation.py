@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import or_zero, rate, safe_ratio
-from remitwatch.models.risk_forest import fit_forest, predict
+from remitwatch.models.risk_forest import RiskForest
 from remitwatch.operators.joins import union_all
 from remitwatch.operators.ordering import number_within
 from remitwatch.policy import RISK_LABELS
 from remitwatch.session import concurrently
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import materialize, scratch_folder
 
 FOLDS = 5
 
@@ -99,14 +99,14 @@ def stratified_folds(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     """One row per fold: its sizes and the macro F1 of a forest, with class weights of its own, fitted to the rest."""
-    dealt = materialize(stratified_folds(examples, folds))
+    spark, dealt = examples.sparkSession, materialize(stratified_folds(examples, folds))
 
     def hold_out(fold: int) -> DataFrame:
-        forest = fit_forest(dealt.filter(F.col("fold") != fold))
-        confusion = confusion_matrix(predict(forest, dealt.filter(F.col("fold") == fold)))
+        forest = RiskForest.fit(dealt.filter(F.col("fold") != fold), scratch_folder(spark, "fold"))
+        confusion = confusion_matrix(forest.predict(dealt.filter(F.col("fold") == fold)))
         return materialize(confusion.withColumn("fold", F.lit(fold)))
 
-    confusions = union_all(concurrently(examples.sparkSession, [partial(hold_out, fold) for fold in range(folds)]))
+    confusions = union_all(concurrently(spark, [partial(hold_out, fold) for fold in range(folds)]))
     vendors = F.col("vendor_count")
     sizes = confusions.groupBy("fold").agg(
         (dealt.count() - F.sum(vendors)).alias("train_count"),

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.attributions import feature_number, top_drivers
-from remitwatch.models.risk_forest import VendorRiskModel, feature_array
-from remitwatch.models.shapley import Leaves, leaves_of, shapley_values
+from remitwatch.functions.constants import constant
+from remitwatch.models.risk_forest import VendorRiskModel, feature_columns
 from remitwatch.policy import HIGH
 from remitwatch.schemas import VENDOR_FEATURES
 from remitwatch.sources.scratch import materialize
@@ -24,43 +22,17 @@ def high_risk_profiles(profiles: DataFrame, summary: DataFrame) -> DataFrame:
     return profiles.join(high, "vendor_id")
 
 
-def forest_leaves(model: VendorRiskModel, target: str = HIGH) -> Leaves:
-    """The forest's leaves for one class. Their number is bounded by the trees and their depth, not by the data."""
-    nodes = model.nodes().select(
-        F.col("treeID").alias("tree"),
-        "id",
-        F.col("leftChild").alias("left"),
-        F.col("rightChild").alias("right"),
-        F.col("split.featureIndex").alias("feature"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.aggregate("impurityStats", F.lit(0.0), lambda total, weight: total + weight).alias("weight"),
-        F.col("impurityStats")[model.classes.index(target)].alias("target_weight"),
-    )
-    table = nodes.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
-    return leaves_of({name: table[name].to_numpy() for name in table.column_names}, len(VENDOR_FEATURES))
-
-
 def explain_risk(model: VendorRiskModel, profiles: DataFrame, target: str = HIGH) -> DataFrame:
     """Add ``base_value`` and ``attributions``, each feature's part in the probability of ``target``, to 6 places."""
-    spark, leaves, width = profiles.sparkSession, forest_leaves(model, target), len(VENDOR_FEATURES)
-
-    @F.arrow_udf("array<double>")
-    def attribute(features: pa.Array) -> pa.Array:
-        values = shapley_values(leaves, np.asarray(features.flatten()).reshape(-1, width))
-        return pa.ListArray.from_arrays(np.arange(0, values.size + 1, width), values.ravel())
-
     vendors = materialize(model.features(profiles))
-    tasks = max(spark.sparkContext.defaultParallelism, vendors.count() // VENDORS_PER_TASK)
-    named = F.zip_with(
-        F.lit(list(VENDOR_FEATURES)),
-        "attributions",
+    tasks = max(profiles.sparkSession.sparkContext.defaultParallelism, vendors.count() // VENDORS_PER_TASK)
+    attributions = F.zip_with(
+        constant(VENDOR_FEATURES),
+        model.forest.shapley_values(target),
         lambda name, value: F.struct(name.alias("name"), F.round(value, 6).alias("attribution")),
     )
-    return materialize(
-        vendors.repartition(tasks, "vendor_id")
-        .withColumn("attributions", attribute(feature_array()))
-        .withColumns({"attributions": named, "base_value": F.lit(leaves.base_value())})
-    )
+    explanation = {"attributions": attributions, "base_value": F.lit(model.forest.base_value(target))}
+    return materialize(vendors.repartition(tasks, "vendor_id").withColumns(explanation))
 
 
 def explanation_rows(explained: DataFrame) -> DataFrame:
@@ -69,7 +41,7 @@ def explanation_rows(explained: DataFrame) -> DataFrame:
     return ranked.select(
         "vendor_id",
         F.col("entry.name").alias("feature"),
-        F.element_at(feature_array(), feature_number(F.col("entry.name"))).alias("feature_value"),
+        F.element_at(F.array(*feature_columns()), feature_number(F.col("entry.name"))).alias("feature_value"),
         "entry.attribution",
         (F.col("place") + 1).alias("driver_rank"),
         "base_value",

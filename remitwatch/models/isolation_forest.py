@@ -71,8 +71,7 @@ class IsolationForestModel(Model, HasInputCols, DefaultParamsReadable, DefaultPa
             index = LeafIndex(leaves)
             for batch in batches:
                 columns = batch if isinstance(batch, tuple) else (batch,)
-                path_lengths = index.total_outputs([np.asarray(column) for column in columns])[:, 0]
-                yield pa.array(np.exp2(-path_lengths / expected_total))
+                yield pa.array(np.exp2(-index.total_outputs(columns)[:, 0] / expected_total))
 
         return isolation_score(*(Scale(*scale).applied() for scale in self.getOrDefault(self.scales)))
 
@@ -116,11 +115,12 @@ class IsolationForest(Estimator, HasInputCols, HasSeed, DefaultParamsReadable, D
         tree_count, max_depth = self.getOrDefault(self.numTrees), math.ceil(math.log2(sample_size))
         # So many more than needed that no tree will ever be offered too few.
         offered = 2 * sample_size + 100
-        pool_size = min(size, tree_count * offered)
+        pool_size = min(size, max(tree_count * sample_size, offered))
         offers = (
-            points.filter(with_chance(pool_size / size, lot(seed, "pool", key)))
+            points.withColumn("lot", lot(seed, "pool", key))
+            .filter(with_chance(pool_size / size, F.col("lot")))
             .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(tree_count))))
-            .select("tree", lot(seed, "tree", key, "tree").alias("lot"), *features)
+            .select("tree", F.xxhash64("lot", "tree").alias("lot"), *features)
             .filter(with_chance(offered / pool_size, F.col("lot")))
         )
 

@@ -7,9 +7,11 @@ those sets intersect are the row's leaves (after Lucchese et al., "QuickScorer",
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from remitwatch.session import ship_with_tasks
 
@@ -52,7 +54,7 @@ class LeafIndex:
                 np.bitwise_xor.at(switches, (np.searchsorted(edges, bound) + 1, word), 1 << bit.astype(np.uint64))
             self._features.append((edges, np.bitwise_xor.accumulate(switches)))
 
-    def total_outputs(self, columns: list[np.ndarray]) -> np.ndarray:
+    def total_outputs(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """For each row, the sum over all trees of its leaf's outputs."""
         lookups = [
             (fitting, np.searchsorted(edges, column))
@@ -67,3 +69,8 @@ class LeafIndex:
             slots = self._word_starts + np.bitwise_count(reached - 1)
             totals[rows] = self._outputs.take(slots, axis=1).sum(axis=2).T
         return totals
+
+
+def as_list_array(matrix: np.ndarray) -> pa.Array:
+    """A matrix as an Arrow column with one array per row."""
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1]), matrix.ravel())

@@ -30,17 +30,21 @@ class ModelRegistry:
     def _store(self, name: str) -> TableStore:
         return TableStore(self.spark, f"{self.root}/{name}")
 
+    def new_location(self, name: str) -> str:
+        """A folder to save a model in. It counts for nothing until it is registered."""
+        return f"{self.root}/{name}/versions/{unique_name('model')}"
+
     def register(
         self,
         name: str,
-        model: IsolationForestModel | VendorRiskModel,
+        location: str,
         params: Mapping[str, Any],
         metrics: Mapping[str, float | None],
         reports: Mapping[str, DataFrame] | None = None,
     ) -> int:
-        """Save a model as the next version, then log its run and promote it in one step. Returns the version."""
-        store, folder = self._store(name), f"versions/{unique_name('model')}"
-        model.save(f"{store.root}/{folder}")
+        """Make the model in a ``new_location`` the next version, log its run and promote it, all in one step."""
+        store = self._store(name)
+        folder = location.removeprefix(f"{store.root}/")
         folders = [*store.latest().notes.get("versions", []), folder]
         version = len(folders)
         store.publish(

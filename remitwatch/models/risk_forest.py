@@ -3,18 +3,25 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.functions.numbers import round_to_scale
+from remitwatch.models.leaf_boxes import LeafIndex, as_list_array
+from remitwatch.models.saved_trees import read_leaves
+from remitwatch.models.shapley import WeightedLeaves, shapley_totals
 from remitwatch.operators.features import vendor_features
 from remitwatch.policy import HIGH, LOW, RISK_LABELS, SEED
 from remitwatch.schemas import VENDOR_FEATURES
-from remitwatch.session import concurrently, small_table
+from remitwatch.session import small_table
 from remitwatch.sources import files
 
 # The forest's classes by index. On equal probabilities the earlier one wins.
@@ -31,14 +38,15 @@ FOREST_PARAMS = {
 }
 
 # MLlib draws its bootstrap samples per partition, so their number must follow from the data, not the cluster.
-_MIN_PARTITIONS = 8
-_VENDORS_PER_PARTITION = 200_000
+# Each partition also sends a histogram per node, so small inputs get only a few.
+_VENDORS_PER_SMALL_PARTITION, _SMALL_PARTITIONS = 500, 8
+_VENDORS_PER_PARTITION = 50_000
 # Weights are multiples of this step, which makes their sums exact in any order.
 _WEIGHT_STEP = 2.0**-20
 
 
-def feature_array() -> Column:
-    return F.array(*(F.col(name).cast("double") for name in VENDOR_FEATURES))
+def feature_columns() -> list[Column]:
+    return [F.col(name).cast("double") for name in VENDOR_FEATURES]
 
 
 def class_sizes(labelled: DataFrame) -> dict[str, int]:
@@ -55,27 +63,24 @@ def balanced_class_weights(labelled: DataFrame, sizes: dict[str, int]) -> DataFr
     return labelled.withColumns({"class_size": class_size.cast("bigint"), "weight": mean_size / class_size})
 
 
-def fit_forest(examples: DataFrame) -> RandomForestClassificationModel:
-    """Fit the class-weighted forest to stored rows of ``vendor_id``, the features and ``risk_label``.
-
-    The same rows give the same forest, whatever their order and partitioning.
-    """
+def _training_instances(examples: DataFrame) -> DataFrame:
+    """Label, weight and feature vector, in an order and partitioning that depend on the rows alone."""
     sizes = class_sizes(examples)
     if not any(sizes.values()):
-        return fit_forest(_neutral_example(examples.sparkSession))
-    partitions = max(_MIN_PARTITIONS, math.ceil(sum(sizes.values()) / _VENDORS_PER_PARTITION))
-    label = (F.array_position(F.lit(list(CLASSES)), F.col("risk_label")) - 1).cast("double")
-    instances = (
+        return _training_instances(_neutral_example(examples.sparkSession))
+    vendors = sum(sizes.values())
+    partitions = max(min(vendors / _VENDORS_PER_SMALL_PARTITION, _SMALL_PARTITIONS), vendors / _VENDORS_PER_PARTITION)
+    label = (F.array_position(constant(CLASSES), F.col("risk_label")) - 1).cast("double")
+    return (
         balanced_class_weights(examples, sizes)
-        .repartition(partitions, "vendor_id")
+        .repartition(math.ceil(partitions), "vendor_id")
         .sortWithinPartitions("vendor_id")
         .select(
             label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}),
             (F.round(F.col("weight") / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight"),
-            array_to_vector(feature_array()).alias("features"),
+            array_to_vector(F.array(*feature_columns())).alias("features"),
         )
     )
-    return RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **FOREST_PARAMS).fit(instances)
 
 
 def _neutral_example(spark: SparkSession) -> DataFrame:
@@ -84,62 +89,104 @@ def _neutral_example(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.lit("").alias("vendor_id"), F.lit(LOW).alias("risk_label"), *features)
 
 
-def predict(forest: RandomForestClassificationModel, rows: DataFrame, classes: tuple[str, ...] = CLASSES) -> DataFrame:
-    """Add ``risk_score``, the probability of high risk, and ``predicted_label`` to rows with the features."""
-    voter = forest.copy({forest.rawPredictionCol: "", forest.predictionCol: ""})
-    voted = voter.transform(rows.withColumn("features", array_to_vector(feature_array())))
-    chances = F.col("probability")
-    winner = F.array_position(chances, F.array_max(chances)).cast("int")
-    return voted.withColumn("probability", vector_to_array("probability")).select(
-        *rows.columns,
-        round_to_scale(chances[classes.index(HIGH)]).alias("risk_score"),
-        F.element_at(F.lit(list(classes)), winner).alias("predicted_label"),
-    )
+@dataclass(frozen=True)
+class RiskForest:
+    """A forest that MLlib fitted and saved, read back as leaves.
+
+    Predictions and explanations both come from those leaves, in Arrow batches. The predictions equal
+    those of MLlib's ``transform``, which walks the trees row by row and takes many times as long.
+    """
+
+    leaves: WeightedLeaves
+    classes: list[str]
+    importances: list[float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, location: str) -> RiskForest:
+        """Fit to stored rows of ``vendor_id``, the features and ``risk_label``, and save in a new folder."""
+        estimator = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **FOREST_PARAMS)
+        forest = estimator.fit(_training_instances(examples))
+        forest.save(f"{location}/forest")
+        facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": list(forest.featureImportances.toArray())}
+        files.create_json(examples.sparkSession, f"{location}/forest.json", facts)
+        return cls.load(examples.sparkSession, location)
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> RiskForest:
+        facts = files.read_json(spark, f"{location}/forest.json")
+        if tuple(facts.pop("features")) != VENDOR_FEATURES:
+            raise ValueError(f"The forest in {location} was trained on other features")
+        return cls(read_leaves(spark, f"{location}/forest", len(VENDOR_FEATURES)), **facts)
+
+    @property
+    def tree_count(self) -> int:
+        return len(np.unique(self.leaves.tree))
+
+    def probabilities(self) -> Column:
+        """Each class's probability, in the order of ``classes``, for rows with the features."""
+        leaves, tree_count = self.leaves, self.tree_count
+
+        @F.arrow_udf("array<double>")
+        def class_probabilities(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            index = LeafIndex(leaves)
+            for columns in batches:
+                yield as_list_array(index.total_outputs(columns) / tree_count)
+
+        return class_probabilities(*feature_columns())
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``risk_score``, the probability of high risk, and ``predicted_label`` to rows with the features."""
+        chances = F.col("_chances")
+        winner = F.array_position(chances, F.array_max(chances)).cast("int")
+        return rows.withColumn("_chances", self.probabilities()).select(
+            *rows.columns,
+            round_to_scale(chances[self.classes.index(HIGH)]).alias("risk_score"),
+            F.element_at(constant(self.classes), winner).alias("predicted_label"),
+        )
+
+    def base_value(self, target: str) -> float:
+        """The probability of a class when nothing is known about the vendor."""
+        return self.leaves.base_total(self.classes.index(target)) / self.tree_count
+
+    def shapley_values(self, target: str) -> Column:
+        """Each feature's part in the distance from ``base_value`` to the row's probability of a class."""
+        leaves, tree_count, output = self.leaves, self.tree_count, self.classes.index(target)
+
+        @F.arrow_udf("array<double>")
+        def shapley_values(*columns: pa.Array) -> pa.Array:
+            return as_list_array(shapley_totals(leaves, output, np.column_stack(columns)) / tree_count)
+
+        return shapley_values(*feature_columns())
 
 
 @dataclass(frozen=True)
 class VendorRiskModel:
     """A forest and its category codes. They are saved together, so a new category cannot shift the codes under it."""
 
-    forest: RandomForestClassificationModel
+    forest: RiskForest
     codes: DataFrame
-    classes: tuple[str, ...] = CLASSES
-    location: str | None = None
 
-    def save(self, location: str) -> None:
-        spark = self.codes.sparkSession
-        concurrently(
-            spark, [lambda: self.forest.save(f"{location}/forest"), lambda: self.codes.write.parquet(f"{location}/codes")]
-        )
-        files.create_json(spark, f"{location}/names.json", {"classes": self.classes, "features": VENDOR_FEATURES})
+    @classmethod
+    def fit(cls, examples: DataFrame, codes: DataFrame, location: str) -> VendorRiskModel:
+        codes.write.parquet(f"{location}/codes")
+        return cls(RiskForest.fit(examples, location), codes)
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> VendorRiskModel:
-        names = files.read_json(spark, f"{location}/names.json")
-        if tuple(names["features"]) != VENDOR_FEATURES:
-            raise ValueError(f"The model in {location} was trained on other features: {names['features']}")
-        forest = RandomForestClassificationModel.load(f"{location}/forest")
         codes = spark.read.schema("category string, category_encoded int").parquet(f"{location}/codes")
-        return cls(forest, codes, tuple(names["classes"]), location)
+        return cls(RiskForest.load(spark, location), codes)
 
     def features(self, profiles: DataFrame) -> DataFrame:
         return vendor_features(profiles, self.codes)
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Add ``risk_score`` and ``predicted_label`` to vendor profiles."""
-        predicted = predict(self.forest, self.features(profiles), self.classes)
-        return predicted.select(*profiles.columns, "risk_score", "predicted_label")
-
-    def nodes(self) -> DataFrame:
-        """The trees' nodes as MLlib stores them; it has no other way to show them to Python."""
-        if self.location is None:
-            raise ValueError("Only a model that was loaded from storage can list its nodes")
-        return self.codes.sparkSession.read.parquet(f"{self.location}/forest/data").select("treeID", "nodeData.*")
+        return self.forest.predict(self.features(profiles)).select(*profiles.columns, "risk_score", "predicted_label")
 
     def feature_importances(self) -> DataFrame:
         """Each feature's share of the impurity that the trees remove, with its place by that share."""
-        shares = self.forest.featureImportances.toArray().tolist()
+        shares = self.forest.importances
         ranked = sorted(range(len(shares)), key=lambda index: -shares[index])
-        rows = [(VENDOR_FEATURES[index], index + 1, shares[index], place) for place, index in enumerate(ranked, start=1)]
+        rows = [(VENDOR_FEATURES[index], index + 1, shares[index], place + 1) for place, index in enumerate(ranked)]
         schema = "feature string, feature_no int, importance double, position int"
-        return small_table(self.codes.sparkSession, rows, schema).coalesce(1)
+        return small_table(self.codes.sparkSession, rows, schema)

@@ -40,7 +40,7 @@ def standardize(rows: DataFrame, scales: Sequence[Scale]) -> DataFrame:
 
 
 def scales_to_table(spark: SparkSession, scales: Sequence[Scale]) -> DataFrame:
-    return small_table(spark, scales, "feature string, mean double, deviation double").coalesce(1)
+    return small_table(spark, scales, "feature string, mean double, deviation double")
 
 
 def scales_from_table(one_row_per_feature: DataFrame) -> list[Scale]:

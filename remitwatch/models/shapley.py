@@ -1,18 +1,19 @@
 """Exact path-dependent Shapley values of a forest for one batch of rows (Lundberg et al., 2020).
 
-A leaf is a box with one interval per feature. If a feature is known, a row passes it fully or not at
-all; if it is absent, the row passes with the share of training weight that went the leaf's way. The
-leaf adds its value times the product of those factors. For such a product, a feature's Shapley value
-is the integral over t from 0 to 1 of its marginal effect when each other feature is known with chance
-t (Owen, 1972). The integrand is a polynomial, so a few Gauss-Legendre points give it exactly.
+If a feature is known, a row passes a leaf's interval on it fully or not at all; if it is absent, the
+row passes with the share of training weight that went the leaf's way. The leaf adds its output times
+the product of those factors. For such a product, a feature's Shapley value is the integral over t
+from 0 to 1 of its marginal effect when each other feature is known with chance t (Owen, 1972). The
+integrand is a polynomial, so a few Gauss-Legendre points give it exactly.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 
+from remitwatch.models.leaf_boxes import LeafBoxes
 from remitwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,46 +22,28 @@ ship_with_tasks(__name__)
 _PAIRS_PER_STEP = 8_192
 
 
-class Leaves(NamedTuple):
-    """Per leaf: its share of the forest's output, and per feature its interval and its passing weight."""
+@dataclass(frozen=True)
+class WeightedLeaves(LeafBoxes):
+    """Leaves that know, per feature, the share of training weight ``passing`` the splits on their path."""
 
-    value: np.ndarray
-    above: np.ndarray
-    up_to: np.ndarray
     passing: np.ndarray
 
-    def base_value(self) -> float:
-        """The forest's output with every feature absent."""
-        return float(self.value @ self.passing.prod(axis=1))
+    def base_total(self, output: int) -> float:
+        """The sum over all trees of one output, with every feature absent."""
+        return float(self.outputs[:, output] @ self.passing.prod(axis=1))
 
 
-def leaves_of(nodes: dict[str, np.ndarray], feature_count: int) -> Leaves:
-    """Turn nodes, sorted by tree and then by their ``id`` within it, into leaf boxes, one level at a time."""
-    shape, weight = (len(nodes["id"]), feature_count), nodes["weight"]
-    above, up_to, passing = np.full(shape, -np.inf), np.full(shape, np.inf), np.ones(shape)
-    roots = level = np.flatnonzero((nodes["id"] == 0) & (weight > 0))
-    while len(parents := level[nodes["left"][level] >= 0]):
-        feature, threshold = nodes["feature"][parents], nodes["threshold"][parents]
-        left, right = (parents - nodes["id"][parents] + nodes[side][parents] for side in ("left", "right"))
-        for children in (left, right):
-            above[children], up_to[children], passing[children] = above[parents], up_to[parents], passing[parents]
-            passing[children, feature] *= weight[children] / weight[parents]
-        up_to[left, feature] = np.minimum(up_to[left, feature], threshold)
-        above[right, feature] = np.maximum(above[right, feature], threshold)
-        level = np.concatenate([left, right])
-    counted = (nodes["left"] < 0) & (nodes["target_weight"] > 0)
-    value = nodes["target_weight"][counted] / weight[counted] / len(roots)
-    return Leaves(value, above[counted], up_to[counted], passing[counted])
-
-
-def shapley_values(leaves: Leaves, rows: np.ndarray) -> np.ndarray:
-    """One value per row and feature. With ``base_value`` they add up to the forest's output."""
+def shapley_totals(leaves: WeightedLeaves, output: int, rows: np.ndarray) -> np.ndarray:
+    """One value per row and feature. With ``base_total`` they add up to the row's output, summed over all trees."""
     points, weights = np.polynomial.legendre.leggauss((rows.shape[1] + 1) // 2)
     chance, weights = (points + 1) / 2, weights / 2
+    counted = leaves.outputs[:, output] != 0
+    parts = [part[counted] for part in (leaves.outputs[:, output], leaves.above, leaves.up_to, leaves.passing)]
+
     columns, totals = np.ascontiguousarray(rows.T), np.zeros(rows.shape[::-1])
     step = max(_PAIRS_PER_STEP // max(len(rows), 1), 1)
-    for start in range(0, len(leaves.value), step):
-        value, above, up_to, passing = (part[start : start + step, ..., None] for part in leaves)
+    for start in range(0, counted.sum(), step):
+        value, above, up_to, passing = (part[start : start + step, ..., None] for part in parts)
         inside = ((above < columns) & (columns <= up_to)).astype(float)
         # A feature's expected factor at each chance, for a row outside and a row inside its interval.
         if_outside = (1 - chance) * passing

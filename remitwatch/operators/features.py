@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import or_zero, without_noise
 from remitwatch.functions.rules import encode_credit_tier
-from remitwatch.operators.joins import lookup
+from remitwatch.operators.joins import hot_keys, lookup, salted_lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.patterns import VENDOR_DAY, vendor_days
 from remitwatch.operators.warehouse import enrich_payments
@@ -22,8 +24,8 @@ def vendor_amount_moments(payments: DataFrame) -> DataFrame:
     return sums.select("vendor_id", mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation"))
 
 
-def attach_vendor_moments(payments: DataFrame, moments: DataFrame) -> DataFrame:
-    return lookup(payments, moments, ["vendor_id"])
+def attach_vendor_moments(payments: DataFrame, moments: DataFrame, hot_vendors: Sequence[str]) -> DataFrame:
+    return salted_lookup(payments, moments, "vendor_id", "payment_id", hot_vendors)
 
 
 def amount_zscore() -> Column:
@@ -61,8 +63,9 @@ def impute_payment_features(rows: DataFrame) -> DataFrame:
 def payment_features(payments: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame:
     """Each payment's id, the ``carried`` columns and the six features of the outlier model."""
     enriched = enrich_payments(use_all_cores(payments), invoices)
-    in_context = with_daily_payment_count(attach_vendor_moments(enriched, vendor_amount_moments(payments)), payments)
-    return impute_payment_features(in_context).select("payment_id", *carried, *PAYMENT_FEATURES)
+    measured = attach_vendor_moments(enriched, vendor_amount_moments(payments), hot_keys(payments, "vendor_id"))
+    complete = impute_payment_features(with_daily_payment_count(measured, payments))
+    return complete.select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
 def scoring_features(payments: DataFrame, invoices: DataFrame) -> DataFrame:

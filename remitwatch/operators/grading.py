@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitwatch.functions.attributions import top_drivers
-from remitwatch.functions.dates import month_of
+from remitwatch.functions.dates import days_since, month_of
 from remitwatch.functions.numbers import exact_ratio, or_zero, safe_ratio
 from remitwatch.functions.rules import rule_risk_label, signal_points
 from remitwatch.operators.warehouse import payment_tallies, vendor_profiles, with_behaviour
@@ -101,10 +101,14 @@ def monthly_grades(enriched: DataFrame, vendors: DataFrame, first_month: date, l
             "holds_until": F.coalesce(F.add_months(F.lead("month").over(history), -1), last),
         }
     )
-    every_month = cumulative.withColumn(
-        "month", F.explode(F.sequence("month", "holds_until", F.expr("INTERVAL 1 MONTH")))
-    ).withColumn("as_of", F.last_day("month"))
-    graded = apply_rules(with_behaviour(every_month, F.col("as_of")))
+    # Until a vendor is paid again, only the days since its last payment change.
+    every_month = (
+        with_behaviour(cumulative, F.last_day("month"))
+        .withColumn("month", F.explode(F.sequence("month", "holds_until", F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("as_of", F.last_day("month"))
+        .withColumn("days_since_last_payment", days_since("last_payment_date", F.col("as_of")))
+    )
+    graded = apply_rules(every_month)
     previous_label = F.lag("risk_label").over(history).alias("previous_label")
     return graded.select("vendor_id", "as_of", *MEASURES, *GRADE, previous_label)
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key counts as hot from this share of the rows on.
+HOT_SHARE = 0.02
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
@@ -26,6 +29,25 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """Every hot key, and perhaps a few others: at most ``1 / HOT_SHARE``, found in one scan without a shuffle."""
+    return rows.dropna(subset=key).freqItems([key], HOT_SHARE).first()[0]
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, hot: Sequence) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per key, spreading null and ``hot`` keys over all partitions.
+
+    This is for joins whose skew is the rule, such as payments to their vendor: it does not wait for a
+    partition to outgrow adaptive execution's thresholds. Only the hot keys' table rows are copied.
+    """
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.col(key).isin(list(hot))
+    row_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
+    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(table_salts))
+    return rows.withColumn("_salt", row_salt).join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values are among ``keys``, null being equal to null."""
     return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.functions.numbers import or_zero
 from remitwatch.operators.joins import lookup
-from remitwatch.session import small_table
 from remitwatch.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -27,13 +27,12 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     local_numbers = {"_partition": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(local_numbers))
 
-    shifts, next_number = [], 1
+    shifts, next_number = {}, 1
     for partition, first, size in sorted(placed.groupBy("_partition").agg(F.min(name), F.count("*")).collect()):
-        shifts.append((partition, next_number - first))
+        shifts[partition] = next_number - first
         next_number += size
-    one_row_per_partition = F.broadcast(small_table(rows.sparkSession, shifts, "_partition int, _shift bigint"))
-    shifted = placed.join(one_row_per_partition, "_partition")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_partition", "_shift")
+    shift_of = constant([shifts.get(partition) for partition in range(max(shifts, default=0) + 1)], "array<bigint>")
+    return placed.withColumn(name, F.col(name) + shift_of[F.col("_partition")]).drop("_partition")
 
 
 def restart_numbering(numbered: DataFrame, number: str, group: Sequence[str], name: str) -> DataFrame:

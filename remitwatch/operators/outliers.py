@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.functions.moments import SUM_COLUMNS, amount_deviation, amount_sums, in_cents, mean_amount, usual_range
 from remitwatch.functions.numbers import or_zero, scale_to_unit
 from remitwatch.operators.features import amount_zscore, attach_vendor_moments, vendor_amount_moments
-from remitwatch.operators.joins import lookup, union_all
+from remitwatch.operators.joins import hot_keys
 from remitwatch.operators.quantiles import exact_quantile
 from remitwatch.policy import CONTAMINATION
 from remitwatch.sources.scratch import materialize
@@ -21,7 +20,7 @@ SKETCH_ACCURACY = 5_000
 
 def with_outlier_score(payments: DataFrame) -> DataFrame:
     """Add ``outlier_score``: the size of the amount's z-score within its vendor, to 6 places."""
-    scored = attach_vendor_moments(payments, vendor_amount_moments(payments))
+    scored = attach_vendor_moments(payments, vendor_amount_moments(payments), hot_keys(payments, "vendor_id"))
     return scored.select(*payments.columns, F.round(F.abs(amount_zscore()), 6).alias("outlier_score"))
 
 
@@ -68,54 +67,3 @@ def approximate_cutoffs(rows: DataFrame, features: Sequence[str], contamination:
         for name, cutoff in zip(features, cutoffs, strict=True)
     ]
     return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def trimmed_baselines(payments: DataFrame, deviations: float = 3.0, max_rounds: int = 5) -> DataFrame:
-    """Each vendor's mean and deviation after repeatedly dropping the amounts too far from the mean.
-
-    What a vendor keeps is always a range of amounts, so its whole state is that range and three exact
-    sums. A pass aggregates only the amounts that newly fall outside and subtracts them. Vendors that
-    drop nothing are settled and leave the loop.
-    """
-    amounts = payments.select("vendor_id", in_cents("amount").alias("cents")).dropna()
-    active = materialize(
-        amounts.groupBy("vendor_id")
-        .agg(*amount_sums(F.col("cents")), F.min("cents").alias("lowest"), F.max("cents").alias("highest"))
-        .withColumns({"dropped_count": F.lit(0).cast("bigint"), "rounds": F.lit(0)})
-    )
-    settled = []
-    for completed in range(max_rounds):
-        trimmed = materialize(_trim_once(amounts, active, deviations))
-        settled.append(trimmed.filter(F.col("rounds") == completed))
-        active = trimmed.filter(F.col("rounds") > completed)
-        if active.isEmpty():
-            break
-    return union_all([*settled, active]).select(
-        "vendor_id",
-        F.col("amount_count").alias("kept_count"),
-        "dropped_count",
-        "rounds",
-        mean_amount().alias("mean_amount"),
-        amount_deviation().alias("stddev_amount"),
-    )
-
-
-def _trim_once(amounts: DataFrame, active: DataFrame, deviations: float) -> DataFrame:
-    """Narrow each active vendor's range and take the amounts that this excludes out of its sums."""
-    usual_from, usual_to = usual_range(deviations)
-    ranges = active.withColumns({"kept_from": F.greatest(usual_from, "lowest"), "kept_to": F.least(usual_to, "highest")})
-    cents = F.col("cents")
-    dropped = (
-        lookup(amounts, ranges.select("vendor_id", "lowest", "highest", "kept_from", "kept_to"), ["vendor_id"], "inner")
-        .filter(cents.between(F.col("lowest"), F.col("highest")) & ~cents.between(F.col("kept_from"), F.col("kept_to")))
-        .groupBy("vendor_id")
-        .agg(F.struct(*amount_sums(cents)).alias("dropped"))
-    )
-    return ranges.join(dropped, "vendor_id", "left").select(
-        "vendor_id",
-        *((F.col(name) - or_zero(f"dropped.{name}")).alias(name) for name in SUM_COLUMNS),
-        F.col("kept_from").alias("lowest"),
-        F.col("kept_to").alias("highest"),
-        (F.col("dropped_count") + or_zero("dropped.amount_count")).alias("dropped_count"),
-        (F.col("rounds") + F.col("dropped").isNotNull().cast("int")).alias("rounds"),
-    )

@@ -63,10 +63,7 @@ def dormant_bursts(
 
 
 def with_rule_type(payments: DataFrame) -> DataFrame:
-    """Add ``anomaly_type``, the first pattern that a payment matches, or null.
-
-    Only the rare suspicious days are joined back, so the payments are often not shuffled at all.
-    """
+    """Add ``anomaly_type``, the first pattern that a payment matches, or null. Only suspicious days are joined back."""
     days = _with_burst_starts(vendor_days(payments), SILENCE_DAYS, BURST_PAYMENTS, BURST_DAYS)
     in_burst = F.bool_or("starts_burst").over(_calendar().rangeBetween(1 - BURST_DAYS, 0))
     suspicious = days.select(*VENDOR_DAY, F.col("payment_count").alias("_day_count"), in_burst.alias("_in_burst"))

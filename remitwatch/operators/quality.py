@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch import policy
+from remitwatch.functions.constants import constant
 from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import or_zero
-from remitwatch.operators.joins import union_all
+from remitwatch.operators.joins import lookup, union_all
 from remitwatch.schemas import INVOICES, PAYMENTS, PURCHASE_ORDERS, RAW_TABLES, VENDORS, Ledger, RawTable
+from remitwatch.sources.scratch import materialize
 
 ACCEPTED_VALUES = {
     (VENDORS.name, "credit_tier"): policy.CREDIT_TIERS,
@@ -28,6 +30,7 @@ GATE_REQUIRES = {
     INVOICES.name: "vendor_id",
     PAYMENTS.name: "vendor_id",
 }
+REASON = "set_aside_reason"
 VENDOR_CHILDREN = (PURCHASE_ORDERS, INVOICES, PAYMENTS)
 
 
@@ -161,19 +164,23 @@ def quality_report(
     if scopes is not None:
         parts.append(scopes.withColumns({"number": F.lit(0), "failures": F.lit(0)}))
 
-    failures = [or_zero(F.sum(F.when(F.col("number") == number, F.col("failures")))) for number in range(len(checks))]
-    results = [
-        F.struct(
-            F.lit(check.relation).alias("relation"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.kind).alias("check_type"),
-            failed.alias("failures"),
-            F.when(failed == 0, "pass").otherwise(check.severity).alias("status"),
-        )
-        for check, failed in zip(checks, failures, strict=True)
-    ]
-    reports = union_all(parts).groupBy(*scope).agg(F.array(*results).alias("results"))
-    return reports.select(*scope, F.inline("results"), (~F.array_contains("results.status", "error")).alias("gate_open"))
+    number, failures = F.col("number"), F.col("failures")
+    totals = F.array(*(F.sum(F.when(number == place, failures)) for place in range(len(checks))))
+    check_type = "struct<relation string, column string, kind string, severity string>"
+    results = F.zip_with(
+        constant([asdict(check) for check in checks], f"array<{check_type}>"),
+        totals,
+        lambda check, failed: F.struct(
+            check["relation"].alias("relation"),
+            check["column"].alias("column_name"),
+            check["kind"].alias("check_type"),
+            or_zero(failed).alias("failures"),
+            F.when(failed > 0, check["severity"]).otherwise("pass").alias("status"),
+        ),
+    )
+    gate_open = ~F.array_contains("results.status", "error")
+    reports = union_all(parts).groupBy(*scope).agg(results.alias("results"))
+    return reports.select(*scope, F.inline("results"), gate_open.alias("gate_open"))
 
 
 def _count_failures(
@@ -208,33 +215,38 @@ def _failures_of_value(check: Check) -> Column:
 
 
 def screen_ledger(ledger: Ledger) -> Ledger:
-    """Add ``set_aside_reason`` to all four tables: why a row would close the gate, or null if it would not."""
+    """Add ``set_aside_reason`` to all four tables: why a row would close the gate, or null if it would not.
+
+    The offending vendor ids are worked out and stored first. They are usually few, and then the large
+    tables meet them without a shuffle.
+    """
     vendor_reason = F.when(F.col("category").isNull(), "missing_category").when(
         ~F.col("credit_tier").isin(*policy.CREDIT_TIERS), "unaccepted_credit_tier"
     )
-    vendors = ledger.vendor_master.withColumn("set_aside_reason", vendor_reason)
-    verdicts = vendors.select("vendor_id", F.col("set_aside_reason").isNull().alias("vendor_kept"))
+    vendors, *children = ledger
+    in_use = union_all(rows.select("vendor_id") for rows in children).distinct()
+    verdicts = in_use.join(vendors.select("vendor_id", vendor_reason.isNull().alias("is_kept")), "vendor_id", "left")
     child_reason = (
         F.when(F.col("vendor_id").isNull(), "missing_vendor")
-        .when(F.col("vendor_kept").isNull(), "unknown_vendor")
-        .when(~F.col("vendor_kept"), "vendor_set_aside")
-        .alias("set_aside_reason")
+        .when(F.col("is_kept").isNull(), "unknown_vendor")
+        .when(~F.col("is_kept"), "vendor_set_aside")
     )
-    children = (rows.join(verdicts, "vendor_id", "left").select(*rows.columns, child_reason) for rows in ledger[1:])
-    return Ledger(vendors, *children)
+    offending = materialize(verdicts.select("vendor_id", child_reason.alias(REASON)).dropna(subset=REASON))
+    screened = (lookup(rows, offending, ["vendor_id"], match_nulls=True) for rows in children)
+    return Ledger(vendors.withColumn(REASON, vendor_reason), *screened)
 
 
 def kept_rows(screened: Ledger) -> Ledger:
-    return Ledger(*(rows.filter(F.col("set_aside_reason").isNull()).drop("set_aside_reason") for rows in screened))
+    return Ledger(*(rows.filter(F.col(REASON).isNull()).drop(REASON) for rows in screened))
 
 
 def set_aside_rows(screened: Ledger) -> DataFrame:
     """The rows that ``kept_rows`` leaves out, each with its reason and its content as JSON."""
     return union_all(
-        rows.filter(F.col("set_aside_reason").isNotNull()).select(
+        rows.filter(F.col(REASON).isNotNull()).select(
             F.lit(table.name).alias("table_name"),
             F.col(table.key).alias("row_id"),
-            F.col("set_aside_reason").alias("reason"),
+            F.col(REASON).alias("reason"),
             F.to_json(F.struct(*table.columns, "loaded_at")).alias("content"),
         )
         for table, rows in zip(RAW_TABLES, screened, strict=True)

@@ -19,6 +19,7 @@ from remitwatch.operators.staging import fill_defaults
 from remitwatch.policy import NEVER_PAID_DAYS
 from remitwatch.schemas import FLAG_SCHEMA, SCORE, Ledger
 from remitwatch.session import small_table
+from remitwatch.sources.scratch import materialize
 
 # What a vendor without payments shows.
 UNPAID_DEFAULTS = {
@@ -150,10 +151,17 @@ def vendor_profiles(stats: DataFrame, vendors: DataFrame) -> DataFrame:
     return stats.filter(F.col("vendor_id").isNotNull()).join(registered, "vendor_id", "left")
 
 
-def derived_relations(ledger: Ledger, as_of: date, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The three relations built on the business tables, under the names that the quality checks use."""
+def derived_relations(
+    ledger: Ledger, as_of: date, scope: Sequence[str] = (), store_stats: bool = False
+) -> dict[str, DataFrame]:
+    """The three relations built on the business tables, under the names that the quality checks use.
+
+    With ``store_stats`` the payments are aggregated once, now, rather than at every use.
+    """
     enriched = enrich_payments(ledger.payments, ledger.invoices, scope)
     stats = vendor_stats(enriched, ledger.purchase_orders, as_of, scope)
+    if store_stats:
+        stats = materialize(stats)
     summary = vendor_summary(ledger.vendor_master, stats, scope)
     return {"enriched": enriched_view(enriched, scope), "stats": stats, "summary": summary}
 

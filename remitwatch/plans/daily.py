@@ -110,7 +110,8 @@ class DailyRun:
         if WORST_ANOMALIES not in release:
             ledger = _ledger_of(release)
             detector = self.registry.load(ANOMALY_DETECTOR, self._version_of(ANOMALY_DETECTOR))
-            scoring.replace_flags(scoring_features(ledger.payments, ledger.invoices), detector, self.work, self.run_time)
+            scored = scoring.score_payments(scoring_features(ledger.payments, ledger.invoices), detector)
+            scoring.replace_flags(scored, self.work, self.run_time)
             self.on_progress(FLAGS_WRITTEN)
         scoring.score_vendors(_profiles_of(release), self._risk_model, self.work, self.run_time)
 

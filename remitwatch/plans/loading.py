@@ -67,14 +67,17 @@ def load_drops(lines: DataFrame, store: TableStore, run_time: datetime) -> Relea
     )
 
 
-def raw_ledger(release: Release, drops: DataFrame | None = None) -> Ledger:
-    """The current rows of the four raw tables with their ``drop_id``, for all drops or the given ones."""
+def raw_ledger(release: Release) -> Ledger:
+    """The current rows of every drop ever loaded, with their ``drop_id``."""
     current = release.read(CURRENT_LOADS)
-    if drops is not None:
-        current = with_keys(current, drops)
     return Ledger(*(with_keys(release.read(table.name), current).drop("load_no") for table in RAW_TABLES))
 
 
+def last_loaded(release: Release) -> Ledger:
+    """The rows that the last load wrote."""
+    return Ledger(*(release.read_last_write(table.name).drop("load_no") for table in RAW_TABLES))
+
+
 def load_audit(release: Release) -> DataFrame:
     """Per delivered drop and file: lines read, beside the rows and money that the raw table now holds from them."""
     status = release.read(LOAD_STATUS)
@@ -84,7 +87,7 @@ def load_audit(release: Release) -> DataFrame:
             F.lit(table.file_name).alias("file_name"),
             (F.col(table.money_column) if table.money_column else F.lit(None).cast(MONEY)).alias("money"),
         )
-        for table, rows in zip(RAW_TABLES, raw_ledger(release, _drops_with(status, "loaded")), strict=True)
+        for table, rows in zip(RAW_TABLES, last_loaded(release), strict=True)
     )
     totals = stored.groupBy(*FILE).agg(F.count("*").alias("rows_loaded"), money_sum("money").alias("amount_loaded"))
     return fill_defaults(status.join(totals, FILE, "left"), {"rows_loaded": 0, "amount_loaded": 0})
@@ -94,8 +97,8 @@ def publish_gated_summaries(lines: DataFrame, store: TableStore, run_time: datet
     """Load the drops, check each loaded one, and replace the vendor summary of those that pass."""
     release = load_drops(lines, store, run_time)
     loaded = _drops_with(release.read(LOAD_STATUS), "loaded")
-    ledger = raw_ledger(release, loaded)
-    derived = derived_relations(ledger, run_time.date(), ["drop_id"])
+    ledger = last_loaded(release)
+    derived = derived_relations(ledger, run_time.date(), ["drop_id"], store_stats=True)
     report = quality_report({**ledger.by_name(), **derived}, scopes=loaded)
     release = store.publish(replace={QUALITY_REPORT: report})
 

@@ -33,11 +33,11 @@ def score_payments(features: DataFrame, detector: IsolationForestModel) -> DataF
     return normalize_anomaly_score(materialize(detector.transform(features).drop(*unneeded)))
 
 
-def replace_flags(features: DataFrame, detector: IsolationForestModel, store: TableStore, run_time: datetime) -> Release:
-    """Replace all earlier flags with this run's outliers, and note each vendor's worst score."""
+def replace_flags(scored: DataFrame, store: TableStore, run_time: datetime) -> Release:
+    """Replace all earlier flags with the outliers of ``score_payments``, and note each vendor's worst score."""
     require_open_gate(store.latest())
-    scored = score_payments(features, detector)
-    return store.publish(replace={FLAGS: flagged_payments(scored, run_time), WORST_ANOMALIES: vendor_worst_anomaly(scored)})
+    tables = {FLAGS: flagged_payments(scored, run_time), WORST_ANOMALIES: vendor_worst_anomaly(scored)}
+    return store.publish(replace=tables)
 
 
 def score_vendors(profiles: DataFrame, model: VendorRiskModel, store: TableStore, run_time: datetime) -> Release:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from remitwatch.models.evaluation import classification_report, confusion_matrix, cross_validate, macro_f1
 from remitwatch.models.isolation_forest import IsolationForest
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
-from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes, fit_forest, predict
+from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes
 from remitwatch.operators.features import category_codes, payment_features, vendor_features
 from remitwatch.operators.grading import apply_rules
 from remitwatch.operators.warehouse import ledger_stats, vendor_profiles
@@ -30,7 +30,9 @@ def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
     params = {param.name: value for param, value in estimator.extractParamMap().items()}
     n_samples, n_flagged = model.summary
     metrics = {**model.summary._asdict(), "flag_rate": n_flagged / max(n_samples, 1), "cutoff": model.getCutoff()}
-    return registry.register(ANOMALY_DETECTOR, model, params, metrics)
+    location = registry.new_location(ANOMALY_DETECTOR)
+    model.save(location)
+    return registry.register(ANOMALY_DETECTOR, location, params, metrics)
 
 
 def training_examples(profiles: DataFrame, codes: DataFrame) -> DataFrame:
@@ -38,24 +40,19 @@ def training_examples(profiles: DataFrame, codes: DataFrame) -> DataFrame:
     return apply_rules(vendor_features(profiles, codes)).select("vendor_id", *VENDOR_FEATURES, "risk_label")
 
 
-def fit_risk_model(profiles: DataFrame) -> tuple[VendorRiskModel, DataFrame]:
-    """The risk model of stored vendor profiles, and the examples that it learnt from."""
-    codes = category_codes(profiles)
-    examples = training_examples(profiles, codes)
-    return VendorRiskModel(fit_forest(examples), codes), examples
-
-
 def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True) -> int:
     """Fit the vendor risk model and promote it whatever its metrics. Returns its version.
 
     Evaluating it, which is saved with the version, takes five more fits.
     """
-    model, examples = fit_risk_model(profiles)
+    codes, location = category_codes(profiles), registry.new_location(RISK_SCORER)
+    examples = materialize(training_examples(profiles, codes))
+    model = VendorRiskModel.fit(examples, codes, location)
     sizes = class_sizes(examples)
     metrics = {"n_samples": sum(sizes.values()), **{f"n_{label}": size for label, size in sizes.items()}}
     reports = {}
     if evaluate:
-        confusion = materialize(confusion_matrix(predict(model.forest, examples)))
+        confusion = materialize(confusion_matrix(model.forest.predict(examples)))
         folds = materialize(cross_validate(examples))
         metrics |= {"train_f1_macro": macro_f1(confusion).first()[0], "cv_f1_macro": folds.first()["mean_f1_macro"]}
         reports = {
@@ -65,7 +62,7 @@ def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate
             "feature_importances": model.feature_importances(),
         }
     params = {**FOREST_PARAMS, "classWeight": "balanced", "features": list(VENDOR_FEATURES)}
-    return registry.register(RISK_SCORER, model, params, metrics, reports)
+    return registry.register(RISK_SCORER, location, params, metrics, reports)
 
 
 def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:

@@ -9,17 +9,9 @@ from pyspark.sql import functions as F
 
 from remitwatch.operators.quality import quality_report
 from remitwatch.operators.staging import stage_ledger
-from remitwatch.operators.warehouse import (
-    derived_relations,
-    empty_flags,
-    enrich_payments,
-    enriched_view,
-    vendor_stats,
-    vendor_summary,
-)
+from remitwatch.operators.warehouse import derived_relations, empty_flags
 from remitwatch.plans.names import FLAGS, QUALITY_REPORT, STATS, SUMMARY
 from remitwatch.schemas import Ledger
-from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import Release, TableStore
 
 
@@ -33,13 +25,12 @@ def build_warehouse(raw: Ledger, store: TableStore, as_of: date) -> Release:
     The vendor statistics are stored behind their view, so that the payments are aggregated only once.
     """
     staged = stage_ledger(raw)
-    enriched = enrich_payments(staged.payments, staged.invoices)
-    stats = materialize(vendor_stats(enriched, staged.purchase_orders, as_of))
-    summary = vendor_summary(staged.vendor_master, stats)
-    release = store.publish(replace={STATS: stats, SUMMARY: summary, FLAGS: empty_flags(store.spark)})
+    derived = derived_relations(staged, as_of, store_stats=True)
+    tables = {STATS: derived["stats"], SUMMARY: derived["summary"], FLAGS: empty_flags(store.spark)}
+    release = store.publish(replace=tables)
 
     views = {f"staged_{name}": rows for name, rows in staged.by_name().items()}
-    for name, rows in {**views, "enriched_payments": enriched_view(enriched), STATS: release.read(STATS)}.items():
+    for name, rows in {**views, "enriched_payments": derived["enriched"], STATS: release.read(STATS)}.items():
         rows.createOrReplaceTempView(name)
     return release
 

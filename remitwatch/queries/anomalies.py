@@ -12,7 +12,7 @@ from remitwatch.models.evaluation import flag_rate
 from remitwatch.models.registry import ANOMALY_DETECTOR
 from remitwatch.operators import planting
 from remitwatch.operators.features import payment_features
-from remitwatch.plans import dashboards, scoring, training
+from remitwatch.plans import dashboards, training
 from remitwatch.plans.names import FLAGS
 from remitwatch.queries.common import LAST_YEAR_END, RUN_TIME
 from remitwatch.queries.workspace import Workspace
@@ -33,8 +33,7 @@ def train_anomaly_detector(spark: SparkSession, data_dir: str, output_dir: str |
 
 def score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment's raw score, its distance from the cutoff and its score on the batch's scale from 0 to 1."""
-    workspace = Workspace(spark, data_dir, output_dir)
-    scored = scoring.score_payments(workspace.payment_features, workspace.detector)
+    scored = Workspace(spark, data_dir, output_dir).scored_payments
     return scored.select("payment_id", "vendor_id", "raw_score", "decision_value", "anomaly_score", "is_outlier")
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.operators import flag_reports, outliers, patterns
+from remitwatch.operators import flag_reports, outliers, patterns, trimming
 from remitwatch.operators.features import payment_features
 from remitwatch.policy import DORMANT_BURST, ROUND_NUMBER
 from remitwatch.queries.common import read_enriched, read_rule_flags
@@ -76,7 +76,7 @@ def vendor_worst_outlier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trimmed_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's usual amount with outliers removed repeatedly, so that one huge payment cannot hide others."""
-    return outliers.trimmed_baselines(read_table(spark, data_dir, "payments"))
+    return trimming.trimmed_baselines(read_table(spark, data_dir, "payments"))
 
 
 def approx_outlier_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitwatch.operators import linking, payables
-from remitwatch.queries.common import AS_OF, HISTORY_START, read_enriched
+from remitwatch.queries.common import AS_OF, HISTORY_START
 from remitwatch.sources.tables import read_table, read_tables
 
 
@@ -28,7 +28,7 @@ def category_dispute_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of lateness per vendor category and month."""
-    return payables.lateness_quantiles(read_enriched(spark, data_dir), read_table(spark, data_dir, "vendor_master"))
+    return payables.lateness_quantiles(*read_tables(spark, data_dir, "payments", "invoices", "vendor_master"))
 
 
 def approx_active_vendors(

@@ -12,6 +12,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.operators.briefs import Portfolio, model_portfolio
 from remitwatch.operators.features import scoring_features
+from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring, training
 from remitwatch.plans.names import FLAGS, STATS, SUMMARY
 from remitwatch.plans.warehouse import build_warehouse
@@ -52,17 +53,24 @@ class Workspace:
         training.train_risk_classifier(self.profiles, self.registry, evaluate=False)
         return self.registry.load(RISK_SCORER)
 
+    @cached_property
+    def scored_payments(self) -> DataFrame:
+        return scoring.score_payments(self.payment_features, self.detector)
+
     def flag_payments(self) -> Release:
-        return scoring.replace_flags(self.payment_features, self.detector, self.store, self.run_time)
+        return scoring.replace_flags(self.scored_payments, self.store, self.run_time)
 
     def score_vendors(self) -> Release:
         """Build the warehouse and fill its flags and scores. The two models' work runs side by side."""
 
-        def build_and_flag() -> None:
-            build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date())
-            self.flag_payments()
+        def build_and_train() -> VendorRiskModel:
+            ledger = read_ledger(self.spark, self.data_dir)
+            stats = build_warehouse(ledger, self.store, self.run_time.date()).read(STATS)
+            self.profiles = vendor_profiles(stats, ledger.vendor_master)
+            return self.risk_model
 
-        risk_model, _ = concurrently(self.spark, [lambda: self.risk_model, build_and_flag])
+        risk_model, _ = concurrently(self.spark, [build_and_train, lambda: self.scored_payments])
+        self.flag_payments()
         return scoring.score_vendors(self.profiles, risk_model, self.store, self.run_time)
 
     def explain_vendors(self) -> DataFrame:

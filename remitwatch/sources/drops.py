@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.functions.csv_fields import field_text, parse_value, split_fields
 from remitwatch.operators.joins import lookup, union_all
 from remitwatch.schemas import RAW_TABLES, REQUIRED_COLUMNS, TEXT_LIMITS, RawTable
@@ -65,25 +66,21 @@ def parse_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable]
     Tables agree on the type of a column name that they share, so all files fit into one wide layout.
     """
     kinds = {name: kind for table in tables for name, kind in table.columns.items()}
-    places = [
-        _per_file([table for table in tables if name in table.columns], lambda _: F.array_position("names", name) - 1)
-        for name in kinds
-    ]
-    layouts = headers.select(
-        *FILE, "header_line", F.size("names").alias("width"), F.array(*places).cast("array<int>").alias("places")
-    )
+    wanted = _per_file(tables, lambda table: constant([name if name in table.columns else None for name in kinds]))
+    places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    layouts = headers.select(*FILE, "header_line", F.size("names").alias("width"), places.alias("places"))
     expected = lines.filter(F.col("file_name").isin([table.file_name for table in tables]) & (F.col("line") != ""))
     fields = (
         lookup(expected, layouts, FILE, "inner")
         .filter(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("field_count", F.size("fields") != F.col("width"))
+        .withColumn("fields", F.when(~F.col("field_count"), F.col("fields")))
     )
-    picked = fields.withColumns(
-        {name: F.when(~F.col("field_count"), F.get("fields", F.col("places")[place])) for place, name in enumerate(kinds)}
-    )
-    texts = picked.withColumns({f"{name}_text": field_text(F.col(name)) for name in kinds})
-    typed = texts.withColumns({name: parse_value(F.col(f"{name}_text"), kind) for name, kind in kinds.items()})
+    picked = fields.withColumns({name: F.get("fields", F.get("places", place)) for place, name in enumerate(kinds)})
+    texts = picked.withColumns({name: field_text(F.col(name)) for name in kinds})
+    parsed = {name: parse_value(F.col(name), kind) for name, kind in kinds.items() if kind != "string"}
+    typed = texts.withColumns({**parsed, **{f"{name}_given": F.isnotnull(name) for name in parsed}})
 
     def lacks_required(table: RawTable) -> Column:
         return _any(F.col(name).isNull() for name in table.columns if name in (table.key, *REQUIRED_COLUMNS))
@@ -94,7 +91,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable]
         *kinds,
         "field_count",
         (~F.col("field_count") & _per_file(tables, lacks_required)).alias("required"),
-        _any(F.col(f"{name}_text").isNotNull() & F.col(name).isNull() for name in kinds).alias("malformed"),
+        _any(F.col(f"{name}_given") & F.isnull(name) for name in parsed).alias("malformed"),
         _any(F.length(name) > TEXT_LIMITS[name] for name in kinds if name in TEXT_LIMITS).alias("too_long"),
     )
 
@@ -120,7 +117,7 @@ def check_load_constraints(delivery: Delivery) -> DataFrame:
 
 
 def _file_faults(files: DataFrame) -> DataFrame:
-    absent = _per_file(RAW_TABLES, lambda table: F.array_except(F.lit(list(table.columns)), "names"))
+    absent = _per_file(RAW_TABLES, lambda table: F.array_except(constant(list(table.columns)), "names"))
     rule = F.when(F.col("header_line").isNull(), "missing_file").when(F.size(absent) > 0, "missing_column")
     return files.select(*FILE, F.coalesce("header_line", F.lit(0)).alias("line_no"), rule.alias("rule")).dropna()
 

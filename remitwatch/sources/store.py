@@ -49,11 +49,17 @@ class Release:
         return [f"{self.store.root}/{folder}" for folder in self.tables.get(name, {}).get("folders", [])]
 
     def read(self, name: str) -> DataFrame:
+        return self._scan(name, self.folders(name))
+
+    def read_last_write(self, name: str) -> DataFrame:
+        """Only the rows that were appended to a table last."""
+        return self._scan(name, self.folders(name)[-1:])
+
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
             raise LookupError(f"No table {name!r} has been published in {self.store.root}")
-        file_format = self.store.file_format
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self.store.spark.read.load(self.folders(name), file_format.source, schema, **file_format.read_options)
+        file_format, schema = self.store.file_format, StructType.fromJson(self.tables[name]["schema"])
+        return self.store.spark.read.load(folders, file_format.source, schema, **file_format.read_options)
 
 
 @dataclass(frozen=True)

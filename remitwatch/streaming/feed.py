@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitwatch.functions.numbers import money_sum, or_zero
 from remitwatch.models.isolation_forest import IsolationForestModel
-from remitwatch.operators.features import attach_vendor_moments, impute_payment_features, vendor_amount_moments
+from remitwatch.operators.features import impute_payment_features, vendor_amount_moments
 from remitwatch.operators.feed import current_messages
 from remitwatch.operators.joins import lookup, with_keys
 from remitwatch.operators.ordering import running_total
@@ -124,7 +124,7 @@ def score_feed(
             known.groupBy(*VENDOR_DAY).agg(F.count("*").alias("known_before")),
             VENDOR_DAY,
         ).withColumn("daily_payment_count", F.col("novel_so_far") + or_zero("known_before"))
-        features = impute_payment_features(attach_vendor_moments(enrich_payments(counted, invoices), moments))
+        features = impute_payment_features(lookup(enrich_payments(counted, invoices), moments, ["vendor_id"]))
         batch.write(SCORED_MESSAGES, detector.transform(features))
         batch.write(SIGHTINGS, marked.dropna(subset="novel"))
 
