@@ -39,15 +39,16 @@ def array_sums(cents: Column) -> Column:
 
 
 def _mean_in_cents() -> tuple[Column, Column, Column]:
-    """The mean's whole part, the remainder of that division, and the mean's fractional part."""
-    count, total = F.nullif(F.col("amount_count"), F.lit(0)), F.col("cents_total")
-    remainder = total % count
-    return F.call_function("div", total, count), remainder, remainder.cast("double") / count
+    """The nearest whole number to the mean, what that leaves of the total, and what it leaves of the mean."""
+    count, total = F.col("amount_count"), F.col("cents_total")
+    whole = F.rint(F.try_divide(total.cast("double"), count)).cast("bigint")
+    remainder = total - whole.cast("decimal(13,0)") * count
+    return whole, remainder, F.try_divide(remainder.cast("double"), count)
 
 
 def _deviation_in_cents() -> Column:
     whole, remainder, fraction = _mean_in_cents()
-    # Centring on the mean's whole part removes the large terms while the arithmetic is still exact.
+    # Centring on a whole number near the mean removes the large terms while the arithmetic is still exact.
     centred_squares = F.col("cents_squares") - whole * (F.col("cents_total") + remainder)
     scatter = centred_squares.cast("double") - remainder.cast("double") * fraction
     return F.when(F.col("amount_count") > 1, F.sqrt(scatter / (F.col("amount_count") - 1))).otherwise(0.0)

@@ -40,7 +40,8 @@ def encode_credit_tier(tier: Column) -> Column:
 
 
 def is_round_amount(amount: Column) -> Column:
-    return (amount >= policy.ROUND_AMOUNT_FLOOR) & (amount % policy.ROUND_AMOUNT_STEP == 0)
+    # A double tells whole amounts from others exactly, and its remainder is far cheaper than a decimal's.
+    return (amount >= policy.ROUND_AMOUNT_FLOOR) & (amount.cast("double") % policy.ROUND_AMOUNT_STEP == 0)
 
 
 def anomaly_type(daily_count: Column, amount: Column, in_burst: Column | bool = True) -> Column:

@@ -105,9 +105,11 @@ class RiskForest:
     def fit(cls, examples: DataFrame, location: str) -> RiskForest:
         """Fit to stored rows of ``vendor_id``, the features and ``risk_label``, and save in a new folder."""
         estimator = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **FOREST_PARAMS)
-        forest = estimator.fit(_training_instances(examples))
+        # The JVM model is only saved. Plain ``fit`` would spend seconds wrapping each tree for Python.
+        forest = estimator._fit_java(_training_instances(examples))
         forest.save(f"{location}/forest")
-        facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": list(forest.featureImportances.toArray())}
+        importances = list(forest.featureImportances().toArray())
+        facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": importances}
         files.create_json(examples.sparkSession, f"{location}/forest.json", facts)
         return cls.load(examples.sparkSession, location)
 

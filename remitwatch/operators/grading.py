@@ -11,7 +11,7 @@ from remitwatch.functions.attributions import top_drivers
 from remitwatch.functions.dates import days_since, month_of
 from remitwatch.functions.numbers import exact_ratio, or_zero, safe_ratio
 from remitwatch.functions.rules import rule_risk_label, signal_points
-from remitwatch.operators.warehouse import payment_tallies, vendor_profiles, with_behaviour
+from remitwatch.operators.warehouse import merged_tallies, payment_tallies, vendor_profiles, with_behaviour
 from remitwatch.policy import RISK_LABELS, RULE_SIGNALS
 from remitwatch.sources.scratch import materialize
 
@@ -93,11 +93,9 @@ def monthly_grades(enriched: DataFrame, vendors: DataFrame, first_month: date, l
         .agg(*payment_tallies())
     )
     history = Window.partitionBy("vendor_id").orderBy("month")
-    totals = ("payment_count", "lateness_total", "lateness_count", "disputed_count")
     cumulative = vendor_profiles(monthly, vendors).withColumns(
         {
-            **{name: F.sum(name).over(history) for name in totals},
-            "last_payment_date": F.max("last_payment_date").over(history),
+            **{name: merged.over(history) for name, merged in merged_tallies().items()},
             "holds_until": F.coalesce(F.add_months(F.lead("month").over(history), -1), last),
         }
     )

@@ -40,13 +40,15 @@ def match_vendor_mentions(
 
 def _candidate_pieces(questions: DataFrame, key: Sequence[str], tokens: DataFrame) -> DataFrame:
     """Every piece of a question that begins like some token and is as long as that token."""
-    longest = tokens.agg(F.max(F.length("token"))).first()[0] or SHORTEST_NAME_TOKEN
+    beginnings = materialize(
+        tokens.groupBy(F.substring("token", 1, SHORTEST_NAME_TOKEN).alias("beginning")).agg(
+            F.collect_set(F.length("token")).alias("lengths")
+        )
+    )
+    longest = beginnings.agg(F.max(F.array_max("lengths"))).first()[0] or SHORTEST_NAME_TOKEN
     passages, passage_key = _passages(questions, key, overlap=longest - 1), [*key, "offset"]
     passage = F.col("passage")
 
-    beginnings = tokens.groupBy(F.substring("token", 1, SHORTEST_NAME_TOKEN).alias("beginning")).agg(
-        F.collect_set(F.length("token")).alias("lengths")
-    )
     positions = passages.withColumn(
         "start", F.explode(F.sequence(F.lit(1), F.least(F.length(passage), F.lit(PASSAGE_LENGTH))))
     ).select(*passage_key, "start", passage.substr(F.col("start"), F.lit(SHORTEST_NAME_TOKEN)).alias("beginning"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.dates import days_late, days_since
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import exact_ratio, or_zero, safe_ratio
+from remitwatch.operators.joins import with_keys
 from remitwatch.operators.staging import fill_defaults
 from remitwatch.policy import NEVER_PAID_DAYS
 from remitwatch.schemas import FLAG_SCHEMA, SCORE, Ledger
@@ -58,6 +59,11 @@ def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[st
     )
 
 
+def enrich_few_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``enrich_payments`` for a stream's batch. Picking out its invoices first spares all the others a shuffle."""
+    return enrich_payments(payments, with_keys(invoices, payments.select("invoice_id").distinct()))
+
+
 def enriched_view(enriched: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The columns of enriched payments that analysts see."""
     own = ["payment_id", "vendor_id", "invoice_id", "payment_date", "amount", "is_disputed"]
@@ -66,7 +72,7 @@ def enriched_view(enriched: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def payment_tallies(counted: Column | bool = True) -> list[Column]:
-    """Aggregates over the ``counted`` enriched payments. They merge by sum or maximum, across months or batches."""
+    """Aggregates over the ``counted`` enriched payments: all that a grade needs to know about them."""
     counted = F.lit(counted)
     lateness = F.when(counted, F.col("days_late"))
     return [
@@ -78,6 +84,12 @@ def payment_tallies(counted: Column | bool = True) -> list[Column]:
     ]
 
 
+def merged_tallies() -> dict[str, Column]:
+    """Aggregates that merge ``payment_tallies`` across months or batches."""
+    added = ("payment_count", "lateness_total", "lateness_count", "disputed_count")
+    return {**{name: F.sum(name) for name in added}, "last_payment_date": F.max("last_payment_date")}
+
+
 def with_behaviour(tallies: DataFrame, as_of: Column | date) -> DataFrame:
     """Turn ``payment_tallies`` into mean lateness, dispute rate and days since the last payment."""
     mean_lateness = or_zero(exact_ratio("lateness_total", "lateness_count", "decimal(14,2)"))

@@ -18,17 +18,17 @@ from remitwatch.models.text import ECHO_MODEL, TextModel
 from remitwatch.operators.briefs import model_portfolio
 from remitwatch.operators.features import scoring_features
 from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_rows
-from remitwatch.operators.staging import stage_ledger
 from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring
 from remitwatch.plans.digest import compose_digest, new_log_rows
 from remitwatch.plans.names import DIGEST_LOG, FLAGS, QUALITY_REPORT, QUARANTINE, STATS, SUMMARY, WORST_ANOMALIES
 from remitwatch.plans.warehouse import build_warehouse, require_open_gate, run_quality_gate
-from remitwatch.schemas import RAW_TABLES, Ledger
+from remitwatch.schemas import PAYMENTS, RAW_TABLES, TABLE_SCHEMAS, Ledger
 from remitwatch.session import small_table
+from remitwatch.sources.csv_files import read_csv_ledger
 from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
-from remitwatch.sources.tables import read_ledger, read_table
+from remitwatch.sources.tables import has_table, read_ledger, read_table
 
 STAGES = ("load", "transform", "gate", "score", "explain", "digest")
 FLAGS_WRITTEN = "flags written"
@@ -94,7 +94,7 @@ class DailyRun:
         return self.registry.load(RISK_SCORER, self._version_of(RISK_SCORER))
 
     def _load(self, _: Release) -> None:
-        screened = screen_ledger(stage_ledger(read_ledger(self.spark, self.input_dir)))
+        screened = screen_ledger(read_input(self.spark, self.input_dir, self.run_time))
         stamp = local_timestamp(self.run_time)
         kept = {name: rows.withColumn("loaded_at", stamp) for name, rows in kept_rows(screened).by_name().items()}
         self.work.publish(replace={**kept, QUARANTINE: set_aside_rows(screened)})
@@ -130,7 +130,7 @@ class DailyRun:
             return
         if visible.notes.get("run_time", "") > self.run_time.isoformat():
             raise RuntimeError(f"A later run, {visible.notes['run_id']}, has been published already")
-        inherited = read_table(self.spark, self.input_dir, DIGEST_LOG)
+        inherited = _earlier_digests(self.spark, self.input_dir)
         self.published.publish(
             replace=results,
             append={DIGEST_LOG: new_log_rows(visible, inherited, release.notes["narrative"], self.run_time)},
@@ -164,6 +164,19 @@ class DailyRun:
         return None, int(work.notes["narrative"] is not None)
 
 
+def read_input(spark: SparkSession, input_dir: str, run_time: datetime) -> Ledger:
+    """The four tables from a folder of Parquet tables or, failing that, of CSV files."""
+    if has_table(spark, input_dir, PAYMENTS.name):
+        return read_ledger(spark, input_dir)
+    return read_csv_ledger(spark, input_dir, run_time)
+
+
+def _earlier_digests(spark: SparkSession, input_dir: str) -> DataFrame:
+    if has_table(spark, input_dir, DIGEST_LOG):
+        return read_table(spark, input_dir, DIGEST_LOG)
+    return small_table(spark, [], TABLE_SCHEMAS[DIGEST_LOG])
+
+
 def _ledger_of(release: Release) -> Ledger:
     return Ledger(*(release.read(table.name) for table in RAW_TABLES))
 

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitwatch.functions.csv_fields import parse_value
+from remitwatch.functions.dates import local_timestamp
+from remitwatch.operators.joins import lookup
 from remitwatch.schemas import RAW_TABLES, Ledger, RawTable
+from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import FileFormat, Release, TableStore
 
 # Spark's defaults would escape with backslashes, trim blanks and end a record at a quoted line feed.
-_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"'}
 CSV = FileFormat(
     "csv",
     write_options={
         **_DIALECT,
+        "lineSep": "\n",
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         # A file with quoted line feeds cannot be split for reading, so each is kept to one task's worth.
@@ -35,13 +41,40 @@ def read_csv_table(spark: SparkSession, path: str, table: RawTable) -> DataFrame
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
 
-    def typed(name: str, kind: str):
+    def typed(name: str, kind: str) -> Column:
         complaint = F.raise_error(F.concat(F.lit(f"Malformed {name} in {path}: "), text[name]))
         return F.when(text[name].isNotNull(), F.coalesce(parse_value(text[name], kind), complaint)).alias(name)
 
     return text.select(*(typed(name, kind) for name, kind in table.columns.items()))
 
 
+def read_csv_ledger(spark: SparkSession, folder: str, loaded_at: datetime) -> Ledger:
+    """The four tables from a folder with ``vendors.csv`` and the other three files."""
+    tables = (read_csv_table(spark, f"{folder}/{table.file_name}", table) for table in RAW_TABLES)
+    return Ledger(*(rows.withColumn("loaded_at", local_timestamp(loaded_at)) for rows in tables))
+
+
+def read_drop_files(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered lines of all files in folders ``root/drop_id=N``, in the layout of the ``drop_lines`` table.
+
+    A large file is read in blocks by many tasks. Each counts its own lines, and the blocks' sizes shift
+    those counts into place.
+    """
+    file, block = ["drop_id", "file_name"], ["drop_id", "file_name", "file_block_start"]
+    lines = materialize(
+        spark.read.text(root).select(
+            F.col("drop_id").cast("bigint"),
+            "_metadata.file_name",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("counted"),
+            F.col("value").alias("line"),
+        )
+    )
+    lines_so_far = F.sum(F.count("*")).over(Window.partitionBy(*file).orderBy("file_block_start"))
+    shifts = lines.groupBy(*block).agg((lines_so_far - F.max("counted")).alias("shift"))
+    return lookup(lines, shifts, block).select(*file, (F.col("counted") + F.col("shift")).alias("line_no"), "line")
+
+
 def write_csv_table(rows: DataFrame, path: str) -> None:
     """Write any flat table to a new folder, with a header in every file."""
     rows.write.options(**CSV.write_options).csv(path)

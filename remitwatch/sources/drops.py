@@ -70,15 +70,15 @@ def parse_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable]
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     layouts = headers.select(*FILE, "header_line", F.size("names").alias("width"), places.alias("places"))
     expected = lines.filter(F.col("file_name").isin([table.file_name for table in tables]) & (F.col("line") != ""))
+    picked = F.transform("places", lambda place: F.get("fields", place))
     fields = (
         lookup(expected, layouts, FILE, "inner")
         .filter(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("field_count", F.size("fields") != F.col("width"))
-        .withColumn("fields", F.when(~F.col("field_count"), F.col("fields")))
+        .withColumn("texts", F.when(~F.col("field_count"), F.transform(picked, field_text)))
     )
-    picked = fields.withColumns({name: F.get("fields", F.get("places", place)) for place, name in enumerate(kinds)})
-    texts = picked.withColumns({name: field_text(F.col(name)) for name in kinds})
+    texts = fields.withColumns({name: F.get("texts", place) for place, name in enumerate(kinds)})
     parsed = {name: parse_value(F.col(name), kind) for name, kind in kinds.items() if kind != "string"}
     typed = texts.withColumns({**parsed, **{f"{name}_given": F.isnotnull(name) for name in parsed}})
 

@@ -53,16 +53,22 @@ def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
 
     column_types = {"createTableColumnTypes": ", ".join(map(" ".join, text_types.items()))} if texts else {}
     writer(rows.limit(0)).save(mode="append", dbtable=table, **column_types)
-    writer(rows.limit(0)).save(dbtable=staging)
+    # Databases may compare text without regard to case or trailing blanks; the fingerprint does not.
+    staged = rows.withColumn("fingerprint", F.xxhash64(*rows.columns))
+    writer(staged.limit(0)).save(dbtable=staging)
     try:
-        writer(rows).save(mode="append", dbtable=staging)
-        quoted = {name: _quoted(spark, database, name) for name in rows.columns}
+        writer(staged).save(mode="append", dbtable=staging)
+        quoted = {name: _quoted(spark, database, name) for name in staged.columns}
+        columns = ", ".join(quoted[name] for name in rows.columns)
         # Some databases stage text as large objects, which DISTINCT cannot compare.
-        values = (f"CAST({column} AS {text_types[name]})" if name in texts else column for name, column in quoted.items())
+        comparable = ", ".join(
+            f"CAST({column} AS {text_types[name]}) AS {column}" if name in texts else column
+            for name, column in quoted.items()
+        )
         with _transaction(spark, database) as statement:
             statement.executeUpdate(f"DELETE FROM {table}")
             inserted = statement.executeLargeUpdate(
-                f"INSERT INTO {table} ({', '.join(quoted.values())}) SELECT DISTINCT {', '.join(values)} FROM {staging}"
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT {comparable} FROM {staging}) d"
             )
             if inserted != row_count:
                 raise RuntimeError(f"{inserted} distinct rows reached {table} instead of {row_count}")

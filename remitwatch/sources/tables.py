@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from remitwatch.schemas import RAW_TABLES, TABLE_SCHEMAS, Ledger
+from remitwatch.sources.files import exists
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +13,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 

@@ -13,7 +13,7 @@ from remitwatch.operators.feed import current_messages
 from remitwatch.operators.joins import lookup, with_keys
 from remitwatch.operators.ordering import running_total
 from remitwatch.operators.patterns import VENDOR_DAY
-from remitwatch.operators.warehouse import enrich_payments
+from remitwatch.operators.warehouse import enrich_few_payments
 from remitwatch.schemas import MONEY, MONEY_TOTAL, TABLE_SCHEMAS
 from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import TableStore
@@ -54,7 +54,8 @@ def ingest_feed(
     def land(batch: MicroBatch) -> None:
         identified = F.col("payment_id").isNotNull()
         sent_late = F.col("sent_at") > F.col("changed_at") + F.expr(LATE_AFTER)
-        batch.write(LANDED, enrich_payments(batch.rows.filter(identified), invoices).withColumn("sent_late", sent_late))
+        enriched = enrich_few_payments(batch.rows.filter(identified), invoices)
+        batch.write(LANDED, enriched.withColumn("sent_late", sent_late))
         batch.write(UNIDENTIFIED, batch.rows.filter(~identified))
 
     return start_stream(feed.dropDuplicates(["message_id"]), store, land, trigger)
@@ -116,15 +117,15 @@ def score_feed(
         history = payments.select(*sighting).unionByName(SIGHTINGS.read(batch.before))
         known = materialize(with_keys(history, dated.select(*VENDOR_DAY).distinct()))
         first_mentions = dated.groupBy(*sighting).agg(F.min("message_id").alias("message_id"))
-        novel = first_mentions.join(known, sighting, "left_anti")
-        marked = materialize(batch.rows.join(novel.select("message_id", F.lit(1).alias("novel")), "message_id", "left"))
+        novel = first_mentions.join(known, sighting, "left_anti").select("message_id", F.lit(1).alias("novel"))
+        marked = materialize(enrich_few_payments(batch.rows, invoices).join(novel, "message_id", "left"))
 
         counted = lookup(
             running_total(marked, or_zero("novel"), VENDOR_DAY, "message_id", "novel_so_far"),
             known.groupBy(*VENDOR_DAY).agg(F.count("*").alias("known_before")),
             VENDOR_DAY,
         ).withColumn("daily_payment_count", F.col("novel_so_far") + or_zero("known_before"))
-        features = impute_payment_features(lookup(enrich_payments(counted, invoices), moments, ["vendor_id"]))
+        features = impute_payment_features(lookup(counted, moments, ["vendor_id"]))
         batch.write(SCORED_MESSAGES, detector.transform(features))
         batch.write(SIGHTINGS, marked.dropna(subset="novel"))
 

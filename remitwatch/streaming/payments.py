@@ -12,9 +12,10 @@ from remitwatch.functions.numbers import or_zero
 from remitwatch.operators.grading import grade_tallies
 from remitwatch.operators.ordering import top_per_group
 from remitwatch.operators.patterns import VENDOR_DAY, merge_spells, vendor_days
-from remitwatch.operators.warehouse import enrich_payments, payment_tallies
+from remitwatch.operators.warehouse import enrich_few_payments, merged_tallies, payment_tallies
 from remitwatch.policy import SPIKE_PAYMENTS
 from remitwatch.schemas import MONEY_TOTAL, SCORE
+from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import TableStore
 from remitwatch.streaming.sink import UNTIL_CAUGHT_UP, LiveTable, MicroBatch, Trigger, start_stream
 
@@ -27,6 +28,12 @@ DAY_STATES = LiveTable(
 ALERTS = LiveTable(
     "velocity_alerts", f"{_DAY_TOTALS}, trigger_payment_id string, alerted_at timestamp_ntz", key=tuple(VENDOR_DAY)
 )
+TALLIES = LiveTable(
+    "vendor_tallies",
+    "vendor_id string, payment_count bigint, lateness_total bigint, lateness_count bigint, disputed_count bigint, "
+    "last_payment_date date",
+    key=("vendor_id",),
+)
 GRADES = LiveTable(
     "vendor_grades",
     f"vendor_id string, payment_count bigint, avg_days_late decimal(8,2), dispute_rate {SCORE}, "
@@ -81,14 +88,22 @@ def maintain_vendor_grades(
     store: TableStore,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep every vendor's rule grade current. Spark's state holds five numbers per vendor and emits the changed ones."""
-    enriched = enrich_payments(payments.dropna(subset="vendor_id"), invoices)
-    tallies = enriched.groupBy("vendor_id").agg(*payment_tallies())
+    """Keep every vendor's rule grade current. A vendor's state is five tallies, to which each batch adds.
 
-    def regrade(batch: MicroBatch) -> None:
-        batch.write(GRADES, grade_tallies(batch.rows, vendors, as_of))
+    They are kept in a table because a stateful stream runs without adaptive execution, which the join
+    to the invoices needs when many payments share an invoice id or have none.
+    """
 
-    return start_stream(tallies, store, regrade, trigger, output_mode="update")
+    def regrade(batch: MicroBatch) -> None:
+        arrived = enrich_few_payments(batch.rows, invoices).groupBy("vendor_id").agg(*payment_tallies())
+        stored = TALLIES.read(batch.before, batch.rows.select("vendor_id").distinct())
+        merged = (total.alias(name) for name, total in merged_tallies().items())
+        tallies = materialize(stored.unionByName(arrived).groupBy("vendor_id").agg(*merged))
+        batch.write(TALLIES, tallies)
+        batch.write(GRADES, grade_tallies(tallies, vendors, as_of))
+
+    needed = payments.dropna(subset="vendor_id").drop("payment_id", "loaded_at")
+    return start_stream(needed, store, regrade, trigger)
 
 
 def track_activity_spells(payments: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:

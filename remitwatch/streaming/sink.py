@@ -77,11 +77,7 @@ class MicroBatch:
 
 
 def start_stream(
-    stream: DataFrame,
-    store: TableStore,
-    apply_batch: Callable[[MicroBatch], None],
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, apply_batch: Callable[[MicroBatch], None], trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that lies in its store."""
 
@@ -94,5 +90,5 @@ def start_stream(
                 apply_batch(batch)
                 store.publish(batch.replaced, batch.appended, {"batch_id": batch_id})
 
-    writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()

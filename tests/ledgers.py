@@ -31,6 +31,10 @@ def arrow_table(name: str, rows=()) -> pa.Table:
     return pa.Table.from_pylist([{"loaded_at": LOADED_AT, **row} for row in rows], schema)
 
 
+def frame(spark, name: str, rows=()):
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
+
+
 def write_tables(folder: Path, **tables) -> str:
     """Write a data folder; tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)

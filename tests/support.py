@@ -56,6 +56,14 @@ def _agree(got, wanted) -> bool:
     return got == wanted
 
 
+def assert_in_order(text: str, *parts) -> None:
+    """Each part occurs in the text, after the one before it."""
+    searched = 0
+    for part in map(str, parts):
+        assert part in text[searched:], f"{part!r} is missing from {text[searched:]!r}"
+        searched = text.index(part, searched) + len(part)
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution left it after a run."""
     rows.collect()
