@@ -12,7 +12,7 @@ VELOCITY_SPIKES = f"""
 SELECT vendor_id, payment_date, count(*) AS payment_count, count(DISTINCT invoice_id) AS invoice_count,
        {money_total("amount")} AS amount_total, avg(count(*)) OVER (PARTITION BY vendor_id) AS usual_daily_count
 FROM payments WHERE vendor_id IS NOT NULL AND payment_date IS NOT NULL
-GROUP BY vendor_id, payment_date QUALIFY payment_count >= 8
+GROUP BY vendor_id, payment_date QUALIFY count(*) >= 8
 """
 
 DORMANT_BURSTS = f"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.sources.scratch import scratch_folder
+from remitwatch.sources.files import TemporaryFolder
 
 BATCH_SIZE = 10_000
 # Text columns of a new table are at least this wide.
@@ -27,12 +28,13 @@ class Database:
 
 
 def embedded_database(spark: SparkSession) -> Database:
-    """The Derby engine that Spark bundles, inside this process. It opens no port, and serves local runs only."""
+    """A new database in the Derby engine that Spark bundles. It lives in this process and opens no port."""
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("Executors cannot see an embedded database; name one that they all can reach")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{scratch_folder(spark, 'derby')}/derby.log")
-    return Database("jdbc:derby:memory:remitwatch;create=true")
+    folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "remitwatch-derby").location.removeprefix("file:")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+    return Database(f"jdbc:derby:{folder}/database;create=true")
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:

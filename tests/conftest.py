@@ -15,8 +15,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny plans, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            # Uncompressed, a hot key's many equal rows look as large to adaptive execution as they are.
+            "spark.shuffle.compress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Far from UTC and with summer time, so that any dependence on the zone shows.

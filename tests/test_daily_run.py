@@ -32,21 +32,20 @@ def run(spark, awkward_dir, folder, result):
     return DailyRun(spark, awkward_dir, folder, f"{folder}/models", RUN_TIME)
 
 
-def kept(table: str) -> str:
-    return f"SELECT * FROM {table} SEMI JOIN ({KEPT_VENDORS}) USING (vendor_id)"
-
-
-KEPT_VENDORS = "FROM vendor_master WHERE category IS NOT NULL AND coalesce(credit_tier, 'A') IN ('A', 'B', 'C')"
+def on_kept_rows(data_dir, sql: str):
+    vendors = "FROM vendor_master WHERE category IS NOT NULL AND coalesce(credit_tier, 'A') IN ('A', 'B', 'C')"
+    kept = (f"{table.name} AS (FROM {table.name} SEMI JOIN kept USING (vendor_id))" for table in RAW_TABLES)
+    return run_sql(data_dir, f"WITH kept AS ({vendors}), {', '.join(kept)} {sql}")
 
 
 def test_kept_vendors_are_scored_and_the_rest_is_quarantined(awkward_dir, result, run):
     measures = result.column_names[:5]
-    assert_same_rows(result.select(measures), run_sql(awkward_dir, kept(f"({warehouse_sql.BUILD_WAREHOUSE})")).select(measures))
+    assert_same_rows(result.select(measures), on_kept_rows(awkward_dir, warehouse_sql.BUILD_WAREHOUSE).select(measures))
     for row in records(result):
         scores = [row[name] for name in ("risk_score", "risk_label", "anomaly_score", "scored_at")]
         assert scores.count(None) == (0 if row["payment_count"] else 4)
         assert tuple(json.loads(row["shap_values"] or "{}")) == (VENDOR_FEATURES if row["risk_label"] == "high" else ())
-    payments = run_sql(awkward_dir, kept("payments")).num_rows
+    payments = on_kept_rows(awkward_dir, "FROM payments").num_rows
     assert sum(result["flag_count"].to_pylist()) == pytest.approx(0.05 * payments, abs=1)
     assert_same_rows(run.work.read(QUARANTINE).drop("content"), run_sql(awkward_dir, quality_sql.SET_ASIDE_ROWS))
 
@@ -55,7 +54,7 @@ def test_a_resumed_run_ends_like_an_uninterrupted_one(spark, awkward_dir, result
     stages = tuples(daily.resume_daily_run(spark, awkward_dir, str(tmp_path)).drop("stage"))
     rows = records(result)
     assert stages == [
-        (1, 1, "done", sum(run_sql(awkward_dir, kept(table.name)).num_rows for table in RAW_TABLES), None),
+        (1, 1, "done", sum(on_kept_rows(awkward_dir, f"FROM {table.name}").num_rows for table in RAW_TABLES), None),
         (2, 1, "done", len(rows), None),
         (3, 1, "done", 23, None),
         (4, 2, "done", sum(row["payment_count"] > 0 for row in rows), sum(row["flag_count"] for row in rows)),

@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,8 +20,23 @@ def stated_queries():
                     yield pytest.param(query, sql, id=query.__name__)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start all selected cases on a few threads, since small queries spend their time planning on one core."""
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, request, query, sql, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
+def test_query_agrees_with_its_sql(results, request, query, sql, tables):
+    assert_same_rows(results[query, tables].result(), run_sql(request.getfixturevalue(tables), sql))
