@@ -66,5 +66,5 @@ def attributions_from_json(stored: Column | str) -> Column:
 
 def drivers_text(attributions: Column) -> Column:
     """Like ``lateness=+1.250, tier=-0.200``; null if there is nothing to list."""
-    entries = F.transform(attributions, lambda entry: F.concat_ws("=", entry["name"], signed_text(entry["attribution"])))
+    entries = F.transform(attributions, lambda part: F.concat_ws("=", part["name"], signed_text(part["attribution"])))
     return F.when(F.size(attributions) > 0, F.array_join(entries, ", "))

@@ -110,7 +110,7 @@ class IsolationForest(Estimator, HasInputCols, HasSeed, DefaultParamsReadable, D
         return model._set(cutoff=cutoff)
 
     def _grow_trees(self, points: DataFrame, size: int, sample_size: int) -> list[Tree]:
-        """Thin the table to a pool without a shuffle, offer each tree a random part of it, and grow the trees in tasks."""
+        """Thin the table to a pool without a shuffle, offer each tree a random part of it, and grow it in a task."""
         key, features, seed = self.getOrDefault(self.keyCol), self.getInputCols(), self.getSeed()
         tree_count, max_depth = self.getOrDefault(self.numTrees), math.ceil(math.log2(sample_size))
         # So many more than needed that no tree will ever be offered too few.

@@ -18,7 +18,9 @@ ANOMALY_DETECTOR = "anomaly_detector"
 RISK_SCORER = "vendor_risk_scorer"
 
 RUN_LOG = "run_log"
-RUN_LOG_SCHEMA = "model_name string, version int, run_type string, params map<string,string>, metrics map<string,double>"
+RUN_LOG_SCHEMA = (
+    "model_name string, version int, run_type string, params map<string,string>, metrics map<string,double>"
+)
 
 
 class ModelRegistry:

@@ -132,14 +132,18 @@ def _overview(portfolio: Portfolio, sizes: Mapping[str, int]) -> DataFrame:
         *(or_zero(F.sum(name)).alias(name) for name in FLAG_COUNT_COLUMNS),
     )
     return totals.withColumns(
-        {"flag_total": F.col("flag_count"), "type_counts": count_entries(types_by_frequency()), "leaders": leaders.scalar()}
+        {
+            "flag_total": F.col("flag_count"),
+            "type_counts": count_entries(types_by_frequency()),
+            "leaders": leaders.scalar(),
+        }
     )
 
 
 def _count_lines() -> list[Column]:
     return [
         F.concat(labelled("Vendors: ", "vendor_total"), labelled(" in all; by grade: ", listed("label_counts"))),
-        F.concat(labelled("Flagged payments: ", "flag_total"), labelled(" in all; by pattern: ", listed("type_counts"))),
+        F.concat(labelled("Flagged payments: ", "flag_total"), labelled(" in all; by type: ", listed("type_counts"))),
     ]
 
 

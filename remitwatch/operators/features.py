@@ -60,17 +60,18 @@ def impute_payment_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def payment_features(payments: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame:
-    """Each payment's id, the ``carried`` columns and the six features of the outlier model."""
-    enriched = enrich_payments(use_all_cores(payments), invoices)
+def enriched_features(enriched: DataFrame, payments: DataFrame, *carried: str) -> DataFrame:
+    """Each enriched payment's id, the ``carried`` columns and the six features of the outlier model.
+
+    ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
+    """
     measured = attach_vendor_moments(enriched, vendor_amount_moments(payments), hot_keys(payments, "vendor_id"))
     complete = impute_payment_features(with_daily_payment_count(measured, payments))
     return complete.select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
-def scoring_features(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """``payment_features`` with what a flag shows of its payment."""
-    return payment_features(payments, invoices, "vendor_id", "payment_date", "paid_amount")
+def payment_features(payments: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame:
+    return enriched_features(enrich_payments(use_all_cores(payments), invoices), payments, *carried)
 
 
 def category_codes(profiles: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def flag_type_totals(typed_payments: DataFrame) -> DataFrame:
     return (
         per_vendor.agg(F.array(*totals).alias("totals"))
         .select(F.posexplode(sorted_by(F.col("totals"), lambda total: -total["flag_count"])).alias("position", "row"))
-        .select("row.anomaly_type", "position", "row.flag_count", "row.vendor_count", "row.amount_total", "row.flag_rate")
+        .select("position", "row.*")
+        .select("anomaly_type", "position", "flag_count", "vendor_count", "amount_total", "flag_rate")
     )
 
 

@@ -9,6 +9,7 @@ different token lengths, however many vendors share a beginning or a whole name.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -46,7 +47,7 @@ def _candidate_pieces(questions: DataFrame, key: Sequence[str], tokens: DataFram
         )
     )
     longest = beginnings.agg(F.max(F.array_max("lengths"))).first()[0] or SHORTEST_NAME_TOKEN
-    passages, passage_key = _passages(questions, key, overlap=longest - 1), [*key, "offset"]
+    passages, passage_key = _passages(questions, key, overlap=longest - 1), [*key, "chunk_no"]
     passage = F.col("passage")
 
     positions = passages.withColumn(
@@ -67,7 +68,11 @@ def _candidate_pieces(questions: DataFrame, key: Sequence[str], tokens: DataFram
 
 def _passages(questions: DataFrame, key: Sequence[str], overlap: int) -> DataFrame:
     """Cut the lower-cased questions into passages that overlap enough for no token to be torn apart."""
-    texts = questions.filter(F.col("content") != "").select(*key, F.lower("content").alias("text"))
-    offsets = F.sequence(F.lit(1), F.length("text"), F.lit(PASSAGE_LENGTH))
-    passage = F.col("text").substr(F.col("offset"), F.lit(PASSAGE_LENGTH + overlap))
-    return texts.withColumn("offset", F.explode(offsets)).select(*key, "offset", passage.alias("passage"))
+    chunks = F.regexp_extract_all(F.lower("content"), F.lit(f"(?s).{{1,{PASSAGE_LENGTH}}}"), 0)
+    passage = F.array_join(F.slice("chunks", "chunk_no", 1 + math.ceil(overlap / PASSAGE_LENGTH)), "")
+    return (
+        questions.filter(F.col("content") != "")
+        .select(*key, chunks.alias("chunks"))
+        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.size("chunks"))))
+        .select(*key, "chunk_no", passage.alias("passage"))
+    )

@@ -146,7 +146,10 @@ def active_vendors(payments: DataFrame, first_day: date, last_day: date, days: i
         payments.dropna(subset="vendor_id")
         .filter(F.col("payment_date").between(first_day - timedelta(days), last_day))
         .groupBy("payment_date")
-        .agg(F.count("*").alias("payment_count"), F.hll_sketch_agg(F.xxhash64("vendor_id"), SKETCH_PRECISION).alias("paid"))
+        .agg(
+            F.count("*").alias("payment_count"),
+            F.hll_sketch_agg(F.xxhash64("vendor_id"), SKETCH_PRECISION).alias("paid"),
+        )
     )
     windows = (
         daily.withColumn("day", F.explode(F.sequence("payment_date", F.date_add("payment_date", days))))

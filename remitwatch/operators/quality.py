@@ -30,6 +30,7 @@ GATE_REQUIRES = {
     INVOICES.name: "vendor_id",
     PAYMENTS.name: "vendor_id",
 }
+ROW_CHECKS = ("not_null", "range")
 REASON = "set_aside_reason"
 VENDOR_CHILDREN = (PURCHASE_ORDERS, INVOICES, PAYMENTS)
 
@@ -61,9 +62,9 @@ GATE_CHECKS = (
 )
 
 
-def check_unique(rows: DataFrame, column: str, *details: Column) -> DataFrame:
-    """The non-null values on more than one row, with any further aggregates asked for."""
-    counted = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"), *details)
+def check_unique(rows: DataFrame, column: str) -> DataFrame:
+    """The non-null values on more than one row, with their number of rows."""
+    counted = rows.dropna(subset=column).groupBy(column).agg(F.count("*").alias("row_count"))
     return counted.filter(F.col("row_count") > 1)
 
 
@@ -157,10 +158,10 @@ def quality_report(
     With ``scopes``, such as a table of drop ids, every scope gets a full report of its own.
     """
     scope = scopes.columns if scopes is not None else []
-    by_column = defaultdict(dict)
+    passes = defaultdict(dict)
     for number, check in enumerate(checks):
-        by_column[check.relation, check.column][number] = check
-    parts = [_count_failures(relations, *target, numbered, scope) for target, numbered in by_column.items()]
+        passes[check.relation, _grouping_for(check, checks)][number] = check
+    parts = [_count_failures(relations, *target, numbered, scope) for target, numbered in passes.items()]
     if scopes is not None:
         parts.append(scopes.withColumns({"number": F.lit(0), "failures": F.lit(0)}))
 
@@ -183,34 +184,42 @@ def quality_report(
     return reports.select(*scope, F.inline("results"), gate_open.alias("gate_open"))
 
 
+def _grouping_for(check: Check, checks: Sequence[Check]) -> str:
+    """The column to group by for a check. One that looks at single rows joins a pass that is needed anyway."""
+    needed = [other.column for other in checks if other.relation == check.relation and other.kind not in ROW_CHECKS]
+    return check.column if check.column in needed or not needed else needed[0]
+
+
 def _count_failures(
     relations: Mapping[str, DataFrame], relation: str, column: str, checks: Mapping[int, Check], scope: Sequence[str]
 ) -> DataFrame:
-    """Answer all checks on one column from one count of its values, in which a hot value is a single row."""
-    values = relations[relation].groupBy(*scope, column).count()
-    for parent in sorted({check.parent for check in checks.values() if check.parent}):
-        known = relations[parent].select(*scope, column).distinct().withColumn(f"in_{parent}", F.lit(True))
-        values = values.join(known, [*scope, column], "left")
-    outcomes = [
-        F.struct(F.lit(number).alias("number"), _failures_of_value(check).cast("bigint").alias("failures"))
-        for number, check in checks.items()
-    ]
+    """Answer several checks in one aggregation by a column, after which a hot value is a single row."""
+    counts = [_failures_in_group(check).cast("bigint").alias(f"check_{number}") for number, check in checks.items()]
+    values = relations[relation].groupBy(*scope, column).agg(*counts)
+    for number, check in checks.items():
+        if check.kind == "relationship":
+            known = relations[check.parent].select(*scope, column).distinct().withColumn("is_known", F.lit(True))
+            unless_known = F.when(F.col("is_known").isNull(), F.col(f"check_{number}"))
+            values = values.join(known, [*scope, column], "left").withColumn(f"check_{number}", unless_known)
+            values = values.drop("is_known")
+    outcomes = [F.struct(F.lit(n).alias("number"), F.col(f"check_{n}").alias("failures")) for n in checks]
     return values.select(*scope, F.inline(F.array(*outcomes))).filter(F.col("failures") > 0)
 
 
-def _failures_of_value(check: Check) -> Column:
-    value, rows = F.col(check.column), F.col("count")
+def _failures_in_group(check: Check) -> Column:
+    """Aggregate: a check's failures among rows grouped by ``_grouping_for``; for a relationship, should it fail."""
+    value = F.col(check.column)
     match check.kind:
         case "unique":
-            return F.when(value.isNotNull() & (rows > 1), 1)
+            return F.count(value) > 1
         case "not_null":
-            return F.when(value.isNull(), rows)
+            return F.count_if(value.isNull())
         case "relationship":
-            return F.when(value.isNotNull() & F.col(f"in_{check.parent}").isNull(), rows)
+            return F.count(value)
         case "accepted_values":
-            return F.when(~value.isin(*check.values), 1)
+            return F.bool_or(~value.isin(*check.values))
         case "range":
-            return F.when(~value.between(*check.values), rows)
+            return F.count_if(~value.between(*check.values))
     raise ValueError(f"Unknown kind of check: {check.kind!r}")
 
 

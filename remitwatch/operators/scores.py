@@ -11,6 +11,9 @@ from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import or_zero, round_to_scale, scale_to_unit
 from remitwatch.functions.rules import anomaly_type
 
+# What a flag shows of its payment, and so must be carried beside the features.
+SHOWN_IN_FLAGS = ("vendor_id", "payment_date", "paid_amount")
+
 
 def normalize_anomaly_score(scored: DataFrame) -> DataFrame:
     """Add ``anomaly_score``: 0 for the least odd of these stored rows and 1 for the oddest."""

@@ -23,7 +23,8 @@ def trimmed_baselines(
     payments: DataFrame, deviations: float = 3.0, passes: int = 5, longest_array: int = LONGEST_ARRAY
 ) -> DataFrame:
     """Each vendor's mean and deviation after repeatedly dropping amounts over ``deviations`` from the mean."""
-    amounts = payments.dropna(subset=["vendor_id", "amount"]).select("vendor_id", moments.in_cents("amount").alias("cents"))
+    cents = moments.in_cents("amount").alias("cents")
+    amounts = payments.dropna(subset=["vendor_id", "amount"]).select("vendor_id", cents)
     large = materialize(amounts.groupBy("vendor_id").count().filter(F.col("count") > longest_array).drop("count"))
     parts = [_trim_in_arrays(without_keys(amounts, large), deviations, passes)]
     if not large.isEmpty():
@@ -48,8 +49,9 @@ def _untrimmed(amounts: DataFrame, **state) -> DataFrame:
 def _subtract_dropped(state: DataFrame) -> DataFrame:
     """Take the sums in ``dropped`` out of each vendor's own, and count the pass if there were any."""
     dropped = or_zero("dropped.amount_count")
+    has_dropped = (dropped > 0).cast("int")
     sums = {name: F.col(name) - or_zero(f"dropped.{name}") for name in moments.SUM_COLUMNS}
-    counters = {"dropped_count": F.col("dropped_count") + dropped, "rounds": F.col("rounds") + (dropped > 0).cast("int")}
+    counters = {"dropped_count": F.col("dropped_count") + dropped, "rounds": F.col("rounds") + has_dropped}
     return state.withColumns({**sums, **counters}).drop("dropped")
 
 

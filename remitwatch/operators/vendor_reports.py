@@ -53,7 +53,8 @@ def shortlists(vendors: DataFrame, severity: Sequence[str], sizes: Mapping[str,
     label = F.col("risk_label")
     order = [*(F.when(label == LOW, F.col(name)).otherwise(-F.col(name)) for name in severity), "vendor_id"]
     listed = top_per_group(vendors.filter(label.isin(*sizes)), ["risk_label"], order, max(sizes.values()))
-    return listed.filter(F.col("position") <= F.coalesce(*(F.when(label == name, size) for name, size in sizes.items())))
+    size_of_list = F.coalesce(*(F.when(label == name, size) for name, size in sizes.items()))
+    return listed.filter(F.col("position") <= size_of_list)
 
 
 def vendors_by_label(summary: DataFrame, label: str = HIGH) -> DataFrame:

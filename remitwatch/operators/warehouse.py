@@ -164,13 +164,14 @@ def vendor_profiles(stats: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def derived_relations(
-    ledger: Ledger, as_of: date, scope: Sequence[str] = (), store_stats: bool = False
+    ledger: Ledger, as_of: date, scope: Sequence[str] = (), enriched: DataFrame | None = None, store_stats: bool = False
 ) -> dict[str, DataFrame]:
     """The three relations built on the business tables, under the names that the quality checks use.
 
-    With ``store_stats`` the payments are aggregated once, now, rather than at every use.
+    Pass ``enriched`` if it is stored already. With ``store_stats`` the payments are aggregated once, now.
     """
-    enriched = enrich_payments(ledger.payments, ledger.invoices, scope)
+    if enriched is None:
+        enriched = enrich_payments(ledger.payments, ledger.invoices, scope)
     stats = vendor_stats(enriched, ledger.purchase_orders, as_of, scope)
     if store_stats:
         stats = materialize(stats)

@@ -16,15 +16,25 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.models.text import ECHO_MODEL, TextModel
 from remitwatch.operators.briefs import model_portfolio
-from remitwatch.operators.features import scoring_features
+from remitwatch.operators.features import enriched_features
 from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_rows
-from remitwatch.operators.warehouse import vendor_profiles
+from remitwatch.operators.scores import SHOWN_IN_FLAGS
+from remitwatch.operators.warehouse import enrich_payments, enriched_view, vendor_profiles
 from remitwatch.plans import scoring
 from remitwatch.plans.digest import compose_digest, new_log_rows
-from remitwatch.plans.names import DIGEST_LOG, FLAGS, QUALITY_REPORT, QUARANTINE, STATS, SUMMARY, WORST_ANOMALIES
+from remitwatch.plans.names import (
+    DIGEST_LOG,
+    ENRICHED,
+    FLAGS,
+    QUALITY_REPORT,
+    QUARANTINE,
+    STATS,
+    SUMMARY,
+    WORST_ANOMALIES,
+)
 from remitwatch.plans.warehouse import build_warehouse, require_open_gate, run_quality_gate
 from remitwatch.schemas import PAYMENTS, RAW_TABLES, TABLE_SCHEMAS, Ledger
-from remitwatch.session import small_table
+from remitwatch.session import small_table, use_all_cores
 from remitwatch.sources.csv_files import read_csv_ledger
 from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
@@ -100,17 +110,21 @@ class DailyRun:
         self.work.publish(replace={**kept, QUARANTINE: set_aside_rows(screened)})
 
     def _transform(self, release: Release) -> None:
-        build_warehouse(_ledger_of(release), self.work, self.run_time.date())
+        # Three stages read the payments joined to their invoices, which is the day's largest shuffle.
+        ledger = _ledger_of(release)
+        enriched = enriched_view(enrich_payments(use_all_cores(ledger.payments), ledger.invoices))
+        stored = self.work.publish(replace={ENRICHED: enriched}).read(ENRICHED)
+        build_warehouse(ledger, self.work, self.run_time.date(), stored)
 
     def _gate(self, release: Release) -> None:
-        built = {"stats": release.read(STATS), "summary": release.read(SUMMARY)}
-        require_open_gate(run_quality_gate(_ledger_of(release), self.work, self.run_time.date(), **built))
+        derived = {"enriched": release.read(ENRICHED), "stats": release.read(STATS), "summary": release.read(SUMMARY)}
+        require_open_gate(run_quality_gate(_ledger_of(release), derived, self.work))
 
     def _score(self, release: Release) -> None:
         if WORST_ANOMALIES not in release:
-            ledger = _ledger_of(release)
             detector = self.registry.load(ANOMALY_DETECTOR, self._version_of(ANOMALY_DETECTOR))
-            scored = scoring.score_payments(scoring_features(ledger.payments, ledger.invoices), detector)
+            enriched = release.read(ENRICHED)
+            scored = scoring.score_payments(enriched_features(enriched, enriched, *SHOWN_IN_FLAGS), detector)
             scoring.replace_flags(scored, self.work, self.run_time)
             self.on_progress(FLAGS_WRITTEN)
         scoring.score_vendors(_profiles_of(release), self._risk_model, self.work, self.run_time)

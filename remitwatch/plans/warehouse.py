@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from remitwatch.operators.quality import quality_report
 from remitwatch.operators.staging import stage_ledger
 from remitwatch.operators.warehouse import derived_relations, empty_flags
-from remitwatch.plans.names import FLAGS, QUALITY_REPORT, STATS, SUMMARY
+from remitwatch.plans.names import ENRICHED, FLAGS, QUALITY_REPORT, STATS, SUMMARY
 from remitwatch.schemas import Ledger
 from remitwatch.sources.store import Release, TableStore
 
@@ -19,29 +20,26 @@ class GateClosedError(RuntimeError):
     """A quality check that must pass did not."""
 
 
-def build_warehouse(raw: Ledger, store: TableStore, as_of: date) -> Release:
+def build_warehouse(raw: Ledger, store: TableStore, as_of: date, enriched: DataFrame | None = None) -> Release:
     """Replace the unscored vendor summary, the flag table, which starts empty, and six views for SQL in this session.
 
     The vendor statistics are stored behind their view, so that the payments are aggregated only once.
+    Pass ``enriched`` payments if they are stored as well.
     """
     staged = stage_ledger(raw)
-    derived = derived_relations(staged, as_of, store_stats=True)
+    derived = derived_relations(staged, as_of, enriched=enriched, store_stats=True)
     tables = {STATS: derived["stats"], SUMMARY: derived["summary"], FLAGS: empty_flags(store.spark)}
     release = store.publish(replace=tables)
 
     views = {f"staged_{name}": rows for name, rows in staged.by_name().items()}
-    for name, rows in {**views, "enriched_payments": derived["enriched"], STATS: release.read(STATS)}.items():
+    for name, rows in {**views, ENRICHED: derived["enriched"], STATS: release.read(STATS)}.items():
         rows.createOrReplaceTempView(name)
     return release
 
 
-def run_quality_gate(ledger: Ledger, store: TableStore, as_of: date, **built: DataFrame) -> Release:
-    """Publish the full report of the warehouse checks, whatever it says.
-
-    ``built`` takes derived relations that are already stored, so that those are what is checked.
-    """
-    relations = {**ledger.by_name(), **derived_relations(ledger, as_of), **built}
-    return store.publish(replace={QUALITY_REPORT: quality_report(relations)})
+def run_quality_gate(ledger: Ledger, derived: Mapping[str, DataFrame], store: TableStore) -> Release:
+    """Publish the full report of the checks on a ledger and its ``derived_relations``, whatever it says."""
+    return store.publish(replace={QUALITY_REPORT: quality_report({**ledger.by_name(), **derived})})
 
 
 def require_open_gate(release: Release) -> None:

@@ -72,7 +72,7 @@ def score_later_payments(
 
 
 def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Plant labelled fraud among the payments, train without the labels, and report how much of each kind is flagged."""
+    """Plant labelled fraud among the payments, train without the labels, and report how much of it is flagged."""
     workspace = Workspace(spark, data_dir, output_dir)
     payments, invoices = read_tables(spark, data_dir, "payments", "invoices")
     planters = (planting.inject_velocity_spikes, planting.inject_round_amounts, planting.inject_bursts)

@@ -75,7 +75,8 @@ def write_daily_digest(
     model = choose_text_model(provider, text_models)
     workspace = Workspace(spark, data_dir, output_dir, run_time)
     earlier_digests = read_table(spark, data_dir, DIGEST_LOG)
-    return append_digest(workspace.scored_portfolio(), model, earlier_digests, workspace.store, run_time).read(DIGEST_LOG)
+    release = append_digest(workspace.scored_portfolio(), model, earlier_digests, workspace.store, run_time)
+    return release.read(DIGEST_LOG)
 
 
 def answer_chat_questions(

@@ -89,7 +89,9 @@ def _then_and_now(spark: SparkSession, data_dir: str, earlier: date, as_of: date
     return grading.grades_then_and_now(read_enriched(spark, data_dir), vendors, earlier, as_of)
 
 
-def grade_migration(spark: SparkSession, data_dir: str, earlier: date = LAST_YEAR_END, as_of: date = AS_OF) -> DataFrame:
+def grade_migration(
+    spark: SparkSession, data_dir: str, earlier: date = LAST_YEAR_END, as_of: date = AS_OF
+) -> DataFrame:
     """How many vendors moved from each earlier grade, or from none, to each current one."""
     return grading.grade_migration(_then_and_now(spark, data_dir, earlier, as_of))
 

@@ -30,7 +30,8 @@ FROM vendor_master v LEFT JOIN ({VENDOR_RULE_GRADES}) g ON v.vendor_id = g.vendo
 """
 
 HIGH_RISK_VENDORS = f"""
-SELECT vendor_id, vendor_name, category, payment_count, avg_days_late, dispute_rate, days_since_last_payment, risk_points
+SELECT vendor_id, vendor_name, category, payment_count, avg_days_late, dispute_rate, days_since_last_payment,
+       risk_points
 FROM ({GRADED_VENDORS}) WHERE risk_label = 'high'
 """
 
@@ -57,7 +58,8 @@ FROM ({VENDOR_RULE_GRADES})
 
 GRADE_DISTRIBUTION = f"""
 SELECT l.risk_label, position, count(vendor_id) AS vendor_count,
-       count(vendor_id) / nullif((SELECT count(*) FROM vendor_master), 0) AS vendor_share, avg(risk_points) AS mean_points
+       count(vendor_id) / nullif((SELECT count(*) FROM vendor_master), 0) AS vendor_share,
+       avg(risk_points) AS mean_points
 FROM (VALUES ('high', 1), ('medium', 2), ('low', 3), ('ungraded', 4), ('all', 5)) l(risk_label, position)
 LEFT JOIN ({GRADED_VENDORS}) g ON l.risk_label IN ('all', coalesce(g.risk_label, 'ungraded'))
 GROUP BY l.risk_label, position
@@ -67,7 +69,8 @@ RANK_VENDORS = f"""
 SELECT vendor_id, vendor_name, category, risk_points, risk_label, coalesce(avg_days_late, 0.00) AS avg_days_late,
        coalesce(dispute_rate, 0.0000) AS dispute_rate, coalesce(payment_count, 0) AS payment_count,
        row_number() OVER (ORDER BY risk_points DESC NULLS LAST, avg_days_late DESC, vendor_id) AS risk_rank,
-       row_number() OVER (PARTITION BY risk_label ORDER BY risk_points DESC, avg_days_late DESC, vendor_id) AS label_rank
+       row_number() OVER (PARTITION BY risk_label ORDER BY risk_points DESC, avg_days_late DESC, vendor_id)
+           AS label_rank
 FROM ({GRADED_VENDORS})
 """
 

@@ -1,6 +1,5 @@
 """Parsing, validating, loading and exporting stated in SQL."""
 
-from remitwatch.queries.quality_sql import union_of
 from remitwatch.queries.warehouse_sql import money_total, payment_measures, rounded_quotient
 from remitwatch.schemas import RAW_TABLES, TEXT_LIMITS, RawTable
 
@@ -56,7 +55,7 @@ data_lines AS (
 
 
 def _delivered(table: RawTable) -> str:
-    values = ", ".join(f"(max(sound) FILTER (name = '{name}'))::{kind} AS {name}" for name, kind in table.columns.items())
+    values = ", ".join(f"max(sound) FILTER (name = '{name}')::{kind} AS {name}" for name, kind in table.columns.items())
     return f"""delivered_{table.name} AS (
         SELECT drop_id, line_no, {values}, bool_or(NOT fits OR text IS DISTINCT FROM sound) AS is_corrupt
         FROM cells WHERE file_name = '{table.file_name}' GROUP BY drop_id, line_no)"""

@@ -64,7 +64,8 @@ def digest_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_vendor_mentions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The vendor that each chat question is about; of several, the riskiest."""
     asked = chat.questions(read_table(spark, data_dir, "chat_turns"))
-    return mentions.match_vendor_mentions(asked, ["chat_id", "turn"], read_graded_vendors(spark, data_dir, as_of), BY_RULES)
+    vendors = read_graded_vendors(spark, data_dir, as_of)
+    return mentions.match_vendor_mentions(asked, ["chat_id", "turn"], vendors, BY_RULES)
 
 
 def question_contexts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -74,7 +74,8 @@ FROM ranked WHERE risk_label = 'high' AND label_rank <= 5 HAVING count(*) > 0
 """
 
 QUESTION_FACTS = f"""
-SELECT chat_id, turn, m.vendor_id, flag_count AS vendor_flag_count, (SELECT count(*) FROM vendor_master) AS vendor_total,
+SELECT chat_id, turn, m.vendor_id, flag_count AS vendor_flag_count,
+       (SELECT count(*) FROM vendor_master) AS vendor_total,
        (SELECT count(*) FROM ({RANK_VENDORS}) WHERE risk_label = 'high') AS high_total,
        (SELECT count(*) FROM ({PAYMENT_RULE_FLAGS})) AS flag_total
 FROM ({MATCH_VENDOR_MENTIONS}) m LEFT JOIN ({VENDOR_FLAG_MIX}) USING (vendor_id)

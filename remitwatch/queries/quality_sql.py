@@ -25,13 +25,11 @@ def _failures(relation: str, column: str, kind: str, clause: str) -> str:
         FROM (SELECT {column} FROM {relation} {clause})"""
 
 
+_WITHOUT_VENDOR = "ANTI JOIN vendor_master USING (vendor_id) WHERE vendor_id IS NOT NULL"
 _FAILURES = [
     *(_failures(r, c, "unique", f"GROUP BY {c} HAVING count({c}) > 1") for r, c in _CHECKED_KEYS),
     *(_failures(r, c, "not_null", f"WHERE {c} IS NULL") for r, c in [*_CHECKED_KEYS, *_REQUIRED]),
-    *(
-        _failures(table, "vendor_id", "relationship", "ANTI JOIN vendor_master USING (vendor_id) WHERE vendor_id NOTNULL")
-        for table in _CHILDREN
-    ),
+    *(_failures(table, "vendor_id", "relationship", _WITHOUT_VENDOR) for table in _CHILDREN),
     _failures("vendor_master", "credit_tier", "accepted_values", "WHERE credit_tier NOT IN ('A', 'B', 'C') GROUP BY 1"),
     _failures("enriched", "days_late", "range", "WHERE days_late < -5 OR days_late > 365"),
 ]

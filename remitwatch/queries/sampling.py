@@ -11,7 +11,8 @@ from remitwatch.sources.tables import read_table
 
 
 def _payable(spark: SparkSession, data_dir: str, *further: str) -> DataFrame:
-    return payable_invoices(read_table(spark, data_dir, "invoices")).select("invoice_id", "vendor_id", "amount", *further)
+    invoices = read_table(spark, data_dir, "invoices")
+    return payable_invoices(invoices).select("invoice_id", "vendor_id", "amount", *further)
 
 
 def sample_payable_invoices(spark: SparkSession, data_dir: str, count: int = 180, seed: int = SEED) -> DataFrame:

@@ -30,9 +30,10 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score feed messages between daily runs with the production outlier model, training one if there is none."""
     workspace = Workspace(spark, data_dir, output_dir)
-    detector = workspace.registry.load(ANOMALY_DETECTOR) if ANOMALY_DETECTOR in workspace.registry else workspace.detector
+    registry, messages = workspace.registry, stream_table(spark, data_dir, "payment_feed")
+    detector = registry.load(ANOMALY_DETECTOR) if ANOMALY_DETECTOR in registry else workspace.detector
     history = read_tables(spark, data_dir, "payments", "invoices")
-    feed.score_feed(stream_table(spark, data_dir, "payment_feed"), *history, detector, workspace.store).awaitTermination()
+    feed.score_feed(messages, *history, detector, workspace.store).awaitTermination()
     return feed.SCORED_MESSAGES.read(workspace.store.latest())
 
 

@@ -53,7 +53,9 @@ def vendor_payment_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     return ledger_stats(read_ledger(spark, data_dir), as_of)
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Rebuild the views, the empty flag table and the unscored vendor summary, which it returns."""
     return warehouse.build_warehouse(read_ledger(spark, data_dir), output_store(spark, output_dir), as_of).read(SUMMARY)
 

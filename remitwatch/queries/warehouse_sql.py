@@ -56,7 +56,8 @@ FROM paid LEFT JOIN ordered USING (vendor_id)
 BUILD_WAREHOUSE = f"""
 SELECT v.vendor_id, vendor_name, category, credit_tier,
        coalesce(avg_days_late, 0.00) AS avg_days_late, coalesce(s.payment_count, 0) AS payment_count,
-       coalesce(dispute_rate, 0.0000) AS dispute_rate, coalesce(days_since_last_payment, 999) AS days_since_last_payment,
+       coalesce(dispute_rate, 0.0000) AS dispute_rate,
+       coalesce(days_since_last_payment, 999) AS days_since_last_payment,
        {rounded_quotient("coalesce(po_count, 0)", "coalesce(s.payment_count, 1)", 8, 4)} AS po_to_payment_ratio,
        NULL::DECIMAL(6, 4) AS risk_score, NULL::VARCHAR AS risk_label, NULL::DECIMAL(6, 4) AS anomaly_score,
        NULL::VARCHAR AS shap_values, NULL::TIMESTAMP AS scored_at

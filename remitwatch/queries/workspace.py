@@ -11,7 +11,8 @@ from remitwatch.models.isolation_forest import IsolationForestModel
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.operators.briefs import Portfolio, model_portfolio
-from remitwatch.operators.features import scoring_features
+from remitwatch.operators.features import payment_features
+from remitwatch.operators.scores import SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring, training
 from remitwatch.plans.names import FLAGS, STATS, SUMMARY
@@ -34,7 +35,8 @@ class Workspace:
 
     @cached_property
     def payment_features(self) -> DataFrame:
-        return materialize(scoring_features(*read_tables(self.spark, self.data_dir, "payments", "invoices")))
+        payments, invoices = read_tables(self.spark, self.data_dir, "payments", "invoices")
+        return materialize(payment_features(payments, invoices, *SHOWN_IN_FLAGS))
 
     @cached_property
     def profiles(self) -> DataFrame:

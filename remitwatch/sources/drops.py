@@ -113,7 +113,8 @@ def parse_delivery(lines: DataFrame) -> Delivery:
 def check_load_constraints(delivery: Delivery) -> DataFrame:
     """One row per file or line and the rule that it breaks. A drop loads only if it has none."""
     lines = delivery.lines
-    return union_all([_file_faults(delivery.files), _line_faults(lines), _repeated_keys(lines), _unknown_references(lines)])
+    faults = (_file_faults(delivery.files), _line_faults(lines), _repeated_keys(lines), _unknown_references(lines))
+    return union_all(faults)
 
 
 def _file_faults(files: DataFrame) -> DataFrame:

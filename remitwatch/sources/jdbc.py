@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.sources.files import TemporaryFolder
+from remitwatch.sources.scratch import scratch_folder
+
+URL_SETTING = "spark.remitwatch.jdbc.url"
 
 BATCH_SIZE = 10_000
 # Text columns of a new table are at least this wide.
 MIN_TEXT_WIDTH = 200
+# The databases that can roll a TRUNCATE back. Others get a DELETE, which is slower.
+_TRUNCATES_SAFELY = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
 
 
 @dataclass(frozen=True)
@@ -26,90 +30,102 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-
-def embedded_database(spark: SparkSession) -> Database:
-    """A new database in the Derby engine that Spark bundles. It lives in this process and opens no port."""
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
-        raise RuntimeError("Executors cannot see an embedded database; name one that they all can reach")
-    folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "remitwatch-derby").location.removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-    return Database(f"jdbc:derby:{folder}/database;create=true")
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.format("jdbc").options(url=self.url, fetchsize=BATCH_SIZE, **self.properties)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        options = {"url": self.url, "batchsize": BATCH_SIZE, "numPartitions": self.max_connections}
+        return rows.write.format("jdbc").mode("append").options(**options, **self.properties)
+
+    def quoted(self, spark: SparkSession, name: str) -> str:
+        return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url).quoteIdentifier(name)
+
+    @contextmanager
+    def transaction(self, spark: SparkSession) -> Iterator:
+        """A JDBC statement whose work is committed if the block succeeds and rolled back if it does not."""
+        properties = spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
+
+def default_database(spark: SparkSession) -> Database:
+    """The database that the session names or, in a local session that names none, a new embedded one.
+
+    That is the Derby engine which Spark bundles. It lives in this process and opens no port.
+    """
+    if url := spark.conf.get(URL_SETTING, None):
+        return Database(url)
+    folder = urlsplit(scratch_folder(spark, "derby"), scheme="file")
+    if spark.sparkContext.master.partition("[")[0] != "local" or folder.scheme != "file":
+        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{folder.path}/derby.log")
+    return Database(f"jdbc:derby:{folder.path}/database;create=true")
 
 
 def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
     """Replace the rows of a database table, creating it if need be. ``rows`` must not repeat a row.
 
     Executors fill a staging table side by side. One transaction then swaps the content, so a failed load
-    leaves the earlier rows. The swap selects distinct rows, because a task that is retried after its
-    commit inserts its rows again.
+    leaves the earlier rows.
     """
-    spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:8]}"
+    spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_count, *longest = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in texts)).first()
     text_types = {name: f"VARCHAR({max(size or 0, MIN_TEXT_WIDTH)})" for name, size in zip(texts, longest, strict=True)}
-
-    def writer(content: DataFrame):
-        options = {"url": database.url, "batchsize": BATCH_SIZE, "numPartitions": database.max_connections}
-        return content.write.format("jdbc").options(**options, **database.properties)
-
     column_types = {"createTableColumnTypes": ", ".join(map(" ".join, text_types.items()))} if texts else {}
-    writer(rows.limit(0)).save(mode="append", dbtable=table, **column_types)
+    database.writer(rows.limit(0)).save(dbtable=table, **column_types)
+
     # Databases may compare text without regard to case or trailing blanks; the fingerprint does not.
     staged = rows.withColumn("fingerprint", F.xxhash64(*rows.columns))
-    writer(staged.limit(0)).save(dbtable=staging)
+    database.writer(staged.limit(0)).save(dbtable=staging, mode="error")
     try:
-        writer(staged).save(mode="append", dbtable=staging)
-        quoted = {name: _quoted(spark, database, name) for name in staged.columns}
+        database.writer(staged).save(dbtable=staging)
+        quoted = {name: database.quoted(spark, name) for name in staged.columns}
         columns = ", ".join(quoted[name] for name in rows.columns)
-        # Some databases stage text as large objects, which DISTINCT cannot compare.
-        comparable = ", ".join(
-            f"CAST({column} AS {text_types[name]}) AS {column}" if name in texts else column
-            for name, column in quoted.items()
-        )
-        with _transaction(spark, database) as statement:
-            statement.executeUpdate(f"DELETE FROM {table}")
-            inserted = statement.executeLargeUpdate(
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM (SELECT DISTINCT {comparable} FROM {staging}) d"
-            )
+        with database.transaction(spark) as statement:
+            # A task that was retried after its commit has staged its rows twice.
+            source = staging if _count(statement, staging) == row_count else _distinct(staging, quoted, text_types)
+            emptying = "TRUNCATE TABLE" if database.url.startswith(_TRUNCATES_SAFELY) else "DELETE FROM"
+            statement.executeUpdate(f"{emptying} {table}")
+            inserted = statement.executeLargeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source}")
             if inserted != row_count:
-                raise RuntimeError(f"{inserted} distinct rows reached {table} instead of {row_count}")
+                raise RuntimeError(f"{inserted} rows reached {table} instead of {row_count}")
     finally:
-        with _transaction(spark, database) as statement:
+        with database.transaction(spark) as statement:
             statement.executeUpdate(f"DROP TABLE {staging}")
 
 
-def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
-    """Scan a database table over several connections, each taking a range of a numeric or date column."""
-
-    def reader():
-        return spark.read.format("jdbc").options(url=database.url, fetchsize=BATCH_SIZE, **database.properties)
-
-    column = _quoted(spark, database, split_by)
-    lowest, highest = reader().load(query=f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-    if lowest == highest:
-        return reader().load(dbtable=table)
-    ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
-    return reader().load(dbtable=table, numPartitions=database.max_connections, **ranges)
+def _count(statement, table: str) -> int:
+    result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+    result.next()
+    return result.getLong(1)
 
 
-def _quoted(spark: SparkSession, database: Database, name: str) -> str:
-    return getattr(spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(database.url).quoteIdentifier(name)
+def _distinct(table: str, quoted: Mapping[str, str], text_types: Mapping[str, str]) -> str:
+    """SQL for a table's distinct rows. Text is cast because it may be staged as large objects, which do not compare."""
+    values = (
+        f"CAST({column} AS {text_types[name]}) AS {column}" if name in text_types else column
+        for name, column in quoted.items()
+    )
+    return f"(SELECT DISTINCT {', '.join(values)} FROM {table}) d"
 
 
-@contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator:
-    """A JDBC statement whose work is committed if the block succeeds and rolled back if it does not."""
-    properties = spark._jvm.java.util.Properties()
-    for name, value in database.properties.items():
-        properties.setProperty(name, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    try:
-        connection.setAutoCommit(False)
-        yield connection.createStatement()
-        connection.commit()
-    except BaseException:
-        connection.rollback()
-        raise
-    finally:
-        connection.close()
+def read_jdbc(spark: SparkSession, database: Database, table: str, split_by: str) -> DataFrame:
+    """Scan a database table over several connections, each taking a range of a numeric or date column."""
+    column = database.quoted(spark, split_by)
+    bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
+    lowest, highest = database.reader(spark).load(query=bounds).first()
+    if lowest == highest:
+        return database.reader(spark).load(dbtable=table)
+    ranges = {"partitionColumn": split_by, "lowerBound": lowest, "upperBound": highest}
+    return database.reader(spark).load(dbtable=table, numPartitions=database.max_connections, **ranges)

@@ -62,13 +62,14 @@ def raise_velocity_alerts(payments: DataFrame, store: TableStore, trigger: Trigg
             .agg(F.collect_list(F.struct(*load_order)).alias("earliest"))
         )
         arrived = vendor_days(batch.rows)
-        stored = DAY_STATES.read(batch.before, arrived.select(*VENDOR_DAY)).select(*VENDOR_DAY, F.struct("*").alias("old"))
+        stored = DAY_STATES.read(batch.before, arrived.select(*VENDOR_DAY))
         contenders = F.coalesce(F.concat("earliest", "old.earliest"), "earliest")
-        days = (
+        days = materialize(
             arrived.join(earliest, VENDOR_DAY)
-            .join(stored, VENDOR_DAY, "left")
+            .join(stored.select(*VENDOR_DAY, F.struct("*").alias("old")), VENDOR_DAY, "left")
             .withColumns({name: F.col(name) + or_zero(f"old.{name}") for name in ("payment_count", "amount_total")})
             .withColumn("earliest", F.slice(F.sort_array(contenders), 1, SPIKE_PAYMENTS))
+            .drop("old")
         )
         completing = F.element_at("earliest", SPIKE_PAYMENTS)
         alerts = days.filter(F.col("payment_count") >= SPIKE_PAYMENTS).withColumns(
@@ -77,7 +78,8 @@ def raise_velocity_alerts(payments: DataFrame, store: TableStore, trigger: Trigg
         batch.write(DAY_STATES, days)
         batch.write(ALERTS, alerts)
 
-    return start_stream(payments.dropna(subset=VENDOR_DAY).select(*VENDOR_DAY, "amount", *load_order), store, alert, trigger)
+    needed = payments.dropna(subset=VENDOR_DAY).select(*VENDOR_DAY, "amount", *load_order)
+    return start_stream(needed, store, alert, trigger)
 
 
 def maintain_vendor_grades(

@@ -53,7 +53,13 @@ def day(value) -> date | None:
 
 def vendor(vendor_id, name=None, category="Freight", tier="A", email=None) -> dict:
     name = f"Firm {vendor_id}" if name is None else name
-    return {"vendor_id": vendor_id, "vendor_name": name, "category": category, "credit_tier": tier, "contact_email": email}
+    return {
+        "vendor_id": vendor_id,
+        "vendor_name": name,
+        "category": category,
+        "credit_tier": tier,
+        "contact_email": email,
+    }
 
 
 def order(po_id, vendor_id, total=100, status="open", department="Sourcing", ordered="2023-01-01") -> dict:
@@ -97,7 +103,8 @@ def message(message_id, state: dict, changed_hour=0, delay=timedelta()) -> dict:
 
 def chat(chat_id, *turns) -> list[dict]:
     return [
-        {"chat_id": chat_id, "turn": turn, "role": role, "content": content} for turn, (role, content) in enumerate(turns)
+        {"chat_id": chat_id, "turn": turn, "role": role, "content": content}
+        for turn, (role, content) in enumerate(turns)
     ]
 
 
@@ -135,6 +142,7 @@ def drop(drop_id, more: dict | None = None, **replaced) -> list[dict]:
 def _awkward_drops() -> list[dict]:
     bad_amounts = ["1e3", " 5", "+5", "5.", ".5", "1.234", "12345678901", "٣", "5\n"]
     bad_dates = ["2023-02-29", "2024-1-05", "2024-01-05 ", "2024-01-05T00", "20240105", "0000-01-01"]
+    bad_vendors = ["V3,short", f"V4,{'é' * 201},Freight,A,,,", 'V5,"",Freight,A,,,', "V6,Unsure,Freight,A,,yes,"]
     headers_only = {name: [next(filter(None, lines))] for name, lines in VALID_FILES.items()}
     drops = [
         drop(1),
@@ -143,10 +151,9 @@ def _awkward_drops() -> list[dict]:
         drop(4, vendors=[]),
         drop(5, invoices=["po_id,vendor_id,invoice_date,amount,due_date,status", "O1,V1,,,,"]),
         drop(6, {"payments": [f",{text},B{number},,V1,," for number, text in enumerate(bad_amounts)]}),
-        drop(7, {"payments": [*(f",1,D{number},,V1,{text}," for number, text in enumerate(bad_dates)), ",1,Y9,yes,V1,,"]}),
+        drop(7, {"payments": [f",1,D{number},,V1,{text}," for number, text in enumerate(bad_dates)]}),
         drop(8, {"payments": [",1,Y1,,V1,,", ",1,Y1,,V1,,", ",1,,,V9,,I9", ",1,y1,,v1,,", " ", ",1,Y3,,V1,,,"]}),
-        drop(9, {"vendors": ["V3,short", f"V4,{'é' * 201},Freight,A,,,", 'V5,"",Freight,A,,,'],
-                 "purchase_orders": ["O2,V3,,,,", "O3,V4,,,,", "O4,V5,,,,"]}),
+        drop(9, {"vendors": bad_vendors, "purchase_orders": ["O2,V3,,,,", "O3,V4,,,,", "O4,V5,,,,"]}),
         drop(10, {"vendors": [f"{'V' * 50},{'😀' * 200},Freight,C,,,"]}),
         drop(11, {"vendors": ["V3,No Category,,A,,,"]}),
         drop(12, {"vendors": ["V3,Odd Tier,Freight,c,,,"]}),
@@ -158,7 +165,8 @@ def _awkward_drops() -> list[dict]:
 
 
 def _awkward_vendors(draw: random.Random) -> list[dict]:
-    names = ["Alder-Birch", "Cedar Ltd", "Elm-Oak", " cedar LTD ", "Ébène-Жорвекс", 'Fir, "Hazel" \\', "Two\nLines", "", "-"]
+    names = ["Alder-Birch", "Cedar Ltd", "Elm-Oak", " cedar LTD ", "Ébène-Жорвекс"]
+    names += ['Fir, "Hazel" \\', "Two\nLines", "", "-"]
     emails = [None, "", " ", "a@x.example", " A@X.example", "b@x.example", "cedar ltd"]
     return [
         vendor(
@@ -217,7 +225,7 @@ def _awkward_chats() -> list[dict]:
     chats += [
         chat(100, ("assistant", "nobody asked about alder")),
         chat(101, ("system", "x"), ("User", "alder"), ("user", "birch"), ("user", "birch"), ("assistant", "so it is")),
-        [{**row, "turn": row["turn"] * 9_000 - 1} for row in chat(102, *[("user", "firm 12"), ("assistant", None)] * 6)],
+        [{**row, "turn": row["turn"] * 9000 - 1} for row in chat(102, *[("user", "firm 12"), ("assistant", None)] * 6)],
     ]
     return [turn for turns in chats for turn in turns]
 
@@ -251,7 +259,15 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     ]
     statuses = ["paid", "paid", "paid", "overdue", "pending", " paid", None]
     invoices = [
-        invoice(f"I{n}", some_vendor(), some_amount(), some_day(), or_null(f"O{n % 210}"), draw.choice(statuses), some_day())
+        invoice(
+            f"I{number}",
+            some_vendor(),
+            some_amount(),
+            some_day(),
+            or_null(f"O{number % 210}"),
+            draw.choice(statuses),
+            some_day(),
+        )
         for n in range(400)
     ]
 

@@ -16,5 +16,6 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 @pytest.mark.usefixtures("spark")
 def test_a_query_runs_as_of_the_given_time_and_saves_its_result(tmp_path):
     data_dir = write_tables(tmp_path, payments=[payment("Y1", "V1", "2030-01-01")])
-    cli.main(["query", "vendor_rule_grades", "--input", data_dir, "--run-time", "2030-01-08", "--save", f"{tmp_path}/out"])
+    folders = ["--input", data_dir, "--save", f"{tmp_path}/out"]
+    cli.main(["query", "vendor_rule_grades", *folders, "--run-time", "2030-01-08"])
     assert pq.read_table(f"{tmp_path}/out")["days_since_last_payment"].to_pylist() == [7]

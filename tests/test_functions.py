@@ -59,7 +59,7 @@ def test_the_first_matching_pattern_names_an_anomaly(check):
 
 
 def test_exact_ratio_rounds_halves_away_from_zero(check):
-    cases = [(201, 200, Decimal("1.01")), (-201, 200, Decimal("-1.01")), (1, 0, None), (10**7, 1, None), (None, 3, None)]
+    cases = [(201, 200, money(1.01)), (-201, 200, money(-1.01)), (1, 0, None), (10**7, 1, None), (None, 3, None)]
     check("a bigint, b bigint", numbers.exact_ratio("a", "b", "decimal(8,2)"), cases)
 
 

@@ -133,7 +133,8 @@ def test_training_again_gives_the_same_model_and_logs_it(spark, medium_dir, scor
 def test_flags_are_the_typed_outliers_and_fill_the_anomaly_page(spark, medium_dir, scores, features, tmp_path):
     page = records(anomalies.anomaly_dashboard(spark, medium_dir, str(tmp_path)))
     release = TableStore(spark, str(tmp_path)).latest()
-    flags, payments = keyed(release.read(FLAGS), "payment_id"), keyed(run_sql(medium_dir, "FROM payments"), "payment_id")
+    flags = keyed(release.read(FLAGS), "payment_id")
+    payments = keyed(run_sql(medium_dir, "FROM payments"), "payment_id")
 
     assert flags.keys() == {key for key, row in scores.items() if row["is_outlier"]}
     for key, flag in flags.items():
@@ -173,7 +174,8 @@ def test_an_earlier_model_scores_later_months_with_its_own_cutoff(spark, medium_
     assert {month: row["payment_count"] for month, row in months.items()} == dict(tuples(expected))
     assert all(row["in_training"] == bool(month and month < date(2024, 1, 1)) for month, row in months.items())
     trained_on = [row for row in months.values() if row["in_training"]]
-    assert 0.03 <= sum(row["flagged_count"] for row in trained_on) / sum(row["payment_count"] for row in trained_on) <= 0.08
+    flagged, paid = (sum(row[name] for row in trained_on) for name in ("flagged_count", "payment_count"))
+    assert 0.03 <= flagged / paid <= 0.08
     (cutoff,) = {row["cutoff"] for row in months.values()}
     assert cutoff != pytest.approx(np.quantile([row["raw_score"] for row in scores.values()], 0.95))
 

@@ -30,7 +30,8 @@ def test_a_drop_replaces_only_its_own_rows_and_only_if_it_passes(spark, tmp_path
         drop(4),
     )
 
-    assert tuples(loading.drop_outcomes(release)) == [(1, "published"), (2, "rejected"), (3, "blocked"), (4, "published")]
+    outcomes = dict(tuples(loading.drop_outcomes(release)))
+    assert outcomes == {1: "published", 2: "rejected", 3: "blocked", 4: "published"}
     stored = loading.raw_ledger(release).payments.groupBy("drop_id", "loaded_at").count()
     assert tuples(stored) == [(2, RUN_TIME, 2), (3, RUN_TIME, 3), (4, RUN_TIME, 2), (5, RUN_TIME, 2)]
     summary = release.read(SUMMARY).groupBy("drop_id").agg(F.count("*"), F.sum("payment_count"))
@@ -102,7 +103,8 @@ def test_any_text_survives_an_export_which_replaces_the_earlier_one(spark, small
     ledger = read_ledger(spark, write_tables(tmp_path / "in", vendor_master=[vendor(*[text] * 5) for text in texts]))
 
     csv_files.export_ledger(read_ledger(spark, small_dir), f"{tmp_path}/out")
-    export = csv_files.export_ledger(ledger._replace(vendor_master=ledger.vendor_master.repartition(3)), f"{tmp_path}/out")
+    in_three_files = ledger._replace(vendor_master=ledger.vendor_master.repartition(3))
+    export = csv_files.export_ledger(in_three_files, f"{tmp_path}/out")
 
     assert_same_rows(export.read(VENDORS.name), ledger.vendor_master.drop("loaded_at"))
     assert export.read(PAYMENTS.name).isEmpty()
@@ -120,7 +122,7 @@ def test_a_database_load_replaces_the_rows_or_leaves_them(spark):
     def payments(*rows):
         return frame(spark, "payments", rows).drop("loaded_at")
 
-    database = jdbc.embedded_database(spark)
+    database = jdbc.default_database(spark)
     kept = payments(
         payment("Y1", "Ébène 😀", "2022-01-01", "-9999999999.99"),
         payment("Y1 ", "Ébène 😀", "2022-01-01", "-9999999999.99"),
@@ -135,3 +137,14 @@ def test_a_database_load_replaces_the_rows_or_leaves_them(spark):
     read_back = jdbc.read_jdbc(spark, database, "replaced", "payment_date")
     assert read_back.rdd.getNumPartitions() == database.max_connections
     assert keyed(read_back, "payment_id") == keyed(kept, "payment_id")
+
+
+def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark):
+    class RetryingDatabase(jdbc.Database):
+        def writer(self, rows):
+            return super().writer(rows.union(rows.limit(2)))
+
+    database = RetryingDatabase(jdbc.default_database(spark).url)
+    payments = frame(spark, "payments", [payment(key, None) for key in ("Y1", "Y1 ", "y1")]).drop("loaded_at")
+    jdbc.write_jdbc(payments, database, "retried")
+    assert_same_rows(jdbc.read_jdbc(spark, database, "retried", "payment_date"), payments)

@@ -36,7 +36,8 @@ def test_briefs(spark, data_dir, ranked):
     for row in records(briefs):
         vendor, brief = ranked[row["vendor_id"]], row["brief"]
         assert "\n" not in brief
-        assert_in_order(brief, *title_parts(vendor), vendor["risk_points"], row["dispute_text"], vendor["payment_count"])
+        figures = (vendor["risk_points"], row["dispute_text"], vendor["payment_count"])
+        assert_in_order(brief, *title_parts(vendor), *figures)
         if row["risk_label"] != "low":
             assert_in_order(brief, row["late_text"], f"flagged {row['flag_count']}", row["drivers_text"])
 

@@ -75,7 +75,8 @@ def brute_force_shapley(nodes, point):
         children, feature = (tree[node["leftChild"]], tree[node["rightChild"]]), node["split"]["featureIndex"]
         values, weights = zip(*((expectation(tree, child), sum(child["impurityStats"])) for child in children))
         followed = values[point[feature] > node["split"]["leftCategoriesOrThreshold"][0]]
-        return np.where(subsets >> feature & 1, followed, (values[0] * weights[0] + values[1] * weights[1]) / sum(weights))
+        averaged = (values[0] * weights[0] + values[1] * weights[1]) / sum(weights)
+        return np.where(subsets >> feature & 1, followed, averaged)
 
     worth = sum(expectation(tree, tree[0]) for tree in trees.values()) / len(trees)
     return worth[0], [
@@ -93,7 +94,7 @@ def test_predictions_equal_those_of_mllib(spark, medium_dir, registry):
     ours = forest.predict(warehouse.vendor_features(spark, medium_dir)).withColumn("ours", forest.probabilities())
     mllib = RandomForestClassificationModel.load(f"{registry.location(RISK_SCORER)}/forest")
     both = mllib.transform(ours.withColumn("features", array_to_vector(F.array(*feature_columns()))))
-    for row in both.select("ours", "predicted_label", "prediction", vector_to_array("probability").alias("theirs")).collect():
+    for row in both.withColumn("theirs", vector_to_array("probability")).collect():
         assert row.ours == pytest.approx(row.theirs, abs=1e-12)
         assert row.predicted_label == CLASSES[int(row.prediction)]
     assert mllib.getNumTrees == 200
@@ -101,7 +102,8 @@ def test_predictions_equal_those_of_mllib(spark, medium_dir, registry):
 
 def test_the_same_vendors_in_another_order_give_the_same_forest(spark, medium_dir, registry, tmp_path):
     model = registry.load(RISK_SCORER)
-    examples = training.training_examples(training.stored_vendor_profiles(read_ledger(spark, medium_dir), AS_OF), model.codes)
+    profiles = training.stored_vendor_profiles(read_ledger(spark, medium_dir), AS_OF)
+    examples = training.training_examples(profiles, model.codes)
     again = RiskForest.fit(examples.repartition(5, "payment_count"), str(tmp_path))
     for name, values in vars(model.forest.leaves).items():
         assert np.array_equal(getattr(again.leaves, name), values)
@@ -122,7 +124,8 @@ def test_scoring_fills_only_the_paid_vendors_and_learns_the_rules(medium_dir, re
         assert row["scored_at"] == RUN_TIME
         assert 0 < row["anomaly_score"] == worst_flags.get(key, row["anomaly_score"])
         assert row["risk_score"] >= Decimal("0.3333") if row["risk_label"] == "high" else row["risk_score"] <= 0.5
-    assert statistics.fmean(row["risk_label"] == rules[key]["risk_label"] for key, row in summary.items() if key in rules) > 0.9
+    agreed = [summary[key]["risk_label"] == rules[key]["risk_label"] for key in summary.keys() & rules.keys()]
+    assert statistics.fmean(agreed) > 0.9
 
 
 def test_the_features_that_the_rules_read_matter_most(registry):
@@ -130,7 +133,8 @@ def test_the_features_that_the_rules_read_matter_most(registry):
     shares = {row["feature"]: row["importance"] for row in ranked}
     assert all(VENDOR_FEATURES[row["feature_no"] - 1] == row["feature"] for row in ranked)
     assert list(shares.values()) == sorted(shares.values(), reverse=True) and sum(shares.values()) == pytest.approx(1)
-    assert sum(map(shares.get, ["avg_days_late", "dispute_rate", "days_since_last_payment", "credit_tier_encoded"])) > 0.6
+    read_by_rules = ["avg_days_late", "dispute_rate", "days_since_last_payment", "credit_tier_encoded"]
+    assert sum(map(shares.get, read_by_rules)) > 0.6
 
 
 def test_attributions_are_the_shapley_values(explanations, registry):
@@ -150,7 +154,8 @@ def test_attributions_add_up_and_are_stored_with_the_high_risk_vendors(medium_di
     assert high == {key for key, _ in rows} == {key for key, row in summary.items() if row["shap_values"]}
     for key in high:
         own = [rows[key, feature] for feature in VENDOR_FEATURES]
-        assert [row["feature_value"] for row in own] == pytest.approx([float(features[key][name]) for name in VENDOR_FEATURES])
+        values = [float(features[key][name]) for name in VENDOR_FEATURES]
+        assert [row["feature_value"] for row in own] == pytest.approx(values)
         assert json.loads(summary[key]["shap_values"]) == {row["feature"]: row["attribution"] for row in own}
         total = own[0]["base_value"] + sum(row["attribution"] for row in own)
         assert total == pytest.approx(float(summary[key]["risk_score"]), abs=1e-4)
@@ -163,7 +168,8 @@ def test_chart_rows_and_means_restate_the_attributions(explanations, release, re
     assert chart.keys() == rows.keys()
     for (key, feature), bar in chart.items():
         ascending = sorted(VENDOR_FEATURES, key=lambda name: rows[key, name]["attribution"])
-        assert (bar["attribution"], bar["position"]) == (rows[key, feature]["attribution"], ascending.index(feature) + 1)
+        assert bar["attribution"] == rows[key, feature]["attribution"]
+        assert bar["position"] == ascending.index(feature) + 1
         assert (bar["direction"] == "Increases Risk") == (bar["attribution"] > 0)
 
     means = records(vendor_reports.mean_abs_attribution(explanations).orderBy(F.desc("mean_abs_attribution")))
@@ -171,9 +177,11 @@ def test_chart_rows_and_means_restate_the_attributions(explanations, release, re
     assert [row["position"] for row in means] == [*range(1, 9)]
     for mean in means:
         own = [row for (_, feature), row in rows.items() if feature == mean["feature"]]
-        assert mean["mean_abs_attribution"] == pytest.approx(statistics.fmean(abs(row["attribution"]) for row in own), abs=1e-6)
+        sizes = [abs(row["attribution"]) for row in own]
+        assert mean["mean_abs_attribution"] == pytest.approx(statistics.fmean(sizes), abs=1e-6)
         assert mean["mean_attribution"] == pytest.approx(statistics.fmean(row["attribution"] for row in own), abs=1e-6)
-        assert (mean["vendor_count"], mean["top_driver_count"]) == (len(own), sum(row["driver_rank"] == 1 for row in own))
+        assert mean["vendor_count"] == len(own)
+        assert mean["top_driver_count"] == sum(row["driver_rank"] == 1 for row in own)
         assert logged[f"mean_abs_{mean['feature']}"] == mean["mean_abs_attribution"]
 
 
@@ -182,7 +190,8 @@ def test_the_risk_page_and_the_shortlists(spark, release, summary, tmp_path):
     labels = Counter(row["risk_label"] for row in summary.values())
     mean = pytest.approx(float(statistics.mean(row["risk_score"] for row in summary.values() if row["risk_label"])))
 
-    ranking = page.read("risk_ranking").select("risk_rank", "vendor_id", "vendor_total", "label_total", "mean_risk_score")
+    shown = ("risk_rank", "vendor_id", "vendor_total", "label_total", "mean_risk_score")
+    ranking = page.read("risk_ranking").select(*shown)
     assert tuples(ranking) == [
         (rank, key, len(summary), labels[summary[key]["risk_label"]], mean) for rank, key in enumerate(summary, start=1)
     ]
@@ -220,7 +229,8 @@ def test_the_digest_states_the_days_results_and_is_appended(spark, medium_dir, r
     calm = portfolio._replace(facts=portfolio.facts.filter("risk_label <> 'high'"))
     assert digest.append_digest(calm, model, earlier, store, RUN_TIME).read(DIGEST_LOG).count() == len(kept) + 1
     assert len(prompts) == 1
-    assert tuples(digest.append_digest(portfolio, ECHO_MODEL, earlier, store, RUN_TIME).read(DIGEST_LOG))[-1][0] == added[0] + 1
+    second_today = digest.append_digest(portfolio, ECHO_MODEL, earlier, store, RUN_TIME).read(DIGEST_LOG)
+    assert [row[0] for row in tuples(second_today)[-2:]] == [added[0], added[0] + 1]
 
 
 def test_an_unknown_provider_fails_before_anything_is_written(spark, medium_dir, tmp_path):
@@ -244,7 +254,7 @@ def test_every_chat_is_answered_from_its_history_and_the_scores(spark, medium_di
         assert sent[3:] == histories[chat_id][3:] and sent[-1]["content"] == row["question"]
         assert row["vendor_id"] == next((key for token, key in tokens if len(token) > 3 and token in question), None)
         named = summary.get(row["vendor_id"])
-        quoted = ("Fact sheet", named["vendor_name"], named["risk_score"] or "") if named else (f"Vendors: {len(summary)}",)
+        quoted = ("Fact sheet", named["vendor_name"], named["risk_score"] or "") if named else ("Vendors", len(summary))
         assert_in_order(QUOTING_MODEL.reply(sent), *quoted)
 
 
@@ -278,8 +288,10 @@ def test_training_is_evaluated_on_held_out_stratified_folds(spark, medium_dir, t
         held_out = {label: len(range(number, size, 5)) for label, size in labels.items()}
         assert {label: folds[number][f"test_{label}"] for label in labels} == held_out
         assert folds[number]["test_count"] == sum(held_out.values()) == labels.total() - folds[number]["train_count"]
-    assert float(run["cv_f1_macro"]) == pytest.approx(statistics.fmean(row["f1_macro"] for row in folds.values()), abs=5e-5)
-    assert [registry.report(RISK_SCORER, name).count() for name in ("confusion_matrix", "feature_importances")] == [9, 8]
+    mean_of_folds = statistics.fmean(row["f1_macro"] for row in folds.values())
+    assert float(run["cv_f1_macro"]) == pytest.approx(mean_of_folds, abs=5e-5)
+    assert registry.report(RISK_SCORER, "confusion_matrix").count() == 9
+    assert registry.report(RISK_SCORER, "feature_importances").count() == 8
 
 
 def test_a_new_version_takes_over_while_the_old_keeps_its_own_codes(spark, tmp_path):

@@ -104,7 +104,12 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
 )
 def test_no_step_pairs_all_rows_forces_a_broadcast_or_gathers_a_table(spark, small_dir, monkeypatch, query):
     steps, start_writing = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda writer, rows: (steps.append(rows), start_writing(writer, rows))[1])
+
+    def record_step(writer, rows):
+        steps.append(rows)
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record_step)
     steps.append(query(spark, small_dir))
 
     with settings(spark, LIKE_A_LARGE_TABLE):

@@ -109,5 +109,6 @@ def test_a_late_payment_joins_two_spells(spark, tmp_path):
         return [row[1:] for row in tuples(streams.stream_activity_spells(spark, str(tmp_path), f"{tmp_path}/out"))]
 
     first, last = day("2024-01-01"), day("2024-03-01")
-    assert spells_after(0, "2024-01-01", "2024-03-01") == [(first, first, 1, money(1), None), (last, last, 1, money(1), 60)]
+    apart = [(first, first, 1, money(1), None), (last, last, 1, money(1), 60)]
+    assert spells_after(0, "2024-01-01", "2024-03-01") == apart
     assert spells_after(1, "2024-01-02") == [(first, last, 3, money(3), None)]

@@ -101,7 +101,8 @@ def test_saved_scales_standardize_another_batch_alike(spark, ledger_dir, tmp_pat
     standardized = warehouse.standardize_payment_features(spark, ledger_dir, str(tmp_path))
     scales = scales_from_table(TableStore(spark, str(tmp_path)).read(warehouse.FEATURE_SCALES))
     one = "payment_id = 'Y3'"
-    assert_same_rows(standardize(warehouse.payment_features(spark, ledger_dir).filter(one), scales), standardized.filter(one))
+    later_batch = warehouse.payment_features(spark, ledger_dir).filter(one)
+    assert_same_rows(standardize(later_batch, scales), standardized.filter(one))
 
 
 def test_a_warning_leaves_the_gate_open(spark, ledger_dir, tmp_path):
