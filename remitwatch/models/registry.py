@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,16 @@ RUN_LOG_SCHEMA = (
 )
 
 
+@dataclass(frozen=True)
+class TrainingRun:
+    """A model that has been saved in a registry's ``new_location``, and what is to be logged with it."""
+
+    location: str
+    params: Mapping[str, Any]
+    metrics: Mapping[str, float | None]
+    reports: Mapping[str, DataFrame] = field(default_factory=dict)
+
+
 class ModelRegistry:
     """A folder with one store per model name, so that different models can be trained at the same time."""
 
@@ -36,22 +47,15 @@ class ModelRegistry:
         """A folder to save a model in. It counts for nothing until it is registered."""
         return f"{self.root}/{name}/versions/{unique_name('model')}"
 
-    def register(
-        self,
-        name: str,
-        location: str,
-        params: Mapping[str, Any],
-        metrics: Mapping[str, float | None],
-        reports: Mapping[str, DataFrame] | None = None,
-    ) -> int:
-        """Make the model in a ``new_location`` the next version, log its run and promote it, all in one step."""
+    def register(self, name: str, run: TrainingRun) -> int:
+        """Make a run's model the next version, log the run and promote it, all in one step. Returns the version."""
         store = self._store(name)
-        folder = location.removeprefix(f"{store.root}/")
+        folder = run.location.removeprefix(f"{store.root}/")
         folders = [*store.latest().notes.get("versions", []), folder]
         version = len(folders)
         store.publish(
-            replace={f"{report}_v{version}": rows for report, rows in (reports or {}).items()},
-            append={RUN_LOG: self._run(name, version, "training", params, metrics)},
+            replace={f"{report}_v{version}": rows for report, rows in run.reports.items()},
+            append={RUN_LOG: self._log_entry(name, version, "training", run.params, run.metrics)},
             notes={"versions": folders, "production": version},
         )
         return version
@@ -62,9 +66,9 @@ class ModelRegistry:
         self._store(name).publish(notes={"production": version})
 
     def log_run(self, name: str, version: int, run_type: str, metrics: Mapping[str, float]) -> None:
-        self._store(name).publish(append={RUN_LOG: self._run(name, version, run_type, {}, metrics)})
+        self._store(name).publish(append={RUN_LOG: self._log_entry(name, version, run_type, {}, metrics)})
 
-    def _run(self, name: str, version: int, run_type: str, params: Mapping, metrics: Mapping) -> DataFrame:
+    def _log_entry(self, name: str, version: int, run_type: str, params: Mapping, metrics: Mapping) -> DataFrame:
         params = {key: str(value) for key, value in params.items()}
         metrics = {key: float(value) for key, value in metrics.items() if value is not None}
         return small_table(self.spark, [(name, version, run_type, params, metrics)], RUN_LOG_SCHEMA)

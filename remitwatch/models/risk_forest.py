@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -89,7 +90,6 @@ def _neutral_example(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.lit("").alias("vendor_id"), F.lit(LOW).alias("risk_label"), *features)
 
 
-@dataclass(frozen=True)
 class RiskForest:
     """A forest that MLlib fitted and saved, read back as leaves.
 
@@ -97,9 +97,12 @@ class RiskForest:
     those of MLlib's ``transform``, which walks the trees row by row and takes many times as long.
     """
 
-    leaves: WeightedLeaves
-    classes: list[str]
-    importances: list[float]
+    def __init__(self, spark: SparkSession, location: str):
+        facts = files.read_json(spark, f"{location}/forest.json")
+        if tuple(facts["features"]) != VENDOR_FEATURES:
+            raise ValueError(f"The forest in {location} was trained on other features")
+        self.spark, self.location = spark, location
+        self.classes, self.importances = facts["classes"], facts["importances"]
 
     @classmethod
     def fit(cls, examples: DataFrame, location: str) -> RiskForest:
@@ -111,14 +114,11 @@ class RiskForest:
         importances = list(forest.featureImportances().toArray())
         facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": importances}
         files.create_json(examples.sparkSession, f"{location}/forest.json", facts)
-        return cls.load(examples.sparkSession, location)
+        return cls(examples.sparkSession, location)
 
-    @classmethod
-    def load(cls, spark: SparkSession, location: str) -> RiskForest:
-        facts = files.read_json(spark, f"{location}/forest.json")
-        if tuple(facts.pop("features")) != VENDOR_FEATURES:
-            raise ValueError(f"The forest in {location} was trained on other features")
-        return cls(read_leaves(spark, f"{location}/forest", len(VENDOR_FEATURES)), **facts)
+    @cached_property
+    def leaves(self) -> WeightedLeaves:
+        return read_leaves(self.spark, f"{self.location}/forest", len(VENDOR_FEATURES))
 
     @property
     def tree_count(self) -> int:
@@ -160,6 +160,14 @@ class RiskForest:
 
         return shapley_values(*feature_columns())
 
+    def feature_importances(self) -> DataFrame:
+        """Each feature's share of the impurity that the trees remove, with its place by that share."""
+        shares = self.importances
+        ranked = sorted(range(len(shares)), key=lambda index: -shares[index])
+        rows = [(VENDOR_FEATURES[index], index + 1, shares[index], place + 1) for place, index in enumerate(ranked)]
+        schema = "feature string, feature_no int, importance double, position int"
+        return small_table(self.spark, rows, schema)
+
 
 @dataclass(frozen=True)
 class VendorRiskModel:
@@ -176,7 +184,7 @@ class VendorRiskModel:
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> VendorRiskModel:
         codes = spark.read.schema("category string, category_encoded int").parquet(f"{location}/codes")
-        return cls(RiskForest.load(spark, location), codes)
+        return cls(RiskForest(spark, location), codes)
 
     def features(self, profiles: DataFrame) -> DataFrame:
         return vendor_features(profiles, self.codes)
@@ -184,11 +192,3 @@ class VendorRiskModel:
     def score(self, profiles: DataFrame) -> DataFrame:
         """Add ``risk_score`` and ``predicted_label`` to vendor profiles."""
         return self.forest.predict(self.features(profiles)).select(*profiles.columns, "risk_score", "predicted_label")
-
-    def feature_importances(self) -> DataFrame:
-        """Each feature's share of the impurity that the trees remove, with its place by that share."""
-        shares = self.forest.importances
-        ranked = sorted(range(len(shares)), key=lambda index: -shares[index])
-        rows = [(VENDOR_FEATURES[index], index + 1, shares[index], place + 1) for place, index in enumerate(ranked)]
-        schema = "feature string, feature_no int, importance double, position int"
-        return small_table(self.codes.sparkSession, rows, schema)

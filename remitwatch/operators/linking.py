@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

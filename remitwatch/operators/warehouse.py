@@ -134,10 +134,6 @@ def vendor_stats(enriched: DataFrame, orders: DataFrame, as_of: date, scope: Seq
     )
 
 
-def ledger_stats(ledger: Ledger, as_of: date) -> DataFrame:
-    return vendor_stats(enrich_payments(ledger.payments, ledger.invoices), ledger.purchase_orders, as_of)
-
-
 def vendor_summary(vendors: DataFrame, stats: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One unscored row per registered vendor, paid or not."""
     joined = fill_defaults(vendors.join(stats, [*scope, "vendor_id"], "left"), UNPAID_DEFAULTS)
@@ -163,6 +159,12 @@ def vendor_profiles(stats: DataFrame, vendors: DataFrame) -> DataFrame:
     return stats.filter(F.col("vendor_id").isNotNull()).join(registered, "vendor_id", "left")
 
 
+def ledger_profiles(ledger: Ledger, as_of: date) -> DataFrame:
+    """``vendor_profiles`` straight from the business tables."""
+    stats = vendor_stats(enrich_payments(ledger.payments, ledger.invoices), ledger.purchase_orders, as_of)
+    return vendor_profiles(stats, ledger.vendor_master)
+
+
 def derived_relations(
     ledger: Ledger, as_of: date, scope: Sequence[str] = (), enriched: DataFrame | None = None, store_stats: bool = False
 ) -> dict[str, DataFrame]:

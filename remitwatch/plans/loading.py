@@ -75,7 +75,7 @@ def raw_ledger(release: Release) -> Ledger:
 
 def last_loaded(release: Release) -> Ledger:
     """The rows that the last load wrote."""
-    return Ledger(*(release.read_last_write(table.name).drop("load_no") for table in RAW_TABLES))
+    return Ledger(*(release.read_last_writes(table.name).drop("load_no") for table in RAW_TABLES))
 
 
 def load_audit(release: Release) -> DataFrame:

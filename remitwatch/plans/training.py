@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from remitwatch.models.evaluation import classification_report, confusion_matrix, cross_validate, macro_f1
 from remitwatch.models.isolation_forest import IsolationForest
-from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
+from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry, TrainingRun
 from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes
 from remitwatch.operators.features import category_codes, payment_features, vendor_features
 from remitwatch.operators.grading import apply_rules
-from remitwatch.operators.warehouse import ledger_stats, vendor_profiles
+from remitwatch.operators.warehouse import ledger_profiles
 from remitwatch.schemas import PAYMENT_FEATURES, VENDOR_FEATURES, Ledger
 from remitwatch.session import concurrently
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import materialize, scratch_scope
 
 
 def stored_vendor_profiles(ledger: Ledger, as_of: date) -> DataFrame:
     """The paid vendors' figures, tier and category, computed once for training, scoring and explaining."""
-    return materialize(vendor_profiles(ledger_stats(ledger, as_of), ledger.vendor_master))
+    return materialize(ledger_profiles(ledger, as_of))
 
 
 def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
@@ -32,7 +33,7 @@ def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
     metrics = {**model.summary._asdict(), "flag_rate": n_flagged / max(n_samples, 1), "cutoff": model.getCutoff()}
     location = registry.new_location(ANOMALY_DETECTOR)
     model.save(location)
-    return registry.register(ANOMALY_DETECTOR, location, params, metrics)
+    return registry.register(ANOMALY_DETECTOR, TrainingRun(location, params, metrics))
 
 
 def training_examples(profiles: DataFrame, codes: DataFrame) -> DataFrame:
@@ -40,38 +41,44 @@ def training_examples(profiles: DataFrame, codes: DataFrame) -> DataFrame:
     return apply_rules(vendor_features(profiles, codes)).select("vendor_id", *VENDOR_FEATURES, "risk_label")
 
 
-def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True) -> int:
-    """Fit the vendor risk model and promote it whatever its metrics. Returns its version.
-
-    Evaluating it, which is saved with the version, takes five more fits.
-    """
-    codes, location = category_codes(profiles), registry.new_location(RISK_SCORER)
+def fit_risk_classifier(profiles: DataFrame, location: str, evaluate: bool) -> TrainingRun:
+    """Fit the vendor risk model to stored profiles and save it. Evaluating it takes five more fits."""
+    codes = category_codes(profiles)
     examples = materialize(training_examples(profiles, codes))
-    model = VendorRiskModel.fit(examples, codes, location)
     sizes = class_sizes(examples)
-    metrics = {"n_samples": sum(sizes.values()), **{f"n_{label}": size for label, size in sizes.items()}}
-    reports = {}
-    if evaluate:
-        confusion = materialize(confusion_matrix(model.forest.predict(examples)))
-        folds = materialize(cross_validate(examples))
-        metrics |= {"train_f1_macro": macro_f1(confusion).first()[0], "cv_f1_macro": folds.first()["mean_f1_macro"]}
-        reports = {
-            "confusion_matrix": confusion,
-            "classification_report": classification_report(confusion),
-            "cross_validation": folds,
-            "feature_importances": model.feature_importances(),
-        }
     params = {**FOREST_PARAMS, "classWeight": "balanced", "features": list(VENDOR_FEATURES)}
-    return registry.register(RISK_SCORER, location, params, metrics, reports)
+    metrics = {"n_samples": sum(sizes.values()), **{f"n_{label}": size for label, size in sizes.items()}}
+    fit = partial(VendorRiskModel.fit, examples, codes, location)
+    if not evaluate:
+        fit()
+        return TrainingRun(location, params, metrics)
+
+    model, folds = concurrently(profiles.sparkSession, [fit, lambda: materialize(cross_validate(examples))])
+    confusion = materialize(confusion_matrix(model.forest.predict(examples)))
+    metrics |= {"train_f1_macro": macro_f1(confusion).first()[0], "cv_f1_macro": folds.first()["mean_f1_macro"]}
+    reports = {
+        "confusion_matrix": confusion,
+        "classification_report": classification_report(confusion),
+        "cross_validation": folds,
+        "feature_importances": model.forest.feature_importances(),
+    }
+    return TrainingRun(location, params, metrics, reports)
+
+
+def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True) -> int:
+    """Fit the vendor risk model and promote it whatever its metrics. Returns its version."""
+    return registry.register(RISK_SCORER, fit_risk_classifier(profiles, registry.new_location(RISK_SCORER), evaluate))
 
 
 def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:
     """Train and promote both models side by side. Returns each one's new version."""
-    versions = concurrently(
-        registry.spark,
-        [
-            lambda: train_anomaly_detector(materialize(payment_features(ledger.payments, ledger.invoices)), registry),
-            lambda: train_risk_classifier(stored_vendor_profiles(ledger, as_of), registry, evaluate),
-        ],
-    )
+
+    def train_detector() -> int:
+        return train_anomaly_detector(materialize(payment_features(ledger.payments, ledger.invoices)), registry)
+
+    def train_classifier() -> int:
+        return train_risk_classifier(stored_vendor_profiles(ledger, as_of), registry, evaluate)
+
+    with scratch_scope(registry.spark):
+        versions = concurrently(registry.spark, [train_detector, train_classifier])
     return dict(zip((ANOMALY_DETECTOR, RISK_SCORER), versions, strict=True))

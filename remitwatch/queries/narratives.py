@@ -11,7 +11,7 @@ from remitwatch.models.text import REPLYING_MODEL, TextModel, generate_text
 from remitwatch.operators import briefs, chat, mentions
 from remitwatch.operators.grading import MEASURES, apply_rules
 from remitwatch.operators.vendor_reports import BY_RULES
-from remitwatch.operators.warehouse import ledger_stats, vendor_profiles
+from remitwatch.operators.warehouse import ledger_profiles
 from remitwatch.plans import digest
 from remitwatch.queries.common import AS_OF, output_store, read_graded_vendors, read_grades, read_rule_flags
 from remitwatch.session import use_all_cores
@@ -26,8 +26,7 @@ def _portfolio(spark: SparkSession, data_dir: str, grades: DataFrame) -> briefs.
 
 def _detailed_portfolio(spark: SparkSession, data_dir: str, as_of: date) -> briefs.Portfolio:
     """A portfolio that also knows about orders and amounts, as fact sheets need."""
-    ledger = read_ledger(spark, data_dir)
-    return _portfolio(spark, data_dir, apply_rules(vendor_profiles(ledger_stats(ledger, as_of), ledger.vendor_master)))
+    return _portfolio(spark, data_dir, apply_rules(ledger_profiles(read_ledger(spark, data_dir), as_of)))
 
 
 def vendor_briefs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -11,7 +11,7 @@ from remitwatch.models.scaling import fit_scales, scales_to_table, standardize
 from remitwatch.operators import features
 from remitwatch.operators.sampling import assign_sequential_ids
 from remitwatch.operators.staging import stage_table
-from remitwatch.operators.warehouse import enriched_view, ledger_stats
+from remitwatch.operators.warehouse import enriched_view, vendor_stats
 from remitwatch.plans import warehouse
 from remitwatch.plans.names import SUMMARY
 from remitwatch.plans.training import stored_vendor_profiles
@@ -50,7 +50,7 @@ def enrich_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_payment_stats(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each paid vendor's lateness, disputes, amounts, recency and orders."""
-    return ledger_stats(read_ledger(spark, data_dir), as_of)
+    return vendor_stats(read_enriched(spark, data_dir), read_table(spark, data_dir, "purchase_orders"), as_of)
 
 
 def build_warehouse(

@@ -51,9 +51,9 @@ class Release:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.folders(name))
 
-    def read_last_write(self, name: str) -> DataFrame:
-        """Only the rows that were appended to a table last."""
-        return self._scan(name, self.folders(name)[-1:])
+    def read_last_writes(self, name: str, count: int = 1) -> DataFrame:
+        """Only the rows of a table's most recent appends."""
+        return self._scan(name, self.folders(name)[-count:])
 
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
@@ -84,17 +84,21 @@ class TableStore:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
+        superseding: int = 0,
     ) -> Release:
-        """Replace some tables, append to others and update the notes, all in one step."""
+        """Replace some tables, append to others and update the notes, all in one step.
+
+        To compact, append rows ``superseding`` that many of their table's most recent appends.
+        """
         previous, append = self.latest(), append or {}
         tables, writes = dict(previous.tables), []
         for name, rows in {**(replace or {}), **append}.items():
-            entry = {"folders": [], "schema": rows.schema.jsonValue()}
+            kept = []
             if name in append and name in previous:
-                entry = tables[name]
-                _require_same_columns(name, StructType.fromJson(entry["schema"]), rows.schema)
+                _require_same_columns(name, StructType.fromJson(tables[name]["schema"]), rows.schema)
+                kept = tables[name]["folders"][: -superseding or None]
             folder = f"{name}/{files.unique_name(f'{previous.number + 1:08d}')}"
-            tables[name] = {**entry, "folders": [*entry["folders"], folder]}
+            tables[name] = {"folders": [*kept, folder], "schema": rows.schema.jsonValue()}
             writes.append(partial(self._write, rows, folder))
         concurrently(self.spark, writes)
 

@@ -115,7 +115,7 @@ def score_feed(
     def score(batch: MicroBatch) -> None:
         dated = batch.rows.dropna(subset=VENDOR_DAY)
         history = payments.select(*sighting).unionByName(SIGHTINGS.read(batch.before))
-        known = materialize(with_keys(history, dated.select(*VENDOR_DAY).distinct()))
+        known = materialize(with_keys(history.filter(batch.within_its_dates()), dated.select(*VENDOR_DAY).distinct()))
         first_mentions = dated.groupBy(*sighting).agg(F.min("message_id").alias("message_id"))
         novel = first_mentions.join(known, sighting, "left_anti").select("message_id", F.lit(1).alias("novel"))
         marked = materialize(enrich_few_payments(batch.rows, invoices).join(novel, "message_id", "left"))

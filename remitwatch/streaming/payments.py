@@ -62,7 +62,7 @@ def raise_velocity_alerts(payments: DataFrame, store: TableStore, trigger: Trigg
             .agg(F.collect_list(F.struct(*load_order)).alias("earliest"))
         )
         arrived = vendor_days(batch.rows)
-        stored = DAY_STATES.read(batch.before, arrived.select(*VENDOR_DAY))
+        stored = DAY_STATES.read(batch.before, arrived.select(*VENDOR_DAY)).filter(batch.within_its_dates())
         contenders = F.coalesce(F.concat("earliest", "old.earliest"), "earliest")
         days = materialize(
             arrived.join(earliest, VENDOR_DAY)

@@ -2,7 +2,7 @@
 
 All tables that a micro-batch changes are published together with the batch's id, so a batch that Spark
 replays after a stop is recognised and skipped. Upserts append the changed keys' rows instead of
-rewriting the table, and the appended parts are folded together from time to time.
+rewriting the table, so a batch writes in proportion to its own size.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -23,7 +23,9 @@ from remitwatch.sources.store import Release, TableStore
 
 # Process what has arrived, then stop. Pass ``{"processingTime": "1 minute"}`` to keep running instead.
 UNTIL_CAUGHT_UP = {"availableNow": True}
-MAX_PARTS = 32
+
+# So many batches' appends are folded into one, so many of those into one, and so on.
+FOLD_EVERY = 16
 
 Trigger = Mapping[str, Any]
 
@@ -60,13 +62,25 @@ class MicroBatch:
     replaced: dict[str, DataFrame] = field(default_factory=dict)
     appended: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def folded_appends(self) -> int:
+        """How many earlier appends this batch takes into its own. Like a counter's carries, most take none."""
+        appends, count = 0, self.batch_id + 1
+        while count % FOLD_EVERY == 0:
+            appends, count = appends + FOLD_EVERY - 1, count // FOLD_EVERY
+        return appends
+
+    def within_its_dates(self) -> Column:
+        """A filter on ``payment_date`` that lets a scan of history skip the files which this batch cannot touch."""
+        first, last = self.rows.agg(F.min("payment_date"), F.max("payment_date")).first()
+        return F.col("payment_date").between(F.lit(first), F.lit(last))
+
     def write(self, table: LiveTable, rows: DataFrame) -> None:
-        """Append to a table without a key, or upsert into one that has a key."""
-        stamped = self._stamped(table, rows)
-        if table.key and len(self.before.folders(table.name)) >= MAX_PARTS:
-            self.replaced[table.name] = table.newest(self.before.read(table.name).unionByName(stamped))
-        else:
-            self.appended[table.name] = stamped
+        """Append to a table without a key, or upsert into one that has a key. Every batch must do so once."""
+        rows = self._stamped(table, rows)
+        if self.folded_appends:
+            rows = table.newest(self.before.read_last_writes(table.name, self.folded_appends).unionByName(rows))
+        self.appended[table.name] = rows
 
     def replace(self, table: LiveTable, rows: DataFrame) -> None:
         self.replaced[table.name] = self._stamped(table, rows)
@@ -88,7 +102,7 @@ def start_stream(
             batch = MicroBatch(batch_id, materialize(rows, store.spark), store.latest())
             if batch_id > batch.before.notes.get("batch_id", -1):
                 apply_batch(batch)
-                store.publish(batch.replaced, batch.appended, {"batch_id": batch_id})
+                store.publish(batch.replaced, batch.appended, {"batch_id": batch_id}, batch.folded_appends)
 
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()

@@ -268,7 +268,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
             draw.choice(statuses),
             some_day(),
         )
-        for n in range(400)
+        for number in range(400)
     ]
 
     def some_payment(payment_id):

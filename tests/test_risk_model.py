@@ -129,7 +129,7 @@ def test_scoring_fills_only_the_paid_vendors_and_learns_the_rules(medium_dir, re
 
 
 def test_the_features_that_the_rules_read_matter_most(registry):
-    ranked = records(registry.load(RISK_SCORER).feature_importances().orderBy("position"))
+    ranked = records(registry.load(RISK_SCORER).forest.feature_importances().orderBy("position"))
     shares = {row["feature"]: row["importance"] for row in ranked}
     assert all(VENDOR_FEATURES[row["feature_no"] - 1] == row["feature"] for row in ranked)
     assert list(shares.values()) == sorted(shares.values(), reverse=True) and sum(shares.values()) == pytest.approx(1)

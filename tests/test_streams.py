@@ -15,7 +15,7 @@ from remitwatch.streaming import feed, payments, sink
 from tests.ledgers import AS_OF, arrow_table, day, money, payment
 from tests.support import assert_same_rows, run_sql, tuples
 
-BATCHES = 4
+BATCHES = 5
 
 
 class StoppingStore(TableStore):
@@ -33,7 +33,7 @@ def ledger(spark, awkward_dir):
 
 @pytest.fixture
 def run_with_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(sink, "MAX_PARTS", 2)
+    monkeypatch.setattr(sink, "FOLD_EVERY", 2)
 
     def run(name, start, shuffled=True):
         rows = pq.read_table(f"{awkward_dir}/{name}.parquet")
