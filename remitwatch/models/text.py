@@ -69,7 +69,7 @@ def choose_text_model(provider: str, offered: Sequence[TextModel]) -> TextModel:
 def generate_text(rows: DataFrame, prompt_column: str, model: TextModel) -> DataFrame:
     """Replace the prompt column by ``reply``, ``model_version`` and ``provider``, all null for a null prompt.
 
-    Every evaluation calls the model again, so write the result before using it.
+    Every evaluation calls the model again, as does a task that is retried, so write the result before using it.
     """
     carried = [name for name in rows.columns if name != prompt_column]
 

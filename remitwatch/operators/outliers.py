@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from remitwatch.functions.numbers import or_zero, scale_to_unit
 from remitwatch.operators.features import amount_zscore, attach_vendor_moments, vendor_amount_moments
 from remitwatch.operators.joins import hot_keys
-from remitwatch.operators.quantiles import exact_quantile
+from remitwatch.operators.quantiles import approximate_thresholds, exact_quantile
 from remitwatch.policy import CONTAMINATION
+from remitwatch.session import small_table
 from remitwatch.sources.scratch import materialize
 
-# The inverse of the rank error that an estimated cutoff may have.
-SKETCH_ACCURACY = 5_000
+# By what share of the rows the rank of an estimated cutoff may be off.
+RANK_ERROR = 0.001
 
 
 def with_outlier_score(payments: DataFrame) -> DataFrame:
@@ -54,16 +55,7 @@ def vendor_worst_outlier(payments: DataFrame, vendors: DataFrame) -> DataFrame:
 
 
 def approximate_cutoffs(rows: DataFrame, features: Sequence[str], contamination: float = CONTAMINATION) -> DataFrame:
-    """Each feature's contamination cutoff from a quantile sketch, and the exact number of rows above it."""
-    values = materialize(rows.select(*(F.col(name).cast("double").alias(name) for name in features)))
-    cutoffs = values.agg(*(F.percentile_approx(name, 1 - contamination, SKETCH_ACCURACY) for name in features)).first()
-    results = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("payment_count"),
-            F.lit(cutoff).cast("double").alias("cutoff"),
-            F.count_if(F.col(name) > F.lit(cutoff)).alias("above_count"),
-        )
-        for name, cutoff in zip(features, cutoffs, strict=True)
-    ]
-    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    """An estimate of each feature's contamination cutoff, and the exact number of rows above it."""
+    cutoffs = approximate_thresholds(materialize(rows.select(*features)), features, 1 - contamination, RANK_ERROR)
+    schema = "feature string, payment_count bigint, cutoff double, above_count bigint"
+    return small_table(rows.sparkSession, [(name, *cutoff) for name, cutoff in cutoffs.items()], schema)

@@ -1,4 +1,9 @@
-"""Exact quantiles of tables too large for ``percentile``, which gathers every value in one task."""
+"""Quantiles of large tables.
+
+``percentile`` gathers every value in one task, and ``percentile_approx`` a sketch from every partition.
+Here each pass builds a histogram of the range that holds the wanted rank and narrows the range to one
+bucket, so only bucket totals are shuffled. That takes a few scans: pass stored rows of finite numbers.
+"""
 
 from __future__ import annotations
 
@@ -6,53 +11,97 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS_PER_PASS = 4096
 
 
-class _Bucket(NamedTuple):
+class _Bracket(NamedTuple):
+    """The ``size`` values from ``lowest`` to ``highest``, one of which has the wanted ``rank`` among all ``total``."""
+
     lowest: float
     highest: float
     size: int
+    total: int
+    rank: int
+    count_below: int
+    next_value: float
 
 
-def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
-    """The linearly interpolated quantile of a column of finite numbers; ``None`` without values.
+class Threshold(NamedTuple):
+    """An estimated quantile of ``total`` values, and exactly how many of them lie above it."""
 
-    Each pass builds a histogram of the range that holds the wanted rank and narrows the range to one
-    bucket, so only bucket totals are shuffled. It takes a few scans: give it stored rows.
-    """
-    values = rows.select(F.col(column).cast("double").alias("value"))
-    bucket = _Bucket(*values.agg(F.min("value"), F.max("value"), F.count("value")).first())
-    if not bucket.size:
+    total: int
+    value: float | None
+    count_above: int
+
+
+def exact_quantile(rows: DataFrame, column: str, probability: float) -> float | None:
+    """The linearly interpolated quantile of a column; ``None`` without values."""
+    found = _narrow(rows, [column], probability, rank_error=0.0)[column]
+    if not found.total:
         return None
-    position = probability * (bucket.size - 1)
-    rank, fraction = math.floor(position), position % 1
-
-    value_above = bucket.highest
-    while bucket.size > 2 and bucket.lowest < bucket.highest:
-        parts = iter(_split(values, bucket))
-        while rank >= (bucket := next(parts)).size:
-            rank -= bucket.size
-        value_above = next((part.lowest for part in parts), value_above)
-
-    lower = bucket.lowest if rank == 0 else bucket.highest
-    upper = bucket.highest if rank + 1 < bucket.size else value_above
-    return lower + (upper - lower) * fraction
-
-
-def _split(values: DataFrame, bucket: _Bucket) -> list[_Bucket]:
-    """Cut a bucket into at most ``BUCKETS_PER_PASS + 1`` non-empty ones, in ascending order."""
-    value = F.col("value")
-    part = F.floor((value - bucket.lowest) / (bucket.highest - bucket.lowest) * BUCKETS_PER_PASS)
-    histogram = (
-        values.filter(value.between(bucket.lowest, bucket.highest))
-        .groupBy(part.alias("part"))
-        .agg(F.min(value), F.max(value), F.count("*"))
-    )
-    return sorted(_Bucket(*row) for row in histogram.drop("part").collect())
+    upper = found.highest if found.rank + 1 < found.count_below + found.size else found.next_value
+    return found.lowest + (upper - found.lowest) * (probability * (found.total - 1) - found.rank)
+
+
+def approximate_thresholds(
+    rows: DataFrame, columns: Sequence[str], probability: float, rank_error: float
+) -> dict[str, Threshold]:
+    """A quantile of each column whose rank is off by at most ``rank_error``, as a share of the rows."""
+
+    def threshold(found: _Bracket) -> Threshold:
+        # Unless many rows tie at the quantile, the gap after them is a safer place than any one value.
+        in_gap = 0 < found.size <= max(rank_error * found.total, 1)
+        middle = (found.highest + found.next_value) / 2 if in_gap else found.highest
+        value = middle if middle != found.next_value else found.highest
+        return Threshold(found.total, value, found.total - found.count_below - found.size)
+
+    return {name: threshold(found) for name, found in _narrow(rows, columns, probability, rank_error).items()}
+
+
+def _narrow(rows: DataFrame, columns: Sequence[str], probability: float, rank_error: float) -> dict[str, _Bracket]:
+    """Narrow all columns' brackets in the same passes, until each holds one distinct value or few enough rows."""
+    values = rows.select(*(F.col(name).cast("double") for name in columns))
+    ranges = values.agg(*(F.struct(F.min(name), F.max(name), F.count(name)) for name in columns)).first()
+    brackets = {
+        name: _Bracket(lowest, highest, total, total, math.floor(probability * (total - 1)), 0, highest)
+        for name, (lowest, highest, total) in zip(columns, ranges, strict=True)
+    }
+
+    def too_wide(bracket: _Bracket) -> bool:
+        return bracket.lowest != bracket.highest and bracket.size > rank_error * bracket.total
+
+    while wide := {name: bracket for name, bracket in brackets.items() if too_wide(bracket)}:
+        histograms = (
+            values.select(F.inline(F.array(*(_bucketed(name, bracket) for name, bracket in wide.items()))))
+            .dropna(subset="bucket")
+            .groupBy("name", "bucket")
+            .agg(F.struct(F.min("value"), F.max("value"), F.count("*")).alias("content"))
+            .collect()
+        )
+        for name, bracket in wide.items():
+            brackets[name] = _step_into(bracket, sorted(row.content for row in histograms if row.name == name))
+    return brackets
+
+
+def _bucketed(name: str, bracket: _Bracket) -> Column:
+    value = F.col(name)
+    bucket = F.floor((value - bracket.lowest) / (bracket.highest - bracket.lowest) * BUCKETS_PER_PASS)
+    inside = value.between(bracket.lowest, bracket.highest)
+    return F.struct(F.lit(name).alias("name"), value.alias("value"), F.when(inside, bucket).alias("bucket"))
+
+
+def _step_into(bracket: _Bracket, buckets: list[tuple[float, float, int]]) -> _Bracket:
+    """The one of a bracket's ascending buckets that holds the wanted rank."""
+    next_values = [*(lowest for lowest, _, _ in buckets[1:]), bracket.next_value]
+    count_below = bracket.count_below
+    for (lowest, highest, size), next_value in zip(buckets, next_values, strict=True):
+        if bracket.rank < count_below + size:
+            return _Bracket(lowest, highest, size, bracket.total, bracket.rank, count_below, next_value)
+        count_below += size
+    raise RuntimeError("The rows changed between two passes")
 
 
 def grouped_quantiles(

@@ -60,25 +60,32 @@ def file_headers(lines: DataFrame, tables: Sequence[RawTable] = RAW_TABLES) -> D
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable] = RAW_TABLES) -> DataFrame:
-    """Every data line with its typed values and the faults that show on the line alone.
-
-    Tables agree on the type of a column name that they share, so all files fit into one wide layout.
-    """
-    kinds = {name: kind for table in tables for name, kind in table.columns.items()}
-    wanted = _per_file(tables, lambda table: constant([name if name in table.columns else None for name in kinds]))
+def _field_texts(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable], names: Sequence[str]) -> DataFrame:
+    """The data lines with a text column for each name, and in ``field_count`` whether they misfit their header."""
+    wanted = _per_file(tables, lambda table: constant([name if name in table.columns else None for name in names]))
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     layouts = headers.select(*FILE, "header_line", F.size("names").alias("width"), places.alias("places"))
+
     expected = lines.filter(F.col("file_name").isin([table.file_name for table in tables]) & (F.col("line") != ""))
-    picked = F.transform("places", lambda place: F.get("fields", place))
-    fields = (
+    # Unquoting column by column instead would generate a method too large for the JVM to compile.
+    texts = F.transform(F.transform("places", lambda place: F.get("fields", place)), field_text)
+    return (
         lookup(expected, layouts, FILE, "inner")
         .filter(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", split_fields(F.col("line")))
         .withColumn("field_count", F.size("fields") != F.col("width"))
-        .withColumn("texts", F.when(~F.col("field_count"), F.transform(picked, field_text)))
+        .withColumn("texts", F.when(~F.col("field_count"), texts))
+        .withColumns({name: F.get("texts", place) for place, name in enumerate(names)})
     )
-    texts = fields.withColumns({name: F.get("texts", place) for place, name in enumerate(kinds)})
+
+
+def parse_lines(lines: DataFrame, headers: DataFrame, tables: Sequence[RawTable] = RAW_TABLES) -> DataFrame:
+    """Every data line with its typed values, and a flag for each rule that can be judged from the line alone.
+
+    Tables agree on the type of a column name that they share, so all files fit into one wide layout.
+    """
+    kinds = {name: kind for table in tables for name, kind in table.columns.items()}
+    texts = _field_texts(lines, headers, tables, list(kinds))
     parsed = {name: parse_value(F.col(name), kind) for name, kind in kinds.items() if kind != "string"}
     typed = texts.withColumns({**parsed, **{f"{name}_given": F.isnotnull(name) for name in parsed}})
 

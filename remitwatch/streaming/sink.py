@@ -100,9 +100,12 @@ def start_stream(
             # Storing the batch runs stateful operators exactly once, also on a replay, and moves the
             # rest of the work out of the stream's session, in which adaptive execution may be off.
             batch = MicroBatch(batch_id, materialize(rows, store.spark), store.latest())
-            if batch_id > batch.before.notes.get("batch_id", -1):
+            published = batch.before.notes.get("batch_id", -1)
+            if batch_id == published + 1:
                 apply_batch(batch)
                 store.publish(batch.replaced, batch.appended, {"batch_id": batch_id}, batch.folded_appends)
+            elif batch_id != published:
+                raise RuntimeError(f"The checkpoint is at batch {batch_id}, but {store.root} is at batch {published}")
 
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     return writer.option("checkpointLocation", f"{store.root}/_checkpoint").start()
