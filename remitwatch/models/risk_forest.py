@@ -38,10 +38,8 @@ FOREST_PARAMS = {
     "maxBins": 128,
 }
 
-# MLlib draws its bootstrap samples per partition, so their number must follow from the data, not the cluster.
-# Each partition also sends a histogram per node, so small inputs get only a few.
-_VENDORS_PER_SMALL_PARTITION, _SMALL_PARTITIONS = 500, 8
-_VENDORS_PER_PARTITION = 50_000
+# Each partition sends a histogram per tree node, which costs about as much as this many more vendors.
+_PARTITION_COST = 200
 # Weights are multiples of this step, which makes their sums exact in any order.
 _WEIGHT_STEP = 2.0**-20
 
@@ -69,12 +67,12 @@ def _training_instances(examples: DataFrame) -> DataFrame:
     sizes = class_sizes(examples)
     if not any(sizes.values()):
         return _training_instances(_neutral_example(examples.sparkSession))
-    vendors = sum(sizes.values())
-    partitions = max(min(vendors / _VENDORS_PER_SMALL_PARTITION, _SMALL_PARTITIONS), vendors / _VENDORS_PER_PARTITION)
+    # Bootstrap samples are drawn per partition, so their number must follow from the data, not the cluster.
+    partitions = math.ceil(math.sqrt(sum(sizes.values()) / _PARTITION_COST))
     label = (F.array_position(constant(CLASSES), F.col("risk_label")) - 1).cast("double")
     return (
         balanced_class_weights(examples, sizes)
-        .repartition(math.ceil(partitions), "vendor_id")
+        .repartition(partitions, "vendor_id")
         .sortWithinPartitions("vendor_id")
         .select(
             label.alias("label", metadata={"ml_attr": {"type": "nominal", "vals": list(CLASSES)}}),

@@ -11,6 +11,7 @@ from remitwatch.operators.briefs import Portfolio, snapshot, with_deep_dives
 from remitwatch.operators.joins import lookup
 from remitwatch.operators.mentions import match_vendor_mentions
 from remitwatch.operators.ordering import first_per_group, running_total
+from remitwatch.session import shuffle_partitions
 from remitwatch.sources.scratch import materialize
 
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
@@ -96,6 +97,11 @@ def _in_order() -> Column:
     return F.sort_array(F.collect_list(F.struct("position", F.struct("role", "content").alias("message"))))["message"]
 
 
+def _spread(requests: DataFrame, *key: str) -> DataFrame:
+    """Calls to a model are slow however few their bytes, so adaptive execution must not merge their tasks."""
+    return requests.repartition(shuffle_partitions(requests.sparkSession), *key)
+
+
 def recap_long_histories(histories: DataFrame, model: TextModel, turns_per_call: int = TURNS_PER_CALL) -> DataFrame:
     """Fit every history into one call without dropping a turn.
 
@@ -114,7 +120,8 @@ def recap_long_histories(histories: DataFrame, model: TextModel, turns_per_call:
             .groupBy("chat_id", (stretch + 1).alias("recap_no"))
             .agg(F.array_append(_in_order(), _message(USER, RECAP_REQUEST)).alias("messages"))
         )
-        recaps = generate_text(requests, "messages", model).select("chat_id", "recap_no", F.lit(ASSISTANT), "reply")
+        replies = generate_text(_spread(requests, "recap_no", "chat_id"), "messages", model)
+        recaps = replies.select("chat_id", "recap_no", F.lit(ASSISTANT), "reply")
         moved_up = F.col("position") - F.col("recaps") * (turns_per_call - 1)
         recent = marked.filter(stretch == F.col("recaps")).withColumn("position", moved_up).select(histories.columns)
         histories = materialize(recent.union(recaps))
@@ -130,7 +137,7 @@ def answer_questions(
         histories.groupBy("chat_id").agg(_in_order().alias("history")), "chat_id"
     )
     preamble = F.array(*_preamble(INSTRUCTIONS, F.col("context"), ACKNOWLEDGEMENT))
-    requests = _with_context(chats, portfolio).select(
+    requests = _with_context(_spread(chats, "chat_id", "turn"), portfolio).select(
         "chat_id",
         "turn",
         "vendor_id",

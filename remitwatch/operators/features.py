@@ -8,14 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
-from remitwatch.functions.numbers import or_zero, without_noise
+from remitwatch.functions.numbers import or_zero, safe_ratio, without_noise
 from remitwatch.functions.rules import encode_credit_tier
 from remitwatch.operators.joins import hot_keys, lookup, salted_lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.patterns import VENDOR_DAY, vendor_days
-from remitwatch.operators.warehouse import enrich_payments
 from remitwatch.schemas import PAYMENT_FEATURES
-from remitwatch.session import use_all_cores
 
 
 def vendor_amount_moments(payments: DataFrame) -> DataFrame:
@@ -29,9 +27,8 @@ def attach_vendor_moments(payments: DataFrame, moments: DataFrame, hot_vendors:
 
 
 def amount_zscore() -> Column:
-    """How many deviations an amount lies from its vendor's mean; a deviation of 0 counts as 1."""
-    deviation = F.when(F.col("vendor_deviation") > 0, F.col("vendor_deviation")).otherwise(1.0)
-    return without_noise((F.col("amount").cast("double") - F.col("vendor_mean")) / deviation)
+    """How many deviations an amount lies from its vendor's mean; 0 if the vendor's amounts have never varied."""
+    return without_noise(safe_ratio(F.col("amount").cast("double") - F.col("vendor_mean"), "vendor_deviation"))
 
 
 def with_daily_payment_count(rows: DataFrame, payments: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def impute_payment_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def enriched_features(enriched: DataFrame, payments: DataFrame, *carried: str) -> DataFrame:
+def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) -> DataFrame:
     """Each enriched payment's id, the ``carried`` columns and the six features of the outlier model.
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
@@ -70,10 +67,6 @@ def enriched_features(enriched: DataFrame, payments: DataFrame, *carried: str) -
     return complete.select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
-def payment_features(payments: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame:
-    return enriched_features(enrich_payments(use_all_cores(payments), invoices), payments, *carried)
-
-
 def category_codes(profiles: DataFrame) -> DataFrame:
     """Number the categories that occur from 0, by code point. They are free text, so this stays a table."""
     numbered = number_rows(profiles.select("category").dropna().distinct(), ["category"], "number")

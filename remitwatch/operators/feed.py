@@ -47,7 +47,7 @@ def repeated_payment_keys(feed: DataFrame) -> DataFrame:
 def payment_changes(payments: DataFrame, feed: DataFrame) -> DataFrame:
     """The new state of each payment that the feed inserts or alters, with ``action`` and ``previous_vendor_id``."""
     current = current_messages(feed)
-    stored = payments.join(feed.select("payment_id"), "payment_id", "left_semi").select(
+    stored = payments.join(feed.select("payment_id").distinct(), "payment_id", "left_semi").select(
         "payment_id", F.struct(*STATE_COLUMNS).alias("before"), "loaded_at"
     )
     before = F.col("before")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.session import shuffle_partitions
+
 # A key counts as hot from this share of the rows on.
 HOT_SHARE = 0.02
 
@@ -40,7 +42,7 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, hot:
     This is for joins whose skew is the rule, such as payments to their vendor: it does not wait for a
     partition to outgrow adaptive execution's thresholds. Only the hot keys' table rows are copied.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin(list(hot))
     row_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

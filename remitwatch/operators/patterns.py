@@ -6,7 +6,7 @@ the calendar, however many payments the vendor has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import money_sum, safe_ratio
@@ -19,10 +19,6 @@ from remitwatch.schemas import MONEY_TOTAL
 VENDOR_DAY = ["vendor_id", "payment_date"]
 
 
-def _calendar() -> WindowSpec:
-    return Window.partitionBy("vendor_id").orderBy("day_number")
-
-
 def vendor_days(payments: DataFrame) -> DataFrame:
     """Number and sum of the payments per vendor and date, where both are known."""
     return (
@@ -33,10 +29,11 @@ def vendor_days(payments: DataFrame) -> DataFrame:
 
 
 def _with_burst_starts(days: DataFrame, silence_days: int, burst_payments: int, burst_days: int) -> DataFrame:
-    ahead = _calendar().rangeBetween(0, burst_days - 1)
+    calendar = Window.partitionBy("vendor_id").orderBy("day_number")
+    ahead = calendar.rangeBetween(0, burst_days - 1)
     measured = days.withColumn("day_number", F.unix_date("payment_date")).withColumns(
         {
-            "gap_days": F.col("day_number") - F.lag("day_number").over(_calendar()),
+            "gap_days": F.col("day_number") - F.lag("day_number").over(calendar),
             "burst_count": F.sum("payment_count").over(ahead),
             "burst_total": F.sum("amount_total").over(ahead).cast(MONEY_TOTAL),
         }
@@ -65,9 +62,16 @@ def dormant_bursts(
 def with_rule_type(payments: DataFrame) -> DataFrame:
     """Add ``anomaly_type``, the first pattern that a payment matches, or null. Only suspicious days are joined back."""
     days = _with_burst_starts(vendor_days(payments), SILENCE_DAYS, BURST_PAYMENTS, BURST_DAYS)
-    in_burst = F.bool_or("starts_burst").over(_calendar().rangeBetween(1 - BURST_DAYS, 0))
-    suspicious = days.select(*VENDOR_DAY, F.col("payment_count").alias("_day_count"), in_burst.alias("_in_burst"))
-    suspicious = suspicious.filter((F.col("_day_count") >= SPIKE_PAYMENTS) | F.col("_in_burst"))
+    days_covered = F.sequence(F.lit(0), F.when(F.col("starts_burst"), BURST_DAYS - 1).otherwise(0))
+    suspicious = (
+        days.filter((F.col("payment_count") >= SPIKE_PAYMENTS) | F.col("starts_burst"))
+        .withColumn("days_on", F.explode(days_covered))
+        .groupBy("vendor_id", F.date_add("payment_date", "days_on").alias("payment_date"))
+        .agg(
+            F.max(F.when(F.col("days_on") == 0, F.col("payment_count"))).alias("_day_count"),
+            F.bool_or("starts_burst").alias("_in_burst"),
+        )
+    )
     return (
         lookup(payments, suspicious, VENDOR_DAY)
         .withColumn("anomaly_type", anomaly_type(F.col("_day_count"), F.col("amount"), F.col("_in_burst")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.randomness import lot, uniform_integer
 from remitwatch.operators.ordering import Order, number_rows, top_per_group
 from remitwatch.policy import SEED
+from remitwatch.session import shuffle_partitions
 
 
 def sample_rows(rows: DataFrame, key: str, count: int, seed: int = SEED, purpose: str = "sample") -> DataFrame:
@@ -22,7 +23,7 @@ def resample_rows(rows: DataFrame, key: str, count: int | None = None, seed: int
     draws = size if count is None or not size else count
     # A range has no files to size its tasks by, so it gets as many as a shuffle would.
     spark = rows.sparkSession
-    draw_numbers = spark.range(1, draws + 1, numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    draw_numbers = spark.range(1, draws + 1, numPartitions=shuffle_partitions(spark))
     tickets = draw_numbers.select(
         F.col("id").alias("draw_no"), uniform_integer(1, max(size, 1), lot(seed, "resample", "id")).alias("_ticket")
     )

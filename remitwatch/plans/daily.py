@@ -16,7 +16,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.models.text import ECHO_MODEL, TextModel
 from remitwatch.operators.briefs import model_portfolio
-from remitwatch.operators.features import enriched_features
+from remitwatch.operators.features import payment_features
 from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_rows
 from remitwatch.operators.scores import SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import enrich_payments, enriched_view, vendor_profiles
@@ -124,7 +124,7 @@ class DailyRun:
         if WORST_ANOMALIES not in release:
             detector = self.registry.load(ANOMALY_DETECTOR, self._version_of(ANOMALY_DETECTOR))
             enriched = release.read(ENRICHED)
-            scored = scoring.score_payments(enriched_features(enriched, enriched, *SHOWN_IN_FLAGS), detector)
+            scored = scoring.score_payments(payment_features(enriched, enriched, *SHOWN_IN_FLAGS), detector)
             scoring.replace_flags(scored, self.work, self.run_time)
             self.on_progress(FLAGS_WRITTEN)
         scoring.score_vendors(_profiles_of(release), self._risk_model, self.work, self.run_time)

@@ -13,7 +13,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes
 from remitwatch.operators.features import category_codes, payment_features, vendor_features
 from remitwatch.operators.grading import apply_rules
-from remitwatch.operators.warehouse import ledger_profiles
+from remitwatch.operators.warehouse import enrich_payments, ledger_profiles
 from remitwatch.schemas import PAYMENT_FEATURES, VENDOR_FEATURES, Ledger
 from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize, scratch_scope
@@ -74,7 +74,8 @@ def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate:
     """Train and promote both models side by side. Returns each one's new version."""
 
     def train_detector() -> int:
-        return train_anomaly_detector(materialize(payment_features(ledger.payments, ledger.invoices)), registry)
+        features = payment_features(enrich_payments(ledger.payments, ledger.invoices), ledger.payments)
+        return train_anomaly_detector(materialize(features), registry)
 
     def train_classifier() -> int:
         return train_risk_classifier(stored_vendor_profiles(ledger, as_of), registry, evaluate)

@@ -11,10 +11,9 @@ from remitwatch.functions.dates import month_of
 from remitwatch.models.evaluation import flag_rate
 from remitwatch.models.registry import ANOMALY_DETECTOR
 from remitwatch.operators import planting
-from remitwatch.operators.features import payment_features
 from remitwatch.plans import dashboards, training
 from remitwatch.plans.names import FLAGS
-from remitwatch.queries.common import LAST_YEAR_END, RUN_TIME
+from remitwatch.queries.common import LAST_YEAR_END, RUN_TIME, features_of_scan
 from remitwatch.queries.workspace import Workspace
 from remitwatch.schemas import SCORE
 from remitwatch.sources.scratch import materialize
@@ -59,12 +58,12 @@ def score_later_payments(
     """The flag rate per month under a model trained on earlier payments only. A drifting rate calls for retraining."""
     payments, invoices = read_tables(spark, data_dir, "payments", "invoices")
     earlier = payments.filter(F.col("payment_date") <= F.lit(trained_until))
-    detector = Workspace(spark, data_dir, output_dir).train_detector(materialize(payment_features(earlier, invoices)))
+    detector = Workspace(spark, data_dir, output_dir).train_detector(materialize(features_of_scan(earlier, invoices)))
 
     month = month_of("payment_date")
     in_training = F.coalesce(month <= F.lit(trained_until), F.lit(False))
     return flag_rate(
-        detector.transform(payment_features(payments, invoices, "payment_date")),
+        detector.transform(features_of_scan(payments, invoices, "payment_date")),
         [month.alias("month"), in_training.alias("in_training")],
         F.avg("raw_score").alias("mean_raw_score"),
         F.lit(detector.getCutoff()).alias("cutoff"),
@@ -79,5 +78,5 @@ def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None =
     combined = planting.union_payments(payments, *(plant(invoices) for plant in planters))
     labelled = workspace.store.publish(replace={LABELLED_PAYMENTS: combined}).read(LABELLED_PAYMENTS)
 
-    features = materialize(payment_features(labelled, invoices, "injected_type"))
+    features = materialize(features_of_scan(labelled, invoices, "injected_type"))
     return flag_rate(workspace.train_detector(features).transform(features), ["injected_type"])

@@ -6,10 +6,12 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitwatch.operators.features import payment_features
 from remitwatch.operators.grading import rule_grades
 from remitwatch.operators.patterns import rule_flags
 from remitwatch.operators.vendor_reports import graded_vendors
 from remitwatch.operators.warehouse import enrich_payments
+from remitwatch.session import use_all_cores
 from remitwatch.sources.scratch import scratch_folder
 from remitwatch.sources.store import TableStore
 from remitwatch.sources.tables import read_table, read_tables
@@ -33,6 +35,15 @@ def read_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_payments(*read_tables(spark, data_dir, "payments", "invoices"))
 
 
+def features_of_scan(payments: DataFrame, invoices: DataFrame, *carried: str) -> DataFrame:
+    """The features of payments read straight from files, computed on all cores however few the files are."""
+    return payment_features(enrich_payments(use_all_cores(payments), invoices), payments, *carried)
+
+
+def read_payment_features(spark: SparkSession, data_dir: str, *carried: str) -> DataFrame:
+    return features_of_scan(*read_tables(spark, data_dir, "payments", "invoices"), *carried)
+
+
 def read_grades(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return rule_grades(read_enriched(spark, data_dir), read_table(spark, data_dir, "vendor_master"), as_of)
 

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitwatch.operators import flag_reports, outliers, patterns, trimming
-from remitwatch.operators.features import payment_features
 from remitwatch.policy import DORMANT_BURST, ROUND_NUMBER
-from remitwatch.queries.common import read_enriched, read_rule_flags
+from remitwatch.queries.common import read_enriched, read_payment_features, read_rule_flags
 from remitwatch.schemas import PAYMENT_FEATURES
 from remitwatch.sources.tables import read_table, read_tables
 
@@ -81,5 +80,4 @@ def trimmed_amount_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each payment feature's 95th percentile, and exactly how many payments exceed it."""
-    features = payment_features(*read_tables(spark, data_dir, "payments", "invoices"))
-    return outliers.approximate_cutoffs(features, PAYMENT_FEATURES)
+    return outliers.approximate_cutoffs(read_payment_features(spark, data_dir), PAYMENT_FEATURES)

@@ -52,7 +52,7 @@ WITH messages AS ({_MESSAGES}), seen AS (
 SELECT message_id, payment_id, coalesce(m.amount::DOUBLE, 0) AS amount,
        coalesce(payment_date - due_date, 0)::INT AS days_late, coalesce(is_disputed::INT, 0) AS is_disputed_int,
        coalesce(m.amount::DOUBLE / nullif(i.amount, 0)::DOUBLE, 1) AS payment_to_invoice_ratio,
-       coalesce((m.amount::DOUBLE - vendor_mean) / coalesce(nullif(vendor_deviation, 0), 1), 0) AS amount_zscore,
+       coalesce((m.amount::DOUBLE - vendor_mean) / nullif(vendor_deviation, 0), 0) AS amount_zscore,
        (SELECT count(DISTINCT payment_id) FROM seen s
         WHERE s.vendor_id = m.vendor_id AND s.payment_date = m.payment_date
           AND coalesce(s.message_id <= m.message_id, true)) AS daily_payment_count

@@ -15,10 +15,10 @@ from remitwatch.operators.warehouse import enriched_view, vendor_stats
 from remitwatch.plans import warehouse
 from remitwatch.plans.names import SUMMARY
 from remitwatch.plans.training import stored_vendor_profiles
-from remitwatch.queries.common import AS_OF, output_store, read_enriched
+from remitwatch.queries.common import AS_OF, output_store, read_enriched, read_payment_features
 from remitwatch.schemas import INVOICES, PAYMENT_FEATURES, PAYMENTS, PURCHASE_ORDERS, VENDOR_FEATURES, VENDORS
 from remitwatch.sources.scratch import materialize
-from remitwatch.sources.tables import read_ledger, read_table, read_tables
+from remitwatch.sources.tables import read_ledger, read_table
 
 FEATURE_SCALES = "feature_scales"
 
@@ -73,7 +73,7 @@ def vendor_amount_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six numbers by which the outlier model knows a payment."""
-    return features.payment_features(*read_tables(spark, data_dir, "payments", "invoices"))
+    return read_payment_features(spark, data_dir)
 
 
 def standardize_payment_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

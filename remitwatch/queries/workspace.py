@@ -11,17 +11,16 @@ from remitwatch.models.isolation_forest import IsolationForestModel
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.operators.briefs import Portfolio, model_portfolio
-from remitwatch.operators.features import payment_features
 from remitwatch.operators.scores import SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring, training
 from remitwatch.plans.names import FLAGS, STATS, SUMMARY
 from remitwatch.plans.warehouse import build_warehouse
-from remitwatch.queries.common import RUN_TIME, output_folder
+from remitwatch.queries.common import RUN_TIME, output_folder, read_payment_features
 from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import Release, TableStore
-from remitwatch.sources.tables import read_ledger, read_tables
+from remitwatch.sources.tables import read_ledger
 
 
 class Workspace:
@@ -35,8 +34,7 @@ class Workspace:
 
     @cached_property
     def payment_features(self) -> DataFrame:
-        payments, invoices = read_tables(self.spark, self.data_dir, "payments", "invoices")
-        return materialize(payment_features(payments, invoices, *SHOWN_IN_FLAGS))
+        return materialize(read_payment_features(self.spark, self.data_dir, *SHOWN_IN_FLAGS))
 
     @cached_property
     def profiles(self) -> DataFrame:

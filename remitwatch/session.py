@@ -64,6 +64,10 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize a module's functions into the tasks that call them, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

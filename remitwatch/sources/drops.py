@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
 from remitwatch.functions.csv_fields import field_text, parse_value, split_fields
-from remitwatch.operators.joins import lookup, union_all
+from remitwatch.operators.joins import lookup, union_all, without_keys
 from remitwatch.schemas import RAW_TABLES, REQUIRED_COLUMNS, TEXT_LIMITS, RawTable
 from remitwatch.session import use_all_cores
 from remitwatch.sources.scratch import materialize
@@ -157,5 +157,5 @@ def _unknown_references(lines: DataFrame) -> DataFrame:
     pointers = lines.select(*LINE, F.inline(_per_file(children, foreign_keys))).dropna(subset="key")
     parent_files = sorted({parent.file_name for table in children for parent in table.parents})
     keys = lines.select("drop_id", F.col("file_name").alias("parent"), "key").filter(F.col("parent").isin(parent_files))
-    dangling = pointers.join(keys, keys.columns, "left_anti")
+    dangling = without_keys(pointers, keys.distinct())
     return dangling.select(*LINE, F.lit("unknown_reference").alias("rule")).distinct()
