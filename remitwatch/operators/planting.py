@@ -49,7 +49,8 @@ def _invoices_of_drawn_vendors(
 ) -> DataFrame:
     payable, (fewest, most) = payable_invoices(invoices), size
     chosen = sample_keys(payable, "vendor_id", vendors, fewest, seed, f"{pattern} vendors")
-    theirs = payable.join(chosen, "vendor_id", "left_semi")
+    # At most ``vendors`` ids, whatever the size of the table.
+    theirs = payable.join(F.broadcast(chosen), "vendor_id", "left_semi")
     return draw_per_group(theirs, "vendor_id", "invoice_id", most, seed, f"{pattern} invoices")
 
 

@@ -81,7 +81,7 @@ class DailyRun:
             release = self.work.publish(notes={stage: record})
             try:
                 self.on_progress(f"{stage} begun")
-                with scratch_scope(self.spark):
+                with scratch_scope():
                     step(release)
             except Exception:
                 self.work.publish(notes={stage: {**record, "status": "failed"}})

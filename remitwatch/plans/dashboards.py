@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from remitwatch.operators import flag_reports, vendor_reports
+from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 
+@scratch_scope()
 def publish_risk_page(summary: DataFrame, store: TableStore) -> Release:
     return store.publish(
         replace={
@@ -20,6 +22,7 @@ def publish_risk_page(summary: DataFrame, store: TableStore) -> Release:
     )
 
 
+@scratch_scope()
 def publish_anomaly_page(flags: DataFrame, vendors: DataFrame, store: TableStore) -> Release:
     return store.publish(
         replace={

@@ -13,9 +13,11 @@ from remitwatch.models.text import TextModel
 from remitwatch.operators.briefs import Portfolio, digest_prompt
 from remitwatch.operators.ordering import number_rows
 from remitwatch.plans.names import DIGEST_LOG
+from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 
+@scratch_scope()
 def compose_digest(portfolio: Portfolio, model: TextModel) -> dict[str, str | None] | None:
     """The day's narrative and its author, or ``None`` if no vendor is high risk.
 

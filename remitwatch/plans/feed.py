@@ -9,7 +9,7 @@ from remitwatch.operators.joins import replace_by_key, with_keys
 from remitwatch.operators.patterns import rule_flags
 from remitwatch.plans.names import QUARANTINE
 from remitwatch.schemas import PAYMENTS
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 MERGE_ACTIONS = "merge_actions"
@@ -17,6 +17,7 @@ VENDOR_TOTALS = "vendor_totals"
 RULE_FLAGS = "rule_flags"
 
 
+@scratch_scope()
 def merge_payment_feed(payments: DataFrame, feed: DataFrame, store: TableStore) -> Release:
     """Publish the payments with the feed upserted, what that changed, and the messages without a payment id."""
     changes = materialize(messages.payment_changes(payments, feed))
@@ -29,6 +30,7 @@ def merge_payment_feed(payments: DataFrame, feed: DataFrame, store: TableStore)
     )
 
 
+@scratch_scope()
 def update_vendor_totals(payments: DataFrame, feed: DataFrame, store: TableStore) -> Release:
     """Upsert the stored totals of the vendors that the feed touches."""
     fresh = materialize(messages.refreshed_totals(payments, materialize(messages.payment_changes(payments, feed))))
@@ -36,6 +38,7 @@ def update_vendor_totals(payments: DataFrame, feed: DataFrame, store: TableStore
     return store.publish(replace={VENDOR_TOTALS: totals})
 
 
+@scratch_scope()
 def update_rule_flags(payments: DataFrame, feed: DataFrame, store: TableStore) -> Release:
     """Replace the stored rule flags of the vendors that the feed touches; no rule looks beyond a vendor."""
     changes = materialize(messages.payment_changes(payments, feed))

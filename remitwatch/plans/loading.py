@@ -16,13 +16,14 @@ from remitwatch.operators.warehouse import derived_relations
 from remitwatch.plans.names import QUALITY_REPORT, QUARANTINE, SUMMARY
 from remitwatch.schemas import MONEY, RAW_TABLES, Ledger
 from remitwatch.sources.drops import FILE, LINE, Delivery, check_load_constraints, parse_delivery
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 CURRENT_LOADS = "current_loads"
 LOAD_STATUS = "load_status"
 
 
+@scratch_scope()
 def quarantine_violations(lines: DataFrame, store: TableStore) -> DataFrame:
     """Publish every broken load rule with the offending line, and return them as read back."""
     violations = check_load_constraints(parse_delivery(lines))
@@ -45,6 +46,7 @@ def _drops_with(status: DataFrame, wanted: str) -> DataFrame:
     return status.filter(F.col("status") == wanted).select("drop_id").distinct()
 
 
+@scratch_scope()
 def load_drops(lines: DataFrame, store: TableStore, run_time: datetime) -> Release:
     """Load each valid drop in place of its earlier rows, in all four tables at once, and quarantine the rest.
 
@@ -93,6 +95,7 @@ def load_audit(release: Release) -> DataFrame:
     return fill_defaults(status.join(totals, FILE, "left"), {"rows_loaded": 0, "amount_loaded": 0})
 
 
+@scratch_scope()
 def publish_gated_summaries(lines: DataFrame, store: TableStore, run_time: datetime) -> Release:
     """Load the drops, check each loaded one, and replace the vendor summary of those that pass."""
     release = load_drops(lines, store, run_time)

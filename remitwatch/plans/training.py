@@ -24,6 +24,7 @@ def stored_vendor_profiles(ledger: Ledger, as_of: date) -> DataFrame:
     return materialize(ledger_profiles(ledger, as_of))
 
 
+@scratch_scope()
 def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
     """Fit the payment outlier model to stored features and promote it. Returns its version."""
     estimator = IsolationForest(inputCols=list(PAYMENT_FEATURES), keyCol="payment_id")
@@ -65,11 +66,13 @@ def fit_risk_classifier(profiles: DataFrame, location: str, evaluate: bool) -> T
     return TrainingRun(location, params, metrics, reports)
 
 
+@scratch_scope()
 def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True) -> int:
     """Fit the vendor risk model and promote it whatever its metrics. Returns its version."""
     return registry.register(RISK_SCORER, fit_risk_classifier(profiles, registry.new_location(RISK_SCORER), evaluate))
 
 
+@scratch_scope()
 def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:
     """Train and promote both models side by side. Returns each one's new version."""
 
@@ -80,6 +83,5 @@ def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate:
     def train_classifier() -> int:
         return train_risk_classifier(stored_vendor_profiles(ledger, as_of), registry, evaluate)
 
-    with scratch_scope(registry.spark):
-        versions = concurrently(registry.spark, [train_detector, train_classifier])
+    versions = concurrently(registry.spark, [train_detector, train_classifier])
     return dict(zip((ANOMALY_DETECTOR, RISK_SCORER), versions, strict=True))

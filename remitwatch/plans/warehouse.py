@@ -13,6 +13,7 @@ from remitwatch.operators.staging import stage_ledger
 from remitwatch.operators.warehouse import derived_relations, empty_flags
 from remitwatch.plans.names import ENRICHED, FLAGS, QUALITY_REPORT, STATS, SUMMARY
 from remitwatch.schemas import Ledger
+from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 
@@ -20,6 +21,7 @@ class GateClosedError(RuntimeError):
     """A quality check that must pass did not."""
 
 
+@scratch_scope()
 def build_warehouse(raw: Ledger, store: TableStore, as_of: date, enriched: DataFrame | None = None) -> Release:
     """Replace the unscored vendor summary, the flag table, which starts empty, and six views for SQL in this session.
 

@@ -25,14 +25,14 @@ LABELLED_PAYMENTS = "labelled_payments"
 def train_anomaly_detector(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and promote the isolation forest; return its version, cutoff and flag rate from the run log."""
     workspace = Workspace(spark, data_dir, output_dir)
-    version = training.train_anomaly_detector(workspace.payment_features, workspace.registry)
+    version = training.train_anomaly_detector(workspace.payment_features(), workspace.registry)
     metrics = {"n_samples": "bigint", "cutoff": "double", "n_flagged": "bigint", "flag_rate": SCORE}
     return workspace.registry.training_metrics(ANOMALY_DETECTOR, version, metrics)
 
 
 def score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every payment's raw score, its distance from the cutoff and its score on the batch's scale from 0 to 1."""
-    scored = Workspace(spark, data_dir, output_dir).scored_payments
+    scored = Workspace(spark, data_dir, output_dir).score_payments()
     return scored.select("payment_id", "vendor_id", "raw_score", "decision_value", "anomaly_score", "is_outlier")
 
 

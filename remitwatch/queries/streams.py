@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitwatch.models.registry import ANOMALY_DETECTOR
+from remitwatch.plans.training import train_anomaly_detector
 from remitwatch.queries.common import AS_OF, output_store
 from remitwatch.queries.workspace import Workspace
 from remitwatch.sources.tables import read_table, read_tables, stream_table
@@ -30,8 +31,9 @@ def stream_daily_totals(spark: SparkSession, data_dir: str, output_dir: str | No
 def stream_anomaly_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score feed messages between daily runs with the production outlier model, training one if there is none."""
     workspace = Workspace(spark, data_dir, output_dir)
-    registry, messages = workspace.registry, stream_table(spark, data_dir, "payment_feed")
-    detector = registry.load(ANOMALY_DETECTOR) if ANOMALY_DETECTOR in registry else workspace.detector
+    if ANOMALY_DETECTOR not in workspace.registry:
+        train_anomaly_detector(workspace.payment_features(), workspace.registry)
+    detector, messages = workspace.registry.load(ANOMALY_DETECTOR), stream_table(spark, data_dir, "payment_feed")
     history = read_tables(spark, data_dir, "payments", "invoices")
     feed.score_feed(messages, *history, detector, workspace.store).awaitTermination()
     return feed.SCORED_MESSAGES.read(workspace.store.latest())

@@ -1,9 +1,8 @@
-"""A model registry and a warehouse in one output folder, filled from one data folder as far as it is asked to."""
+"""Training on one data folder and scoring it in the same go, as the model entry points do."""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +17,13 @@ from remitwatch.plans.names import FLAGS, STATS, SUMMARY
 from remitwatch.plans.warehouse import build_warehouse
 from remitwatch.queries.common import RUN_TIME, output_folder, read_payment_features
 from remitwatch.session import concurrently
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
-from remitwatch.sources.tables import read_ledger
+from remitwatch.sources.tables import read_ledger, read_table
 
 
 class Workspace:
-    """Models are trained on first use, and always used as loaded back from the registry."""
+    """A model registry and a warehouse in one output folder. Models are always used as loaded from the registry."""
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime = RUN_TIME):
         self.spark, self.data_dir, self.run_time = spark, data_dir, run_time
@@ -32,55 +31,53 @@ class Workspace:
         self.registry = ModelRegistry(spark, f"{root}/models")
         self.store = TableStore(spark, root)
 
-    @cached_property
     def payment_features(self) -> DataFrame:
         return materialize(read_payment_features(self.spark, self.data_dir, *SHOWN_IN_FLAGS))
 
-    @cached_property
-    def profiles(self) -> DataFrame:
+    def vendor_profiles(self) -> DataFrame:
         return training.stored_vendor_profiles(read_ledger(self.spark, self.data_dir), self.run_time.date())
 
     def train_detector(self, features: DataFrame) -> IsolationForestModel:
         training.train_anomaly_detector(features, self.registry)
         return self.registry.load(ANOMALY_DETECTOR)
 
-    @cached_property
-    def detector(self) -> IsolationForestModel:
-        return self.train_detector(self.payment_features)
-
-    @cached_property
-    def risk_model(self) -> VendorRiskModel:
-        training.train_risk_classifier(self.profiles, self.registry, evaluate=False)
+    def train_risk_model(self, profiles: DataFrame) -> VendorRiskModel:
+        training.train_risk_classifier(profiles, self.registry, evaluate=False)
         return self.registry.load(RISK_SCORER)
 
-    @cached_property
-    def scored_payments(self) -> DataFrame:
-        return scoring.score_payments(self.payment_features, self.detector)
+    def score_payments(self) -> DataFrame:
+        features = self.payment_features()
+        return scoring.score_payments(features, self.train_detector(features))
 
+    @scratch_scope()
     def flag_payments(self) -> Release:
-        return scoring.replace_flags(self.scored_payments, self.store, self.run_time)
+        return scoring.replace_flags(self.score_payments(), self.store, self.run_time)
 
+    @scratch_scope()
     def score_vendors(self) -> Release:
         """Build the warehouse and fill its flags and scores. The two models' work runs side by side."""
 
         def build_and_train() -> VendorRiskModel:
-            ledger = read_ledger(self.spark, self.data_dir)
-            stats = build_warehouse(ledger, self.store, self.run_time.date()).read(STATS)
-            self.profiles = vendor_profiles(stats, ledger.vendor_master)
-            return self.risk_model
+            build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date())
+            return self.train_risk_model(self._warehouse_profiles())
 
-        risk_model, _ = concurrently(self.spark, [build_and_train, lambda: self.scored_payments])
-        self.flag_payments()
-        return scoring.score_vendors(self.profiles, risk_model, self.store, self.run_time)
+        risk_model, scored_payments = concurrently(self.spark, [build_and_train, self.score_payments])
+        scoring.replace_flags(scored_payments, self.store, self.run_time)
+        return scoring.score_vendors(self._warehouse_profiles(), risk_model, self.store, self.run_time)
 
     def explain_vendors(self) -> DataFrame:
         """``score_vendors``, then explain the high-risk ones. Returns the explanations."""
         self.score_vendors()
-        explanations = scoring.explain_high_risk(self.profiles, self.risk_model, self.store)
-        scoring.log_attributions(explanations, self.registry, self.registry.production_version(RISK_SCORER))
+        version = self.registry.production_version(RISK_SCORER)
+        model = self.registry.load(RISK_SCORER, version)
+        explanations = scoring.explain_high_risk(self._warehouse_profiles(), model, self.store)
+        scoring.log_attributions(explanations, self.registry, version)
         return explanations
 
     def scored_portfolio(self) -> Portfolio:
         self.explain_vendors()
         release = self.store.latest()
         return model_portfolio(release.read(SUMMARY), release.read(STATS), release.read(FLAGS))
+
+    def _warehouse_profiles(self) -> DataFrame:
+        return vendor_profiles(self.store.read(STATS), read_table(self.spark, self.data_dir, "vendor_master"))

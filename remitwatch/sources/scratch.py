@@ -13,11 +13,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitwatch.sources.files import TemporaryFolder, unique_name
+from remitwatch.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_open_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_open_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,22 +34,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application or the open ``scratch_scope``."""
-    scope = _open_scope.get()
-    if scope:
-        return f"{scope.location}/{unique_name(purpose)}"
-    return TemporaryFolder(spark, shared_folder(spark), purpose).location
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    if (scope := _open_scope.get()) is not None:
+        scope.append(folder)
+    return folder.location
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space that a block took when the block ends, as a stream must after each batch."""
-    folder = TemporaryFolder(spark, shared_folder(spark), "scope")
-    token = _open_scope.set(folder)
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated job made, as soon as it ends."""
+    made: list[TemporaryFolder] = []
+    token = _open_scope.set(made)
     try:
         yield
     finally:
         _open_scope.reset(token)
-        folder.remove()
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:

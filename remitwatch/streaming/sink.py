@@ -96,7 +96,7 @@ def start_stream(
     """Start a stream, or resume it from the checkpoint that lies in its store."""
 
     def commit(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(store.spark):
+        with scratch_scope():
             # Storing the batch runs stateful operators exactly once, also on a replay, and moves the
             # rest of the work out of the stream's session, in which adaptive execution may be off.
             batch = MicroBatch(batch_id, materialize(rows, store.spark), store.latest())

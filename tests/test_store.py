@@ -64,7 +64,7 @@ def test_a_scope_frees_only_its_own_part_of_the_shared_folder(spark):
         return Path(rows.inputFiles()[0].removeprefix("file://"))
 
     outside = location(materialize(spark.range(3)))
-    with scratch_scope(spark):
+    with scratch_scope():
         inside = location(materialize(spark.range(3)))
         assert inside.exists()
     assert outside.exists() and not inside.exists()
