@@ -99,7 +99,7 @@ class IsolationForest(Estimator, HasInputCols, HasSeed, DefaultParamsReadable, D
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
         features, size = self.getInputCols(), dataset.count()
-        scales = fit_scales(dataset, features)
+        scales = [scale.rounded() for scale in fit_scales(dataset, features)]
         sample_size = min(self.getOrDefault(self.sampleSize), size)
         trees = self._grow_trees(standardize(dataset, scales), size, sample_size) if size else []
         model = IsolationForestModel(inputCols=features, scales=scales, trees=trees, sampleSize=sample_size)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,11 @@ class Scale(NamedTuple):
         """The standardized feature; 0 if it was constant."""
         return without_noise((F.col(self.feature) - self.mean) / self.deviation) if self.deviation else F.lit(0.0)
 
+    def rounded(self) -> Scale:
+        """The same scale without the last digits, which vary with the order in which partitions are merged."""
+        places = 9 - math.ceil(math.log10(self.deviation or abs(self.mean) or 1))
+        return Scale(self.feature, round(self.mean, places) + 0.0, round(self.deviation, places))
+
 
 def fit_scales(rows: DataFrame, features: Sequence[str]) -> list[Scale]:
     """Measure all features in one pass."""

@@ -163,6 +163,7 @@ def quality_report(
         passes[check.relation, _grouping_for(check, checks)][number] = check
     parts = [_count_failures(relations, *target, numbered, scope) for target, numbered in passes.items()]
     if scopes is not None:
+        # A scope without any failure must still get its report.
         parts.append(scopes.withColumns({"number": F.lit(0), "failures": F.lit(0)}))
 
     number, failures = F.col("number"), F.col("failures")
@@ -207,7 +208,7 @@ def _count_failures(
 
 
 def _failures_in_group(check: Check) -> Column:
-    """Aggregate: a check's failures among rows grouped by ``_grouping_for``; for a relationship, should it fail."""
+    """Aggregate: a check's failures in one group of rows. A relationship's count only if the parent lacks the key."""
     value = F.col(check.column)
     match check.kind:
         case "unique":

@@ -78,7 +78,9 @@ def test_planted_outliers_rank_first_and_the_contamination_is_flagged(cloud, mod
 
 def test_the_model_survives_repartitioning_and_a_saved_pipeline(cloud, estimator, model, tmp_path):
     Pipeline(stages=[estimator]).fit(cloud.repartition(7, "y")).save(f"{tmp_path}/pipeline")
-    assert_same_rows(PipelineModel.load(f"{tmp_path}/pipeline").transform(cloud), model.transform(cloud))
+    reloaded = PipelineModel.load(f"{tmp_path}/pipeline")
+    assert reloaded.stages[0].getOrDefault("trees") == model.getOrDefault("trees")
+    assert_same_rows(reloaded.transform(cloud), model.transform(cloud))
 
 
 def test_a_single_feature_is_enough(cloud):

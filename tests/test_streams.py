@@ -112,3 +112,16 @@ def test_a_late_payment_joins_two_spells(spark, tmp_path):
     apart = [(first, first, 1, money(1), None), (last, last, 1, money(1), 60)]
     assert spells_after(0, "2024-01-01", "2024-03-01") == apart
     assert spells_after(1, "2024-01-02") == [(first, last, 3, money(3), None)]
+
+
+def test_a_store_that_is_ahead_of_its_checkpoint_is_refused(spark, awkward_dir, tmp_path):
+    TableStore(spark, str(tmp_path)).publish(notes={"batch_id": 7})
+    with pytest.raises(Exception, match="checkpoint is at batch 0"):
+        streams.stream_daily_totals(spark, awkward_dir, str(tmp_path))
+
+
+def test_folding_keeps_the_appends_of_a_long_stream_few():
+    appends = 0
+    for batch_id in range(100_000):
+        appends += 1 - sink.MicroBatch(batch_id, rows=None, before=None).folded_appends
+        assert 1 <= appends <= 4 * sink.FOLD_EVERY
