@@ -15,7 +15,7 @@ from remitwatch.models.registry import ModelRegistry
 from remitwatch.operators.quality import kept_rows, screen_ledger
 from remitwatch.plans.daily import DailyRun, read_input
 from remitwatch.plans.loading import drop_outcomes, publish_gated_summaries
-from remitwatch.plans.training import train_models
+from remitwatch.plans.training import train_on_ledger
 from remitwatch.queries import (
     anomalies,
     daily,
@@ -87,7 +87,7 @@ def _train(options: argparse.Namespace) -> None:
     spark = _session()
     ledger = kept_rows(screen_ledger(read_input(spark, options.input, options.run_time)))
     registry = ModelRegistry(spark, options.models)
-    for name, version in train_models(ledger, registry, options.run_time.date(), options.evaluate).items():
+    for name, version in train_on_ledger(ledger, registry, options.run_time.date(), options.evaluate).items():
         print(f"{name}: version {version} is in production")
 
 

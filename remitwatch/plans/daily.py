@@ -32,6 +32,7 @@ from remitwatch.plans.names import (
     SUMMARY,
     WORST_ANOMALIES,
 )
+from remitwatch.plans.training import train_models
 from remitwatch.plans.warehouse import build_warehouse, require_open_gate, run_quality_gate
 from remitwatch.schemas import PAYMENTS, RAW_TABLES, TABLE_SCHEMAS, Ledger
 from remitwatch.session import small_table, use_all_cores
@@ -72,8 +73,18 @@ class DailyRun:
 
     def run(self) -> Release:
         """Do the stages that are not done yet, and return what is published afterwards."""
+        self._run_through(STAGES[-1])
+        return self.published.latest()
+
+    def train_models(self, evaluate: bool = True) -> dict[str, int]:
+        """Get as far as the gate, and train both models on what passed it. A first day needs this before ``run``."""
+        self._run_through("gate")
+        release = self.work.latest()
+        return train_models(release.read(ENRICHED), _profiles_of(release), self.registry, evaluate)
+
+    def _run_through(self, last_stage: str) -> None:
         steps = (self._load, self._transform, self._gate, self._score, self._explain, self._digest)
-        for stage, step in zip(STAGES, steps, strict=True):
+        for stage, step in zip(STAGES[: STAGES.index(last_stage) + 1], steps, strict=False):
             record = self._record_of(stage)
             if record["status"] == "done":
                 continue
@@ -87,7 +98,6 @@ class DailyRun:
                 self.work.publish(notes={stage: {**record, "status": "failed"}})
                 raise
             self.work.publish(notes={stage: {**record, "status": "done"}})
-        return self.published.latest()
 
     def _record_of(self, stage: str) -> dict:
         return self.work.latest().notes.get(stage, {"attempts": 0, "status": "pending"})

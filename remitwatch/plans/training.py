@@ -13,7 +13,13 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes
 from remitwatch.operators.features import category_codes, payment_features, vendor_features
 from remitwatch.operators.grading import apply_rules
-from remitwatch.operators.warehouse import enrich_payments, ledger_profiles
+from remitwatch.operators.warehouse import (
+    enrich_payments,
+    enriched_view,
+    ledger_profiles,
+    vendor_profiles,
+    vendor_stats,
+)
 from remitwatch.schemas import PAYMENT_FEATURES, VENDOR_FEATURES, Ledger
 from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize, scratch_scope
@@ -73,15 +79,20 @@ def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate
 
 
 @scratch_scope()
-def train_models(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:
-    """Train and promote both models side by side. Returns each one's new version."""
-
-    def train_detector() -> int:
-        features = payment_features(enrich_payments(ledger.payments, ledger.invoices), ledger.payments)
-        return train_anomaly_detector(materialize(features), registry)
+def train_models(
+    enriched: DataFrame, profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True
+) -> dict[str, int]:
+    """Train and promote both models side by side, on stored payments and profiles. Returns their new versions."""
+    trainings = {
+        ANOMALY_DETECTOR: lambda: train_anomaly_detector(materialize(payment_features(enriched, enriched)), registry),
+        RISK_SCORER: lambda: train_risk_classifier(profiles, registry, evaluate),
+    }
+    return dict(zip(trainings, concurrently(registry.spark, list(trainings.values())), strict=True))
 
-    def train_classifier() -> int:
-        return train_risk_classifier(stored_vendor_profiles(ledger, as_of), registry, evaluate)
 
-    versions = concurrently(registry.spark, [train_detector, train_classifier])
-    return dict(zip((ANOMALY_DETECTOR, RISK_SCORER), versions, strict=True))
+@scratch_scope()
+def train_on_ledger(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:
+    """``train_models`` straight from the business tables, joining payments and invoices once for both."""
+    enriched = materialize(enriched_view(enrich_payments(ledger.payments, ledger.invoices)))
+    stats = vendor_stats(enriched, ledger.purchase_orders, as_of)
+    return train_models(enriched, materialize(vendor_profiles(stats, ledger.vendor_master)), registry, evaluate)

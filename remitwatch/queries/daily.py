@@ -13,14 +13,12 @@ from remitwatch.models.text import ECHO_MODEL, QUOTING_MODEL, TextModel, choose_
 from remitwatch.operators.chat import answer_questions
 from remitwatch.operators.flag_reports import flags_per_vendor
 from remitwatch.operators.grading import MEASURES
-from remitwatch.operators.quality import kept_rows, screen_ledger
 from remitwatch.plans.daily import FLAGS_WRITTEN, DailyRun
 from remitwatch.plans.digest import append_digest
 from remitwatch.plans.names import DIGEST_LOG, FLAGS, SUMMARY
-from remitwatch.plans.training import train_models
 from remitwatch.queries.common import RUN_TIME, output_folder
 from remitwatch.queries.workspace import Workspace
-from remitwatch.sources.tables import read_ledger, read_table
+from remitwatch.sources.tables import read_table
 
 ANSWERS = "chat_answers"
 
@@ -30,10 +28,10 @@ class _DrillStopError(Exception):
 
 
 def _first_run(spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime) -> DailyRun:
-    """A daily run whose models have just been trained on the rows that it will keep."""
+    """A daily run whose models have just been trained on the rows that it keeps."""
     root = output_folder(spark, output_dir)
     run = DailyRun(spark, data_dir, root, f"{root}/models", run_time)
-    train_models(kept_rows(screen_ledger(read_ledger(spark, data_dir))), run.registry, run_time.date(), evaluate=False)
+    run.train_models(evaluate=False)
     return run
 
 

@@ -19,3 +19,9 @@ def test_a_query_runs_as_of_the_given_time_and_saves_its_result(tmp_path):
     folders = ["--input", data_dir, "--save", f"{tmp_path}/out"]
     cli.main(["query", "vendor_rule_grades", *folders, "--run-time", "2030-01-08"])
     assert pq.read_table(f"{tmp_path}/out")["days_since_last_payment"].to_pylist() == [7]
+
+
+@pytest.mark.usefixtures("spark")
+def test_training_promotes_both_models(small_dir, tmp_path, capsys):
+    cli.main(["train", "--input", small_dir, "--models", str(tmp_path), "--run-time", "2024-06-30", "--no-evaluate"])
+    assert capsys.readouterr().out.count("version 1 is in production") == 2

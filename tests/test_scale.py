@@ -18,6 +18,7 @@ ROWS = 60_000
 LIKE_A_LARGE_TABLE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.maxPartitionBytes": "64k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
