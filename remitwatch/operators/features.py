@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import or_zero, safe_ratio, without_noise
 from remitwatch.functions.rules import encode_credit_tier
-from remitwatch.operators.joins import hot_keys, lookup, salted_lookup
+from remitwatch.operators.joins import HotKeys, find_hot_keys, lookup, salted_lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.patterns import VENDOR_DAY, vendor_days
 from remitwatch.schemas import PAYMENT_FEATURES
@@ -22,8 +20,8 @@ def vendor_amount_moments(payments: DataFrame) -> DataFrame:
     return sums.select("vendor_id", mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation"))
 
 
-def attach_vendor_moments(payments: DataFrame, moments: DataFrame, hot_vendors: Sequence[str]) -> DataFrame:
-    return salted_lookup(payments, moments, "vendor_id", "payment_id", hot_vendors)
+def attach_vendor_moments(payments: DataFrame, moments: DataFrame, hot_vendors: HotKeys) -> DataFrame:
+    return salted_lookup(payments, moments, hot_vendors, "payment_id")
 
 
 def amount_zscore() -> Column:
@@ -31,11 +29,11 @@ def amount_zscore() -> Column:
     return without_noise(safe_ratio(F.col("amount").cast("double") - F.col("vendor_mean"), "vendor_deviation"))
 
 
-def with_daily_payment_count(rows: DataFrame, payments: DataFrame) -> DataFrame:
+def with_daily_payment_count(rows: DataFrame, payments: DataFrame, hot_days: HotKeys) -> DataFrame:
     """Add how many of ``payments``, which include ``rows``, share the vendor and date; 0 if either is null."""
     # Most days have a single payment, so leaving them out keeps the joined table small.
-    busy_days = vendor_days(payments).filter(F.col("payment_count") > 1)
-    counted = lookup(rows, busy_days.select(*VENDOR_DAY, F.col("payment_count").alias("_count")), VENDOR_DAY)
+    busy_days = vendor_days(payments).select(*VENDOR_DAY, F.col("payment_count").alias("_count")).filter("_count > 1")
+    counted = salted_lookup(rows, busy_days, hot_days, "payment_id")
     alone = (F.col("vendor_id").isNotNull() & F.col("payment_date").isNotNull()).cast("bigint")
     return counted.withColumn("daily_payment_count", F.coalesce("_count", alone)).drop("_count")
 
@@ -62,8 +60,9 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
-    measured = attach_vendor_moments(enriched, vendor_amount_moments(payments), hot_keys(payments, "vendor_id"))
-    complete = impute_payment_features(with_daily_payment_count(measured, payments))
+    hot_vendors, hot_days = find_hot_keys(payments, ["vendor_id"], VENDOR_DAY)
+    measured = attach_vendor_moments(enriched, vendor_amount_moments(payments), hot_vendors)
+    complete = impute_payment_features(with_daily_payment_count(measured, payments, hot_days))
     return complete.select("payment_id", *carried, *PAYMENT_FEATURES)
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.session import shuffle_partitions
 
 # A key counts as hot from this share of the rows on.
@@ -31,23 +33,33 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """Every hot key, and perhaps a few others: at most ``1 / HOT_SHARE``, found in one scan without a shuffle."""
-    return rows.dropna(subset=key).freqItems([key], HOT_SHARE).first()[0]
+class HotKeys(NamedTuple):
+    """The hashes of the frequent values of a key, which may have several columns."""
 
+    columns: Sequence[str]
+    hashes: Sequence[int]
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str, hot: Sequence) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per key, spreading null and ``hot`` keys over all partitions.
+    def contain_row(self) -> Column:
+        return F.array_contains(constant(self.hashes, "array<bigint>"), F.xxhash64(*self.columns))
+
+
+def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
+    """For each key, every hot value and perhaps a few others: at most ``1 / HOT_SHARE``, all from one scan."""
+    hashed = rows.select(*(F.xxhash64(*key).alias(f"key_{number}") for number, key in enumerate(keys)))
+    return list(map(HotKeys, keys, hashed.freqItems(hashed.columns, HOT_SHARE).first()))
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, on: HotKeys, row_id: str) -> DataFrame:
+    """Left-join ``rows`` to a ``table`` with one row per key, spreading the hot keys' rows over all partitions.
 
     This is for joins whose skew is the rule, such as payments to their vendor: it does not wait for a
     partition to outgrow adaptive execution's thresholds. Only the hot keys' table rows are copied.
     """
     salts = 4 * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(list(hot))
-    row_salt = F.when(F.col(key).isNull() | is_hot, F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    row_salt = F.when(on.contain_row(), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
+    table_salts = F.sequence(F.lit(0), F.when(on.contain_row(), salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(copied, [key, "_salt"], "left").drop("_salt")
+    return rows.withColumn("_salt", row_salt).join(copied, [*on.columns, "_salt"], "left").drop("_salt")
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

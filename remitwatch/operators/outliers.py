@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import or_zero, scale_to_unit
 from remitwatch.operators.features import amount_zscore, attach_vendor_moments, vendor_amount_moments
-from remitwatch.operators.joins import hot_keys
+from remitwatch.operators.joins import find_hot_keys
 from remitwatch.operators.quantiles import approximate_thresholds, exact_quantile
 from remitwatch.policy import CONTAMINATION
 from remitwatch.session import small_table
@@ -21,7 +21,8 @@ RANK_ERROR = 0.001
 
 def with_outlier_score(payments: DataFrame) -> DataFrame:
     """Add ``outlier_score``: the size of the amount's z-score within its vendor, to 6 places."""
-    scored = attach_vendor_moments(payments, vendor_amount_moments(payments), hot_keys(payments, "vendor_id"))
+    (hot_vendors,) = find_hot_keys(payments, ["vendor_id"])
+    scored = attach_vendor_moments(payments, vendor_amount_moments(payments), hot_vendors)
     return scored.select(*payments.columns, F.round(F.abs(amount_zscore()), 6).alias("outlier_score"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.dates import days_since, due_date, month_of
 from remitwatch.functions.numbers import exact_ratio, money_sum, or_zero, safe_ratio
-from remitwatch.operators.joins import hot_keys, lookup, salted_lookup
+from remitwatch.operators.joins import find_hot_keys, lookup, salted_lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.quantiles import grouped_quantiles
 from remitwatch.operators.staging import fill_defaults, payable_invoices
@@ -130,8 +130,8 @@ def department_risk_exposure(orders: DataFrame, grades: DataFrame) -> DataFrame:
 def lateness_quantiles(payments: DataFrame, invoices: DataFrame, vendors: DataFrame) -> DataFrame:
     """Median and tail lateness per vendor category and month of payment."""
     timed = enrich_payments(payments, invoices).dropna(subset="days_late").withColumn("month", month_of("payment_date"))
-    categories = vendors.select("vendor_id", "category")
-    categorised = salted_lookup(timed, categories, "vendor_id", "payment_id", hot_keys(payments, "vendor_id"))
+    (hot_vendors,) = find_hot_keys(payments, ["vendor_id"])
+    categorised = salted_lookup(timed, vendors.select("vendor_id", "category"), hot_vendors, "payment_id")
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     return grouped_quantiles(categorised, ["category", "month"], "days_late", quantiles, "payment_count")
 

@@ -50,7 +50,8 @@ def test_a_lookup_into_an_aggregate_splits_the_hot_key(skewed):
 
 def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, skewed):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.salted_lookup(skewed, skewed.groupBy("key").count(), "key", "id", joins.hot_keys(skewed, "key"))
+        (hot,) = joins.find_hot_keys(skewed, ["key"])
+        joined = joins.salted_lookup(skewed, skewed.groupBy("key").count(), hot, "id")
         assert_balanced(joined)
         assert joined.filter(F.col("key").isNotNull() != F.col("count").isNotNull()).isEmpty()
 
