@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +50,10 @@ def find_hot_keys(rows: DataFrame, *keys: Sequence[str]) -> list[HotKeys]:
     return list(map(HotKeys, keys, hashed.freqItems(hashed.columns, HOT_SHARE).first()))
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, on: HotKeys, row_id: str) -> DataFrame:
-    """Left-join ``rows`` to a ``table`` with one row per key, spreading the hot keys' rows over all partitions.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: HotKeys, row_id: Column | str, how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per key, spreading the hot keys' rows over all partitions.
 
     This is for joins whose skew is the rule, such as payments to their vendor: it does not wait for a
     partition to outgrow adaptive execution's thresholds. Only the hot keys' table rows are copied.
@@ -59,7 +62,26 @@ def salted_lookup(rows: DataFrame, table: DataFrame, on: HotKeys, row_id: str) -
     row_salt = F.when(on.contain_row(), F.pmod(F.hash(row_id), F.lit(salts))).otherwise(0)
     table_salts = F.sequence(F.lit(0), F.when(on.contain_row(), salts - 1).otherwise(0))
     copied = table.withColumn("_salt", F.explode(table_salts))
-    return rows.withColumn("_salt", row_salt).join(copied, [*on.columns, "_salt"], "left").drop("_salt")
+    keys = [*on.columns, "_salt"]
+    if match_nulls:
+        return lookup(rows.withColumn("_salt", row_salt), copied, keys, how, match_nulls=True).drop("_salt")
+    # A row with a null in its key matches nothing, so it may go to any task.
+    keyless = reduce(or_, (F.col(key).isNull() for key in on.columns))
+    salted = rows.withColumn("_salt", F.when(keyless, F.hash(row_id)).otherwise(row_salt))
+    return salted.join(copied, keys, how).drop("_salt")
+
+
+def balanced_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    row_id: Column | str,
+    how: str = "left",
+    match_nulls: bool = False,
+) -> DataFrame:
+    """A ``salted_lookup`` that first scans the key columns of ``rows`` for their hot values."""
+    (hot_keys,) = find_hot_keys(rows, on)
+    return salted_lookup(rows, table, hot_keys, row_id, how, match_nulls)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

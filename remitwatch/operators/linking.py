@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.numbers import money_sum, or_zero
 from remitwatch.operators.feed import vendor_totals
 from remitwatch.operators.joins import lookup
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import iterate
 
 LINKING_COLUMNS = ("vendor_name", "contact_email")
 
@@ -37,10 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step adds edges, and each pass about halves a chain.
     """
-    edges = materialize(edges)
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    return iterate(edges, lambda current: _small_star(_large_star(current)), until=_are_stars)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ only its running tasks.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,10 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application or the open ``scratch_scope``."""
+    return _new_folder(spark, purpose).location
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), purpose)
     if (scope := _open_scope.get()) is not None:
         scope.append(folder)
-    return folder.location
+    return folder
 
 
 @contextmanager
@@ -59,6 +63,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Besides cutting the lineage, this lets later passes prune columns and tells the optimizer the true size.
     """
     spark = reader or rows.sparkSession
-    location = f"{scratch_folder(spark, 'intermediate')}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, scratch_folder(spark, "intermediate"), spark)
+
+
+def _store(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` until the rows meet a condition. Each round is stored, and removed once the next one is."""
+    spark = rows.sparkSession
+    folder = _new_folder(spark, "round")
+    rows = _store(rows, folder.location, spark)
+    while not until(rows):
+        previous, folder = folder, _new_folder(spark, "round")
+        rows = _store(step(rows), folder.location, spark)
+        previous.remove()
+    return rows
