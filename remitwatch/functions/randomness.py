@@ -20,6 +20,6 @@ def uniform_integer(lowest: int, highest: int, drawn_lot: Column) -> Column:
     return F.pmod(drawn_lot, F.lit(highest - lowest + 1)) + lowest
 
 
-def with_chance(probability: float, drawn_lot: Column) -> Column:
+def with_chance(probability: float | Column, drawn_lot: Column) -> Column:
     """A lot as a condition that holds with the given probability."""
     return F.shiftrightunsigned(drawn_lot, 11) < probability * 2.0**53

@@ -34,14 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application or the open ``scratch_scope``."""
-    return _new_folder(spark, purpose).location
-
-
-def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_folder(spark), purpose)
     if (scope := _open_scope.get()) is not None:
         scope.append(folder)
-    return folder
+    return folder.location
 
 
 @contextmanager
@@ -71,13 +67,30 @@ def _store(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     return reader.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
+class Relay:
+    """Stores the successive tables of a loop or a chain of stages, and removes each once the next is written.
+
+    The last one lasts as long as the ``scratch_scope`` in which the relay was made.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._parent = scratch_folder(spark, "relay")
+        self._current: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        folder = TemporaryFolder(self._spark, self._parent, "step")
+        stored = _store(rows, folder.location, self._spark)
+        if self._current:
+            self._current.remove()
+        self._current = folder
+        return stored
+
+
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
-    """Apply ``step`` until the rows meet a condition. Each round is stored, and removed once the next one is."""
-    spark = rows.sparkSession
-    folder = _new_folder(spark, "round")
-    rows = _store(rows, folder.location, spark)
+    """Apply ``step`` until the rows meet a condition, keeping only the latest round in storage."""
+    relay = Relay(rows.sparkSession)
+    rows = relay.store(rows)
     while not until(rows):
-        previous, folder = folder, _new_folder(spark, "round")
-        rows = _store(step(rows), folder.location, spark)
-        previous.remove()
+        rows = relay.store(step(rows))
     return rows
