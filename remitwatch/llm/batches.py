@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Text that is worked on at once. Working arrays are a small multiple of this, or of one longer text.
 SLICE_BYTES = 1 << 20
+UNPACKED_ROWS = 256
 
 
 class PerWorker[T]:
@@ -56,6 +60,27 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_typ
     return F.arrow_udf(by_slices, result_type)(text)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], columns: str) -> DataFrame:
+    """Stream each partition's rows through a generator, for file formats that are written and read record by record.
+
+    Rows are unpacked a few at a time, and results go back as soon as they fill a slice.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch.slice(n, UNPACKED_ROWS) for batch in batches for n in range(0, len(batch), UNPACKED_ROWS))
+        held, size = [], 0
+        for result in function(chain.from_iterable(part.to_pylist() for part in parts)):
+            held.append(result)
+            size += sum(len(value) if isinstance(value, str | bytes) else 8 for value in result.values())
+            if size >= SLICE_BYTES:
+                yield pa.RecordBatch.from_pylist(held, schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, schema)
+
+    return rows.mapInArrow(stream, columns)
+
+
 def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes end to end, and where each text starts, followed by the total length. Null is empty."""
     binary = texts.cast(pa.large_binary()).fill_null(b"")

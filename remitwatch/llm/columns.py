@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,6 +32,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def count_below(value: Column, ascending: Sequence, element_type: str = "long") -> Column:
+    """How many elements of a sorted list are smaller than ``value``, by binary search."""
+    elements = constant(list(ascending), f"array<{element_type}>")
+    steps = constant([1 << bit for bit in reversed(range(len(ascending).bit_length()))], "array<int>")
+
+    def advance(known: Column, step: Column) -> Column:
+        return F.when(F.get(elements, known + step - 1) < value, known + step).otherwise(known)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def pack(rows: DataFrame, **working: Column) -> DataFrame:
     """Put each row into one struct called ``row``, so that no name of its columns can clash with working columns."""
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))

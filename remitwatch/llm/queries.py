@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitwatch.llm.columns import byte_count
+from remitwatch.llm import language_id, quality
+from remitwatch.llm.capture_index import build_capture_index, find_captures
+from remitwatch.llm.columns import byte_count, word_count
+from remitwatch.llm.mixing import mix_sources, source_rates
+from remitwatch.llm.neighbours import nearest_neighbours
+from remitwatch.llm.sentence_pieces import encode_pieces
+from remitwatch.llm.sharding import assign_shards
 from remitwatch.llm.simhash import near_duplicate_groups
 from remitwatch.llm.token_counts import with_token_counts
+from remitwatch.llm.warc import read_records, write_warc
 from remitwatch.session import use_all_cores
+from remitwatch.sources.scratch import materialize, scratch_folder
 
 BYTE_BPE_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 1024
+SHARDS = 16
+SOURCE_WEIGHTS = (5, 2, 1)
+FOLDS, HELD_OUT_FOLD = 4, 2
+QUERY_EVERY, NEIGHBOURS = 20, 20
+# The pages carry no time of their own.
+CRAWL_TIME = datetime(2024, 6, 30, tzinfo=UTC)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +53,60 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str = BYTE_
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them so that the rest show the accuracy."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    references = language_id.learn_references(read_corpus_table(spark, data_dir, "documents").filter(~held_out))
+    predicted = language_id.identify_languages(_texts(spark, data_dir), references)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document against the base rules and the corpus's languages, and say whether to keep it."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.assess_quality(documents, quality.learn_references(documents)).drop("text", "lang")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every document in one of sixteen shards, whose numbers of rows are at most one apart."""
+    digests = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        (byte_count(F.col("text")) + 1).alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return assign_shards(materialize(digests), "doc_id", SHARDS).select(
+        *digests.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their weights, and tell for every document how many of its words the mix takes."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    mixed = mix_sources(sized, source_rates(sized, F.col("size"), SOURCE_WEIGHTS), keep_unused=True)
+    copies = F.coalesce(F.max("copy"), F.lit(0)).alias("copies")
+    counted = mixed.groupBy("doc_id", "size", "source_size", "target", "source", "rate").agg(copies)
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return counted.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for every twentieth embedding the twenty others with which it has the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages as WARC files, index them by URL, and read every record back by looking its URL up."""
+    folder = output_dir or scratch_folder(spark, "web-archive")
+    pages = read_corpus_table(spark, data_dir, "pages")
+    build_capture_index(write_warc(pages, folder, CRAWL_TIME), folder)
+    records = read_records(find_captures(pages.select("url"), folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL_FILE) -> DataFrame:
+    """Encode every document in distinct sampled SentencePiece segmentations, and check that each decodes to it."""
+    return encode_pieces(_texts(spark, data_dir), model_file)
