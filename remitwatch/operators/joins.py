@@ -84,6 +84,16 @@ def balanced_lookup(
     return salted_lookup(rows, table, hot_keys, row_id, how, match_nulls)
 
 
+def per_label(rows: DataFrame, column: str, labels: Sequence[str], total: Column) -> Column:
+    """A whole-numbered aggregate of the ``rows`` that have this row's label, which is one of ``labels`` or null.
+
+    Its few values become literals. A join would shuffle the whole table into as few tasks.
+    """
+    label = F.col(column)
+    totals = rows.filter(label.isin(*labels) | label.isNull()).groupBy(column).agg(total).collect()
+    return F.coalesce(*(F.when(label.eqNullSafe(name), value) for name, value in totals), F.lit(None)).cast("bigint")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values are among ``keys``, null being equal to null."""
     return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
 from remitwatch.functions.numbers import or_zero
-from remitwatch.operators.joins import lookup
+from remitwatch.operators.joins import balanced_lookup, lookup, per_label
 from remitwatch.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -38,10 +38,15 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def restart_numbering(numbered: DataFrame, number: str, group: Sequence[str], name: str) -> DataFrame:
     """Count from 1 within each group, given a numbering in which every group's rows are consecutive."""
     starts = numbered.groupBy(*group).agg(F.min(number).alias("_start"))
-    joined = lookup(numbered, starts, group, match_nulls=True)
+    joined = balanced_lookup(numbered, starts, group, number, match_nulls=True)
     return joined.withColumn(name, F.col(number) - F.col("_start") + 1).drop("_start")
 
 
+def number_within_label(numbered: DataFrame, number: str, column: str, labels: Sequence[str]) -> Column:
+    """``restart_numbering`` for groups from a short, fixed list, which takes no shuffle."""
+    return F.col(number) - per_label(numbered, column, labels, F.min(number)) + 1
+
+
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Number each group's rows from 1. A large group is spread over as many tasks as it needs."""
     return restart_numbering(number_rows(rows, [*group, *order], name), name, group, name)
