@@ -1,7 +1,7 @@
 """Conversations with tool use as canonical JSON, in built-in functions.
 
-Canonical means one spelling for one content: keys in order at every level, no white space, the shortest escapes, and
-decimals without trailing zeros. A number written with an exponent stays a floating-point number.
+Canonical means one spelling for one content: keys in order at every level, no white space, the escapes of RFC 8785,
+and decimals without trailing zeros. A number written with an exponent stays a floating-point number.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.llm.columns import let
 from remitwatch.llm.tool_calls import link_tool_calls
 from remitwatch.operators.joins import union_all
 from remitwatch.operators.ordering import number_within
@@ -66,7 +67,8 @@ def transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Data
 
 
 def _messages(rows: DataFrame, kind: int, role: Column, fields: Mapping[str, Column]) -> DataFrame:
-    added = {"kind": F.lit(kind), "role": role, "message": _object(role=_json(role), **fields)}
+    message = let(_object(role=_json(role), **fields), _lower_case_escapes)
+    added = {"kind": F.lit(kind), "role": role, "message": message}
     return rows.withColumns(added).select("conv_id", "turn", "depth", "call_id", "problems", *added)
 
 
@@ -79,3 +81,11 @@ def _object(**fields: Column) -> Column:
     """A JSON object of values that are JSON already."""
     members = (F.concat(F.lit(f'"{name}":'), fields[name]) for name in sorted(fields))
     return F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))
+
+
+def _lower_case_escapes(json_text: Column) -> Column:
+    """Spark writes hexadecimal escapes in capitals. Escaped backslashes hide meanwhile as NUL, which JSON never has."""
+    lowered = F.replace(json_text, F.lit("\\\\"), F.lit("\0"))
+    for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):
+        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
+    return F.when(json_text.contains("\\u00"), F.replace(lowered, F.lit("\0"), F.lit("\\\\"))).otherwise(json_text)
