@@ -104,7 +104,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     pages = read_corpus_table(spark, data_dir, "pages")
     build_capture_index(write_warc(pages, folder, CRAWL_TIME), folder)
     records = read_records(find_captures(pages.select("url"), folder), folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str = PIECE_MODEL_FILE) -> DataFrame:
