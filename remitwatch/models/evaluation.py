@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from remitwatch.functions.numbers import or_zero, rate, safe_ratio
 from remitwatch.models.risk_forest import RiskForest
 from remitwatch.operators.joins import union_all
-from remitwatch.operators.ordering import number_within
+from remitwatch.operators.ordering import number_rows, number_within_label
 from remitwatch.policy import RISK_LABELS
 from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize, scratch_folder
 
 FOLDS = 5
+# An example takes about 2 kB of executor storage while a forest is fitted to it.
+CACHED_EXAMPLES = 1_000_000
 
 _COUNTS = ("support", "predicted_count", "correct_count")
 _MEASURES = ("precision", "recall", "f1")
@@ -93,12 +95,16 @@ def classification_report(confusion: DataFrame) -> DataFrame:
 
 def stratified_folds(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Add ``fold``: each class's vendors, in id order, are dealt out to the folds in turn."""
-    numbered = number_within(examples, ["risk_label"], ["vendor_id"], "fold")
-    return numbered.withColumn("fold", ((F.col("fold") - 1) % folds).cast("int"))
+    numbered = number_rows(examples, ["risk_label", "vendor_id"], "fold")
+    place = number_within_label(numbered, "fold", "risk_label", RISK_LABELS) - 1
+    return numbered.withColumn("fold", (place % folds).cast("int"))
 
 
-def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """One row per fold: its sizes and the macro F1 of a forest, with class weights of its own, fitted to the rest."""
+def cross_validate(examples: DataFrame, folds: int = FOLDS, parallel_fits: int | None = None) -> DataFrame:
+    """One row per fold: its sizes and the macro F1 of a forest, with class weights of its own, fitted to the rest.
+
+    Each running fit caches its training set. By default as many run at once as keep that within ``CACHED_EXAMPLES``.
+    """
     spark, dealt = examples.sparkSession, materialize(stratified_folds(examples, folds))
 
     def hold_out(fold: int) -> DataFrame:
@@ -106,10 +112,12 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
         confusion = confusion_matrix(forest.predict(dealt.filter(F.col("fold") == fold)))
         return materialize(confusion.withColumn("fold", F.lit(fold)))
 
-    confusions = union_all(concurrently(spark, [partial(hold_out, fold) for fold in range(folds)]))
+    size = dealt.count()
+    at_once = parallel_fits or max(CACHED_EXAMPLES // max(size, 1), 1)
+    confusions = union_all(concurrently(spark, [partial(hold_out, fold) for fold in range(folds)], at_once))
     vendors = F.col("vendor_count")
     sizes = confusions.groupBy("fold").agg(
-        (dealt.count() - F.sum(vendors)).alias("train_count"),
+        (size - F.sum(vendors)).alias("train_count"),
         F.sum(vendors).alias("test_count"),
         *(F.sum(F.when(F.col("true_label") == label, vendors)).alias(f"test_{label}") for label in RISK_LABELS),
     )

@@ -2,40 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
-from remitwatch.functions.numbers import or_zero, safe_ratio, without_noise
+from remitwatch.functions.moments import SUM_COLUMNS, amount_deviation, amount_sums, in_cents, mean_amount
+from remitwatch.functions.numbers import or_zero, without_noise
 from remitwatch.functions.rules import encode_credit_tier
-from remitwatch.operators.joins import HotKeys, find_hot_keys, lookup, salted_lookup
+from remitwatch.operators.joins import balanced_lookup, find_hot_keys, lookup, salted_lookup
 from remitwatch.operators.ordering import number_rows
-from remitwatch.operators.patterns import VENDOR_DAY, vendor_days
+from remitwatch.operators.patterns import VENDOR_DAY
 from remitwatch.schemas import PAYMENT_FEATURES
 
 
 def vendor_amount_moments(payments: DataFrame) -> DataFrame:
     """Mean and sample deviation of each identified vendor's non-null amounts."""
     sums = payments.dropna(subset=["vendor_id", "amount"]).groupBy("vendor_id").agg(*amount_sums(in_cents("amount")))
-    return sums.select("vendor_id", mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation"))
+    return sums.select("vendor_id", *_moments())
 
 
-def attach_vendor_moments(payments: DataFrame, moments: DataFrame, hot_vendors: HotKeys) -> DataFrame:
-    return salted_lookup(payments, moments, hot_vendors, "payment_id")
+def _moments() -> list[Column]:
+    return [mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation")]
+
+
+def attach_vendor_moments(payments: DataFrame, moments: DataFrame) -> DataFrame:
+    return balanced_lookup(payments, moments, ["vendor_id"], "payment_id")
 
 
 def amount_zscore() -> Column:
-    """How many deviations an amount lies from its vendor's mean; 0 if the vendor's amounts have never varied."""
-    return without_noise(safe_ratio(F.col("amount").cast("double") - F.col("vendor_mean"), "vendor_deviation"))
+    """How many deviations an amount lies from its vendor's mean. A deviation of 0 counts as 1; no mean gives 0."""
+    deviation = F.when(F.col("vendor_deviation") > 0, F.col("vendor_deviation")).otherwise(1.0)
+    return without_noise((F.col("amount").cast("double") - F.col("vendor_mean")) / deviation)
 
 
-def with_daily_payment_count(rows: DataFrame, payments: DataFrame, hot_days: HotKeys) -> DataFrame:
-    """Add how many of ``payments``, which include ``rows``, share the vendor and date; 0 if either is null."""
-    # Most days have a single payment, so leaving them out keeps the joined table small.
-    busy_days = vendor_days(payments).select(*VENDOR_DAY, F.col("payment_count").alias("_count")).filter("_count > 1")
-    counted = salted_lookup(rows, busy_days, hot_days, "payment_id")
-    alone = (F.col("vendor_id").isNotNull() & F.col("payment_date").isNotNull()).cast("bigint")
-    return counted.withColumn("daily_payment_count", F.coalesce("_count", alone)).drop("_count")
+def vendor_day_figures(payments: DataFrame) -> DataFrame:
+    """Per identified vendor and date, null included: the day's payments, 0 without a date, and the vendor's moments.
+
+    Exact sums add up over a vendor's days, of which there are no more than the calendar has.
+    """
+    on_the_day = F.count("payment_date").alias("daily_payment_count")
+    days = payments.dropna(subset="vendor_id").groupBy(*VENDOR_DAY).agg(on_the_day, *amount_sums(in_cents("amount")))
+    of_vendor = {name: F.sum(name).over(Window.partitionBy("vendor_id")) for name in SUM_COLUMNS}
+    return days.withColumns(of_vendor).select(*VENDOR_DAY, "daily_payment_count", *_moments())
 
 
 def impute_payment_features(rows: DataFrame) -> DataFrame:
@@ -51,6 +58,7 @@ def impute_payment_features(rows: DataFrame) -> DataFrame:
             "is_disputed_int": or_zero(F.col("is_disputed").cast("int")),
             "payment_to_invoice_ratio": F.coalesce("payment_to_invoice_ratio", F.lit(1.0)),
             "amount_zscore": amount_zscore(),
+            "daily_payment_count": or_zero("daily_payment_count"),
         }
     )
 
@@ -60,10 +68,9 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
-    hot_vendors, hot_days = find_hot_keys(payments, ["vendor_id"], VENDOR_DAY)
-    measured = attach_vendor_moments(enriched, vendor_amount_moments(payments), hot_vendors)
-    complete = impute_payment_features(with_daily_payment_count(measured, payments, hot_days))
-    return complete.select("payment_id", *carried, *PAYMENT_FEATURES)
+    (hot_days,) = find_hot_keys(payments, VENDOR_DAY)
+    measured = salted_lookup(enriched, vendor_day_figures(payments), hot_days, "payment_id", match_nulls=True)
+    return impute_payment_features(measured).select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
 def category_codes(profiles: DataFrame) -> DataFrame:

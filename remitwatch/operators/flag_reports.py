@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.attributions import sorted_by
 from remitwatch.functions.numbers import money_sum, or_zero, rate
 from remitwatch.functions.text import money_text
-from remitwatch.operators.joins import lookup
+from remitwatch.operators.joins import balanced_lookup, per_label
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.staging import fill_defaults
 from remitwatch.policy import ANOMALY_TYPES, DORMANT_BURST, ROUND_NUMBER, VELOCITY_SPIKE
@@ -49,9 +49,9 @@ def flags_per_day(typed: DataFrame, *further: Column) -> DataFrame:
     return days.filter(F.col("flag_count") > 0)
 
 
-def flags_per_vendor(vendors: DataFrame, flags: DataFrame, how: str = "left") -> DataFrame:
+def flags_per_vendor(vendors: DataFrame, flags: DataFrame, how: str = "left", scope: Sequence[str] = ()) -> DataFrame:
     """Add ``flag_counts`` to every vendor, zeros where it has no flag."""
-    counted = vendors.join(flags.groupBy("vendor_id").agg(*flag_counts()), "vendor_id", how)
+    counted = vendors.join(flags.groupBy(*scope, "vendor_id").agg(*flag_counts()), [*scope, "vendor_id"], how)
     return fill_defaults(counted, dict.fromkeys(FLAG_COUNT_COLUMNS, 0))
 
 
@@ -99,14 +99,14 @@ def flags_by_type(flags: DataFrame, types: Sequence[str] = ANOMALY_TYPES) -> Dat
 
 
 def flags_with_vendor(flags: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Add the vendor's name, null for a vendor that is not registered."""
-    return flags.join(vendors.select("vendor_id", "vendor_name"), "vendor_id", "left")
+    """Add the vendor's name to stored flags, null for a vendor that is not registered."""
+    return balanced_lookup(flags, vendors.select("vendor_id", "vendor_name"), ["vendor_id"], "payment_id")
 
 
 def review_queue(flags: DataFrame, vendors: DataFrame, types: Sequence[str]) -> DataFrame:
     """The flags of the chosen types, largest amounts first."""
-    named = flags_with_vendor(flags_by_type(flags, types), vendors).drop("vendor_id")
-    return number_rows(named, [F.desc_nulls_last("amount"), "payment_id"], "position").select(
+    queued = number_rows(flags_by_type(flags, types), [F.desc_nulls_last("amount"), "payment_id"], "position")
+    return flags_with_vendor(queued, vendors).select(
         "payment_id",
         "position",
         "vendor_name",
@@ -120,7 +120,8 @@ def review_queue(flags: DataFrame, vendors: DataFrame, types: Sequence[str]) ->
 def flag_ranking(flags: DataFrame, vendors: DataFrame) -> DataFrame:
     """The model's flags from oddest to least odd, each with the size of its type and of its day."""
     details = ["payment_id", "vendor_id", "vendor_name", "payment_date", "amount", "anomaly_score", "anomaly_type"]
-    named = flags_with_vendor(flags, vendors).select(*details)
-    ranked = number_rows(named, [F.desc("anomaly_score"), "payment_id"], "flag_rank")
+    ranked = number_rows(flags_with_vendor(flags, vendors), [F.desc("anomaly_score"), "payment_id"], "flag_rank")
+    type_total = per_label(flags, "anomaly_type", ANOMALY_TYPES, F.count("*")).alias("type_total")
     per_day = flags_per_day(flags).select("payment_date", F.col("flag_count").alias("day_total"))
-    return lookup(lookup(ranked, anomaly_type_counts(flags), ["anomaly_type"]), per_day, ["payment_date"])
+    dated = balanced_lookup(ranked, per_day, ["payment_date"], "payment_id")
+    return dated.select(*details, "flag_rank", type_total, "day_total")

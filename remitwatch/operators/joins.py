@@ -15,6 +15,8 @@ from remitwatch.session import shuffle_partitions
 
 # A key counts as hot from this share of the rows on.
 HOT_SHARE = 0.02
+# The most ranges of keys that a scan is given to skip data by.
+KEY_RANGES = 16
 
 
 def lookup(
@@ -99,6 +101,22 @@ def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys, keys.columns, "left_semi", match_nulls=True)
 
 
+def within_ranges_of(keys: DataFrame) -> Column:
+    """A filter that passes every value of the first column of ``keys``, which has no nulls.
+
+    It is a few ranges, so Parquet skips the files, row groups and pages of a sorted table that lie between them.
+    """
+    column = F.col(keys.columns[0])
+    ranged = keys.select(column).repartitionByRange(KEY_RANGES, column).withColumn("_range", F.spark_partition_id())
+    bounds = ranged.groupBy("_range").agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (column.between(F.lit(low), F.lit(high)) for _, low, high in bounds), F.lit(False))
+
+
+def with_few_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``with_keys`` for a large stored table, of which it reads only the parts that can hold those keys."""
+    return with_keys(rows.filter(within_ranges_of(keys)), keys)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose values are not among ``keys``, null being equal to null."""
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls=True)

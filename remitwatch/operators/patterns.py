@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import money_sum, safe_ratio
 from remitwatch.functions.rules import anomaly_type, is_round_amount
-from remitwatch.operators.joins import lookup
+from remitwatch.operators.joins import balanced_lookup, lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.policy import BURST_DAYS, BURST_PAYMENTS, SILENCE_DAYS, SPIKE_PAYMENTS
 from remitwatch.schemas import MONEY_TOTAL
@@ -73,7 +73,7 @@ def with_rule_type(payments: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(payments, suspicious, VENDOR_DAY)
+        balanced_lookup(payments, suspicious, VENDOR_DAY, "payment_id")
         .withColumn("anomaly_type", anomaly_type(F.col("_day_count"), F.col("amount"), F.col("_in_burst")))
         .drop("_day_count", "_in_burst")
     )

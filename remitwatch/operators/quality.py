@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from remitwatch import policy
 from remitwatch.functions.constants import constant
 from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import or_zero
-from remitwatch.operators.joins import lookup, union_all
+from remitwatch.operators.joins import balanced_lookup, lookup, union_all
 from remitwatch.schemas import INVOICES, PAYMENTS, PURCHASE_ORDERS, RAW_TABLES, VENDORS, Ledger, RawTable
+from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize
 
 ACCEPTED_VALUES = {
@@ -73,8 +75,13 @@ def check_not_null(rows: DataFrame, column: str) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The child rows whose non-null ``key`` is in no parent row."""
-    return child.dropna(subset=key).join(parent.select(key), key, "left_anti")
+    """The child rows whose non-null ``key`` is in no parent row.
+
+    The distinct keys are checked first. The offending ones are usually few, and then no child row is shuffled.
+    """
+    keyed = child.dropna(subset=key)
+    dangling = materialize(keyed.select(key).distinct().join(parent.select(key), key, "left_anti"))
+    return balanced_lookup(keyed, dangling, [key], F.struct(*child.columns), "left_semi").select(child.columns)
 
 
 def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
@@ -134,10 +141,12 @@ def orphan_references(ledger: Ledger) -> DataFrame:
     tables = ledger.by_name()
 
     def orphans(child: RawTable, parent: RawTable) -> DataFrame:
-        offenders = check_relationship(tables[child.name], tables[parent.name], parent.key)
+        pointers = tables[child.name].select(child.key, parent.key)
+        offenders = check_relationship(pointers, tables[parent.name], parent.key)
         return _locate(offenders, child, parent.key, F.col(parent.key).alias("missing_id"))
 
-    return union_all(orphans(child, parent) for child in RAW_TABLES for parent in child.parents)
+    searches = [partial(orphans, child, parent) for child in RAW_TABLES for parent in child.parents]
+    return union_all(concurrently(ledger.payments.sparkSession, searches))
 
 
 def unaccepted_values(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,8 +14,8 @@ from remitwatch.functions.attributions import (
     sorted_by,
 )
 from remitwatch.functions.numbers import safe_ratio
-from remitwatch.operators.joins import lookup
-from remitwatch.operators.ordering import number_rows, rank_few, restart_numbering, top_per_group
+from remitwatch.operators.joins import per_label
+from remitwatch.operators.ordering import number_rows, number_within_label, rank_few, top_per_group
 from remitwatch.operators.staging import fill_defaults
 from remitwatch.operators.warehouse import UNPAID_DEFAULTS
 from remitwatch.policy import HIGH, LOW, RISK_LABELS, UNGRADED
@@ -44,15 +44,18 @@ def rank_vendors(vendors: DataFrame, severity: Sequence[str]) -> DataFrame:
 
 def rank_by_rules(graded: DataFrame) -> DataFrame:
     """Add ``risk_rank`` and ``label_rank``. Points decide the label, so one sort serves both."""
-    return restart_numbering(rank_vendors(graded, BY_RULES), "risk_rank", ["risk_label"], "label_rank")
+    ranked = rank_vendors(graded, BY_RULES)
+    return ranked.withColumn("label_rank", number_within_label(ranked, "risk_rank", "risk_label", RISK_LABELS))
 
 
-def shortlists(vendors: DataFrame, severity: Sequence[str], sizes: Mapping[str, int] | None = None) -> DataFrame:
+def shortlists(
+    vendors: DataFrame, severity: Sequence[str], sizes: Mapping[str, int] | None = None, scope: Sequence[str] = ()
+) -> DataFrame:
     """The riskiest high and medium vendors and the safest low ones, with their ``position`` in their list."""
     sizes = sizes or dict.fromkeys(RISK_LABELS, SHORTLIST_SIZE)
     label = F.col("risk_label")
     order = [*(F.when(label == LOW, F.col(name)).otherwise(-F.col(name)) for name in severity), "vendor_id"]
-    listed = top_per_group(vendors.filter(label.isin(*sizes)), ["risk_label"], order, max(sizes.values()))
+    listed = top_per_group(vendors.filter(label.isin(*sizes)), [*scope, "risk_label"], order, max(sizes.values()))
     size_of_list = F.coalesce(*(F.when(label == name, size) for name, size in sizes.items()))
     return listed.filter(F.col("position") <= size_of_list)
 
@@ -90,10 +93,10 @@ def risk_ranking(summary: DataFrame) -> DataFrame:
     figures = ["avg_days_late", "dispute_rate", "payment_count", "risk_score", "risk_label", "anomaly_score"]
     ranked = rank_vendors(summary.select("vendor_id", "vendor_name", "category", *figures), BY_MODEL)
     headline = risk_kpis(summary).first()
-    return lookup(ranked, risk_label_counts(summary), ["risk_label"], match_nulls=True).select(
-        *ranked.columns,
+    return ranked.select(
+        "*",
         F.lit(headline["vendor_total"]).cast("bigint").alias("vendor_total"),
-        "label_total",
+        per_label(summary, "risk_label", RISK_LABELS, F.count("*")).alias("label_total"),
         F.lit(headline["mean_risk_score"]).cast("double").alias("mean_risk_score"),
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.dates import days_late, days_since
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import exact_ratio, or_zero, safe_ratio
-from remitwatch.operators.joins import with_keys
+from remitwatch.operators.joins import balanced_lookup, with_few_keys
 from remitwatch.operators.staging import fill_defaults
 from remitwatch.policy import NEVER_PAID_DAYS
 from remitwatch.schemas import FLAG_SCHEMA, SCORE, Ledger
@@ -42,7 +42,10 @@ MODEL_COLUMNS = {
 
 
 def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Add the invoice's dates, status and amount, the lateness and the paid-to-billed ratio to every payment."""
+    """Add the invoice's dates, status and amount, the lateness and the paid-to-billed ratio to every payment.
+
+    The payments of a much paid invoice, and those without one, are spread over all tasks.
+    """
     billed = invoices.select(
         *scope,
         "invoice_id",
@@ -51,7 +54,7 @@ def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[st
         F.col("status").alias("invoice_status"),
         F.col("amount").alias("invoice_amount"),
     )
-    return payments.join(billed, [*scope, "invoice_id"], "left").withColumns(
+    return balanced_lookup(payments, billed, [*scope, "invoice_id"], "payment_id").withColumns(
         {
             "days_late": days_late("payment_date", "due_date"),
             "payment_to_invoice_ratio": safe_ratio("amount", "invoice_amount"),
@@ -60,8 +63,8 @@ def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[st
 
 
 def enrich_few_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
-    """``enrich_payments`` for a stream's batch. Picking out its invoices first spares all the others a shuffle."""
-    return enrich_payments(payments, with_keys(invoices, payments.select("invoice_id").distinct()))
+    """``enrich_payments`` for a stream's batch. Its invoices are picked out first, from as few files as can be."""
+    return enrich_payments(payments, with_few_keys(invoices, payments.select("invoice_id").dropna().distinct()))
 
 
 def enriched_view(enriched: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

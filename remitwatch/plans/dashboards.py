@@ -28,6 +28,7 @@ def publish_anomaly_page(flags: DataFrame, vendors: DataFrame, store: TableStore
         replace={
             "flag_ranking": flag_reports.flag_ranking(flags, vendors),
             "flag_headline": flag_reports.anomaly_kpis(flags),
+            "flag_type_counts": flag_reports.anomaly_type_counts(flags),
             "flags_per_day": flag_reports.flags_per_day(flags).orderBy("payment_date"),
             "flag_types": flag_reports.distinct_values(flags, "anomaly_type"),
         }

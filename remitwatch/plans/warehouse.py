@@ -47,7 +47,7 @@ def run_quality_gate(ledger: Ledger, derived: Mapping[str, DataFrame], store: Ta
 def require_open_gate(release: Release) -> None:
     """Raise if the release's quality report, where it has one, holds an error. Warnings stop nothing."""
     if QUALITY_REPORT in release:
-        errors = release.read(QUALITY_REPORT).filter(F.col("status") == "error").head(10)
-        if errors:
-            found = (f"{row.check_type} on {row.relation}.{row.column_name} ({row.failures})" for row in errors)
+        failed = release.read(QUALITY_REPORT).filter(F.col("status") == "error")
+        if errors := sorted(failed.groupBy("relation", "column_name", "check_type").sum("failures").collect()):
+            found = (f"{kind} on {relation}.{column} ({failures})" for relation, column, kind, failures in errors)
             raise GateClosedError(f"Quality checks failed: {', '.join(found)}")

@@ -7,18 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from remitwatch.operators import feed, quality
-from remitwatch.operators.warehouse import derived_relations
+from remitwatch.operators.warehouse import derived_relations, enriched_view
 from remitwatch.plans.names import QUALITY_REPORT
 from remitwatch.plans.warehouse import run_quality_gate
 from remitwatch.policy import PLAUSIBLE_LATENESS
 from remitwatch.queries.common import AS_OF, RUN_TIME, output_store, read_enriched
+from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.tables import read_ledger, read_table
 
 
 def quality_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 23 warehouse checks. While the stored report holds an error, scoring into that folder is refused."""
     ledger, store = read_ledger(spark, data_dir), output_store(spark, output_dir)
-    return run_quality_gate(ledger, derived_relations(ledger, AS_OF), store).read(QUALITY_REPORT)
+    with scratch_scope():
+        enriched = materialize(enriched_view(read_enriched(spark, data_dir)))
+        derived = derived_relations(ledger, AS_OF, enriched=enriched)
+        return run_quality_gate(ledger, derived, store).read(QUALITY_REPORT)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from remitwatch.operators import joins, ordering
+from remitwatch.models.evaluation import stratified_folds
+from remitwatch.operators import joins, ordering, vendor_reports
+from remitwatch.operators.flag_reports import flags_with_vendor
+from remitwatch.operators.quality import check_relationship
 from remitwatch.operators.warehouse import enrich_payments
 from remitwatch.queries import anomalies, feed, flags, grades, ingestion, narratives, quality, sampling, warehouse
-from tests.ledgers import frame, invoice
+from tests.ledgers import frame, invoice, vendor
 from tests.support import executed_plan, settings
 
 ROWS = 60_000
@@ -38,6 +41,30 @@ def skewed(spark, request, large):
     return spark.range(ROWS, numPartitions=16).withColumn("key", key)
 
 
+@pytest.fixture
+def not_adaptive(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def plans_of(spark, small_dir, monkeypatch):
+    """The physical plans, as for large tables, of everything that a query writes on its way and of its result."""
+    steps, start_writing = [], DataFrameWriter.__init__
+
+    def record_step(writer, rows):
+        steps.append(rows)
+        start_writing(writer, rows)
+
+    def plans(query):
+        monkeypatch.setattr(DataFrameWriter, "__init__", record_step)
+        steps.append(query(spark, small_dir))
+        with settings(spark, LIKE_A_LARGE_TABLE):
+            return "".join(rows.select("*")._jdf.queryExecution().executedPlan().toString() for rows in steps)
+
+    return plans
+
+
 def assert_balanced(rows):
     sizes = rows.select(F.spark_partition_id().alias("task"), "*").toArrow()["task"].value_counts().field("counts")
     assert sum(sizes.to_pylist()) == ROWS
@@ -56,12 +83,26 @@ def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, skewed):
         assert joined.filter(F.col("key").isNotNull() != F.col("count").isNotNull()).isEmpty()
 
 
+@pytest.mark.usefixtures("not_adaptive")
 def test_payments_of_a_hot_invoice_are_enriched_by_many_tasks(spark, skewed):
-    payments = skewed.withColumnsRenamed({"key": "invoice_id"}).unionByName(frame(spark, "payments"), True)
+    keyed = skewed.select(F.col("id").cast("string").alias("payment_id"), F.col("key").alias("invoice_id"))
     invoices = frame(spark, "invoices", [invoice(key, "V1") for key in ("hot", "1")])
-    assert_balanced(enrich_payments(payments, invoices))
+    assert_balanced(enrich_payments(keyed.unionByName(frame(spark, "payments"), True), invoices))
+
+
+@pytest.mark.usefixtures("not_adaptive")
+def test_flags_of_a_hot_vendor_are_named_by_many_tasks(spark, skewed):
+    vendors = frame(spark, "vendor_master", [vendor("hot"), vendor("1")])
+    assert_balanced(flags_with_vendor(skewed.toDF("payment_id", "vendor_id"), vendors))
+
 
+@pytest.mark.usefixtures("not_adaptive")
+def test_orphans_of_a_hot_vendor_are_found_by_many_tasks(spark, skewed):
+    children = skewed.toDF("payment_id", "vendor_id").fillna("also hot")
+    assert_balanced(check_relationship(children, frame(spark, "vendor_master", [vendor("unused")]), "vendor_id"))
 
+
+@pytest.mark.usefixtures("not_adaptive")
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert_balanced(ordering.number_within(skewed, ["key"], ["id"], "number"))
 
@@ -82,7 +123,7 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
         sampled = executed_plan(sampling.sample_payable_invoices(spark, small_dir))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", graded)) == [
         "invoice_id:string,due_date:date",
-        "invoice_id:string,vendor_id:string,payment_date:date,is_disputed:boolean",
+        "payment_id:string,invoice_id:string,vendor_id:string,payment_date:date,is_disputed:boolean",
         "vendor_id:string,credit_tier:string",
     ]
     assert "PushedFilters: [In(status, [overdue,paid])]" in sampled
@@ -104,18 +145,25 @@ def test_scans_read_only_what_is_needed(spark, small_dir):
         warehouse.vendor_features,
     ],
 )
-def test_no_step_pairs_all_rows_forces_a_broadcast_or_gathers_a_table(spark, small_dir, monkeypatch, query):
-    steps, start_writing = [], DataFrameWriter.__init__
-
-    def record_step(writer, rows):
-        steps.append(rows)
-        start_writing(writer, rows)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_step)
-    steps.append(query(spark, small_dir))
-
-    with settings(spark, LIKE_A_LARGE_TABLE):
-        plans = "".join(rows.select("*")._jdf.queryExecution().executedPlan().toString() for rows in steps)
+def test_no_step_pairs_all_rows_forces_a_broadcast_or_gathers_a_table(plans_of, query):
+    plans = plans_of(query)
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plans)
     gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plans)
     assert all(re.search(r"Aggregate\(keys?=\[\]", step) for step in gathered)
+
+
+def ranked_summary(spark, data_dir):
+    return vendor_reports.risk_ranking(warehouse.build_warehouse(spark, data_dir))
+
+
+def dealt_folds(spark, data_dir):
+    return stratified_folds(grades.vendor_rule_grades(spark, data_dir))
+
+
+@pytest.mark.parametrize("query", [grades.rank_vendors, anomalies.anomaly_dashboard, ranked_summary, dealt_folds])
+def test_no_table_is_joined_on_a_label_or_a_type(plans_of, query):
+    assert not re.search("Join .*(risk_label|anomaly_type)", plans_of(query))
+
+
+def test_payments_meet_their_invoices_and_their_vendors_in_one_join_each(plans_of):
+    assert plans_of(warehouse.payment_features).count("Join ") == 2
