@@ -64,7 +64,15 @@ def attributions_from_json(stored: Column | str) -> Column:
     return sorted_by(named, lambda entry: feature_number(entry["name"]))
 
 
+def with_display_names(attributions: Column) -> Column:
+    return F.transform(attributions, lambda part: part.withField("name", feature_display_name(part["name"])))
+
+
+def driver_entries(attributions: Column) -> Column:
+    """An array of texts like ``lateness=+1.250``."""
+    return F.transform(attributions, lambda part: F.concat_ws("=", part["name"], signed_text(part["attribution"])))
+
+
 def drivers_text(attributions: Column) -> Column:
     """Like ``lateness=+1.250, tier=-0.200``; null if there is nothing to list."""
-    entries = F.transform(attributions, lambda part: F.concat_ws("=", part["name"], signed_text(part["attribution"])))
-    return F.when(F.size(attributions) > 0, F.array_join(entries, ", "))
+    return F.when(F.size(attributions) > 0, F.array_join(driver_entries(attributions), ", "))

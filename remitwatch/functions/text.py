@@ -46,7 +46,8 @@ def listed(entries: Column | str, separator: str = ", ") -> Column:
 
 
 def single_line(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"[\r\n]+", " ")
+    """Turn each run of line breaks, of any of Unicode's seven kinds, into a blank."""
+    return F.regexp_replace(text, r"[\x0A-\x0D\x85\u2028\u2029]+", " ")
 
 
 def count_entries(counts: Column) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
@@ -46,11 +48,9 @@ def echo_as_reply(prompt: str) -> str:
 
 
 def quote_context(messages: Sequence[dict]) -> str:
-    """Answer a chat with the last section of its context, which is the fact sheet if a vendor was named."""
-    if messages[0]["role"] != "system":
-        return f"{len(messages) - 1} earlier turns."
-    headline, *_, last_section = messages[1]["content"].split("\n\n")
-    return last_section if last_section.startswith("Fact sheet") else headline
+    """Answer a chat with the fact sheet in its context or, if no vendor was named, with the headline totals."""
+    overview, heading, sheet = messages[1]["content"].partition("\n\nFact sheet of ")
+    return heading + sheet if heading else overview.partition("\n\n")[0]
 
 
 # Offline stand-ins, for dry runs and tests.
@@ -84,3 +84,20 @@ def generate_text(rows: DataFrame, prompt_column: str, model: TextModel) -> Data
     )
     schema = signed.drop(prompt_column).withColumn("reply", F.lit(None).cast("string")).schema
     return signed.mapInArrow(reply_to_batches, schema).select(*carried, "reply", "model_version", "provider")
+
+
+def continue_chats(messages: DataFrame, model: TextModel) -> DataFrame:
+    """Each ``chat_id`` with the model's ``reply`` to all its rows of ``role`` and ``content``.
+
+    A chat's rows must be consecutive and in order. They are streamed, so a task holds only the one chat that it is
+    sending. As with ``generate_text``, write the result before using it.
+    """
+
+    def reply_to_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for chat_id, turns in groupby(rows, itemgetter("chat_id")):
+            reply = model.reply([{"role": turn["role"], "content": turn["content"]} for turn in turns])
+            yield pa.record_batch({"chat_id": pa.array([chat_id], pa.int64()), "reply": pa.array([reply], pa.string())})
+
+    replies = messages.select("chat_id", "role", "content").mapInArrow(reply_to_chats, "chat_id bigint, reply string")
+    return replies.withColumns({"model_version": F.lit(model.model_version), "provider": F.lit(model.provider)})

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.functions.attributions import attributions_from_json, drivers_text, top_drivers
+from remitwatch.functions.attributions import attributions_from_json, drivers_text, top_drivers, with_display_names
 from remitwatch.functions.numbers import or_zero
 from remitwatch.functions.text import count_entries, fixed_text, labelled, listed, percent_text, single_line
 from remitwatch.operators.flag_reports import FLAG_COUNT_COLUMNS, flags_per_vendor, types_by_frequency
@@ -22,7 +22,7 @@ from remitwatch.sources.scratch import materialize
 
 # How many drivers a brief names, by grade.
 BRIEF_DRIVERS = {HIGH: 3, MEDIUM: 2}
-# How many vendors of each grade a snapshot lists. It always states the full counts as well.
+# How many vendors of each grade a snapshot lists by default. Each heading says of how many they are the first.
 SNAPSHOT_SIZES = {HIGH: 50, MEDIUM: SHORTLIST_SIZE, LOW: SHORTLIST_SIZE}
 
 DIGEST_REQUEST = (
@@ -36,11 +36,13 @@ class Portfolio(NamedTuple):
     """What is known about each vendor: grade, measures, ranked ``drivers`` and flag counts.
 
     ``facts`` also has a row for each flagged vendor id that is not registered, so that its flag counts
-    add up to all flags. ``severity`` names the columns that rank vendors by risk.
+    add up to all flags. ``severity`` names the columns that rank vendors by risk. With a ``scope``, such as
+    ``drop_id``, the facts are those of many independent portfolios.
     """
 
     facts: DataFrame
     severity: Sequence[str]
+    scope: Sequence[str] = ()
 
     @property
     def vendors(self) -> DataFrame:
@@ -51,33 +53,38 @@ class Portfolio(NamedTuple):
         return self._replace(facts=materialize(self.facts))
 
 
-def _portfolio(vendors: DataFrame, risk_text: Column, flags: DataFrame, severity: Sequence[str]) -> Portfolio:
-    described = vendors.withColumns({"risk_text": risk_text, "is_registered": F.lit(True)})
-    return Portfolio(flags_per_vendor(described, flags, "full"), severity)
+def _portfolio(described: DataFrame, flags: DataFrame, severity: Sequence[str]) -> Portfolio:
+    return Portfolio(flags_per_vendor(described.withColumn("is_registered", F.lit(True)), flags, "full"), severity)
 
 
 def rule_portfolio(vendors: DataFrame, grades: DataFrame, flags: DataFrame) -> Portfolio:
+    points = labelled("risk points ", "risk_points")
     graded = graded_vendors(vendors, with_rule_drivers(grades))
-    return _portfolio(graded, labelled("risk points ", "risk_points"), flags, BY_RULES)
+    return _portfolio(graded.withColumns({"risk_text": points, "risk_details": points}), flags, BY_RULES)
 
 
 def model_portfolio(summary: DataFrame, stats: DataFrame, flags: DataFrame) -> Portfolio:
+    score_text = fixed_text("risk_score", 3)
+    risk_text = labelled("risk score ", score_text)
+    exact_scores = labelled(", exactly ", "risk_score"), labelled("; oddest payment ", "anomaly_score")
     scored = summary.join(stats.select("vendor_id", "stddev_payment_amount"), "vendor_id", "left").withColumns(
         {
             "stddev_payment_amount": or_zero("stddev_payment_amount"),
-            "drivers": top_drivers(attributions_from_json("shap_values")),
+            "drivers": with_display_names(top_drivers(attributions_from_json("shap_values"))),
+            "score_text": score_text,
+            "risk_text": risk_text,
+            "risk_details": F.concat(risk_text, *exact_scores),
         }
     )
-    risk_text = F.concat(labelled("risk score ", "risk_score"), labelled("; oddest payment ", "anomaly_score"))
-    return _portfolio(scored, risk_text, flags, BY_MODEL)
+    return _portfolio(scored, flags, BY_MODEL)
 
 
 def _title() -> Column:
-    return single_line(F.concat_ws(" ", "vendor_name", F.concat(F.lit("["), "category", F.lit("]"))))
+    return F.concat_ws(" ", "vendor_name", F.concat(F.lit("["), "category", F.lit("]")))
 
 
 def with_briefs(vendors: DataFrame) -> DataFrame:
-    """Add a one-line ``brief`` and its formatted parts. Low-risk vendors get the short form."""
+    """Add a one-line ``brief`` and its formatted parts. Low-risk vendors get the short form, ungraded ones none."""
     label = F.col("risk_label")
     named_drivers = F.coalesce(*(F.when(label == name, F.slice("drivers", 1, n)) for name, n in BRIEF_DRIVERS.items()))
     parts = {
@@ -94,7 +101,8 @@ def with_briefs(vendors: DataFrame) -> DataFrame:
         F.when(label != LOW, labelled("flagged ", "flag_count")),
         labelled("drivers ", "drivers_text"),
     )
-    return vendors.withColumns(parts).withColumn("brief", F.concat_ws(": ", _title(), figures))
+    brief = F.when(label.isNotNull(), F.concat_ws(": ", single_line(_title()), figures))
+    return vendors.withColumns(parts).withColumn("brief", brief)
 
 
 def with_deep_dives(vendors: DataFrame) -> DataFrame:
@@ -102,42 +110,37 @@ def with_deep_dives(vendors: DataFrame) -> DataFrame:
     sheet = F.concat_ws(
         "\n",
         labelled("Fact sheet of ", _title()),
-        F.concat_ws("; ", labelled("Grade: ", F.coalesce("risk_label", F.lit(UNGRADED))), "risk_text"),
+        F.concat_ws("; ", labelled("Grade: ", F.coalesce("risk_label", F.lit(UNGRADED))), "risk_details"),
         labelled("Payments: ", "payment_count"),
-        labelled("Mean days late: ", "avg_days_late"),
+        F.concat(labelled("Mean days late: ", "avg_days_late"), labelled(" or about ", fixed_text("avg_days_late", 1))),
         F.concat(labelled("Dispute rate: ", "dispute_rate"), labelled(" or ", percent_text("dispute_rate"))),
         labelled("Days since the last payment: ", "days_since_last_payment"),
         labelled("Orders per payment: ", fixed_text("po_to_payment_ratio", 4)),
         labelled("Deviation of amounts: ", fixed_text("stddev_payment_amount", 2)),
         labelled("Drivers: ", F.coalesce(drivers_text(F.col("drivers")), F.lit("none"))),
-        labelled("Flagged payments: ", listed("flag_mix")),
+        F.concat(labelled("Flagged payments: ", "flag_count"), labelled(" in all; by type ", listed("flag_mix"))),
     )
     return vendors.withColumn("flag_mix", count_entries(types_by_frequency())).withColumn("deep_dive", sheet)
 
 
 def _overview(portfolio: Portfolio, sizes: Mapping[str, int]) -> DataFrame:
-    """One row: the portfolio's counts, and in ``leaders`` the briefs of at most ``sizes`` vendors per grade."""
-    leaders = with_briefs(shortlists(portfolio.vendors, portfolio.severity, sizes)).agg(
-        F.sort_array(F.collect_list(F.struct("position", "risk_label", "vendor_id", "brief")))
-    )
+    """A row per portfolio: its counts, and in ``leaders`` the briefs of at most ``sizes`` vendors per grade."""
+    scope, leader = list(portfolio.scope), F.struct("position", "risk_label", "vendor_id", "brief")
+    listed_vendors = with_briefs(shortlists(portfolio.vendors, portfolio.severity, sizes, scope))
+    leaders = listed_vendors.groupBy(*scope).agg(F.sort_array(F.collect_list(leader)).alias("leaders"))
     label = F.when(F.col("is_registered"), F.coalesce("risk_label", F.lit(UNGRADED)))
     per_label = [
         F.struct(F.lit(name).alias("name"), F.count_if(label == name).alias("total"))
         for name in sorted((*RISK_LABELS, UNGRADED))
     ]
-    totals = portfolio.facts.agg(
+    totals = portfolio.facts.groupBy(*scope).agg(
         F.count(label).alias("vendor_total"),
-        F.count_if(label == HIGH).alias("high_total"),
+        *(F.count_if(label == name).alias(f"{name}_total") for name in RISK_LABELS),
         count_entries(F.array(*per_label)).alias("label_counts"),
         *(or_zero(F.sum(name)).alias(name) for name in FLAG_COUNT_COLUMNS),
     )
-    return totals.withColumns(
-        {
-            "flag_total": F.col("flag_count"),
-            "type_counts": count_entries(types_by_frequency()),
-            "leaders": leaders.scalar(),
-        }
-    )
+    totals = totals.withColumns({"flag_total": F.col("flag_count"), "type_counts": count_entries(types_by_frequency())})
+    return totals.join(leaders, scope, "left") if scope else totals.withColumn("leaders", leaders.scalar())
 
 
 def _count_lines() -> list[Column]:
@@ -149,16 +152,17 @@ def _count_lines() -> list[Column]:
 
 def _section(heading: str, label: str) -> Column:
     briefs = F.filter("leaders", lambda leader: leader["risk_label"] == label)["brief"]
-    return labelled(f"\n{heading}:\n", listed(briefs, "\n"))
+    return F.format_string(f"\n{heading} (first %d of %d):\n%s", F.size(briefs), f"{label}_total", listed(briefs, "\n"))
 
 
 def digest_prompt(portfolio: Portfolio, top: int = SHORTLIST_SIZE) -> DataFrame:
-    """One row with the day's facts and a prompt that states them; no row if no vendor is high risk."""
+    """A row per portfolio with the day's facts and a prompt that states them; none if no vendor is high risk."""
     prompt = F.concat_ws("\n", F.lit(DIGEST_REQUEST + "\n"), *_count_lines(), _section("Riskiest vendors", HIGH))
     return (
         _overview(portfolio, {HIGH: top})
         .filter(F.col("high_total") > 0)
         .select(
+            *portfolio.scope,
             "vendor_total",
             "label_counts",
             "flag_total",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch import policy
-from remitwatch.models.text import TextModel, generate_text
-from remitwatch.operators.briefs import Portfolio, snapshot, with_deep_dives
-from remitwatch.operators.joins import lookup
+from remitwatch.models.text import TextModel, continue_chats
+from remitwatch.operators.briefs import SNAPSHOT_SIZES, Portfolio, snapshot, with_deep_dives
+from remitwatch.operators.joins import balanced_lookup, lookup
 from remitwatch.operators.mentions import match_vendor_mentions
 from remitwatch.operators.ordering import first_per_group, running_total
 from remitwatch.session import shuffle_partitions
@@ -23,10 +25,6 @@ INSTRUCTIONS = (
     "Quote the figures that you rely on, and say so when the snapshot does not hold the answer."
 )
 ACKNOWLEDGEMENT = "Noted."
-RECAP_REQUEST = "Recap the conversation so far in a few sentences, keeping vendor names, figures and decisions."
-
-# The most turns that one call to the model is given.
-TURNS_PER_CALL = 200
 
 
 def questions(turns: DataFrame) -> DataFrame:
@@ -42,20 +40,22 @@ def _with_vendor_sheets(asked: DataFrame, portfolio: Portfolio) -> DataFrame:
     sheets = with_deep_dives(portfolio.vendors).select(
         "vendor_id", F.col("flag_count").alias("vendor_flag_count"), "deep_dive"
     )
-    return lookup(matched.select("chat_id", "turn", "vendor_id"), sheets, ["vendor_id"])
+    named = materialize(matched.select("chat_id", "turn", "vendor_id"))
+    return balanced_lookup(named, sheets, ["vendor_id"], "chat_id").select(*named.columns, *sheets.columns[1:])
 
 
-def _with_context(rows: DataFrame, portfolio: Portfolio) -> DataFrame:
+def _context(snapshot_text: str, deep_dive: str) -> Column:
     """The snapshot is the same for every row, so it is added last, as a literal, and never shuffled."""
-    totals = snapshot(portfolio).first().asDict()
-    context = F.concat_ws("\n\n", F.lit(totals.pop("snapshot")), "deep_dive")
-    columns = {name: F.lit(total).cast("bigint") for name, total in totals.items()}
-    return rows.withColumns({**columns, "context": context}).drop("deep_dive")
+    return F.concat_ws("\n\n", F.lit(snapshot_text), deep_dive)
 
 
-def question_contexts(turns: DataFrame, portfolio: Portfolio) -> DataFrame:
+def question_contexts(turns: DataFrame, portfolio: Portfolio, listed: Mapping[str, int] = SNAPSHOT_SIZES) -> DataFrame:
     """Ground each chat's latest question in the snapshot and the fact sheet of the vendor that it names."""
-    return _with_context(_with_vendor_sheets(latest_questions(turns), portfolio), portfolio)
+    totals = snapshot(portfolio, listed).first().asDict()
+    context = _context(totals.pop("snapshot"), "deep_dive")
+    columns = {name: F.lit(total).cast("bigint") for name, total in totals.items()}
+    grounded = _with_vendor_sheets(latest_questions(turns), portfolio)
+    return grounded.withColumns({**columns, "context": context}).drop("deep_dive")
 
 
 def _question_turns(turns: DataFrame) -> DataFrame:
@@ -92,56 +92,46 @@ def conversation_messages(
     return openings.unionByName(history)
 
 
-def _in_order() -> Column:
-    """Aggregate: a group's turns as an array of messages. Only for groups of at most one call's turns."""
-    return F.sort_array(F.collect_list(F.struct("position", F.struct("role", "content").alias("message"))))["message"]
-
-
-def _spread(requests: DataFrame, *key: str) -> DataFrame:
-    """Calls to a model are slow however few their bytes, so adaptive execution must not merge their tasks."""
-    return requests.repartition(shuffle_partitions(requests.sparkSession), *key)
-
+def _questions_with_status(turns: DataFrame) -> DataFrame:
+    last_answers = turns.filter(F.col("role") == ASSISTANT).groupBy("chat_id").agg(F.max("turn").alias("answer_turn"))
+    answered = F.coalesce(F.col("answer_turn") > F.col("turn"), F.lit(False)).alias("already_answered")
+    return latest_questions(turns).join(last_answers, "chat_id", "left").select("chat_id", "turn", "content", answered)
 
-def recap_long_histories(histories: DataFrame, model: TextModel, turns_per_call: int = TURNS_PER_CALL) -> DataFrame:
-    """Fit every history into one call without dropping a turn.
 
-    The earlier stretches of a long chat are recapped by the model, in parallel, and the recaps take
-    their place; recaps are recapped in turn until the chat fits.
-    """
-    if turns_per_call < 2:
-        raise ValueError("A call needs room for a recap and a question")
-    histories = materialize(histories)
-    stretch = F.floor((F.col("position") - 1) / turns_per_call)
-    while not (overflow := histories.filter(F.col("position") > turns_per_call)).isEmpty():
-        long_chats = overflow.groupBy("chat_id").agg(F.max(stretch).alias("recaps"))
-        marked = lookup(histories, long_chats, ["chat_id"]).fillna({"recaps": 0})
-        requests = (
-            marked.filter(stretch < F.col("recaps"))
-            .groupBy("chat_id", (stretch + 1).alias("recap_no"))
-            .agg(F.array_append(_in_order(), _message(USER, RECAP_REQUEST)).alias("messages"))
-        )
-        replies = generate_text(_spread(requests, "recap_no", "chat_id"), "messages", model)
-        recaps = replies.select("chat_id", "recap_no", F.lit(ASSISTANT), "reply")
-        moved_up = F.col("position") - F.col("recaps") * (turns_per_call - 1)
-        recent = marked.filter(stretch == F.col("recaps")).withColumn("position", moved_up).select(histories.columns)
-        histories = materialize(recent.union(recaps))
-    return histories
+def _requests(turns: DataFrame, to_send: DataFrame, snapshot_text: str) -> DataFrame:
+    """All messages for the model, each chat's together and in order: the preamble, then every turn to the question."""
+    spoken = turns.filter(F.col("role").isin(USER, ASSISTANT))
+    ends = to_send.select("chat_id", F.col("turn").alias("question_turn"))
+    history = lookup(spoken, ends, ["chat_id"], "inner").filter("turn <= question_turn").drop("question_turn")
+    sheets = to_send.select("chat_id", F.col("deep_dive").alias("content"))
+    # Calls to a model are slow however few their bytes, so adaptive execution must not merge their tasks.
+    in_order = (
+        history.unionByName(sheets, allowMissingColumns=True)
+        .repartition(shuffle_partitions(turns.sparkSession), "chat_id")
+        .sortWithinPartitions("chat_id", F.asc_nulls_first("turn"))
+    )
+    preamble = F.array(*_preamble(INSTRUCTIONS, _context(snapshot_text, "content"), ACKNOWLEDGEMENT))
+    messages = F.when(F.col("role").isNull(), preamble).otherwise(F.array(F.struct("role", "content")))
+    return in_order.select("chat_id", F.inline(messages))
 
 
 def answer_questions(
-    turns: DataFrame, portfolio: Portfolio, model: TextModel, turns_per_call: int = TURNS_PER_CALL
+    turns: DataFrame,
+    portfolio: Portfolio,
+    model: TextModel,
+    skip_answered: bool = False,
+    listed: Mapping[str, int] = SNAPSHOT_SIZES,
 ) -> DataFrame:
-    """The model's answer to each chat's latest question. Write the result: evaluating it calls the model."""
-    histories = recap_long_histories(chat_histories(turns), model, turns_per_call)
-    chats = _with_vendor_sheets(latest_questions(turns), portfolio).join(
-        histories.groupBy("chat_id").agg(_in_order().alias("history")), "chat_id"
-    )
-    preamble = F.array(*_preamble(INSTRUCTIONS, F.col("context"), ACKNOWLEDGEMENT))
-    requests = _with_context(_spread(chats, "chat_id", "turn"), portfolio).select(
-        "chat_id",
-        "turn",
-        "vendor_id",
-        F.element_at("history", -1)["content"].alias("question"),
-        F.concat(preamble, "history").alias("messages"),
+    """The model's answer to each chat's latest question, given every earlier turn and ``listed`` vendors per grade.
+
+    A question without text is not sent, nor with ``skip_answered`` one that an assistant's turn follows already. Their
+    answers are null. Write the result: evaluating it calls the model.
+    """
+    latest = materialize(_questions_with_status(turns))
+    asked = materialize(latest.join(_with_vendor_sheets(latest, portfolio), ["chat_id", "turn"]))
+    to_send = asked.filter(F.col("content").rlike(r"(?U)\S") & ~(F.col("already_answered") & skip_answered))
+    replies = continue_chats(_requests(turns, to_send, snapshot(portfolio, listed).first()["snapshot"]), model)
+    answers = asked.join(replies, "chat_id", "left").withColumnsRenamed({"content": "question", "reply": "answer"})
+    return answers.select(
+        "chat_id", "turn", "vendor_id", "question", "already_answered", "answer", "model_version", "provider"
     )
-    return generate_text(requests, "messages", model).withColumnRenamed("reply", "answer")

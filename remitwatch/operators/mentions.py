@@ -4,17 +4,19 @@ A vendor is mentioned if one of its name tokens occurs anywhere in the text. Tes
 against every text would be a cross join, and the tokens are too many to broadcast. Instead a token's
 first characters say where in a text, and at which lengths, it is worth cutting a piece out; the
 pieces then meet the tokens in an equi-join. The work per character is bounded by the number of
-different token lengths, however many vendors share a beginning or a whole name.
+different token lengths, however many vendors share a beginning or a whole name. A bitmap of fixed size
+rules out most beginnings before any shuffle, and a passage sends each of the others once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.functions.constants import constant
 from remitwatch.functions.text import SHORTEST_NAME_TOKEN, name_tokens
 from remitwatch.operators.joins import lookup
 from remitwatch.operators.ordering import first_per_group
@@ -23,6 +25,8 @@ from remitwatch.sources.scratch import materialize
 
 # Texts are searched in passages of this many starting positions, so a long one spreads over tasks.
 PASSAGE_LENGTH = 256
+# The bitmap of the tokens' beginnings has this many 64-bit words.
+BITMAP_WORDS = 1 << 14
 
 
 def match_vendor_mentions(
@@ -49,23 +53,41 @@ def _candidate_pieces(questions: DataFrame, key: Sequence[str], tokens: DataFram
     longest = beginnings.agg(F.max(F.array_max("lengths"))).first()[0] or SHORTEST_NAME_TOKEN
     passages, passage_key = _passages(questions, key, overlap=longest - 1), [*key, "chunk_no"]
     passage = F.col("passage")
+    starts = F.sequence(F.lit(1), F.least(F.length(passage), F.lit(PASSAGE_LENGTH)))
 
-    positions = passages.withColumn(
-        "start", F.explode(F.sequence(F.lit(1), F.least(F.length(passage), F.lit(PASSAGE_LENGTH))))
-    ).select(*passage_key, "start", passage.substr(F.col("start"), F.lit(SHORTEST_NAME_TOKEN)).alias("beginning"))
-    cuts = (
-        lookup(positions, beginnings, ["beginning"], "inner")
+    def beginning_at(start: Column) -> Column:
+        return passage.substr(start, F.lit(SHORTEST_NAME_TOKEN))
+
+    plausible = F.array_distinct(F.filter(F.transform(starts, beginning_at), _may_be_among(beginnings)))
+    offered = passages.select(*passage_key, F.explode(plausible).alias("beginning"))
+    known = (
+        lookup(offered, beginnings, ["beginning"], "inner")
         .groupBy(*passage_key)
-        .agg(F.collect_list(F.struct("start", "lengths")).alias("cuts"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("beginning", "lengths"))).alias("lengths_by_beginning"))
     )
     return (
-        passages.join(cuts, passage_key)
-        .select(*key, passage, F.inline("cuts"))
-        .withColumn("length", F.explode("lengths"))
+        passages.join(known, passage_key)
+        .withColumn("start", F.explode(starts))
+        .withColumn("length", F.explode(F.col("lengths_by_beginning")[beginning_at(F.col("start"))]))
         .select(*key, passage.substr(F.col("start"), F.col("length")).alias("token"))
     )
 
 
+def _may_be_among(beginnings: DataFrame) -> Callable[[Column], Column]:
+    """A test that all of the beginnings pass and few other texts do."""
+
+    def word_of(text: Column) -> Column:
+        return F.pmod(F.shiftright(F.hash(text), 6), F.lit(BITMAP_WORDS))
+
+    def bit_of(text: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(text), F.lit(64)))
+
+    beginning = F.col("beginning")
+    filled = dict(beginnings.groupBy(word_of(beginning)).agg(F.bit_or(bit_of(beginning))).collect())
+    bitmap = constant([filled.get(word, 0) for word in range(BITMAP_WORDS)], "array<bigint>")
+    return lambda text: bitmap[word_of(text)].bitwiseAND(bit_of(text)) != 0
+
+
 def _passages(questions: DataFrame, key: Sequence[str], overlap: int) -> DataFrame:
     """Cut the lower-cased questions into passages that overlap enough for no token to be torn apart."""
     chunks = F.regexp_extract_all(F.lower("content"), F.lit(f"(?s).{{1,{PASSAGE_LENGTH}}}"), 0)

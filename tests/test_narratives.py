@@ -5,9 +5,8 @@ from functools import cache
 import pytest
 
 from remitwatch.models.text import TextModel
-from remitwatch.operators import chat as chats
 from remitwatch.queries import grades_sql, narratives, narratives_sql
-from tests.ledgers import chat, frame, write_tables
+from tests.ledgers import chat, payment, vendor, write_tables
 from tests.support import assert_in_order, assert_same_rows, keyed, records, run_sql, tuples
 
 
@@ -48,9 +47,10 @@ def test_fact_sheets(spark, data_dir, ranked):
     for row in records(sheets):
         measures = (row[name] for name in ("payment_count", "avg_days_late", "dispute_rate", "days_since_last_payment"))
         drivers = (f"{signal}=" for signal in row["drivers"])
-        title, label = title_parts(ranked[row["vendor_id"]]), row["risk_label"] or "ungraded"
+        named, label = ranked[row["vendor_id"]], row["risk_label"] or "ungraded"
+        title = named["vendor_name"], named["category"] or ""
         assert_in_order(row["deep_dive"], *title, label, *measures, *drivers, *row["flag_mix"])
-        stated = dict(line.split(": ") for line in row["deep_dive"].splitlines()[1:])
+        stated = dict(line.split(": ") for line in row["deep_dive"].splitlines()[-4:])
         assert float(stated["Orders per payment"]) == pytest.approx(row["po_to_payment_ratio"], abs=1e-4)
         assert float(stated["Deviation of amounts"]) == pytest.approx(row["stddev_payment_amount"], abs=1e-2)
 
@@ -82,6 +82,7 @@ def test_question_contexts(spark, data_dir, ranked):
         assert_in_order(row["context"], row["vendor_total"], row["high_total"], row["flag_total"], *listed, *sheet)
         assert ("Fact sheet" in row["context"]) == bool(sheet)
         assert not any(brief in row["context"] for brief in high[50:])
+        assert f"High risk, worst first (first {len(high[:50])} of {len(high)}):" in row["context"]
 
 
 def test_each_prompt_is_sent_once_however_often_the_replies_are_read(spark, tmp_path):
@@ -101,18 +102,8 @@ def test_each_prompt_is_sent_once_however_often_the_replies_are_read(spark, tmp_
     assert calls.value == 3
 
 
-def test_a_long_chat_is_recapped_without_losing_or_reordering_a_turn(spark):
-    def recap(messages):
-        assert len(messages) <= 4 + 1
-        return " ".join(message["content"] for message in messages[:-1])
-
-    lengths = {1: 4, 2: 5, 3: 41}
-    turns = [turn for key, length in lengths.items() for turn in chat(key, *(("user", str(n)) for n in range(length)))]
-    histories = chats.chat_histories(frame(spark, "chat_turns", turns))
-    fitted = tuples(chats.recap_long_histories(histories, TextModel("test", "recap-1", recap), turns_per_call=4))
-
-    for key, length in lengths.items():
-        _, positions, roles, contents = zip(*(row for row in fitted if row[0] == key))
-        assert positions == tuple(range(1, len(positions) + 1)) and len(positions) <= 4
-        assert " ".join(contents) == " ".join(map(str, range(length)))
-        assert (roles[-1], contents[-1]) == ("user", str(length - 1))
+def test_line_breaks_in_a_name_become_blanks_in_its_brief_only(spark, tmp_path):
+    name = "A\r\nB\vC\x85D\N{LINE SEPARATOR}E\tF"
+    data_dir = write_tables(tmp_path, vendor_master=[vendor("V1", name, "G\fH")], payments=[payment("Y1", "V1")])
+    assert narratives.vendor_briefs(spark, data_dir).first().brief.startswith("A B C D E\tF [G H]: ")
+    assert f"{name} [G\fH]" in narratives.vendor_deep_dives(spark, data_dir).first().deep_dive
