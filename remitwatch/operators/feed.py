@@ -45,7 +45,7 @@ def repeated_payment_keys(feed: DataFrame) -> DataFrame:
 
 
 def payment_changes(payments: DataFrame, feed: DataFrame) -> DataFrame:
-    """The new state of each payment that the feed inserts or alters, with ``action`` and ``previous_vendor_id``."""
+    """The new state of each payment that the feed inserts or alters, with ``action`` and where it was before."""
     current = current_messages(feed)
     stored = payments.join(feed.select("payment_id").distinct(), "payment_id", "left_semi").select(
         "payment_id", F.struct(*STATE_COLUMNS).alias("before"), "loaded_at"
@@ -59,6 +59,7 @@ def payment_changes(payments: DataFrame, feed: DataFrame) -> DataFrame:
             F.coalesce("loaded_at", "sent_at").alias("loaded_at"),
             F.when(before.isNull(), "inserted").otherwise("updated").alias("action"),
             F.when(before.isNull(), F.col("vendor_id")).otherwise(before["vendor_id"]).alias("previous_vendor_id"),
+            F.when(before.isNull(), F.col("payment_date")).otherwise(before["payment_date"]).alias("previous_date"),
         )
     )
 

@@ -2,28 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from remitwatch.functions.dates import month_of
 from remitwatch.operators import feed as messages
 from remitwatch.operators.joins import replace_by_key, with_keys
 from remitwatch.operators.patterns import rule_flags
 from remitwatch.plans.names import QUARANTINE
 from remitwatch.schemas import PAYMENTS
 from remitwatch.sources.scratch import materialize, scratch_scope
-from remitwatch.sources.store import Release, TableStore
+from remitwatch.sources.store import Parts, Release, TableStore
 
 MERGE_ACTIONS = "merge_actions"
 VENDOR_TOTALS = "vendor_totals"
 RULE_FLAGS = "rule_flags"
 
 
+def _month() -> Column:
+    return F.coalesce(month_of("payment_date").cast("string"), F.lit("undated"))
+
+
 @scratch_scope()
 def merge_payment_feed(payments: DataFrame, feed: DataFrame, store: TableStore) -> Release:
-    """Publish the payments with the feed upserted, what that changed, and the messages without a payment id."""
-    changes = materialize(messages.payment_changes(payments, feed))
+    """Upsert the feed into the store's payments, and publish what that changed and the messages without a payment id.
+
+    The stored table starts as a copy of ``payments`` and is partitioned by month. From then on, a merge rewrites only
+    the months that a changed payment leaves or enters.
+    """
+    release = store.latest()
+    stored = release.read(PAYMENTS.name) if PAYMENTS.name in release else payments
+    changes, months = materialize(messages.payment_changes(stored, feed)), None
+    if PAYMENTS.name in release:
+        dates = changes.select(F.explode(F.array("payment_date", "previous_date")).alias("payment_date"))
+        months = {month for (month,) in dates.select(_month()).distinct().collect()}
+        stored = release.read_parts(PAYMENTS.name, months)
     return store.publish(
         replace={
-            PAYMENTS.name: messages.apply_changes(payments, changes),
+            PAYMENTS.name: Parts(messages.apply_changes(stored, changes), _month(), months),
             MERGE_ACTIONS: changes.select("payment_id", "action"),
             QUARANTINE: messages.unidentified_messages(feed),
         }

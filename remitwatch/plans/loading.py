@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import money_sum
-from remitwatch.operators.joins import replace_by_key, union_all, with_keys
+from remitwatch.operators.joins import replace_by_key, union_all, with_keys, without_keys
 from remitwatch.operators.quality import quality_report
 from remitwatch.operators.staging import fill_defaults
 from remitwatch.operators.warehouse import derived_relations
 from remitwatch.plans.names import QUALITY_REPORT, QUARANTINE, SUMMARY
 from remitwatch.schemas import MONEY, RAW_TABLES, Ledger
+from remitwatch.sources.csv_files import read_ledger_files
 from remitwatch.sources.drops import FILE, LINE, Delivery, check_load_constraints, parse_delivery
 from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
@@ -23,6 +25,29 @@ CURRENT_LOADS = "current_loads"
 LOAD_STATUS = "load_status"
 
 
+class RejectedFilesError(ValueError):
+    """Delivered files break a load rule, so none of them is loaded."""
+
+
+def load_ledger_files(spark: SparkSession, folder: str, run_time: datetime, store: TableStore | None = None) -> Ledger:
+    """The four tables from a folder of CSV files, under the same rules as a drop: keys, references, types, lengths.
+
+    If a rule is broken, the offending lines go to the quarantine of ``store`` and the whole folder is refused.
+    """
+    lines = read_ledger_files(spark, folder)
+    delivery = parse_delivery(lines)
+    if delivery.files.isEmpty():
+        raise RejectedFilesError(f"The files in {folder} are empty")
+    violations = materialize(check_load_constraints(delivery))
+    if broken := sorted(violations.groupBy("file_name", "rule").count().collect()):
+        if store:
+            store.publish(replace={QUARANTINE: _with_line_text(violations, lines)})
+        found = ", ".join(f"{rule} in {file_name} ({count})" for file_name, rule, count in broken)
+        raise RejectedFilesError(f"The files in {folder} were refused: {found}")
+    loaded_at = local_timestamp(run_time)
+    return Ledger(*(delivery.rows_of(table).drop("drop_id").withColumn("loaded_at", loaded_at) for table in RAW_TABLES))
+
+
 @scratch_scope()
 def quarantine_violations(lines: DataFrame, store: TableStore) -> DataFrame:
     """Publish every broken load rule with the offending line, and return them as read back."""
@@ -95,21 +120,32 @@ def load_audit(release: Release) -> DataFrame:
     return fill_defaults(status.join(totals, FILE, "left"), {"rows_loaded": 0, "amount_loaded": 0})
 
 
-@scratch_scope()
-def publish_gated_summaries(lines: DataFrame, store: TableStore, run_time: datetime) -> Release:
-    """Load the drops, check each loaded one, and replace the vendor summary of those that pass."""
+def load_and_gate(
+    lines: DataFrame, store: TableStore, run_time: datetime
+) -> tuple[Release, dict[str, DataFrame], DataFrame]:
+    """Load the drops and check those loaded. Returns the release, their ``derived_relations`` and those that pass."""
     release = load_drops(lines, store, run_time)
     loaded = _drops_with(release.read(LOAD_STATUS), "loaded")
     ledger = last_loaded(release)
     derived = derived_relations(ledger, run_time.date(), ["drop_id"], store_stats=True)
     report = quality_report({**ledger.by_name(), **derived}, scopes=loaded)
     release = store.publish(replace={QUALITY_REPORT: report})
+    return release, derived, release.read(QUALITY_REPORT).filter("gate_open").select("drop_id").distinct()
+
 
-    passed = release.read(QUALITY_REPORT).filter("gate_open").select("drop_id").distinct()
-    summary = with_keys(derived["summary"], passed)
-    if SUMMARY in release:
-        summary = replace_by_key(release.read(SUMMARY), passed, summary)
-    return store.publish(replace={SUMMARY: summary})
+def replacing_drops(release: Release, drops: DataFrame, fresh: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each of the release's tables with its ``fresh`` rows in place of all that it holds of the ``drops``."""
+    return {
+        name: replace_by_key(release.read(name), drops, rows) if name in release else rows
+        for name, rows in fresh.items()
+    }
+
+
+@scratch_scope()
+def publish_gated_summaries(lines: DataFrame, store: TableStore, run_time: datetime) -> Release:
+    """Load the drops, check each loaded one, and replace the vendor summary of those that pass."""
+    release, derived, passed = load_and_gate(lines, store, run_time)
+    return store.publish(replace=replacing_drops(release, passed, {SUMMARY: with_keys(derived["summary"], passed)}))
 
 
 def drop_outcomes(release: Release) -> DataFrame:
@@ -118,3 +154,10 @@ def drop_outcomes(release: Release) -> DataFrame:
     status = F.when(F.col("gate_open"), "published").when(~F.col("gate_open"), "blocked").otherwise("rejected")
     drops = release.read(LOAD_STATUS).select("drop_id").distinct()
     return drops.join(verdicts, "drop_id", "left").select("drop_id", status.alias("status"))
+
+
+def vendors_by_outcome(release: Release, vendors: DataFrame) -> DataFrame:
+    """The ``vendors`` of each drop that the last delivery published, and a bare row with the status of each other."""
+    published, outcomes = vendors.withColumn("status", F.lit("published")), drop_outcomes(release)
+    without_rows = without_keys(outcomes, published.select(outcomes.columns).distinct())
+    return with_keys(published, outcomes).unionByName(without_rows, allowMissingColumns=True)

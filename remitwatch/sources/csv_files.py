@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitwatch.functions.csv_fields import parse_value
-from remitwatch.functions.dates import local_timestamp
 from remitwatch.operators.joins import lookup
 from remitwatch.schemas import RAW_TABLES, Ledger, RawTable
+from remitwatch.sources.files import exists
 from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import FileFormat, Release, TableStore
 
@@ -30,13 +28,13 @@ CSV = FileFormat(
 )
 
 
-def read_csv_table(spark: SparkSession, path: str, table: RawTable) -> DataFrame:
+def read_csv_table(spark: SparkSession, path: str, table: RawTable, multi_line: bool = False) -> DataFrame:
     """Read a table's columns by header name, in any order; extra ones are dropped and empty values are null.
 
     A missing file or column and a malformed value are errors. To report them line by line instead, load
-    the files as a drop.
+    the files as a drop. A file is split over many tasks, unless ``multi_line`` allows line feeds within quotes.
     """
-    text = spark.read.options(**CSV.read_options).csv(path, enforceSchema=False)
+    text = spark.read.options(**CSV.read_options).csv(path, enforceSchema=False, multiLine=multi_line)
     missing = [name for name in table.columns if name not in text.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
@@ -48,22 +46,25 @@ def read_csv_table(spark: SparkSession, path: str, table: RawTable) -> DataFrame
     return text.select(*(typed(name, kind) for name, kind in table.columns.items()))
 
 
-def read_csv_ledger(spark: SparkSession, folder: str, loaded_at: datetime) -> Ledger:
-    """The four tables from a folder with ``vendors.csv`` and the other three files."""
-    tables = (read_csv_table(spark, f"{folder}/{table.file_name}", table) for table in RAW_TABLES)
-    return Ledger(*(rows.withColumn("loaded_at", local_timestamp(loaded_at)) for rows in tables))
+def read_drop_files(spark: SparkSession, root: str) -> DataFrame:
+    """The numbered lines of all files in folders ``root/drop_id=N``, in the layout of the ``drop_lines`` table."""
+    return _numbered_lines(spark.read.text(root), F.col("drop_id"))
 
 
-def read_drop_files(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered lines of all files in folders ``root/drop_id=N``, in the layout of the ``drop_lines`` table.
+def read_ledger_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of a folder's ``vendors.csv`` and the other three files, as a single drop."""
+    paths = [path for table in RAW_TABLES if exists(spark, path := f"{folder}/{table.file_name}")]
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {[table.file_name for table in RAW_TABLES]}")
+    return _numbered_lines(spark.read.text(paths), F.lit(0))
 
-    A large file is read in blocks by many tasks. Each counts its own lines, and the blocks' sizes shift
-    those counts into place.
-    """
+
+def _numbered_lines(text: DataFrame, drop_id: Column) -> DataFrame:
+    """A file is read once, in blocks, by many tasks. Each counts its own lines, and the blocks' sizes shift those."""
     file, block = ["drop_id", "file_name"], ["drop_id", "file_name", "file_block_start"]
     lines = materialize(
-        spark.read.text(root).select(
-            F.col("drop_id").cast("bigint"),
+        text.select(
+            drop_id.cast("bigint").alias("drop_id"),
             "_metadata.file_name",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("counted"),

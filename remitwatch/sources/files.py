@@ -24,6 +24,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from its root, so that it means the same to every session."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def subfolders(spark: SparkSession, location: str) -> list[str]:
+    file_system, path = _resolve(spark, location)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path) if entry.isDirectory())
+
+
 def read_json(spark: SparkSession, location: str) -> Any:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)
@@ -46,15 +57,25 @@ def create_json(spark: SparkSession, location: str, content: Any) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
-class TemporaryFolder:
-    """A new folder inside ``parent``. Only that new folder is ever removed, at the latest when the application ends."""
+class NewFolder:
+    """A new folder inside ``parent``, under a name of its own. Only such a folder is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.location = f"{parent}/{unique_name(prefix)}"
         self._file_system, self._path = _resolve(spark, self.location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent, prefix)
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
 
     def remove(self) -> None:
-        self._file_system.delete(self._path, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._path)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +17,9 @@ from remitwatch.sources.scratch import scratch_folder
 URL_SETTING = "spark.remitwatch.jdbc.url"
 
 BATCH_SIZE = 10_000
-# Text columns of a new table are at least this wide.
-MIN_TEXT_WIDTH = 200
+
+# The databases that can rename a table within a transaction, and how.
+_RENAMES = {"jdbc:postgresql:": "ALTER TABLE {} RENAME TO {}", "jdbc:derby:": "RENAME TABLE {} TO {}"}
 # The databases that can roll a TRUNCATE back. Others get a DELETE, which is slower.
 _TRUNCATES_SAFELY = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
 
@@ -75,40 +77,84 @@ def default_database(spark: SparkSession) -> Database:
 def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
     """Replace the rows of a database table, creating it if need be. ``rows`` must not repeat a row.
 
-    Executors fill a staging table side by side. One transaction then swaps the content, so a failed load
-    leaves the earlier rows.
+    Executors fill a staging table side by side, with text in the database's type for any length. One transaction then
+    puts it in place, so a failed load leaves the earlier rows. That is a mere rename where the database allows it and
+    the old table has nothing of its own to lose; otherwise the rows are copied within the database.
     """
     spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     row_count, *longest = rows.agg(F.count("*"), *(F.max(F.octet_length(name)) for name in texts)).first()
-    text_types = {name: f"VARCHAR({max(size or 0, MIN_TEXT_WIDTH)})" for name, size in zip(texts, longest, strict=True)}
-    column_types = {"createTableColumnTypes": ", ".join(map(" ".join, text_types.items()))} if texts else {}
-    database.writer(rows.limit(0)).save(dbtable=table, **column_types)
+    database.writer(rows.limit(0)).save(dbtable=table)
 
     # Databases may compare text without regard to case or trailing blanks; the fingerprint does not.
     staged = rows.withColumn("fingerprint", F.xxhash64(*rows.columns))
+    quoted = {name: database.quoted(spark, name) for name in staged.columns}
+    rename = next((sql for prefix, sql in _RENAMES.items() if database.url.startswith(prefix)), None)
     database.writer(staged.limit(0)).save(dbtable=staging, mode="error")
     try:
         database.writer(staged).save(dbtable=staging)
-        quoted = {name: database.quoted(spark, name) for name in staged.columns}
-        columns = ", ".join(quoted[name] for name in rows.columns)
         with database.transaction(spark) as statement:
             # A task that was retried after its commit has staged its rows twice.
-            source = staging if _count(statement, staging) == row_count else _distinct(staging, quoted, text_types)
+            staged_once = _count(statement, staging) == row_count
+            if staged_once and rename and _is_bare_twin(statement, table, staging):
+                statement.executeUpdate(f"ALTER TABLE {staging} DROP COLUMN {quoted['fingerprint']}")
+                statement.executeUpdate(f"DROP TABLE {table}")
+                statement.executeUpdate(rename.format(staging, table.rpartition(".")[2]))
+                return
+            widths = {name: f"VARCHAR({size or 1})" for name, size in zip(texts, longest, strict=True)}
+            source = staging if staged_once else _distinct(staging, quoted, widths)
+            columns = ", ".join(quoted[name] for name in rows.columns)
             emptying = "TRUNCATE TABLE" if database.url.startswith(_TRUNCATES_SAFELY) else "DELETE FROM"
             statement.executeUpdate(f"{emptying} {table}")
             inserted = statement.executeLargeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {source}")
             if inserted != row_count:
                 raise RuntimeError(f"{inserted} rows reached {table} instead of {row_count}")
-    finally:
+            statement.executeUpdate(f"DROP TABLE {staging}")
+    except BaseException:
         with database.transaction(spark) as statement:
             statement.executeUpdate(f"DROP TABLE {staging}")
+        raise
+
+
+def _is_bare_twin(statement, table: str, staging: str) -> bool:
+    """Whether a table is just what a load would create: the same columns and grants, no index and no view on it."""
+    connection = statement.getConnection()
+    catalog = connection.getMetaData()
+    fold_case = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
+
+    def definition(name: str) -> tuple[list, ...]:
+        schema, _, own_name = fold_case(name).rpartition(".")
+        place = (None, schema or connection.getSchema(), own_name)
+        return (
+            _listed(catalog.getColumns(*place, "%"), "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "NULLABLE"),
+            _listed(catalog.getTablePrivileges(*place), "GRANTEE", "PRIVILEGE"),
+            _listed(catalog.getIndexInfo(*place, False, True), "INDEX_NAME"),
+        )
+
+    staged_columns, *staged_rest = definition(staging)
+    if not staged_columns or definition(table) != (staged_columns[:-1], *staged_rest):
+        return False
+    # The database refuses to drop a table that others depend on.
+    trial = connection.setSavepoint()
+    try:
+        statement.executeUpdate(f"DROP TABLE {table}")
+    except Py4JJavaError:
+        return False
+    finally:
+        connection.rollback(trial)
+    return True
+
+
+def _listed(result, *columns: str) -> list[tuple]:
+    rows = []
+    while result.next():
+        rows.append(tuple(result.getString(name) for name in columns))
+    result.close()
+    return rows
 
 
 def _count(statement, table: str) -> int:
-    result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
-    result.next()
-    return result.getLong(1)
+    return int(_listed(statement.executeQuery(f"SELECT COUNT(*) AS total FROM {table}"), "total")[0][0])
 
 
 def _distinct(table: str, quoted: Mapping[str, str], text_types: Mapping[str, str]) -> str:

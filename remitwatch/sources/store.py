@@ -2,18 +2,18 @@
 
 Parquet has no transactions, so a job writes each table to a new folder and then adds one numbered
 release file that lists the current folders. Readers follow the newest release: they see all of a
-job's tables or none, and a failed job leaves the previous release as it was. Nothing is overwritten
-or deleted. A store has one writer at a time.
+job's tables or none, and a failed job leaves the previous release as it was. Nothing is overwritten,
+and a job can discard only what it wrote itself. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from remitwatch.session import concurrently
@@ -30,6 +30,22 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+PART_COLUMN = "part"
+
+
+class Parts(NamedTuple):
+    """Rows to be stored in one folder per value of ``part``, a short text such as a month.
+
+    They take the place of the table's ``replaced`` parts and leave its others as they are; ``None`` replaces them all.
+    """
+
+    rows: DataFrame
+    part: Column
+    replaced: Collection[str] | None = None
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition(f"/{PART_COLUMN}=")[2]
 
 
 @dataclass(frozen=True)
@@ -55,6 +71,10 @@ class Release:
         """Only the rows of a table's most recent appends."""
         return self._scan(name, self.folders(name)[-count:])
 
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Only some parts of a table that was stored as ``Parts``."""
+        return self._scan(name, [folder for folder in self.folders(name) if _part_of(folder) in parts])
+
     def _scan(self, name: str, folders: list[str]) -> DataFrame:
         if name not in self:
             raise LookupError(f"No table {name!r} has been published in {self.store.root}")
@@ -69,6 +89,7 @@ class TableStore:
     spark: SparkSession
     root: str
     file_format: FileFormat = PARQUET
+    _written: dict[str, list[files.NewFolder]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def latest(self) -> Release:
         """The newest release; read several tables from it to get a consistent set."""
@@ -81,7 +102,7 @@ class TableStore:
 
     def publish(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Parts] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
         superseding: int = 0,
@@ -91,24 +112,51 @@ class TableStore:
         To compact, append rows ``superseding`` that many of their table's most recent appends.
         """
         previous, append = self.latest(), append or {}
-        tables, writes = dict(previous.tables), []
-        for name, rows in {**(replace or {}), **append}.items():
-            kept = []
+        tables, writes = dict(previous.tables), {}
+        for name, content in {**(replace or {}), **append}.items():
+            rows = content.rows if isinstance(content, Parts) else content
+            stored, kept = tables.get(name, {}).get("folders", []), []
             if name in append and name in previous:
                 _require_same_columns(name, StructType.fromJson(tables[name]["schema"]), rows.schema)
-                kept = tables[name]["folders"][: -superseding or None]
-            folder = f"{name}/{files.unique_name(f'{previous.number + 1:08d}')}"
-            tables[name] = {"folders": [*kept, folder], "schema": rows.schema.jsonValue()}
-            writes.append(partial(self._write, rows, folder))
-        concurrently(self.spark, writes)
-
-        content = {"tables": tables, "notes": {**previous.notes, **(notes or {})}}
+                kept = stored[: -superseding or None]
+            elif isinstance(content, Parts) and content.replaced is not None:
+                kept = [folder for folder in stored if _part_of(folder) not in content.replaced]
+            tables[name] = {"folders": kept, "schema": rows.schema.jsonValue()}
+            writes[name] = partial(self._write, content, self._new_folder(name, previous.number + 1))
+        for name, folders in zip(writes, concurrently(self.spark, list(writes.values())), strict=True):
+            tables[name]["folders"] += folders
+        return self._release(previous, tables, notes or {})
+
+    def discard(self, names: Collection[str]) -> Release:
+        """Take tables out of the store and free their space, if this very object wrote them. Others stay."""
+        previous, own = self.latest(), self._written.keys() & set(names)
+        remaining = {name: table for name, table in previous.tables.items() if name not in own}
+        release = self._release(previous, remaining, {})
+        for name in own:
+            for folder in self._written.pop(name):
+                folder.remove()
+        return release
+
+    def _new_folder(self, name: str, number: int) -> str:
+        folder = files.NewFolder(self.spark, f"{self.root}/{name}", f"{number:08d}")
+        self._written.setdefault(name, []).append(folder)
+        return folder.location.removeprefix(f"{self.root}/")
+
+    def _write(self, content: DataFrame | Parts, folder: str) -> list[str]:
+        """Returns the folders that hold the files."""
+        location, source, options = f"{self.root}/{folder}", self.file_format.source, self.file_format.write_options
+        if not isinstance(content, Parts):
+            content.write.save(location, source, **options)
+            return [folder]
+        parted = content.rows.withColumn(PART_COLUMN, content.part).hint("rebalance", PART_COLUMN)
+        parted.write.save(location, source, partitionBy=PART_COLUMN, **options)
+        return [f"{folder}/{part}" for part in files.subfolders(self.spark, location)]
+
+    def _release(self, previous: Release, tables: dict[str, dict], notes: Mapping[str, Any]) -> Release:
+        content = {"tables": tables, "notes": {**previous.notes, **notes}}
         files.create_json(self.spark, self._release_file(previous.number + 1), content)
         return Release(self, previous.number + 1, **content)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(f"{self.root}/{folder}", self.file_format.source, **self.file_format.write_options)
-
     def _release_file(self, number: int) -> str:
         return f"{self.root}/_releases/{number:08d}.json"
 

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from remitwatch.schemas import RAW_TABLES, TABLE_SCHEMAS, Ledger
 from remitwatch.sources.files import exists
 
+BATCH_BYTES = 16 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its fixed schema, which spares a job to infer it."""
@@ -26,9 +28,8 @@ def read_ledger(spark: SparkSession, data_dir: str) -> Ledger:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream, oldest first."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table's files as a stream, oldest first. A backlog is worked off in batches of bounded size."""
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_size)
     # A plain path must be a folder; written as a pattern, it may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.plans import loading
 from remitwatch.plans.names import QUALITY_REPORT, QUARANTINE, SUMMARY
-from remitwatch.schemas import PAYMENTS, VENDORS
+from remitwatch.schemas import MONEY, PAYMENTS, VENDORS
 from remitwatch.sources import csv_files, jdbc
 from remitwatch.sources.store import TableStore
 from remitwatch.sources.tables import read_ledger
@@ -45,7 +45,7 @@ def test_an_interrupted_load_leaves_all_four_tables_as_they_were(spark, tmp_path
         def _write(self, rows, folder):
             if folder.startswith("invoices"):
                 raise OSError("disk full")
-            super()._write(rows, folder)
+            return super()._write(rows, folder)
 
     store = TableStore(spark, str(tmp_path))
     loading.load_drops(frame(spark, "drop_lines", drop(1)), store, RUN_TIME)
@@ -66,6 +66,18 @@ def test_files_read_in_blocks_get_their_true_line_numbers(spark, tmp_path):
         assert_same_rows(csv_files.read_drop_files(spark, str(tmp_path)), frame(spark, "drop_lines", lines))
 
 
+def test_one_large_file_is_read_once_by_many_tasks(spark, tmp_path):
+    more = [f",1,P{number},,V1,," for number in range(2000)]
+    for name, lines in {**VALID_FILES, "payments": VALID_FILES["payments"] + more}.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        assert csv_files.read_csv_table(spark, f"{tmp_path}/payments.csv", PAYMENTS).rdd.getNumPartitions() > 5
+        assert len(csv_files.read_ledger_files(spark, str(tmp_path)).inputFiles()) > 5, "each task stores its lines"
+    ledger = loading.load_ledger_files(spark, str(tmp_path), RUN_TIME)
+    (tmp_path / "payments.csv").write_text("")
+    assert [rows.count() for rows in ledger] == [2, 1, 1, 2002]
+
+
 def test_csv_columns_are_read_by_name(spark, tmp_path):
     (tmp_path / "payments.csv").write_text("\n".join(VALID_FILES["payments"]))
     assert tuples(csv_files.read_csv_table(spark, f"{tmp_path}/payments.csv", PAYMENTS)) == [
@@ -128,17 +140,40 @@ def test_a_database_load_replaces_the_rows_or_leaves_them(spark):
         payment("Y1 ", "Ébène 😀", "2022-01-01", "-9999999999.99"),
         payment("Y2", "", "2024-01-01", 0.01, "I1", True),
         payment("Y3", None, None, None, None, None),
+        payment("Y" * 40_000, "longer than any text of the first load"),
     )
     jdbc.write_jdbc(payments(payment("old", "V1")), database, "replaced")
     jdbc.write_jdbc(kept, database, "replaced")
-    with pytest.raises(Exception, match="truncation"):
-        jdbc.write_jdbc(payments(payment("Y4", "V1"), payment("Y" * 300, "V1")), database, "replaced")
+    failing = payments(payment("Y4", "V1")).withColumn("amount", F.raise_error("made to fail").cast(MONEY))
+    with pytest.raises(Exception, match="made to fail"):
+        jdbc.write_jdbc(payments(payment("Y5", "V1")).union(failing), database, "replaced")
 
     read_back = jdbc.read_jdbc(spark, database, "replaced", "payment_date")
     assert read_back.rdd.getNumPartitions() == database.max_connections
     assert keyed(read_back, "payment_id") == keyed(kept, "payment_id")
 
 
+@pytest.mark.parametrize(
+    ("addition", "is_swapped"),
+    [(None, True), ('CREATE INDEX by_id ON loaded ("id")', False), ("CREATE VIEW v AS SELECT * FROM loaded", False)],
+    ids=["bare", "indexed", "under a view"],
+)
+def test_a_table_is_swapped_by_rename_unless_it_would_lose_something(spark, addition, is_swapped):
+    def identity():
+        listed = "SELECT tableid FROM sys.systables WHERE tablename LIKE 'LOADED%'"
+        return database.reader(spark).load(query=listed).collect()
+
+    database = jdbc.default_database(spark)
+    jdbc.write_jdbc(spark.range(3), database, "loaded")
+    if addition:
+        with database.transaction(spark) as statement:
+            statement.executeUpdate(addition)
+    before = identity()
+    jdbc.write_jdbc(spark.range(5, 7), database, "loaded")
+    assert tuples(jdbc.read_jdbc(spark, database, "loaded", "id")) == [(5,), (6,)]
+    assert len(identity()) == 1 and (identity() != before) == is_swapped
+
+
 def test_rows_staged_twice_by_a_retried_task_are_loaded_once(spark):
     class RetryingDatabase(jdbc.Database):
         def writer(self, rows):

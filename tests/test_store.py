@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from remitwatch.sources import files
-from remitwatch.sources.scratch import materialize, scratch_scope, shared_folder
+from remitwatch.sources.scratch import iterate, materialize, scratch_scope, shared_folder
 from remitwatch.sources.store import TableStore
 
 
@@ -71,6 +71,25 @@ def test_a_scope_frees_only_its_own_part_of_the_shared_folder(spark):
     assert all(path.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for path in (inside, outside))
 
 
+def test_a_loop_keeps_only_its_latest_round(spark):
+    def is_small(rows):
+        folders.append(Path(rows.inputFiles()[0].removeprefix("file://")).parent)
+        return rows.count() < 3
+
+    folders = []
+    halved = iterate(spark.range(8), lambda rows: rows.select(F.floor(rows.id / 2).alias("id")).distinct(), is_small)
+    assert ids(halved) == [0, 1]
+    assert [folder.exists() for folder in folders] == [False, False, True]
+
+
+def test_a_store_discards_only_what_it_wrote_itself(spark, store):
+    TableStore(spark, store.root).publish(replace={"earlier": spark.range(1)})
+    (folder,) = store.publish(replace={"own": spark.range(2), "kept": spark.range(3)}).folders("own")
+    release = store.discard(["earlier", "own"])
+    assert "own" not in release and not Path(folder).exists()
+    assert (ids(release.read("earlier")), ids(release.read("kept"))) == ([0], [0, 1, 2])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

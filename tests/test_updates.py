@@ -7,7 +7,8 @@ from remitwatch.plans.names import QUARANTINE
 from remitwatch.queries import feed, feed_sql, flags_sql, grades
 from remitwatch.sources.store import TableStore
 from remitwatch.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql
+from tests.ledgers import day, frame, message, payment
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +34,22 @@ def test_merging_the_feed_again_changes_nothing(messages, merged):
     assert_same_rows(again.read("payments"), merged.read("payments"))
 
 
+def test_a_later_merge_rewrites_only_the_months_that_it_touches(spark, tmp_path):
+    def merge(*states):
+        feed_rows = frame(spark, "payment_feed", [message(number, state) for number, state in enumerate(states)])
+        return jobs.merge_payment_feed(payments, feed_rows, TableStore(spark, str(tmp_path)))
+
+    dates = {"Y1": "2024-01-05", "Y2": "2024-02-05", "Y3": "2024-03-05", "Y4": None}
+    payments = frame(spark, "payments", [payment(key, "V1", paid) for key, paid in dates.items()])
+    first, second = merge(), merge(payment("Y2", "V1", "2024-03-09"), payment("Y5", "V1", "2024-05-01"))
+
+    untouched = set(first.folders("payments")) & set(second.folders("payments"))
+    assert {folder.rpartition("=")[2] for folder in untouched} == {"2024-01-01", "undated"}
+    expected = {**dates, "Y2": "2024-03-09", "Y5": "2024-05-01"}
+    stored = second.read("payments").select("payment_id", "payment_date")
+    assert tuples(stored) == [(key, day(paid)) for key, paid in expected.items()]
+
+
 def test_updating_totals_again_changes_nothing(spark, awkward_dir, messages, merged, tmp_path):
     store = TableStore(spark, str(tmp_path))
     feed.incremental_vendor_totals(spark, awkward_dir, store.root)
