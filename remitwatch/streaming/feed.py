@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitwatch.functions.numbers import money_sum, or_zero
 from remitwatch.models.isolation_forest import IsolationForestModel
-from remitwatch.operators.features import impute_payment_features, vendor_amount_moments
+from remitwatch.operators.features import attach_vendor_moments, impute_payment_features, vendor_amount_moments
 from remitwatch.operators.feed import current_messages
-from remitwatch.operators.joins import lookup, with_keys
+from remitwatch.operators.joins import balanced_lookup, union_all, with_few_keys
 from remitwatch.operators.ordering import running_total
 from remitwatch.operators.patterns import VENDOR_DAY
 from remitwatch.operators.warehouse import enrich_few_payments
@@ -38,7 +38,7 @@ DAILY_TOTALS = LiveTable(
     "daily_totals", f"payment_date date, payment_count bigint, disputed_count bigint, amount_total {MONEY_TOTAL}"
 )
 
-SIGHTINGS = LiveTable("payment_sightings", "vendor_id string, payment_date date, payment_id string")
+SIGHTINGS = LiveTable("payment_sightings", "payment_date date, vendor_id string, payment_id string")
 SCORED_MESSAGES = LiveTable(
     "scored_messages",
     "message_id bigint, payment_id string, amount_zscore double, daily_payment_count bigint, "
@@ -46,19 +46,30 @@ SCORED_MESSAGES = LiveTable(
 )
 
 
+def _first_deliveries(batch: MicroBatch, *outputs: LiveTable) -> DataFrame:
+    """Each of the batch's messages once, unless an earlier batch has put it into one of the ``outputs``.
+
+    The outputs are thus the only record of what was seen, and no executor holds state. Copies are folded before the
+    shuffle, and since ids rise, the search skips all but the latest files.
+    """
+    ids = batch.rows.select("message_id").distinct()
+    seen = union_all(table.read(batch.before, ids).select("message_id") for table in outputs)
+    return materialize(batch.rows.distinct().join(seen, "message_id", "left_anti"))
+
+
 def ingest_feed(
     feed: DataFrame, invoices: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Land each message once, with its lateness against the invoice; quarantine those without a payment id."""
 
     def land(batch: MicroBatch) -> None:
-        identified = F.col("payment_id").isNotNull()
+        messages, identified = _first_deliveries(batch, LANDED, UNIDENTIFIED), F.col("payment_id").isNotNull()
         sent_late = F.col("sent_at") > F.col("changed_at") + F.expr(LATE_AFTER)
-        enriched = enrich_few_payments(batch.rows.filter(identified), invoices)
+        enriched = enrich_few_payments(messages.filter(identified), invoices)
         batch.write(LANDED, enriched.withColumn("sent_late", sent_late))
-        batch.write(UNIDENTIFIED, batch.rows.filter(~identified))
+        batch.write(UNIDENTIFIED, messages.filter(~identified))
 
-    return start_stream(feed.dropDuplicates(["message_id"]), store, land, trigger)
+    return start_stream(feed, store, land, trigger)
 
 
 def maintain_daily_totals(feed: DataFrame, store: TableStore, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -109,24 +120,25 @@ def score_feed(
     A message's daily count covers the distinct payments of its vendor and date in ``payments`` and in
     the messages up to it. First deliveries must arrive in the order of their ids.
     """
-    moments = materialize(vendor_amount_moments(payments))
+    moments = materialize(vendor_amount_moments(payments).sortWithinPartitions("vendor_id"))
     sighting = [*VENDOR_DAY, "payment_id"]
 
     def score(batch: MicroBatch) -> None:
-        dated = batch.rows.dropna(subset=VENDOR_DAY)
+        messages = _first_deliveries(batch, SCORED_MESSAGES)
+        dated = messages.dropna(subset=VENDOR_DAY)
         history = payments.select(*sighting).unionByName(SIGHTINGS.read(batch.before))
-        known = materialize(with_keys(history.filter(batch.within_its_dates()), dated.select(*VENDOR_DAY).distinct()))
+        known = materialize(with_few_keys(history, dated.select("payment_date", "vendor_id").distinct()))
         first_mentions = dated.groupBy(*sighting).agg(F.min("message_id").alias("message_id"))
         novel = first_mentions.join(known, sighting, "left_anti").select("message_id", F.lit(1).alias("novel"))
-        marked = materialize(enrich_few_payments(batch.rows, invoices).join(novel, "message_id", "left"))
-
-        counted = lookup(
-            running_total(marked, or_zero("novel"), VENDOR_DAY, "message_id", "novel_so_far"),
-            known.groupBy(*VENDOR_DAY).agg(F.count("*").alias("known_before")),
-            VENDOR_DAY,
-        ).withColumn("daily_payment_count", F.col("novel_so_far") + or_zero("known_before"))
-        features = impute_payment_features(lookup(counted, moments, ["vendor_id"]))
+        marked = materialize(enrich_few_payments(messages, invoices).join(novel, "message_id", "left"))
+
+        known_before = known.groupBy(*VENDOR_DAY).agg(F.count("*").alias("known_before"))
+        own_moments = with_few_keys(moments, messages.select("vendor_id").dropna().distinct())
+        measured = balanced_lookup(attach_vendor_moments(marked, own_moments), known_before, VENDOR_DAY, "message_id")
+        counted = running_total(materialize(measured), or_zero("novel"), VENDOR_DAY, "message_id", "novel_so_far")
+        daily_count = F.col("novel_so_far") + or_zero("known_before")
+        features = impute_payment_features(counted.withColumn("daily_payment_count", daily_count))
         batch.write(SCORED_MESSAGES, detector.transform(features))
         batch.write(SIGHTINGS, marked.dropna(subset="novel"))
 
-    return start_stream(feed.dropna(subset="payment_id").dropDuplicates(["message_id"]), store, score, trigger)
+    return start_stream(feed.dropna(subset="payment_id"), store, score, trigger)

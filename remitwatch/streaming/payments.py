@@ -19,15 +19,16 @@ from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import TableStore
 from remitwatch.streaming.sink import UNTIL_CAUGHT_UP, LiveTable, MicroBatch, Trigger, start_stream
 
+# Arrivals cluster in time, so state that is sorted by date first is mostly skipped.
+DATE_FIRST = ("payment_date", "vendor_id")
+
 _DAY_TOTALS = f"vendor_id string, payment_date date, payment_count bigint, amount_total {MONEY_TOTAL}"
 DAY_STATES = LiveTable(
     "vendor_day_states",
     f"{_DAY_TOTALS}, earliest array<struct<loaded_at:timestamp_ntz,payment_id:string>>",
-    key=tuple(VENDOR_DAY),
-)
-ALERTS = LiveTable(
-    "velocity_alerts", f"{_DAY_TOTALS}, trigger_payment_id string, alerted_at timestamp_ntz", key=tuple(VENDOR_DAY)
+    key=DATE_FIRST,
 )
+ALERTS = LiveTable("velocity_alerts", f"{_DAY_TOTALS}, trigger_payment_id string, alerted_at timestamp_ntz", DATE_FIRST)
 TALLIES = LiveTable(
     "vendor_tallies",
     "vendor_id string, payment_count bigint, lateness_total bigint, lateness_count bigint, disputed_count bigint, "
@@ -62,7 +63,7 @@ def raise_velocity_alerts(payments: DataFrame, store: TableStore, trigger: Trigg
             .agg(F.collect_list(F.struct(*load_order)).alias("earliest"))
         )
         arrived = vendor_days(batch.rows)
-        stored = DAY_STATES.read(batch.before, arrived.select(*VENDOR_DAY)).filter(batch.within_its_dates())
+        stored = DAY_STATES.read(batch.before, arrived.select(*DATE_FIRST))
         contenders = F.coalesce(F.concat("earliest", "old.earliest"), "earliest")
         days = materialize(
             arrived.join(earliest, VENDOR_DAY)
@@ -92,8 +93,8 @@ def maintain_vendor_grades(
 ) -> StreamingQuery:
     """Keep every vendor's rule grade current. A vendor's state is five tallies, to which each batch adds.
 
-    They are kept in a table because a stateful stream runs without adaptive execution, which the join
-    to the invoices needs when many payments share an invoice id or have none.
+    They are kept in a table because a stream's own join would shuffle all invoices for every batch,
+    and could not salt the invoice ids that are hot in that batch.
     """
 
     def regrade(batch: MicroBatch) -> None:
@@ -104,7 +105,7 @@ def maintain_vendor_grades(
         batch.write(TALLIES, tallies)
         batch.write(GRADES, grade_tallies(tallies, vendors, as_of))
 
-    needed = payments.dropna(subset="vendor_id").drop("payment_id", "loaded_at")
+    needed = payments.dropna(subset="vendor_id").drop("loaded_at")
     return start_stream(needed, store, regrade, trigger)
 
 

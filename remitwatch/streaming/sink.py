@@ -2,7 +2,8 @@
 
 All tables that a micro-batch changes are published together with the batch's id, so a batch that Spark
 replays after a stop is recognised and skipped. Upserts append the changed keys' rows instead of
-rewriting the table, so a batch writes in proportion to its own size.
+rewriting the table, so a batch writes in proportion to its own size. Files are sorted by key, so that a
+batch reads only the pages of them that can hold its own keys.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from remitwatch.operators.joins import with_keys
+from remitwatch.operators.joins import with_few_keys
 from remitwatch.session import small_table
 from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
@@ -42,7 +43,7 @@ class LiveTable:
         """The current rows, or only those under ``keys``; none before the first batch."""
         if self.name not in release:
             return small_table(release.store.spark, [], self.schema)
-        rows = release.read(self.name) if keys is None else with_keys(release.read(self.name), keys)
+        rows = release.read(self.name) if keys is None else with_few_keys(release.read(self.name), keys)
         return (self.newest(rows) if len(release.folders(self.name)) > 1 else rows).drop("_batch")
 
     def newest(self, versions: DataFrame) -> DataFrame:
@@ -70,17 +71,12 @@ class MicroBatch:
             appends, count = appends + FOLD_EVERY - 1, count // FOLD_EVERY
         return appends
 
-    def within_its_dates(self) -> Column:
-        """A filter on ``payment_date`` that lets a scan of history skip the files which this batch cannot touch."""
-        first, last = self.rows.agg(F.min("payment_date"), F.max("payment_date")).first()
-        return F.col("payment_date").between(F.lit(first), F.lit(last))
-
     def write(self, table: LiveTable, rows: DataFrame) -> None:
         """Append to a table without a key, or upsert into one that has a key. Every batch must do so once."""
         rows = self._stamped(table, rows)
         if self.folded_appends:
             rows = table.newest(self.before.read_last_writes(table.name, self.folded_appends).unionByName(rows))
-        self.appended[table.name] = rows
+        self.appended[table.name] = rows.sortWithinPartitions(*table.key or rows.columns[:1])
 
     def replace(self, table: LiveTable, rows: DataFrame) -> None:
         self.replaced[table.name] = self._stamped(table, rows)
@@ -97,8 +93,7 @@ def start_stream(
 
     def commit(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            # Storing the batch runs stateful operators exactly once, also on a replay, and moves the
-            # rest of the work out of the stream's session, in which adaptive execution may be off.
+            # Storing the batch moves the work out of the stream's session, in which adaptive execution may be off.
             batch = MicroBatch(batch_id, materialize(rows, store.spark), store.latest())
             published = batch.before.notes.get("batch_id", -1)
             if batch_id == published + 1:

@@ -8,14 +8,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from remitwatch.schemas import TABLE_SCHEMAS
-
 
 def run_sql(data_dir, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
@@ -71,6 +68,15 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows a run takes out of Parquet files, after all skipping."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        (fresh := rows.select("*")).collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet"))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 @contextmanager
 def settings(spark, changed: dict):
     before = {name: spark.conf.get(name, None) for name in changed}

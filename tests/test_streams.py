@@ -6,14 +6,15 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from remitwatch.models.registry import ANOMALY_DETECTOR, ModelRegistry
 from remitwatch.queries import streams, streams_sql
 from remitwatch.sources.store import TableStore
 from remitwatch.sources.tables import read_ledger, stream_table
 from remitwatch.streaming import feed, payments, sink
-from tests.ledgers import AS_OF, arrow_table, day, money, payment
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.ledgers import AS_OF, arrow_table, day, message, money, payment, write_tables
+from tests.support import assert_same_rows, rows_scanned, run_sql, tuples
 
 BATCHES = 5
 
@@ -68,6 +69,7 @@ def test_each_message_lands_once(awkward_dir, ledger, run_with_a_stop):
     assert_same_rows(feed.LANDED.read(release), run_sql(awkward_dir, streams_sql.STREAM_FEED_INGEST))
     unidentified = run_sql(awkward_dir, "SELECT DISTINCT * FROM payment_feed WHERE payment_id IS NULL")
     assert_same_rows(feed.UNIDENTIFIED.read(release), unidentified)
+    assert not Path(release.store.root, "_checkpoint", "state").exists(), "no executor holds the ids that were seen"
 
 
 @pytest.mark.parametrize(
@@ -103,6 +105,26 @@ def test_messages_score_as_their_features_would_in_a_batch(spark, awkward_dir, l
     assert_same_rows(feed.SCORED_MESSAGES.read(run_with_a_stop("payment_feed", start, shuffled=False)), at_once)
 
 
+def test_a_deviation_of_zero_counts_as_one(spark, tmp_path):
+    history = {"single": [100], "equal": [50, 50], "varied": [10, 20, 30], "no amount": [None], "unknown": []}
+    paid = [payment(f"{name}{n}", name, amount=amount) for name in history for n, amount in enumerate(history[name])]
+    sent = [message(number, payment(f"new{number}", name, amount=130)) for number, name in enumerate(history)]
+    scored = streams.stream_anomaly_scoring(spark, write_tables(tmp_path, payments=paid, payment_feed=sent))
+    assert [zscore for _, zscore in tuples(scored.select("message_id", "amount_zscore"))] == [30, 80, 11, 0, 0]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(spark, tmp_path):
+    table, store = sink.LiveTable("state", "key bigint, value bigint", ("key",)), TableStore(spark, str(tmp_path))
+    scattered = spark.range(1_000_000, numPartitions=2).select((F.col("id") * 7919 % 1_000_003).alias("key"))
+    batch = sink.MicroBatch(0, rows=None, before=store.latest())
+    batch.write(table, scattered.withColumn("value", -F.col("key")))
+    release = store.publish(append=batch.appended)
+
+    found = table.read(release, spark.range(0, 900_000, 7919 * 50).toDF("key"))
+    assert tuples(found) == [(key, -key) for key in range(0, 900_000, 7919 * 50)]
+    assert rows_scanned(found) < 200_000
+
+
 def test_a_late_payment_joins_two_spells(spark, tmp_path):
     def spells_after(number, *days):
         deliver(tmp_path, "payments", number, arrow_table("payments", [payment(paid, "V1", paid, 1) for paid in days]))
