@@ -11,9 +11,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from remitwatch.models.registry import ModelRegistry
+from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.operators.quality import kept_rows, screen_ledger
 from remitwatch.plans.daily import DailyRun, read_input
+from remitwatch.plans.drop_runs import run_drops
 from remitwatch.plans.loading import drop_outcomes, publish_gated_summaries
 from remitwatch.plans.training import train_on_ledger
 from remitwatch.queries import (
@@ -67,8 +68,12 @@ def _query(options: argparse.Namespace) -> None:
     offered = {"output_dir": options.output}
     if options.run_time:
         offered |= {"run_time": options.run_time, "as_of": options.run_time.date()}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    result = query(_session(), options.input, **accepted)
+    parameters = inspect.signature(query).parameters
+    sources = {f"{name}_dir": folder for name in ("models", "published") if (folder := getattr(options, name))}
+    if unused := sources.keys() - parameters.keys():
+        raise SystemExit(f"{options.name} does not take --{min(unused).removesuffix('_dir')}")
+    accepted = {name: value for name, value in offered.items() if name in parameters}
+    result = query(_session(), options.input, **accepted, **sources)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -76,10 +81,15 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Load folders of CSV files named drop_id=N, check them and publish the summaries of those that pass."""
+    """Load CSV folders named drop_id=N, check them, and publish those that pass, scored if models are given."""
     spark = _session()
     lines, store = read_drop_files(spark, options.input), TableStore(spark, options.output)
-    drop_outcomes(publish_gated_summaries(lines, store, options.run_time)).groupBy("status").count().show()
+    if options.models:
+        registry, text_model = ModelRegistry(spark, options.models), pkgutil.resolve_name(options.text_model)
+        release = run_drops(lines, store, registry, options.run_time, text_model)
+    else:
+        release = publish_gated_summaries(lines, store, options.run_time)
+    drop_outcomes(release).groupBy("status").count().show()
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -88,14 +98,22 @@ def _train(options: argparse.Namespace) -> None:
     ledger = kept_rows(screen_ledger(read_input(spark, options.input, options.run_time)))
     registry = ModelRegistry(spark, options.models)
     for name, version in train_on_ledger(ledger, registry, options.run_time.date(), options.evaluate).items():
-        print(f"{name}: version {version} is in production")
+        outcome = "is in production" if registry.production_version(name) == version else "had no rows and was shelved"
+        print(f"{name}: version {version} {outcome}")
+
+
+def _promote(options: argparse.Namespace) -> None:
+    """Put any version of a model into production, for instance to roll back."""
+    ModelRegistry(_session(), options.models).promote(options.model, options.version)
+    print(f"{options.model}: version {options.version} is in production")
 
 
 def _daily(options: argparse.Namespace) -> None:
     """Run the daily job with the production models, or resume it where it stopped."""
     text_model = pkgutil.resolve_name(options.text_model)
     folders = (options.input, options.output, options.models)
-    run = DailyRun(_session(), *folders, options.run_time, text_model, options.run_id)
+    afterwards = {"namespace": options.namespace, "keep_bulk_tables": options.keep_bulk_tables}
+    run = DailyRun(_session(), *folders, options.run_time, text_model, options.run_id, **afterwards)
     run.run()
     run.stage_report().show()
 
@@ -109,7 +127,7 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for folder in folders:
             options.add_argument(f"--{folder}", required=True, metavar="FOLDER")
-        if folders:
+        if "input" in folders:
             options.add_argument("--run-time", type=datetime.fromisoformat, required=action is not _query)
         return options
 
@@ -118,12 +136,21 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", metavar="FOLDER", help="where a query that writes keeps its tables")
     query.add_argument("--save", metavar="FOLDER", help="write the result as Parquet to this new folder")
-    command("load", _load, "input", "output")
+    query.add_argument("--models", metavar="FOLDER", help="score with these production models instead of training")
+    query.add_argument("--published", metavar="FOLDER", help="serve from this published run instead of scoring")
+    load = command("load", _load, "input", "output")
+    load.add_argument("--models", metavar="FOLDER", help="score, explain and digest each drop with these models")
     train = command("train", _train, "input", "models")
     train.add_argument("--evaluate", action=argparse.BooleanOptionalAction, default=True, help="cross-validate too")
+    promote = command("promote", _promote, "models")
+    promote.add_argument("model", choices=(ANOMALY_DETECTOR, RISK_SCORER))
+    promote.add_argument("version", type=int)
     run = command("daily", _daily, "input", "output", "models")
-    run.add_argument("--text-model", default="remitwatch.models.text:ECHO_MODEL", metavar="MODULE:NAME")
     run.add_argument("--run-id", help="a new id redoes a day that has been published")
+    run.add_argument("--namespace", help="give the run's views and tables lasting names in this catalog namespace")
+    run.add_argument("--free-bulk-tables", dest="keep_bulk_tables", action="store_false", help="keep no input copy")
+    for digesting in (load, run):
+        digesting.add_argument("--text-model", default="remitwatch.models.text:ECHO_MODEL", metavar="MODULE:NAME")
     return parser
 
 

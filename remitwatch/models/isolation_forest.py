@@ -33,8 +33,11 @@ def _param(name: str, doc: str, convert=None) -> Param:
 
 
 class TrainingSummary(NamedTuple):
+    """``scored`` holds the training rows with the ``raw_score`` that the cutoff was taken from, stored."""
+
     n_samples: int
     n_flagged: int
+    scored: DataFrame
 
 
 class IsolationForestModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
@@ -76,8 +79,11 @@ class IsolationForestModel(Model, HasInputCols, DefaultParamsReadable, DefaultPa
         return isolation_score(*(Scale(*scale).applied() for scale in self.getOrDefault(self.scales)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self.apply_cutoff(dataset.withColumn("raw_score", self.raw_score()))
+
+    def apply_cutoff(self, scored: DataFrame) -> DataFrame:
+        """Add ``decision_value`` and ``is_outlier`` to rows that have this forest's ``raw_score``."""
         margin = self.getCutoff() - F.col("raw_score")
-        scored = dataset.withColumn("raw_score", self.raw_score())
         return scored.withColumns({"decision_value": margin, "is_outlier": margin < 0})
 
 
@@ -104,9 +110,9 @@ class IsolationForest(Estimator, HasInputCols, HasSeed, DefaultParamsReadable, D
         trees = self._grow_trees(standardize(dataset, scales), size, sample_size) if size else []
         model = IsolationForestModel(inputCols=features, scales=scales, trees=trees, sampleSize=sample_size)
 
-        scores = materialize(dataset.select(model.raw_score().alias("score")))
-        cutoff = contamination_cutoff(scores, "score", self.getOrDefault(self.contamination)) or NEUTRAL_SCORE
-        model.summary = TrainingSummary(size, scores.filter(F.col("score") > cutoff).count())
+        scored = materialize(dataset.withColumn("raw_score", model.raw_score()))
+        cutoff = contamination_cutoff(scored, "raw_score", self.getOrDefault(self.contamination)) or NEUTRAL_SCORE
+        model.summary = TrainingSummary(size, scored.filter(F.col("raw_score") > cutoff).count(), scored)
         return model._set(cutoff=cutoff)
 
     def _grow_trees(self, points: DataFrame, size: int, sample_size: int) -> list[Tree]:

@@ -48,15 +48,19 @@ class ModelRegistry:
         return f"{self.root}/{name}/versions/{unique_name('model')}"
 
     def register(self, name: str, run: TrainingRun) -> int:
-        """Make a run's model the next version, log the run and promote it, all in one step. Returns the version."""
+        """Make a run's model the next version, log the run and promote it, all in one step. Returns the version.
+
+        A model that had no rows to learn from never takes the place of another in production.
+        """
         store = self._store(name)
-        folder = run.location.removeprefix(f"{store.root}/")
-        folders = [*store.latest().notes.get("versions", []), folder]
+        notes = store.latest().notes
+        folders = [*notes.get("versions", []), run.location.removeprefix(f"{store.root}/")]
         version = len(folders)
+        production = notes.get("production", version) if run.metrics.get("n_samples") == 0 else version
         store.publish(
             replace={f"{report}_v{version}": rows for report, rows in run.reports.items()},
             append={RUN_LOG: self._log_entry(name, version, "training", run.params, run.metrics)},
-            notes={"versions": folders, "production": version},
+            notes={"versions": folders, "production": production},
         )
         return version
 
@@ -94,6 +98,9 @@ class ModelRegistry:
             raise LookupError(f"No {name} has been trained in {self.root}")
         return self._store(name).latest().notes["production"]
 
+    def version_count(self, name: str) -> int:
+        return len(self._store(name).latest().notes.get("versions", []))
+
     def location(self, name: str, version: int | None = None) -> str:
         store = self._store(name)
         version = self.production_version(name) if version is None else version

@@ -62,11 +62,8 @@ def balanced_class_weights(labelled: DataFrame, sizes: dict[str, int]) -> DataFr
     return labelled.withColumns({"class_size": class_size.cast("bigint"), "weight": mean_size / class_size})
 
 
-def _training_instances(examples: DataFrame) -> DataFrame:
+def _training_instances(examples: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """Label, weight and feature vector, in an order and partitioning that depend on the rows alone."""
-    sizes = class_sizes(examples)
-    if not any(sizes.values()):
-        return _training_instances(_neutral_example(examples.sparkSession))
     # Bootstrap samples are drawn per partition, so their number must follow from the data, not the cluster.
     partitions = math.ceil(math.sqrt(sum(sizes.values()) / _PARTITION_COST))
     label = (F.array_position(constant(CLASSES), F.col("risk_label")) - 1).cast("double")
@@ -82,17 +79,13 @@ def _training_instances(examples: DataFrame) -> DataFrame:
     )
 
 
-def _neutral_example(spark: SparkSession) -> DataFrame:
-    """With no vendor to learn from, as before the first payment, the forest is to call everyone low risk."""
-    features = (F.lit(0.0).alias(name) for name in VENDOR_FEATURES)
-    return spark.range(1).select(F.lit("").alias("vendor_id"), F.lit(LOW).alias("risk_label"), *features)
-
-
 class RiskForest:
     """A forest that MLlib fitted and saved, read back as leaves.
 
     Predictions and explanations both come from those leaves, in Arrow batches. The predictions equal
     those of MLlib's ``transform``, which walks the trees row by row and takes many times as long.
+
+    With no vendor to learn from, as before the first payment, there are no trees and everyone is low risk.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -101,16 +94,19 @@ class RiskForest:
             raise ValueError(f"The forest in {location} was trained on other features")
         self.spark, self.location = spark, location
         self.classes, self.importances = facts["classes"], facts["importances"]
+        self.has_trees = facts.get("has_trees", True)
 
     @classmethod
     def fit(cls, examples: DataFrame, location: str) -> RiskForest:
         """Fit to stored rows of ``vendor_id``, the features and ``risk_label``, and save in a new folder."""
-        estimator = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **FOREST_PARAMS)
-        # The JVM model is only saved. Plain ``fit`` would spend seconds wrapping each tree for Python.
-        forest = estimator._fit_java(_training_instances(examples))
-        forest.save(f"{location}/forest")
-        importances = list(forest.featureImportances().toArray())
-        facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": importances}
+        sizes, importances = class_sizes(examples), [0.0] * len(VENDOR_FEATURES)
+        if has_trees := any(sizes.values()):
+            estimator = RandomForestClassifier(weightCol="weight", cacheNodeIds=True, **FOREST_PARAMS)
+            # The JVM model is only saved. Plain ``fit`` would spend seconds wrapping each tree for Python.
+            forest = estimator._fit_java(_training_instances(examples, sizes))
+            forest.save(f"{location}/forest")
+            importances = list(forest.featureImportances().toArray())
+        facts = {"classes": CLASSES, "features": VENDOR_FEATURES, "importances": importances, "has_trees": has_trees}
         files.create_json(examples.sparkSession, f"{location}/forest.json", facts)
         return cls(examples.sparkSession, location)
 
@@ -124,6 +120,8 @@ class RiskForest:
 
     def probabilities(self) -> Column:
         """Each class's probability, in the order of ``classes``, for rows with the features."""
+        if not self.has_trees:
+            return constant([float(label == LOW) for label in self.classes], "array<double>")
         leaves, tree_count = self.leaves, self.tree_count
 
         @F.arrow_udf("array<double>")
@@ -146,10 +144,14 @@ class RiskForest:
 
     def base_value(self, target: str) -> float:
         """The probability of a class when nothing is known about the vendor."""
+        if not self.has_trees:
+            return float(target == LOW)
         return self.leaves.base_total(self.classes.index(target)) / self.tree_count
 
     def shapley_values(self, target: str) -> Column:
         """Each feature's part in the distance from ``base_value`` to the row's probability of a class."""
+        if not self.has_trees:
+            return constant([0.0] * len(VENDOR_FEATURES), "array<double>")
         leaves, tree_count, output = self.leaves, self.tree_count, self.classes.index(target)
 
         @F.arrow_udf("array<double>")

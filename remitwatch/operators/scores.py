@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.dates import local_timestamp
-from remitwatch.functions.numbers import or_zero, round_to_scale, scale_to_unit
+from remitwatch.functions.numbers import or_zero, round_to_scale, safe_ratio, scale_to_unit
 from remitwatch.functions.rules import anomaly_type
+from remitwatch.operators.joins import balanced_lookup
+from remitwatch.sources.scratch import materialize
 
 # What a flag shows of its payment, and so must be carried beside the features.
 SHOWN_IN_FLAGS = ("vendor_id", "payment_date", "paid_amount")
@@ -21,6 +23,14 @@ def normalize_anomaly_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("anomaly_score", scale_to_unit("raw_score", lowest, highest))
 
 
+def normalize_within(scored: DataFrame, batch: str) -> DataFrame:
+    """``normalize_anomaly_score`` for many batches at once, each on a scale of its own."""
+    spans = scored.groupBy(batch).agg(F.min("raw_score").alias("_lowest"), F.max("raw_score").alias("_highest"))
+    scaled = or_zero(safe_ratio(F.col("raw_score") - F.col("_lowest"), F.col("_highest") - F.col("_lowest")))
+    spanned = balanced_lookup(scored, materialize(spans), [batch], "payment_id")
+    return spanned.select(*scored.columns, scaled.alias("anomaly_score"))
+
+
 def flagged_payments(scored: DataFrame, run_time: datetime) -> DataFrame:
     """The model's outliers as rows of the flag table. The rules only name them; a rule alone flags nothing."""
     return scored.filter("is_outlier").select(
@@ -39,12 +49,11 @@ def vendor_worst_anomaly(scored: DataFrame) -> DataFrame:
     return scored.groupBy("vendor_id").agg(round_to_scale(F.max("anomaly_score")).alias("anomaly_score"))
 
 
-def vendor_score_changes(predicted: DataFrame, worst_anomalies: DataFrame, run_time: datetime) -> DataFrame:
-    """The four summary columns that scoring sets, for each vendor that the risk model predicted."""
-    return predicted.join(worst_anomalies, "vendor_id", "left").select(
-        "vendor_id",
-        "risk_score",
-        F.col("predicted_label").alias("risk_label"),
-        round_to_scale(or_zero("anomaly_score")).alias("anomaly_score"),
-        local_timestamp(run_time).alias("scored_at"),
-    )
+def vendor_score_changes(predicted: DataFrame, worst_anomalies: DataFrame | None, run_time: datetime) -> DataFrame:
+    """The summary columns that scoring sets, for each vendor that the risk model predicted."""
+    label, scored_at = F.col("predicted_label").alias("risk_label"), local_timestamp(run_time).alias("scored_at")
+    changes = predicted.select("vendor_id", "risk_score", label, scored_at)
+    if worst_anomalies is None:
+        return changes
+    joined = changes.join(worst_anomalies, "vendor_id", "left")
+    return joined.withColumn("anomaly_score", round_to_scale(or_zero("anomaly_score")))

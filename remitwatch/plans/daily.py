@@ -21,10 +21,13 @@ from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_row
 from remitwatch.operators.scores import SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import enrich_payments, enriched_view, vendor_profiles
 from remitwatch.plans import scoring
+from remitwatch.plans.catalog import publish_names
 from remitwatch.plans.digest import compose_digest, new_log_rows
+from remitwatch.plans.loading import load_ledger_files
 from remitwatch.plans.names import (
     DIGEST_LOG,
     ENRICHED,
+    FEATURES,
     FLAGS,
     QUALITY_REPORT,
     QUARANTINE,
@@ -36,13 +39,14 @@ from remitwatch.plans.training import train_models
 from remitwatch.plans.warehouse import build_warehouse, require_open_gate, run_quality_gate
 from remitwatch.schemas import PAYMENTS, RAW_TABLES, TABLE_SCHEMAS, Ledger
 from remitwatch.session import small_table, use_all_cores
-from remitwatch.sources.csv_files import read_csv_ledger
 from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.store import Release, TableStore
 from remitwatch.sources.tables import has_table, read_ledger, read_table
 
 STAGES = ("load", "transform", "gate", "score", "explain", "digest")
 FLAGS_WRITTEN = "flags written"
+# The tables of a run that are as large as its input.
+BULK_TABLES = (*(table.name for table in RAW_TABLES), ENRICHED, FEATURES)
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +58,9 @@ class DailyRun:
     Stages work in ``output_dir/runs/<run id>``, where their attempts and completion are recorded too.
     Readers look at ``output_dir/published``, which changes once, at the very end: summary, flags and
     digest log together. The run id defaults to the run time; give a new one to redo a finished day.
+
+    With a ``namespace``, a finished run also gets lasting names in the catalog. Without ``keep_bulk_tables``,
+    it frees the copies of the input that it wrote, once it has published.
     """
 
     spark: SparkSession
@@ -64,8 +71,12 @@ class DailyRun:
     text_model: TextModel = ECHO_MODEL
     run_id: str | None = None
     on_progress: Callable[[str], None] = log.info
+    namespace: str | None = None
+    keep_bulk_tables: bool = True
 
     def __post_init__(self) -> None:
+        if self.namespace and not self.keep_bulk_tables:
+            raise ValueError("The views of a namespace read the run's bulk tables, which must therefore be kept")
         self.run_id = self.run_id or f"{self.run_time:%Y%m%dT%H%M%S}"
         self.registry = ModelRegistry(self.spark, self.models_dir)
         self.work = TableStore(self.spark, f"{self.output_dir}/runs/{self.run_id}")
@@ -74,13 +85,18 @@ class DailyRun:
     def run(self) -> Release:
         """Do the stages that are not done yet, and return what is published afterwards."""
         self._run_through(STAGES[-1])
-        return self.published.latest()
+        visible = self.published.latest()
+        if self.namespace and visible.notes["run_id"] == self.run_id:
+            publish_names(self.namespace, self.work.latest(), visible)
+        if not self.keep_bulk_tables:
+            self.work.publish(notes={"loaded_rows": self._output_counts("load")[0]})
+            self.work.discard(BULK_TABLES)
+        return visible
 
     def train_models(self, evaluate: bool = True) -> dict[str, int]:
         """Get as far as the gate, and train both models on what passed it. A first day needs this before ``run``."""
         self._run_through("gate")
-        release = self.work.latest()
-        return train_models(release.read(ENRICHED), _profiles_of(release), self.registry, evaluate)
+        return train_models(self._payment_features, _profiles_of(self.work.latest()), self.registry, evaluate)
 
     def _run_through(self, last_stage: str) -> None:
         steps = (self._load, self._transform, self._gate, self._score, self._explain, self._digest)
@@ -113,8 +129,16 @@ class DailyRun:
     def _risk_model(self) -> VendorRiskModel:
         return self.registry.load(RISK_SCORER, self._version_of(RISK_SCORER))
 
+    def _payment_features(self) -> DataFrame:
+        """Built once per run, by training or by scoring, whichever comes first."""
+        release = self.work.latest()
+        if FEATURES not in release:
+            enriched = release.read(ENRICHED)
+            release = self.work.publish(replace={FEATURES: payment_features(enriched, enriched, *SHOWN_IN_FLAGS)})
+        return release.read(FEATURES)
+
     def _load(self, _: Release) -> None:
-        screened = screen_ledger(read_input(self.spark, self.input_dir, self.run_time))
+        screened = screen_ledger(read_input(self.spark, self.input_dir, self.run_time, self.work))
         stamp = local_timestamp(self.run_time)
         kept = {name: rows.withColumn("loaded_at", stamp) for name, rows in kept_rows(screened).by_name().items()}
         self.work.publish(replace={**kept, QUARANTINE: set_aside_rows(screened)})
@@ -133,9 +157,7 @@ class DailyRun:
     def _score(self, release: Release) -> None:
         if WORST_ANOMALIES not in release:
             detector = self.registry.load(ANOMALY_DETECTOR, self._version_of(ANOMALY_DETECTOR))
-            enriched = release.read(ENRICHED)
-            scored = scoring.score_payments(payment_features(enriched, enriched, *SHOWN_IN_FLAGS), detector)
-            scoring.replace_flags(scored, self.work, self.run_time)
+            scoring.replace_flags(scoring.score_payments(self._payment_features(), detector), self.work, self.run_time)
             self.on_progress(FLAGS_WRITTEN)
         scoring.score_vendors(_profiles_of(release), self._risk_model, self.work, self.run_time)
 
@@ -144,9 +166,9 @@ class DailyRun:
         scoring.log_attributions(explanations, self.registry, self._version_of(RISK_SCORER))
 
     def _digest(self, release: Release) -> None:
-        results = {SUMMARY: release.read(SUMMARY), FLAGS: release.read(FLAGS)}
+        results = {name: release.read(name) for name in (SUMMARY, STATS, FLAGS)}
         if "narrative" not in release.notes:
-            portfolio = model_portfolio(results[SUMMARY], release.read(STATS), results[FLAGS])
+            portfolio = model_portfolio(*results.values())
             release = self.work.publish(notes={"narrative": compose_digest(portfolio, self.text_model)})
 
         visible = self.published.latest()
@@ -175,6 +197,8 @@ class DailyRun:
         """The rows of a stage that follow from the data alone, and those that depend on a model."""
         work = self.work.latest()
         match stage:
+            case "load" if "loaded_rows" in work.notes:
+                return work.notes["loaded_rows"], None
             case "load":
                 return sum(rows.count() for rows in _ledger_of(work)), None
             case "transform":
@@ -188,11 +212,11 @@ class DailyRun:
         return None, int(work.notes["narrative"] is not None)
 
 
-def read_input(spark: SparkSession, input_dir: str, run_time: datetime) -> Ledger:
-    """The four tables from a folder of Parquet tables or, failing that, of CSV files."""
+def read_input(spark: SparkSession, input_dir: str, run_time: datetime, store: TableStore | None = None) -> Ledger:
+    """The four tables from a folder of Parquet tables or, failing that, of CSV files that keep the load rules."""
     if has_table(spark, input_dir, PAYMENTS.name):
         return read_ledger(spark, input_dir)
-    return read_csv_ledger(spark, input_dir, run_time)
+    return load_ledger_files(spark, input_dir, run_time, store)
 
 
 def _earlier_digests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import or_zero
-from remitwatch.models.text import TextModel
+from remitwatch.models.text import TextModel, generate_text
 from remitwatch.operators.briefs import Portfolio, digest_prompt
 from remitwatch.operators.ordering import number_rows
 from remitwatch.plans.names import DIGEST_LOG
-from remitwatch.sources.scratch import scratch_scope
+from remitwatch.session import shuffle_partitions
+from remitwatch.sources.scratch import materialize, scratch_scope
 from remitwatch.sources.store import Release, TableStore
 
 
@@ -45,6 +46,26 @@ def new_log_rows(release: Release, inherited: DataFrame, digest: dict | None, ru
     return rows.unionByName(entry)
 
 
+def digests_of_many(portfolios: Portfolio, model: TextModel, release: Release, run_time: datetime) -> DataFrame:
+    """The log rows to append for scoped portfolios: one, with its scope, for each that has a high-risk vendor.
+
+    The model is called from tasks, when the rows are written.
+    """
+    scope = list(portfolios.scope)
+    last_id = release.read(DIGEST_LOG).agg(or_zero(F.max("id"))).first()[0] if DIGEST_LOG in release else 0
+    prompts = number_rows(materialize(digest_prompt(portfolios).select(*scope, "prompt")), scope, "number")
+    spread = prompts.repartition(shuffle_partitions(prompts.sparkSession), "number")
+    return generate_text(spread, "prompt", model).select(
+        (F.col("number") + last_id).alias("id"),
+        F.col("reply").alias("narrative"),
+        F.lit(run_time.date()).alias("run_date"),
+        "model_version",
+        "provider",
+        local_timestamp(run_time).alias("created_at"),
+        *scope,
+    )
+
+
 def append_digest(
     portfolio: Portfolio, model: TextModel, inherited: DataFrame, store: TableStore, run_time: datetime
 ) -> Release:

@@ -40,23 +40,37 @@ def replace_flags(scored: DataFrame, store: TableStore, run_time: datetime) -> R
     return store.publish(replace=tables)
 
 
+def with_scores(
+    summary: DataFrame, profiles: DataFrame, model: VendorRiskModel, worst_anomalies: DataFrame | None, at: datetime
+) -> DataFrame:
+    """The summary with score, label and time set on its paid vendors, and their worst anomaly if that is given."""
+    return update_by_key(summary, vendor_score_changes(model.score(profiles), worst_anomalies, at), "vendor_id")
+
+
+def with_explanations(summary: DataFrame, profiles: DataFrame, model: VendorRiskModel) -> tuple[DataFrame, DataFrame]:
+    """A stored summary with attributions on its high-risk vendors and on no others, and the attributions as rows."""
+    summary = summary.withColumn("shap_values", F.lit(None).cast("string"))
+    explained = explain_risk(model, high_risk_profiles(profiles, summary))
+    changes = explained.select("vendor_id", attributions_to_json(F.col("attributions")).alias("shap_values"))
+    return update_by_key(summary, changes, "vendor_id"), explanation_rows(explained)
+
+
 def score_vendors(profiles: DataFrame, model: VendorRiskModel, store: TableStore, run_time: datetime) -> Release:
-    """Set score, label, worst anomaly and time on the stored summary's paid vendors. Follows ``replace_flags``."""
+    """Score the stored summary. Its anomaly scores are set too if ``replace_flags`` has run on this store."""
     release = store.latest()
     require_open_gate(release)
-    changes = vendor_score_changes(model.score(profiles), release.read(WORST_ANOMALIES), run_time)
-    return store.publish(replace={SUMMARY: update_by_key(release.read(SUMMARY), changes, "vendor_id")})
+    worst_anomalies = release.read(WORST_ANOMALIES) if WORST_ANOMALIES in release else None
+    scored = with_scores(release.read(SUMMARY), profiles, model, worst_anomalies, run_time)
+    return store.publish(replace={SUMMARY: scored})
 
 
 def explain_high_risk(profiles: DataFrame, model: VendorRiskModel, store: TableStore) -> DataFrame:
     """Store attributions with the summary's high-risk vendors, and with no others. Returns them as rows."""
     release = store.latest()
     require_open_gate(release)
-    summary = release.read(SUMMARY).withColumn("shap_values", F.lit(None).cast("string"))
-    explained = explain_risk(model, high_risk_profiles(profiles, summary))
-    changes = explained.select("vendor_id", attributions_to_json(F.col("attributions")).alias("shap_values"))
-    store.publish(replace={SUMMARY: update_by_key(summary, changes, "vendor_id")})
-    return explanation_rows(explained)
+    summary, explanations = with_explanations(release.read(SUMMARY), profiles, model)
+    store.publish(replace={SUMMARY: summary})
+    return explanations
 
 
 def log_attributions(explanations: DataFrame, registry: ModelRegistry, version: int) -> None:
@@ -64,3 +78,18 @@ def log_attributions(explanations: DataFrame, registry: ModelRegistry, version:
     one_row_per_feature = mean_abs_attribution(explanations).collect()
     metrics = {f"mean_abs_{row.feature}": row.mean_abs_attribution for row in one_row_per_feature}
     registry.log_run(RISK_SCORER, version, "explanation", metrics)
+
+
+def score_and_explain(profiles: DataFrame, registry: ModelRegistry, store: TableStore, run_time: datetime) -> DataFrame:
+    """Replace the stored summary's scores and attributions, in one step, by those of the risk model in production.
+
+    It trains and promotes nothing, so it is also how a rollback takes effect. Returns the attributions as rows.
+    """
+    release, version = store.latest(), registry.production_version(RISK_SCORER)
+    require_open_gate(release)
+    model = registry.load(RISK_SCORER, version)
+    scored = materialize(with_scores(release.read(SUMMARY), profiles, model, None, run_time))
+    summary, explanations = with_explanations(scored, profiles, model)
+    store.publish(replace={SUMMARY: summary})
+    log_attributions(explanations, registry, version)
+    return explanations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -30,17 +31,23 @@ def stored_vendor_profiles(ledger: Ledger, as_of: date) -> DataFrame:
     return materialize(ledger_profiles(ledger, as_of))
 
 
-@scratch_scope()
-def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
-    """Fit the payment outlier model to stored features and promote it. Returns its version."""
+def fit_anomaly_detector(features: DataFrame, location: str) -> tuple[TrainingRun, DataFrame]:
+    """Fit the payment outlier model to stored features and save it. Also returns those rows with their raw scores."""
     estimator = IsolationForest(inputCols=list(PAYMENT_FEATURES), keyCol="payment_id")
     model = estimator.fit(features)
-    params = {param.name: value for param, value in estimator.extractParamMap().items()}
-    n_samples, n_flagged = model.summary
-    metrics = {**model.summary._asdict(), "flag_rate": n_flagged / max(n_samples, 1), "cutoff": model.getCutoff()}
-    location = registry.new_location(ANOMALY_DETECTOR)
     model.save(location)
-    return registry.register(ANOMALY_DETECTOR, TrainingRun(location, params, metrics))
+
+    params = {param.name: value for param, value in estimator.extractParamMap().items()}
+    n_samples, n_flagged, scored = model.summary
+    counts = {"n_samples": n_samples, "n_flagged": n_flagged, "flag_rate": n_flagged / max(n_samples, 1)}
+    return TrainingRun(location, params, {**counts, "cutoff": model.getCutoff()}), scored
+
+
+@scratch_scope()
+def train_anomaly_detector(features: DataFrame, registry: ModelRegistry) -> int:
+    """Fit the payment outlier model to stored features and promote it. Returns its version."""
+    run, _ = fit_anomaly_detector(features, registry.new_location(ANOMALY_DETECTOR))
+    return registry.register(ANOMALY_DETECTOR, run)
 
 
 def training_examples(profiles: DataFrame, codes: DataFrame) -> DataFrame:
@@ -80,11 +87,11 @@ def train_risk_classifier(profiles: DataFrame, registry: ModelRegistry, evaluate
 
 @scratch_scope()
 def train_models(
-    enriched: DataFrame, profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True
+    store_features: Callable[[], DataFrame], profiles: DataFrame, registry: ModelRegistry, evaluate: bool = True
 ) -> dict[str, int]:
-    """Train and promote both models side by side, on stored payments and profiles. Returns their new versions."""
+    """Train and promote both models side by side; the risk model waits for no payment feature. Returns the versions."""
     trainings = {
-        ANOMALY_DETECTOR: lambda: train_anomaly_detector(materialize(payment_features(enriched, enriched)), registry),
+        ANOMALY_DETECTOR: lambda: train_anomaly_detector(store_features(), registry),
         RISK_SCORER: lambda: train_risk_classifier(profiles, registry, evaluate),
     }
     return dict(zip(trainings, concurrently(registry.spark, list(trainings.values())), strict=True))
@@ -95,4 +102,5 @@ def train_on_ledger(ledger: Ledger, registry: ModelRegistry, as_of: date, evalua
     """``train_models`` straight from the business tables, joining payments and invoices once for both."""
     enriched = materialize(enriched_view(enrich_payments(ledger.payments, ledger.invoices)))
     stats = vendor_stats(enriched, ledger.purchase_orders, as_of)
-    return train_models(enriched, materialize(vendor_profiles(stats, ledger.vendor_master)), registry, evaluate)
+    profiles = materialize(vendor_profiles(stats, ledger.vendor_master))
+    return train_models(lambda: materialize(payment_features(enriched, enriched)), profiles, registry, evaluate)

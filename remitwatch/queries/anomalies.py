@@ -1,4 +1,8 @@
-"""The payment outlier model. Each entry point first trains on the tables that it is given."""
+"""The payment outlier model.
+
+Each entry point first trains on the tables that it is given, unless it gets a ``models_dir`` with production models or
+the ``published_dir`` of a daily run.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR
 from remitwatch.operators import planting
 from remitwatch.plans import dashboards, training
 from remitwatch.plans.names import FLAGS
+from remitwatch.plans.serving import PublishedRun
 from remitwatch.queries.common import LAST_YEAR_END, RUN_TIME, features_of_scan
 from remitwatch.queries.workspace import Workspace
 from remitwatch.schemas import SCORE
@@ -30,25 +35,39 @@ def train_anomaly_detector(spark: SparkSession, data_dir: str, output_dir: str |
     return workspace.registry.training_metrics(ANOMALY_DETECTOR, version, metrics)
 
 
-def score_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Every payment's raw score, its distance from the cutoff and its score on the batch's scale from 0 to 1."""
-    scored = Workspace(spark, data_dir, output_dir).score_payments()
+    scored = Workspace(spark, data_dir, output_dir, models_dir=models_dir).score_payments()
     return scored.select("payment_id", "vendor_id", "raw_score", "decision_value", "anomaly_score", "is_outlier")
 
 
 def flag_anomalous_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Replace the flag table with the model's outliers, each named after the fraud pattern that it resembles."""
-    return Workspace(spark, data_dir, output_dir, run_time).flag_payments().read(FLAGS)
+    return Workspace(spark, data_dir, output_dir, run_time, models_dir).flag_payments().read(FLAGS)
 
 
 def anomaly_dashboard(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Publish the tables of the payment anomaly page, and return its ranked list of flags."""
     workspace = Workspace(spark, data_dir, output_dir, run_time)
-    flags, vendors = workspace.flag_payments().read(FLAGS), read_table(spark, data_dir, "vendor_master")
+    if published_dir:
+        run = PublishedRun.open(spark, published_dir)
+        flags, vendors = run.flags, run.summary
+    else:
+        flags, vendors = workspace.flag_payments().read(FLAGS), read_table(spark, data_dir, "vendor_master")
     return dashboards.publish_anomaly_page(flags, vendors, workspace.store).read("flag_ranking")
 
 
@@ -58,7 +77,7 @@ def score_later_payments(
     """The flag rate per month under a model trained on earlier payments only. A drifting rate calls for retraining."""
     payments, invoices = read_tables(spark, data_dir, "payments", "invoices")
     earlier = payments.filter(F.col("payment_date") <= F.lit(trained_until))
-    detector = Workspace(spark, data_dir, output_dir).train_detector(materialize(features_of_scan(earlier, invoices)))
+    detector = Workspace(spark, data_dir, output_dir).detector(materialize(features_of_scan(earlier, invoices)))
 
     month = month_of("payment_date")
     in_training = F.coalesce(month <= F.lit(trained_until), F.lit(False))
@@ -79,4 +98,4 @@ def detector_recall(spark: SparkSession, data_dir: str, output_dir: str | None =
     labelled = workspace.store.publish(replace={LABELLED_PAYMENTS: combined}).read(LABELLED_PAYMENTS)
 
     features = materialize(features_of_scan(labelled, invoices, "injected_type"))
-    return flag_rate(workspace.train_detector(features).transform(features), ["injected_type"])
+    return flag_rate(workspace.detector(features).transform(features), ["injected_type"])

@@ -1,4 +1,8 @@
-"""The whole daily job, and the language-model steps that follow scoring. Each entry point first trains both models."""
+"""The whole daily job, and what is served from its results.
+
+Each entry point first trains both models, unless it gets a ``models_dir`` with production models or the
+``published_dir`` of a daily run.
+"""
 
 from __future__ import annotations
 
@@ -8,17 +12,29 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from remitwatch.functions.attributions import driver_entries
+from remitwatch.models.registry import ModelRegistry
 from remitwatch.models.text import ECHO_MODEL, QUOTING_MODEL, TextModel, choose_text_model
+from remitwatch.operators.briefs import SNAPSHOT_SIZES, with_briefs, with_deep_dives
 from remitwatch.operators.chat import answer_questions
 from remitwatch.operators.flag_reports import flags_per_vendor
-from remitwatch.operators.grading import MEASURES
+from remitwatch.operators.grading import MEASURES, apply_rules
+from remitwatch.plans.catalog import vendor_pictures
 from remitwatch.plans.daily import FLAGS_WRITTEN, DailyRun
 from remitwatch.plans.digest import append_digest
+from remitwatch.plans.drop_runs import run_drops
+from remitwatch.plans.loading import vendors_by_outcome
 from remitwatch.plans.names import DIGEST_LOG, FLAGS, SUMMARY
+from remitwatch.plans.serving import PublishedRun
+from remitwatch.plans.training import train_on_ledger
+from remitwatch.policy import HIGH
 from remitwatch.queries.common import RUN_TIME, output_folder
 from remitwatch.queries.workspace import Workspace
-from remitwatch.sources.tables import read_table
+from remitwatch.session import shuffle_partitions
+from remitwatch.sources.scratch import materialize
+from remitwatch.sources.tables import read_ledger, read_table
 
 ANSWERS = "chat_answers"
 
@@ -27,19 +43,30 @@ class _DrillStopError(Exception):
     """Stops the first attempt of a restart drill."""
 
 
-def _first_run(spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime) -> DailyRun:
-    """A daily run whose models have just been trained on the rows that it keeps."""
+def _first_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime, models_dir: str | None = None
+) -> DailyRun:
+    """A daily run with the given models, or else with ones that have just been trained on the rows that it keeps."""
     root = output_folder(spark, output_dir)
-    run = DailyRun(spark, data_dir, root, f"{root}/models", run_time)
-    run.train_models(evaluate=False)
+    run = DailyRun(spark, data_dir, root, models_dir or f"{root}/models", run_time)
+    if not models_dir:
+        run.train_models(evaluate=False)
     return run
 
 
+def _scored_run(workspace: Workspace, published_dir: str | None) -> PublishedRun:
+    return PublishedRun.open(workspace.spark, published_dir) if published_dir else workspace.score_everything()
+
+
 def daily_risk_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_time: datetime = RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Go from the raw tables to published scores, flags and digest; return the summary with its flag counts."""
-    published = _first_run(spark, data_dir, output_dir, run_time).run()
+    published = _first_run(spark, data_dir, output_dir, run_time, models_dir).run()
     scores = ["risk_score", "risk_label", "anomaly_score", "scored_at"]
     counted = flags_per_vendor(published.read(SUMMARY), published.read(FLAGS))
     return counted.select("vendor_id", *MEASURES, *scores, "flag_count", "shap_values")
@@ -61,6 +88,79 @@ def resume_daily_run(
     return run.stage_report()
 
 
+def daily_run_from_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Take each drop from its CSV files to published scores, flags and digest; show its vendors or where it stopped."""
+    workspace = Workspace(spark, data_dir, output_dir, run_time, models_dir)
+    if not models_dir:
+        train_on_ledger(read_ledger(spark, data_dir), workspace.registry, run_time.date())
+    release = run_drops(read_table(spark, data_dir, "drop_lines"), workspace.store, workspace.registry, run_time)
+
+    counted = flags_per_vendor(release.read(SUMMARY), release.read(FLAGS), scope=["drop_id"])
+    graded = apply_rules(counted.withColumnRenamed("risk_label", "model_label")).withColumns(
+        {"rule_label": F.when(F.col("payment_count") > 0, F.col("risk_label")), "risk_label": F.col("model_label")}
+    )
+    return vendors_by_outcome(release, graded).select(
+        *("drop_id", "vendor_id", "status", "payment_count", "avg_days_late", "dispute_rate", "rule_label"),
+        *("risk_score", "risk_label", "anomaly_score", "flag_count", "shap_values"),
+    )
+
+
+def serve_published_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    published_dir: str | None = None,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Every item on the risk, anomaly and digest pages, built from what a daily run published and nothing else."""
+    if not published_dir:
+        run = _first_run(spark, data_dir, output_dir, run_time, models_dir)
+        published_dir, models_dir = run.run().store.root, run.models_dir
+    elif not models_dir:
+        raise ValueError("The pages count the models' versions, so a published_dir needs its models_dir")
+    return PublishedRun.open(spark, published_dir).pages(ModelRegistry(spark, models_dir))
+
+
+def query_warehouse_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    namespace: str = "vendor_risk",
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Publish a daily run under lasting names, and read each vendor's whole picture by them in a new session."""
+    replace(_first_run(spark, data_dir, output_dir, run_time, models_dir), namespace=namespace).run()
+    analyst = spark.newSession()
+    analyst.conf.set("spark.sql.shuffle.partitions", shuffle_partitions(spark))
+    return materialize(vendor_pictures(analyst, namespace), reader=spark)
+
+
+def scored_vendor_briefs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    published_dir: str | None = None,
+) -> DataFrame:
+    """Each vendor's one-line brief and full fact sheet from the models' scores, flags and attributions."""
+    vendors = _scored_run(Workspace(spark, data_dir, output_dir, run_time), published_dir).portfolio.vendors
+    return with_deep_dives(with_briefs(vendors)).select(
+        *("vendor_id", "payment_count", "risk_score", "risk_label", "flag_count"),
+        *("dispute_text", "late_text", "score_text"),
+        F.coalesce(driver_entries(F.col("drivers")), F.array()).alias("drivers"),
+        "brief",
+        F.col("deep_dive").alias("fact_sheet"),
+    )
+
+
 def write_daily_digest(
     spark: SparkSession,
     data_dir: str,
@@ -68,13 +168,13 @@ def write_daily_digest(
     run_time: datetime = RUN_TIME,
     provider: str = ECHO_MODEL.provider,
     text_models: Sequence[TextModel] = (ECHO_MODEL,),
+    published_dir: str | None = None,
 ) -> DataFrame:
     """Have a text model narrate the day's scores, flags and drivers; return the digest log with that appended."""
     model = choose_text_model(provider, text_models)
     workspace = Workspace(spark, data_dir, output_dir, run_time)
-    earlier_digests = read_table(spark, data_dir, DIGEST_LOG)
-    release = append_digest(workspace.scored_portfolio(), model, earlier_digests, workspace.store, run_time)
-    return release.read(DIGEST_LOG)
+    portfolio, earlier = _scored_run(workspace, published_dir).portfolio, read_table(spark, data_dir, DIGEST_LOG)
+    return append_digest(portfolio, model, earlier, workspace.store, run_time).read(DIGEST_LOG)
 
 
 def answer_chat_questions(
@@ -83,8 +183,17 @@ def answer_chat_questions(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
     model: TextModel = QUOTING_MODEL,
+    published_dir: str | None = None,
+    skip_answered: bool = False,
+    listed_high_risk: int = SNAPSHOT_SIZES[HIGH],
 ) -> DataFrame:
-    """Have a chat model answer every chat's latest question from the scores, the flags and the chat's history."""
+    """Have a chat model answer every chat's latest question from the scores, the flags and the whole chat.
+
+    The context lists the first ``listed_high_risk`` high-risk vendors and says of how many. With ``skip_answered``,
+    no call is spent on a question that has an answer already.
+    """
     workspace = Workspace(spark, data_dir, output_dir, run_time)
-    answers = answer_questions(read_table(spark, data_dir, "chat_turns"), workspace.scored_portfolio().stored(), model)
+    turns, portfolio = read_table(spark, data_dir, "chat_turns"), _scored_run(workspace, published_dir).portfolio
+    listed = SNAPSHOT_SIZES | {HIGH: listed_high_risk}
+    answers = answer_questions(turns, portfolio.stored(), model, skip_answered, listed)
     return workspace.store.publish(replace={ANSWERS: answers}).read(ANSWERS)

@@ -108,3 +108,16 @@ SELECT s.vendor_id, avg_days_late, payment_count, dispute_rate, days_since_last_
 FROM ({VENDOR_PAYMENT_STATS}) s LEFT JOIN vendor_master USING (vendor_id)
 WHERE s.vendor_id IS NOT NULL
 """
+
+# What ``query_warehouse_by_name`` reads from the views.
+VENDOR_ACTIVITY = """
+SELECT vendor_id, vendor_name,
+       (SELECT count(*) FROM purchase_orders o WHERE o.vendor_id = v.vendor_id) AS order_count,
+       (SELECT count(*) FROM invoices i WHERE i.vendor_id = v.vendor_id) AS invoice_count,
+       coalesce(paid, 0)::DECIMAL(22, 2) AS paid_total, max_days_late, last_payment_date
+FROM vendor_master v LEFT JOIN (
+    SELECT p.vendor_id, sum(p.amount) AS paid, max(payment_date - due_date)::INT AS max_days_late,
+           max(payment_date) AS last_payment_date
+    FROM payments p LEFT JOIN invoices USING (invoice_id) GROUP BY p.vendor_id
+) USING (vendor_id)
+"""

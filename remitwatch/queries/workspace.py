@@ -1,4 +1,4 @@
-"""Training on one data folder and scoring it in the same go, as the model entry points do."""
+"""Training on one data folder and scoring it in the same go, as the model entry points do unless told otherwise."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from remitwatch.models.isolation_forest import IsolationForestModel
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.models.risk_forest import VendorRiskModel
-from remitwatch.operators.briefs import Portfolio, model_portfolio
-from remitwatch.operators.scores import SHOWN_IN_FLAGS
+from remitwatch.operators.scores import SHOWN_IN_FLAGS, normalize_anomaly_score
 from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring, training
-from remitwatch.plans.names import FLAGS, STATS, SUMMARY
+from remitwatch.plans.names import STATS
+from remitwatch.plans.serving import PublishedRun
 from remitwatch.plans.warehouse import build_warehouse
 from remitwatch.queries.common import RUN_TIME, output_folder, read_payment_features
 from remitwatch.session import concurrently
@@ -23,12 +23,22 @@ from remitwatch.sources.tables import read_ledger, read_table
 
 
 class Workspace:
-    """A model registry and a warehouse in one output folder. Models are always used as loaded from the registry."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str | None, run_time: datetime = RUN_TIME):
-        self.spark, self.data_dir, self.run_time = spark, data_dir, run_time
+    """A model registry and a warehouse in one output folder. Models are always used as loaded from the registry.
+
+    Given a ``models_dir``, it uses the production models there and trains nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        output_dir: str | None,
+        run_time: datetime = RUN_TIME,
+        models_dir: str | None = None,
+    ):
+        self.spark, self.data_dir, self.run_time, self._trains = spark, data_dir, run_time, models_dir is None
         root = output_folder(spark, output_dir)
-        self.registry = ModelRegistry(spark, f"{root}/models")
+        self.registry = ModelRegistry(spark, models_dir or f"{root}/models")
         self.store = TableStore(spark, root)
 
     def payment_features(self) -> DataFrame:
@@ -37,47 +47,57 @@ class Workspace:
     def vendor_profiles(self) -> DataFrame:
         return training.stored_vendor_profiles(read_ledger(self.spark, self.data_dir), self.run_time.date())
 
-    def train_detector(self, features: DataFrame) -> IsolationForestModel:
-        training.train_anomaly_detector(features, self.registry)
+    def detector(self, features: DataFrame) -> IsolationForestModel:
+        if self._trains:
+            training.train_anomaly_detector(features, self.registry)
         return self.registry.load(ANOMALY_DETECTOR)
 
-    def train_risk_model(self, profiles: DataFrame) -> VendorRiskModel:
-        training.train_risk_classifier(profiles, self.registry, evaluate=False)
+    def risk_model(self, profiles: DataFrame) -> VendorRiskModel:
+        if self._trains:
+            training.train_risk_classifier(profiles, self.registry, evaluate=False)
         return self.registry.load(RISK_SCORER)
 
     def score_payments(self) -> DataFrame:
+        """Training takes its cutoff from a stored pass of the forest over all payments, which then serves here too."""
         features = self.payment_features()
-        return scoring.score_payments(features, self.train_detector(features))
+        if not self._trains:
+            return scoring.score_payments(features, self.detector(features))
+        run, scored = training.fit_anomaly_detector(features, self.registry.new_location(ANOMALY_DETECTOR))
+        self.registry.register(ANOMALY_DETECTOR, run)
+        return normalize_anomaly_score(self.registry.load(ANOMALY_DETECTOR).apply_cutoff(scored))
 
     @scratch_scope()
     def flag_payments(self) -> Release:
         return scoring.replace_flags(self.score_payments(), self.store, self.run_time)
 
+    def build_warehouse(self) -> DataFrame:
+        """Rebuild the unscored warehouse. Returns the paid vendors' profiles."""
+        build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date())
+        return self._warehouse_profiles()
+
     @scratch_scope()
     def score_vendors(self) -> Release:
         """Build the warehouse and fill its flags and scores. The two models' work runs side by side."""
-
-        def build_and_train() -> VendorRiskModel:
-            build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date())
-            return self.train_risk_model(self._warehouse_profiles())
-
-        risk_model, scored_payments = concurrently(self.spark, [build_and_train, self.score_payments])
+        both = [lambda: self.risk_model(self.build_warehouse()), self.score_payments]
+        risk_model, scored_payments = concurrently(self.spark, both)
         scoring.replace_flags(scored_payments, self.store, self.run_time)
         return scoring.score_vendors(self._warehouse_profiles(), risk_model, self.store, self.run_time)
 
     def explain_vendors(self) -> DataFrame:
-        """``score_vendors``, then explain the high-risk ones. Returns the explanations."""
+        """Build the warehouse, and grade and explain its vendors by the risk model alone. Returns the explanations."""
+        profiles = self.build_warehouse()
+        self.risk_model(profiles)
+        return scoring.score_and_explain(profiles, self.registry, self.store, self.run_time)
+
+    @scratch_scope()
+    def score_everything(self) -> PublishedRun:
+        """``score_vendors``, with the high-risk ones explained."""
         self.score_vendors()
         version = self.registry.production_version(RISK_SCORER)
         model = self.registry.load(RISK_SCORER, version)
         explanations = scoring.explain_high_risk(self._warehouse_profiles(), model, self.store)
         scoring.log_attributions(explanations, self.registry, version)
-        return explanations
-
-    def scored_portfolio(self) -> Portfolio:
-        self.explain_vendors()
-        release = self.store.latest()
-        return model_portfolio(release.read(SUMMARY), release.read(STATS), release.read(FLAGS))
+        return PublishedRun(self.store.latest())
 
     def _warehouse_profiles(self) -> DataFrame:
         return vendor_profiles(self.store.read(STATS), read_table(self.spark, self.data_dir, "vendor_master"))

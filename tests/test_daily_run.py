@@ -1,20 +1,24 @@
 """The daily job: what it publishes, what a failure leaves, and how it resumes."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from remitwatch import cli
 from remitwatch.models.text import TextModel
+from remitwatch.plans.catalog import vendor_pictures
 from remitwatch.plans.daily import DailyRun
+from remitwatch.plans.loading import RejectedFilesError
 from remitwatch.plans.names import DIGEST_LOG, FLAGS, QUARANTINE, SUMMARY
 from remitwatch.plans.warehouse import GateClosedError
-from remitwatch.queries import daily, quality_sql, warehouse_sql
+from remitwatch.queries import anomalies, daily, quality_sql, risk, warehouse_sql
 from remitwatch.schemas import RAW_TABLES, VENDOR_FEATURES
 from tests.ledgers import RUN_TIME, VALID_FILES, payment, vendor, write_tables
-from tests.support import assert_same_rows, records, run_sql, tuples
+from tests.support import assert_same_rows, keyed, records, run_sql, tuples
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +91,103 @@ def test_a_closed_gate_skips_the_later_stages_and_keeps_what_was_published(run,
     assert run.published.latest() == before
 
 
-def test_the_command_line_runs_the_day_from_csv_files(run, tmp_path, capsys):
+def write_csv_files(folder, **added_lines):
     for name, lines in VALID_FILES.items():
-        (tmp_path / f"{name}.csv").write_text("\n".join(lines))
+        (folder / f"{name}.csv").write_text("\n".join([*lines, *added_lines.get(name, ())]))
+
+
+def files_in(folder) -> set[Path]:
+    return set(Path(folder).rglob("*"))
+
+
+def test_the_pages_restate_the_published_run(spark, awkward_dir, result, run):
+    before = files_in(run.output_dir)
+    pages = daily.serve_published_run(spark, "no tables", published_dir=run.published.root, models_dir=run.models_dir)
+    assert pages.schema.simpleString() == (
+        "struct<panel:string,item:string,position:bigint,vendor_name:string,label:string,value:double>"
+    )
+    panels = {}
+    for panel, position, *item in tuples(pages.select("panel", "position", "item", "vendor_name", "label", "value")):
+        panels.setdefault(panel, []).append(tuple(item))
+        assert position == len(panels[panel])
+    assert files_in(run.output_dir) == before
+
+    def figures(items):
+        return [(str(item), None, None, value) for item, value in items]
+
+    def ranked(rows, key, label, score):
+        ordered = sorted(rows, key=lambda row: (row[score] is None, -(row[score] or 0), row[key]))
+        values = (None if row[score] is None else float(row[score]) for row in ordered)
+        return [(row[key], names[row["vendor_id"]], row[label], value) for row, value in zip(ordered, values)]
+
+    names = dict(tuples(run_sql(awkward_dir, "SELECT vendor_id, vendor_name FROM vendor_master")))
+    vendors, flags = records(result), records(run.published.read(FLAGS))
+    counts = Counter([*(row["risk_label"] for row in vendors), *(row["anomaly_type"] for row in flags)])
+    counts.update(vendors=len(vendors), flags=len(flags))
+    scores = [float(row["risk_score"]) for row in vendors if row["risk_label"]]
+    counts["mean_risk_score"] = pytest.approx(sum(scores) / len(scores))
+    headline = "vendors high medium low flags velocity_spike round_number dormant_burst mean_risk_score".split()
+    digests = sorted(records(run.published.read(DIGEST_LOG)), key=lambda row: (row["created_at"], row["id"]))
+    assert panels == {
+        "headline": figures((item, counts[item]) for item in headline),
+        "vendors": ranked(vendors, "vendor_id", "risk_label", "risk_score"),
+        "flags": ranked(flags, "payment_id", "anomaly_type", "anomaly_score"),
+        "flags_per_day": figures(sorted(Counter(filter(None, (row["payment_date"] for row in flags))).items())),
+        "digests": [(str(row["id"]), None, row["narrative"], None) for row in reversed(digests)],
+        "models": figures([("anomaly_detector", 1), ("vendor_risk_scorer", 1)]),
+    }
+
+
+def test_dashboards_and_scoring_use_what_is_there_and_train_nothing(spark, awkward_dir, result, run):
+    before, published = files_in(run.output_dir), run.published.root
+    assert risk.risk_dashboard(spark, "no tables", published_dir=published).count() == result.num_rows
+    flags = anomalies.anomaly_dashboard(spark, "no tables", published_dir=published)
+    assert flags.count() == sum(result["flag_count"].to_pylist())
+    rescored = keyed(risk.score_vendor_risk(spark, awkward_dir, models_dir=run.models_dir), "vendor_id")
+    assert all(rescored[row["vendor_id"]]["scored_at"] == row["scored_at"] for row in records(result))
+    assert files_in(run.output_dir) == before
+
+
+def test_another_session_reads_the_latest_good_run_by_name(spark, awkward_dir, result, run, tmp_path):
+    output = f"{tmp_path}/named"
+    pictures = daily.query_warehouse_by_name(spark, awkward_dir, output, namespace="desk", models_dir=run.models_dir)
+    facts = on_kept_rows(awkward_dir, warehouse_sql.VENDOR_ACTIVITY)
+    assert_same_rows(pictures.select(facts.column_names), facts)
+    graded = ["vendor_id", "risk_label", "flag_count"]
+    assert_same_rows(pictures.select(graded), result.select(graded))
+    flags = records(run.published.read(FLAGS))
+    for key, row in keyed(pictures, "vendor_id").items():
+        assert row["flagged_total"] == sum(flag["amount"] or 0 for flag in flags if flag["vendor_id"] == key)
+
+    def next_day(days, payments):
+        data_dir = write_tables(tmp_path / str(days), vendor_master=[vendor("V1")], payments=payments)
+        return DailyRun(spark, data_dir, output, run.models_dir, RUN_TIME + timedelta(days=days), namespace="desk")
+
+    with pytest.raises(GateClosedError):
+        next_day(1, [payment("Y1", "V1")] * 2).run()
+    assert_same_rows(vendor_pictures(spark.newSession(), "desk"), pictures)
+    next_day(2, [payment("Y1", "V1", amount=7)]).run()
+    assert tuples(vendor_pictures(spark.newSession(), "desk").select("vendor_id", "paid_total")) == [("V1", 7)]
+    assert spark.newSession().table(f"desk.{SUMMARY}").count() == 1
+
+
+def test_csv_files_that_break_a_load_rule_are_refused_and_the_last_release_stays(run, tmp_path):
+    write_csv_files(tmp_path, vendors=["V3,,Freight,A,,,", f"V4,Wordy,{'x' * 300},A,,,"], payments=[",1,Y3,,V1,,I9"])
+    next_day = replace(run, input_dir=str(tmp_path), run_time=RUN_TIME + timedelta(days=2), run_id=None)
+    before = run.published.latest()
+    with pytest.raises(RejectedFilesError, match="required in vendors.csv"):
+        next_day.run()
+    broken = sorted(row["rule"] for row in records(next_day.work.read(QUARANTINE)))
+    assert broken == ["required", "too_long", "unknown_reference"]
+    assert run.published.latest() == before and not before.read(SUMMARY).isEmpty()
+
+
+def test_the_command_line_runs_the_day_from_csv_files(run, tmp_path, capsys):
+    write_csv_files(tmp_path)
     folders = ["--input", str(tmp_path), "--output", f"{tmp_path}/out", "--models", run.models_dir]
-    cli.main(["daily", *folders, "--run-time", RUN_TIME.isoformat()])
+    cli.main(["daily", *folders, "--run-time", RUN_TIME.isoformat(), "--free-bulk-tables"])
 
+    assert not list(tmp_path.glob("out/runs/*/*payments/*/*.parquet"))
     assert capsys.readouterr().out.count("done") == 6
     summary = replace(run, output_dir=f"{tmp_path}/out").published.read(SUMMARY)
     assert tuples(summary.select("vendor_id", "payment_count", "scored_at")) == [("V1", 2, RUN_TIME), ("V2", 0, None)]

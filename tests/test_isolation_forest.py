@@ -73,7 +73,7 @@ def test_planted_outliers_rank_first_and_the_contamination_is_flagged(cloud, mod
     scored = sorted(records(model.transform(cloud)), key=lambda row: -row["raw_score"])
     assert {row["key"] for row in scored[:10]} == set(range(10))
     assert [row["is_outlier"] for row in scored] == [True] * 100 + [False] * 1900
-    assert model.summary == (2000, 100)
+    assert (model.summary.n_samples, model.summary.n_flagged) == (2000, 100)
 
 
 def test_the_model_survives_repartitioning_and_a_saved_pipeline(cloud, estimator, model, tmp_path):

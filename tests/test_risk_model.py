@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -13,23 +14,25 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from remitwatch.functions.attributions import DISPLAY_NAMES
 from remitwatch.models import evaluation
-from remitwatch.models.registry import RISK_SCORER, ModelRegistry
+from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.models.risk_forest import CLASSES, RiskForest, feature_columns
 from remitwatch.models.text import ECHO_MODEL, QUOTING_MODEL, TextModel
-from remitwatch.operators import vendor_reports
 from remitwatch.operators.briefs import model_portfolio
-from remitwatch.operators.chat import answer_questions
-from remitwatch.plans import dashboards, digest, training
+from remitwatch.plans import digest, training
 from remitwatch.plans.names import DIGEST_LOG, FLAGS, STATS, SUMMARY
-from remitwatch.queries import daily, grades_sql, narratives_sql, risk, warehouse, warehouse_sql
+from remitwatch.queries import anomalies, daily, grades_sql, narratives_sql, risk, warehouse, warehouse_sql
 from remitwatch.schemas import VENDOR_FEATURES
 from remitwatch.session import small_table
 from remitwatch.sources.store import TableStore
 from remitwatch.sources.tables import read_ledger, read_table
-from tests.ledgers import AS_OF, RUN_TIME, payment, vendor, write_tables
+from tests.ledgers import AS_OF, RUN_TIME, chat, payment, vendor, write_tables
 from tests.support import assert_in_order, assert_same_rows, keyed, records, run_sql, tuples
 
+# Answers with all the messages that it was sent.
+RECORDER = TextModel("test", "dump-1", json.dumps)
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
@@ -37,17 +40,26 @@ def folder(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def explanations(spark, medium_dir, folder):
-    return risk.explain_high_risk_vendors(spark, medium_dir, folder)
+def digest_log(spark, medium_dir, folder):
+    """Writing the digest first trains both models, and scores and explains the vendors, all in ``folder``."""
+    return daily.write_daily_digest(spark, medium_dir, folder)
 
 
 @pytest.fixture(scope="module")
-def release(spark, folder, explanations):
+def explanations(spark, medium_dir, tmp_path_factory):
+    own_folder = tmp_path_factory.mktemp("risk_only")
+    rows = risk.explain_high_risk_vendors(spark, medium_dir, str(own_folder))
+    assert ANOMALY_DETECTOR not in ModelRegistry(spark, f"{own_folder}/models")
+    return rows
+
+
+@pytest.fixture(scope="module")
+def release(spark, folder, digest_log):
     return TableStore(spark, folder).latest()
 
 
 @pytest.fixture(scope="module")
-def registry(spark, folder, explanations):
+def registry(spark, folder, digest_log):
     return ModelRegistry(spark, f"{folder}/models")
 
 
@@ -62,6 +74,10 @@ def portfolio(release):
     return model_portfolio(release.read(SUMMARY), release.read(STATS), release.read(FLAGS)).stored()
 
 
+def columns_of(rows) -> str:
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
 def brute_force_shapley(nodes, point):
     """The base value and the attributions by their definition, over all subsets of the features."""
     width, trees = len(point), defaultdict(dict)
@@ -109,27 +125,54 @@ def test_the_same_vendors_in_another_order_give_the_same_forest(spark, medium_di
         assert np.array_equal(getattr(again.leaves, name), values)
 
 
-def test_scoring_fills_only_the_paid_vendors_and_learns_the_rules(medium_dir, release, summary):
+def test_scoring_fills_only_the_paid_vendors_and_learns_the_rules(spark, medium_dir, release, registry, summary):
     unscored = run_sql(medium_dir, warehouse_sql.BUILD_WAREHOUSE)
     assert_same_rows(release.read(SUMMARY).select(unscored.column_names[:9]), unscored.select(range(9)))
     assert release.read(SUMMARY).toArrow().schema.types == unscored.schema.types
 
     rules = keyed(run_sql(medium_dir, grades_sql.VENDOR_RULE_GRADES), "vendor_id")
-    worst_flags = dict(tuples(release.read(FLAGS).groupBy("vendor_id").max("anomaly_score")))
+    payments = anomalies.score_payments(spark, medium_dir, models_dir=registry.root)
+    worst = dict(tuples(payments.groupBy("vendor_id").max("anomaly_score")))
     for key, row in summary.items():
         scores = (row["risk_score"], row["risk_label"], row["anomaly_score"], row["scored_at"])
         if key not in rules:
             assert scores == (None,) * 4
             continue
         assert row["scored_at"] == RUN_TIME
-        assert 0 < row["anomaly_score"] == worst_flags.get(key, row["anomaly_score"])
+        assert float(row["anomaly_score"]) == pytest.approx(worst[key], abs=5e-5)
         assert row["risk_score"] >= Decimal("0.3333") if row["risk_label"] == "high" else row["risk_score"] <= 0.5
     agreed = [summary[key]["risk_label"] == rules[key]["risk_label"] for key in summary.keys() & rules.keys()]
     assert statistics.fmean(agreed) > 0.9
 
+    shown = ("vendor_id", "payment_count", "risk_score", "risk_label", "anomaly_score", "scored_at")
+    assert_same_rows(risk.score_vendor_risk(spark, medium_dir), release.read(SUMMARY).select(*shown))
+
 
-def test_the_features_that_the_rules_read_matter_most(registry):
-    ranked = records(registry.load(RISK_SCORER).forest.feature_importances().orderBy("position"))
+def test_the_confusion_matrix_and_the_report_count_the_models_predictions(spark, medium_dir, registry):
+    rules = keyed(run_sql(medium_dir, grades_sql.VENDOR_RULE_GRADES), "vendor_id")
+    predicted = records(registry.load(RISK_SCORER).forest.predict(warehouse.vendor_features(spark, medium_dir)))
+    cells = Counter((rules[row["vendor_id"]]["risk_label"], row["predicted_label"]) for row in predicted)
+    truths, guesses = (Counter(pair[side] for pair in cells.elements()) for side in (0, 1))
+
+    matrix = risk.risk_confusion_matrix(spark, medium_dir)
+    assert columns_of(matrix) == "true_label string, predicted_label string, vendor_count bigint, true_total bigint"
+    assert tuples(matrix) == [(true, guess, cells[true, guess], truths[true]) for true in CLASSES for guess in CLASSES]
+
+    report = risk.risk_classification_report(spark, medium_dir)
+    assert report.columns == ["scope", "support", "predicted_count", "correct_count", "precision", "recall", "f1"]
+    rows = {row[0]: row[1:] for row in tuples(report)}
+    for label in CLASSES:
+        support, guessed, right = truths[label], guesses[label], cells[label, label]
+        measures = (right / guessed, right / support, 2 * right / (support + guessed))
+        assert rows[label] == pytest.approx((support, guessed, right, *measures))
+    assert 0.9 <= rows["macro"][-1] == pytest.approx(statistics.fmean(rows[label][-1] for label in CLASSES))
+
+
+def test_the_features_that_the_rules_read_matter_most(spark, medium_dir, registry):
+    importances = risk.risk_feature_importances(spark, medium_dir)
+    assert columns_of(importances) == "feature string, feature_no int, importance double, position int"
+    assert_same_rows(importances, registry.load(RISK_SCORER).forest.feature_importances())
+    ranked = records(importances.orderBy("position"))
     shares = {row["feature"]: row["importance"] for row in ranked}
     assert all(VENDOR_FEATURES[row["feature_no"] - 1] == row["feature"] for row in ranked)
     assert list(shares.values()) == sorted(shares.values(), reverse=True) and sum(shares.values()) == pytest.approx(1)
@@ -162,17 +205,21 @@ def test_attributions_add_up_and_are_stored_with_the_high_risk_vendors(medium_di
         assert [row["driver_rank"] for row in sorted(own, key=lambda row: -abs(row["attribution"]))] == [*range(1, 9)]
 
 
-def test_chart_rows_and_means_restate_the_attributions(explanations, release, registry):
+def test_chart_rows_and_means_restate_the_attributions(spark, medium_dir, folder, explanations, registry):
     rows = keyed(explanations, "vendor_id", "feature")
-    chart = keyed(vendor_reports.attribution_table(release.read(SUMMARY)), "vendor_id", "feature")
+    bars = risk.attribution_chart(spark, medium_dir, published_dir=folder)
+    assert bars.columns[2:] == ["vendor_name", "display_name", "attribution", "direction", "position"]
+    chart = keyed(bars, "vendor_id", "feature")
     assert chart.keys() == rows.keys()
     for (key, feature), bar in chart.items():
         ascending = sorted(VENDOR_FEATURES, key=lambda name: rows[key, name]["attribution"])
         assert bar["attribution"] == rows[key, feature]["attribution"]
+        assert bar["display_name"] == DISPLAY_NAMES[feature]
         assert bar["position"] == ascending.index(feature) + 1
         assert (bar["direction"] == "Increases Risk") == (bar["attribution"] > 0)
 
-    means = records(vendor_reports.mean_abs_attribution(explanations).orderBy(F.desc("mean_abs_attribution")))
+    means = risk.mean_abs_attribution(spark, medium_dir, models_dir=registry.root)
+    means = records(means.orderBy(F.desc("mean_abs_attribution")))
     logged = registry.run_log(RISK_SCORER).filter("run_type = 'explanation'").first().metrics
     assert [row["position"] for row in means] == [*range(1, 9)]
     for mean in means:
@@ -185,13 +232,18 @@ def test_chart_rows_and_means_restate_the_attributions(explanations, release, re
         assert logged[f"mean_abs_{mean['feature']}"] == mean["mean_abs_attribution"]
 
 
-def test_the_risk_page_and_the_shortlists(spark, release, summary, tmp_path):
-    page = dashboards.publish_risk_page(release.read(SUMMARY), TableStore(spark, str(tmp_path)))
+def test_the_risk_page_and_the_shortlists(spark, medium_dir, folder, summary, tmp_path):
+    returned = risk.risk_dashboard(spark, medium_dir, str(tmp_path), published_dir=folder)
+    assert returned.columns[:9] == [
+        *("vendor_id", "vendor_name", "category", "avg_days_late", "dispute_rate", "payment_count"),
+        *("risk_score", "risk_label", "anomaly_score"),
+    ]
+    page = TableStore(spark, str(tmp_path)).latest()
     labels = Counter(row["risk_label"] for row in summary.values())
     mean = pytest.approx(float(statistics.mean(row["risk_score"] for row in summary.values() if row["risk_label"])))
 
     shown = ("risk_rank", "vendor_id", "vendor_total", "label_total", "mean_risk_score")
-    ranking = page.read("risk_ranking").select(*shown)
+    ranking = returned.select(*shown)
     assert tuples(ranking) == [
         (rank, key, len(summary), labels[summary[key]["risk_label"]], mean) for rank, key in enumerate(summary, start=1)
     ]
@@ -201,20 +253,53 @@ def test_the_risk_page_and_the_shortlists(spark, release, summary, tmp_path):
     of_label = {label: [key for key, row in summary.items() if row["risk_label"] == label] for label in CLASSES}
     assert list(keyed(page.read("high_risk_vendors"), "vendor_id")) == of_label["high"]
     of_label["low"].sort(key=lambda key: (summary[key]["risk_score"], key))
-    listed = vendor_reports.shortlists(release.read(SUMMARY), vendor_reports.BY_MODEL)
+    listed = risk.model_shortlists(spark, medium_dir, published_dir=folder)
     assert tuples(listed.select("risk_label", "position", "vendor_id")) == [
         (label, place, key) for label, keys in of_label.items() for place, key in enumerate(keys[:5], start=1)
     ]
 
 
-def test_the_digest_states_the_days_results_and_is_appended(spark, medium_dir, release, summary, portfolio, tmp_path):
+def test_briefs_and_fact_sheets_state_the_scores(spark, medium_dir, folder, release, summary, explanations):
+    briefs = daily.scored_vendor_briefs(spark, medium_dir, published_dir=folder)
+    assert columns_of(briefs) == (
+        "vendor_id string, payment_count bigint, risk_score decimal(6,4), risk_label string, flag_count bigint, "
+        "dispute_text string, late_text string, score_text string, drivers array<string>, brief string, "
+        "fact_sheet string"
+    )
+    drivers, flags = defaultdict(list), defaultdict(Counter)
+    for key, _, feature, part in tuples(explanations.select("vendor_id", "driver_rank", "feature", "attribution")):
+        drivers[key].append(f"{DISPLAY_NAMES[feature]}={Decimal(str(part)):+z.3f}")
+    for flag in records(release.read(FLAGS)):
+        flags[flag["vendor_id"]][flag["anomaly_type"]] += 1
+
+    rows = keyed(briefs, "vendor_id")
+    assert rows.keys() == summary.keys()
+    for key, row in rows.items():
+        known, label = summary[key], summary[key]["risk_label"]
+        late, disputed = f"{known['avg_days_late']:z.1f}", f"{known['dispute_rate']:.1%}"
+        assert (row["late_text"], row["dispute_text"], row["risk_label"]) == (late, disputed, label)
+        assert (row["drivers"], row["flag_count"]) == (drivers[key], flags[key].total())
+        stated = (known["vendor_name"], label or "ungraded", known["anomaly_score"] or "", late, disputed)
+        assert_in_order(row["fact_sheet"], *stated, known["days_since_last_payment"], *drivers[key])
+        assert all(f"{kind}={count}" in row["fact_sheet"] for kind, count in flags[key].items())
+        if label is None:
+            assert row["brief"] is row["score_text"] is None
+            continue
+        assert row["score_text"] == f"{known['risk_score']:.3f}"
+        assert_in_order(row["brief"], row["score_text"], disputed, row["payment_count"], *drivers[key][:3])
+        assert (f"flagged {row['flag_count']}" in row["brief"]) == (label != "low")
+
+
+def test_the_digest_states_the_days_results_and_is_appended(
+    spark, medium_dir, digest_log, release, summary, portfolio, tmp_path
+):
     prompts = []
     model = TextModel("local", "echo-1", lambda prompt: prompts.append(prompt) or f"\n{prompt} ")
     earlier, store = read_table(spark, medium_dir, DIGEST_LOG), TableStore(spark, str(tmp_path))
     *kept, added = tuples(digest.append_digest(portfolio, model, earlier, store, RUN_TIME).read(DIGEST_LOG))
 
     (prompt,) = prompts
-    assert kept == tuples(earlier)
+    assert kept == tuples(earlier) and tuples(digest_log) == [*kept, added] and digest_log.dtypes == earlier.dtypes
     assert added == (kept[-1][0] + 1, prompt, AS_OF, "echo-1", "local", RUN_TIME)
     labels = Counter(row["risk_label"] or "ungraded" for row in summary.values())
     types = Counter(row["anomaly_type"] for row in records(release.read(FLAGS)))
@@ -223,7 +308,8 @@ def test_the_digest_states_the_days_results_and_is_appended(spark, medium_dir, r
     for row in list(summary.values())[:5]:
         attributions = json.loads(row["shap_values"])
         drivers = sorted(attributions, key=lambda name: -abs(attributions[name]))[:3]
-        stated += [row["vendor_name"], row["risk_score"], f"{row['dispute_rate']:.1%}", row["payment_count"], *drivers]
+        stated += [row["vendor_name"], f"{row['risk_score']:.3f}", f"{row['dispute_rate']:.1%}", row["payment_count"]]
+        stated += map(DISPLAY_NAMES.get, drivers)
     assert_in_order(prompt, *stated)
 
     calm = portfolio._replace(facts=portfolio.facts.filter("risk_label <> 'high'"))
@@ -239,9 +325,8 @@ def test_an_unknown_provider_fails_before_anything_is_written(spark, medium_dir,
     assert not any(tmp_path.iterdir())
 
 
-def test_every_chat_is_answered_from_its_history_and_the_scores(spark, medium_dir, summary, portfolio):
-    turns = read_table(spark, medium_dir, "chat_turns")
-    answers = keyed(answer_questions(turns, portfolio, TextModel("test", "dump-1", json.dumps)), "chat_id")
+def test_every_chat_is_answered_from_its_history_and_the_scores(spark, medium_dir, folder, summary):
+    answers = keyed(daily.answer_chat_questions(spark, medium_dir, model=RECORDER, published_dir=folder), "chat_id")
     histories = defaultdict(list)
     for chat_id, _, role, content in tuples(run_sql(medium_dir, narratives_sql.CONVERSATION_MESSAGES)):
         histories[chat_id].append({"role": role, "content": content})
@@ -249,7 +334,11 @@ def test_every_chat_is_answered_from_its_history_and_the_scores(spark, medium_di
 
     assert answers.keys() == histories.keys()
     for chat_id, row in answers.items():
-        sent, question = json.loads(row["answer"]), (row["question"] or "").lower()
+        question = (row["question"] or "").lower()
+        if not question.strip():
+            assert row["answer"] is row["provider"] is None
+            continue
+        sent = json.loads(row["answer"])
         assert [message["role"] for message in sent[:3]] == ["system", "user", "assistant"]
         assert sent[3:] == histories[chat_id][3:] and sent[-1]["content"] == row["question"]
         assert row["vendor_id"] == next((key for token, key in tokens if len(token) > 3 and token in question), None)
@@ -258,6 +347,28 @@ def test_every_chat_is_answered_from_its_history_and_the_scores(spark, medium_di
         assert_in_order(QUOTING_MODEL.reply(sent), *quoted)
 
 
+def test_the_model_gets_every_turn_of_a_long_chat_and_no_answered_question(spark, folder, summary, tmp_path):
+    # These chats are made up for the test.
+    chats = {size: [(("user", "assistant")[n % 2], f"turn {n}") for n in range(size)] for size in (2, 201, 1001)}
+    data_dir = write_tables(tmp_path, chat_turns=[row for size in chats for row in reversed(chat(size, *chats[size]))])
+    options = {"model": RECORDER, "published_dir": folder, "skip_answered": True, "listed_high_risk": 7}
+    answers = keyed(daily.answer_chat_questions(spark, data_dir, **options), "chat_id")
+
+    assert (answers[2]["already_answered"], answers[2]["answer"]) == (True, None)
+    high = sum(row["risk_label"] == "high" for row in summary.values())
+    for size in (201, 1001):
+        sent = json.loads(answers[size]["answer"])
+        assert [(message["role"], message["content"]) for message in sent[3:]] == chats[size]
+        assert f"(first 7 of {high})" in sent[1]["content"] and not answers[size]["already_answered"]
+
+
+def test_training_on_nothing_leaves_the_production_models_in_place(spark, empty_dir, registry, tmp_path):
+    copied = ModelRegistry(spark, str(shutil.copytree(registry.root, tmp_path / "models")))
+    versions = training.train_on_ledger(read_ledger(spark, empty_dir), copied, AS_OF, evaluate=False)
+    assert versions == {ANOMALY_DETECTOR: 2, RISK_SCORER: 2}
+    assert [copied.production_version(name) for name in versions] == [1, 1]
+
+
 def test_the_classification_report_by_hand(spark):
     pairs = [("high", "high")] * 2 + [("high", "low"), ("high", "medium"), ("low", "low")]
     confusion = evaluation.confusion_matrix(small_table(spark, pairs, "risk_label string, predicted_label string"))
