@@ -23,6 +23,7 @@ from remitwatch.llm.urls import url_key
 from remitwatch.llm.warc import CAPTURE_COLUMNS
 from remitwatch.operators.ordering import number_rows
 from remitwatch.session import shuffle_partitions
+from remitwatch.sources.files import absolute
 from remitwatch.sources.scratch import materialize
 
 BLOCK_LINES = 1000
@@ -40,11 +41,12 @@ def build_capture_index(captures: DataFrame, folder: str, block_lines: int = BLO
     Every capture gets a line, repeated ones and those without a URL too. The captures of one URL may fill many blocks
     in many tasks. No captures give an empty directory.
     """
+    index = absolute(captures.sparkSession, f"{folder}/index")
 
     def write_blocks(lines: Iterator[dict]) -> Iterator[dict]:
         blocks = batched(lines, block_lines)
         for first in blocks:
-            writer, entries = MemberWriter(f"{folder}/index", ".cdxj.gz"), []
+            writer, entries = MemberWriter(index, ".cdxj.gz"), []
             for block in chain([first], islice(blocks, FILE_BLOCKS - 1)):
                 offset, length = writer.append("".join(f"{line['key']} {line['rest']}\n" for line in block).encode())
                 keys = {"first_key": block[0]["key"], "last_key": block[-1]["key"]}
@@ -65,6 +67,7 @@ def find_captures(wanted: DataFrame, folder: str, by_prefix: bool = False, url_c
     are looked up once, an unknown one finds nothing, and null finds the pages without a URL.
     """
     spark = wanted.sparkSession
+    index = absolute(spark, f"{folder}/index")
     directory = spark.read.schema(f"{BLOCK_COLUMNS}, block long").parquet(f"{folder}/directory")
     section_blocks = directory.count() // MAX_SECTIONS + 1
     directory = directory.withColumn("section", F.floor((F.col("block") - 1) / section_blocks).cast("int"))
@@ -76,7 +79,7 @@ def find_captures(wanted: DataFrame, folder: str, by_prefix: bool = False, url_c
 
     together = directory.unionByName(probes, allowMissingColumns=True).repartition(shuffle_partitions(spark), "section")
     in_order = together.sortWithinPartitions("section", F.asc_nulls_last("block"), "first_key")
-    return map_rows(in_order, lambda rows: _search_sections(rows, folder), f"url_key string, {CAPTURE_COLUMNS}")
+    return map_rows(in_order, lambda rows: _search_sections(rows, index), f"url_key string, {CAPTURE_COLUMNS}")
 
 
 def _overlapped_sections(bounds: list[tuple[int, str, str]]) -> Column:
@@ -85,9 +88,9 @@ def _overlapped_sections(bounds: list[tuple[int, str, str]]) -> Column:
     return F.when(first < stop, F.sequence(first, stop - 1))
 
 
-def _search_sections(rows: Iterator[dict], folder: str) -> Iterator[dict]:
+def _search_sections(rows: Iterator[dict], index: str) -> Iterator[dict]:
     """Each section's directory entries come first and then its probes in order, so one block is held at a time."""
-    with MemberReader(f"{folder}/index") as reader:
+    with MemberReader(index) as reader:
         for _, section in groupby(rows, itemgetter("section")):
             entries, held, lines = [], None, []
             for row in section:

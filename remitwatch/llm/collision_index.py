@@ -72,7 +72,8 @@ class CollisionIndex:
         return [(self._ids[rows], scores) for rows, scores in best]
 
     def _pages_of(self, along: np.ndarray) -> np.ndarray:
-        return np.array([starts.searchsorted(line, "right") for starts, line in zip(self._page_starts, along)], np.uint8)
+        pages = [starts.searchsorted(line, "right") for starts, line in zip(self._page_starts, along, strict=True)]
+        return np.array(pages, np.uint8)
 
     def _count_collisions(self, centres: np.ndarray, radii: np.ndarray) -> Iterator[np.ndarray]:
         """For each query in turn, in how many of its windows each vector lies."""
@@ -100,7 +101,7 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
 
 
 def _nth_largest(collisions: np.ndarray, n: int) -> int:
-    """At least 1. Counts grow at most in step with the radius, so this tells how far it can grow without overshooting."""
+    """At least 1. Counts grow at most in step with the radius, so this tells how far that can safely grow."""
     at_least = np.bincount(collisions)[::-1].cumsum()[::-1]
     return max(np.count_nonzero(at_least >= n) - 1, 1)
 

@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
@@ -42,7 +42,7 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_variant
     all tied to one of them, so that no group is expanded into its pairs.
     """
     radius = (max_distance + 1) // 2
-    folded = fingerprints.select("fingerprint", F.col("fingerprint").alias("variant"))
+    folded = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("flips"))
     collisions = []
     for fixed_bits in range(0, BITS, KEY_STEP):
         open_bits = max(BITS - fixed_bits - KEY_STEP, 0)
@@ -52,12 +52,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_variant
             collisions.append(_collide(folded, open_bits, max_distance))
             break
         collisions.append(_collide(lookup(folded, crowded, ["bucket"], "left_anti"), open_bits, max_distance))
-        folded = materialize(lookup(folded, crowded, ["bucket"], "left_semi"))
-    return union_all(collisions).distinct().filter(bit_distance("larger", "smaller") <= max_distance)
-
-
-def bit_distance(first: str, second: str) -> Column:
-    return F.bit_count(F.col(first).bitwiseXOR(F.col(second)))
+        folded = materialize(lookup(folded, crowded, ["bucket"], "left_semi").drop("bucket"))
+    distance = F.bit_count(F.col("larger").bitwiseXOR(F.col("smaller")))
+    return union_all(collisions).distinct().filter(distance <= max_distance)
 
 
 def flip_masks(bits: range, flips: int) -> np.ndarray:
@@ -69,14 +66,15 @@ def flip_masks(bits: range, flips: int) -> np.ndarray:
 def _unfold_bits(folded: DataFrame, bits: range, radius: int) -> DataFrame:
     """Emit every variant in ``bits`` that a row's unspent flips allow, and key it on all bits decided so far."""
     masks = constant([flip_masks(bits, radius - spent).tolist() for spent in range(radius + 1)], "array<array<bigint>>")
-    flipped = folded.withColumn("mask", F.explode(masks[bit_distance("fingerprint", "variant")]))
-    variant = F.col("variant").bitwiseXOR(F.col("mask"))
-    return flipped.select("fingerprint", variant.alias("variant"), F.shiftright(variant, bits.start).alias("bucket"))
+    flipped = folded.withColumn("mask", F.explode(masks[F.bit_count("flips")]))
+    flips = F.col("flips").bitwiseOR(F.col("mask"))
+    bucket = F.shiftright(F.col("fingerprint").bitwiseXOR(flips), bits.start)
+    return flipped.select("fingerprint", flips.alias("flips"), bucket.alias("bucket"))
 
 
 def _crowded_buckets(folded: DataFrame, open_bits: int, radius: int, limit: int) -> DataFrame:
     sizes = [sum(comb(open_bits, flips) for flips in range(radius - spent + 1)) for spent in range(radius + 1)]
-    variants = constant(sizes, "array<bigint>")[bit_distance("fingerprint", "variant")]
+    variants = constant(sizes, "array<bigint>")[F.bit_count("flips")]
     return folded.groupBy("bucket").agg(F.sum(variants).alias("load")).filter(F.col("load") > limit).select("bucket")
 
 

@@ -8,11 +8,11 @@ in use nor shift its offsets.
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import uuid
 import zlib
 from typing import Self
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem, LocalFileSystem
 
@@ -21,11 +21,10 @@ COMPRESSION_LEVEL = 4
 
 
 def _resolve(location: str) -> tuple[FileSystem, str]:
-    """A location as Spark would take it, in Arrow's terms."""
-    path = re.sub("^file:(//)?", "", location)
-    if "://" not in path:
-        return LocalFileSystem(), os.path.abspath(path)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    """An absolute Hadoop location in Arrow's terms. Unlike a URI, it has no percent-encoding."""
+    if location.startswith("file:"):
+        return LocalFileSystem(), re.sub("^file:(//)?", "", location)
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", location), safe=":/@"))
 
 
 class MemberWriter:

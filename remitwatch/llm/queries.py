@@ -57,7 +57,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_file: str = BYTE_
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them so that the rest show the accuracy."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
     references = language_id.learn_references(read_corpus_table(spark, data_dir, "documents").filter(~held_out))
     predicted = language_id.identify_languages(_texts(spark, data_dir), references)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

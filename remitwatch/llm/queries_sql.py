@@ -4,8 +4,8 @@ _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
 ARCHIVED_PAGES = """
 WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages), owned AS (
-    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS owner
-    FROM payloads
+    SELECT *, CASE WHEN strlen(payload) >= 1000 THEN nullif(max(page_id) OVER equals, page_id) END AS owner
+    FROM payloads WINDOW equals AS (PARTITION BY payload)
 )
 SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
        CASE WHEN owner IS NULL THEN 'response' ELSE 'revisit' END AS record_type, owner AS refers_to

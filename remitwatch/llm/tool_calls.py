@@ -60,7 +60,7 @@ def link_tool_calls(
 
 
 def topological_depths(edges: DataFrame) -> DataFrame:
-    """For each ``call`` with an edge to a ``prerequisite``: the ``depth`` of its longest chain, null if that has no end.
+    """For each ``call`` with an edge to a ``prerequisite``: the ``depth`` of its longest chain, null if endless.
 
     This is Kahn's algorithm on all graphs at once. Each round drops the edges whose prerequisite waits for nothing
     any more, so a call's depth is the number of rounds in which it still has an edge.

@@ -27,12 +27,13 @@ def url_key(url: Column) -> Column:
 
     def assemble(plain: Column) -> Column:
         host, port, path, query = (F.regexp_extract(plain, URL_PARTS, group) for group in range(1, 5))
+        sorted_query = F.array_join(F.sort_array(F.split(query, "&")), "&")
         return F.concat(
             F.array_join(F.reverse(F.split(F.regexp_replace(host, r"^www\d*\.|\.$", ""), r"\.")), ","),
             F.regexp_replace(port, "^:(80|443)?$", ""),
             F.lit(")/"),
             F.regexp_replace(path, "^/|/$", ""),
-            F.when(query != "", F.concat(F.lit("?"), F.array_join(F.sort_array(F.split(query, "&")), "&"))).otherwise(""),
+            F.when(query != "", F.concat(F.lit("?"), sorted_query)).otherwise(""),
         )
 
     return let(F.lower(header_safe(F.coalesce(url, F.lit("")))), assemble)

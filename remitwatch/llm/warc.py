@@ -18,6 +18,7 @@ from remitwatch.llm.member_files import MemberReader, MemberWriter
 from remitwatch.llm.urls import header_safe
 from remitwatch.operators.joins import balanced_lookup, find_hot_keys, salted_lookup
 from remitwatch.session import shuffle_partitions
+from remitwatch.sources.files import absolute
 from remitwatch.sources.scratch import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -70,8 +71,8 @@ def write_warc(
     original, payload = F.when(is_revisit, F.col("original")), F.when(is_revisit, b"").otherwise(F.col("payload"))
     records = salted_lookup(rows, repeated, hot, "page").withColumns({"original": original, "payload": payload})
 
-    moment = captured_at.astimezone(UTC)
-    captures = map_rows(records, lambda own: _write_files(own, f"{folder}/warc", moment, file_bytes), CAPTURE_COLUMNS)
+    archives, moment = absolute(spark, f"{folder}/warc"), captured_at.astimezone(UTC)
+    captures = map_rows(records, lambda own: _write_files(own, archives, moment, file_bytes), CAPTURE_COLUMNS)
     captures.write.parquet(f"{folder}/captures")
     return spark.read.schema(CAPTURE_COLUMNS).parquet(f"{folder}/captures")
 
@@ -157,9 +158,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     ``payload_bytes`` and ``payload_digest`` describe the full payload. That of a revisit is null until
     ``resolve_revisits`` fills it in, and ``refers_to`` is the id of its response.
     """
+    archives = absolute(captures.sparkSession, f"{folder}/warc")
 
     def fetch(places: Iterator[dict]) -> Iterator[dict]:
-        with MemberReader(f"{folder}/warc") as reader:
+        with MemberReader(archives) as reader:
             for place in places:
                 yield parse_record(reader.read(place["file"], place["offset"], place["length"]))
 

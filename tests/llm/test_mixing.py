@@ -59,7 +59,8 @@ def test_copies_follow_the_rate_and_a_hot_source_is_spread(spark):
     emitted = Counter(row[1:3] for row in mixed)
     assert emitted == pytest.approx({(None, 1): 10_000, (None, 2): 10_000, (None, 3): 7000, ("thin", 1): 3000}, abs=200)
     assert max(Counter(row[3] for row in mixed).values()) < len(mixed) / 3
-    again, reseeded = (mix_sources(rows.repartition(3), rates, seed).select("doc_id", "source", "copy") for seed in (42, 1))
+    shuffled = rows.repartition(3)
+    again, reseeded = (mix_sources(shuffled, rates, seed).select("doc_id", "source", "copy") for seed in (42, 1))
     assert tuples(again) == [row[:3] for row in mixed] != tuples(reseeded)
 
 

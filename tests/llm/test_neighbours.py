@@ -60,7 +60,7 @@ def test_only_a_small_part_of_a_shard_is_verified():
 
 def test_odd_rows_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
-    usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (4, [2.0, 5.0]), (3, [2.0, -1.0]), (2, [-3.0, 0.0]), (5, [7.0, 7.0, 7.0])]
+    usable = [*[(1, [1.0, 0.0])] * 2, (4, [2.0, 5.0]), (3, [2.0, -1.0]), (2, [-3.0, 0.0]), (5, [7.0, 7.0, 7.0])]
     rows = with_clashing_columns(embeddings(spark, [*usable, (None, [9.0, 9.0]), *enumerate(unusable, 10)]))
     found = nearest_neighbours(rows, rows.filter("vec_id NOT IN (2, 3, 4)"), 20)
     assert tuples(found) == [(1, 1, 3, 2.0), (1, 2, 4, 2.0), (1, 3, 2, -3.0)]

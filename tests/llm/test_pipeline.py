@@ -29,7 +29,8 @@ COPIES = [(300, CLEAN[0][1], "north", "web"), (301, " ".join(split_words(CLEAN[4
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    with_clashing_columns(documents(spark, CLEAN + POOR + FOREIGN + COPIES)).write.parquet(f"{folder}/documents.parquet")
+    corpus = documents(spark, CLEAN + POOR + FOREIGN + COPIES)
+    with_clashing_columns(corpus).write.parquet(f"{folder}/documents.parquet")
     return str(folder)
 
 
@@ -46,7 +47,8 @@ def ids(rows) -> Counter:
 
 
 def test_each_filter_drops_its_own_cases_and_no_clean_document(outputs):
-    assert [ids(tuples(rows)) for rows in outputs[:3]] == [ids(CLEAN + FOREIGN + COPIES), ids(CLEAN + COPIES), ids(CLEAN)]
+    expected = (CLEAN + FOREIGN + COPIES, CLEAN + COPIES, CLEAN)
+    assert [ids(tuples(rows)) for rows in outputs[:3]] == list(map(ids, expected))
 
 
 def test_the_mix_repeats_the_small_source_and_thins_the_large_one(outputs):

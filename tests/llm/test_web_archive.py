@@ -46,7 +46,8 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def captures(spark, folder):
-    written = warc.write_warc(with_clashing_columns(small_table(spark, PAGES, PAGE_COLUMNS)), folder, NOON, file_bytes=4000)
+    pages = with_clashing_columns(small_table(spark, PAGES, PAGE_COLUMNS))
+    written = warc.write_warc(pages, folder, NOON, file_bytes=4000)
     build_capture_index(written, folder, block_lines=4)
     return written
 
@@ -117,7 +118,7 @@ def test_lookups_find_what_a_scan_finds(spark, folder, captures, monkeypatch, se
     monkeypatch.setattr(capture_index, "MAX_SECTIONS", sections)
     assert_same_rows(find_captures(captures, folder).drop("url_key"), captures)
 
-    wanted = urls(spark, "https://HOT.example.net", "hot.example.net/#x", "http://example.com/absent", "http://zz", None)
+    wanted = urls(spark, "https://HOT.example.net", "hot.example.net/#x", "example.com/absent", "http://zz", None)
     assert [key for (key,) in tuples(find_captures(wanted, folder).select("page_id"))] == [3, 4, *range(100, 160)]
     of_host = find_captures(urls(spark, "site3.example.net"), folder, by_prefix=True)
     assert [key for (key,) in tuples(of_host.select("page_id"))] == [n for n in range(200, 320) if n % 7 == 3]
