@@ -20,7 +20,7 @@ from remitwatch.sources.scratch import Relay, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike the prose of any language. Repeated rows share a verdict."""
+    """Drop texts that are null, short, repetitive or unlike the prose of any language. Copies share a verdict."""
     return quality.keep_good_quality(docs, quality.learn_references(docs))
 
 
