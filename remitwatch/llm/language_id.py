@@ -16,11 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
+from remitwatch.functions.randomness import with_chance
 from remitwatch.llm.batches import PerWorker, borders_of, concatenated, map_texts, run_sums
 from remitwatch.llm.columns import filter_by, with_fields
 from remitwatch.llm.languages import collect_languages
 from remitwatch.llm.suffix_automaton import PADDING, SuffixAutomaton
-from remitwatch.operators.ordering import top_per_group
+from remitwatch.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
@@ -38,6 +39,7 @@ BLANK = ord(" ")
 LETTER_OR_BLANK = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else BLANK for byte in range(256)], np.uint8)
 
 
+@scratch_scope()
 def learn_references(
     labelled: DataFrame,
     sample_documents: int = SAMPLE_DOCUMENTS,
@@ -47,26 +49,31 @@ def learn_references(
 ) -> dict[str, str]:
     """A reference text for each language, from a bounded sample that depends on the texts' hashes alone.
 
-    Of each language, ``sample_documents`` distinct texts are cut into passages, and ``reference_passages`` distinct
-    ones of those are kept. Copies therefore count once, and boilerplate that several languages share comes last.
-    Rows without a language or without a letter teach nothing, and an empty table gives no references.
+    Of each language, about ``sample_documents`` distinct texts are cut into passages, and at most
+    ``reference_passages`` distinct ones of those are kept. Copies therefore count once, and boilerplate that several
+    languages share comes last. Rows without a language or a letter teach nothing; an empty table gives no references.
     """
-    rows = labelled.select(F.col(language_column).alias("lang"), F.make_valid_utf8(text_column).alias("text"))
+    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     rows = rows.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("lot", F.xxhash64("text"))
-    drawn = top_per_group(rows.select("lang", "lot").distinct(), ["lang"], ["lot"], sample_documents)
-    last_lots = dict(collect_languages(drawn.groupBy("lang").agg(F.max("lot"))))
+    sample = rows.filter(_among_about(sample_documents, rows.select("lang", "lot").distinct()))
 
-    sample = rows.filter(F.col("lot") <= constant(last_lots, "map<string,bigint>")[F.col("lang")])
     cut = F.regexp_extract_all("text", F.lit(rf"\p{{L}}.{{0,{PASSAGE_CHARACTERS - 1}}}"), 0)
-    passages = (
+    passages = materialize(
         sample.select("lang", F.explode(cut).alias("passage"))
         .groupBy("passage")
         .agg(F.collect_set("lang").alias("languages"))
         .select("passage", F.size("languages").alias("sharers"), F.explode("languages").alias("lang"))
+        .withColumn("lot", F.xxhash64("lang", "passage"))
     )
-    chosen = top_per_group(passages, ["lang"], ["sharers", F.xxhash64("passage"), "passage"], reference_passages)
-    reference = F.array_join(F.sort_array(F.collect_list("passage")), " ")
-    return dict(sorted(chosen.groupBy("lang").agg(reference).collect()))
+    preferred = F.sort_array(F.collect_list(F.struct("sharers", "lot", "passage")))["passage"]
+    shortlisted = passages.filter(_among_about(2 * reference_passages, passages)).groupBy("lang")
+    return dict(sorted(shortlisted.agg(F.array_join(F.slice(preferred, 1, reference_passages), " ")).collect()))
+
+
+def _among_about(count: int, distinct: DataFrame) -> Column:
+    """A test of ``lot`` that about ``count`` of each language's distinct rows pass, with no ranking by language."""
+    chances = {language: count / size for language, size in collect_languages(distinct.groupBy("lang").count())}
+    return with_chance(constant(chances, "map<string,double>")[F.col("lang")], F.col("lot"))
 
 
 def identify_languages(documents: DataFrame, references: Mapping[str, str], text_column: str = "text") -> DataFrame:
