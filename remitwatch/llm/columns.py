@@ -54,16 +54,20 @@ def unpack(packed: DataFrame, *added: str) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in own), *added)
 
 
-def with_fields(rows: DataFrame, result: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns.
+def settled(rows: DataFrame, result: Column) -> DataFrame:
+    """Packed rows with the fields of a costly struct as their only working columns.
 
     They come out of a generator, which keeps the optimizer from copying the expression into every later use.
     """
-    packed = pack(rows, result=result).select("row", F.inline(F.array("result")))
+    return rows.select("row", result.alias("result")).select("row", F.inline(F.array("result")))
+
+
+def with_fields(rows: DataFrame, result: Column) -> DataFrame:
+    """Add the fields of a costly struct as columns."""
+    packed = settled(pack(rows, result=result), F.col("result"))
     return unpack(packed, *packed.columns[1:])
 
 
 def filter_by(rows: DataFrame, verdict: Column) -> DataFrame:
     """Filter by a costly condition that is evaluated once per row, and only on rows that cheaper filters leave."""
-    packed = pack(rows, verdict=verdict).select("row", F.explode(F.array("verdict")).alias("keep"))
-    return unpack(packed.filter("keep"))
+    return unpack(settled(pack(rows, keep=verdict), F.struct("keep")).filter("keep"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ WINDOW_WORDS = 5
 
 # Blanks and lower-case or caseless letters are most of any prose. They are taken out first, and the other classes are
 # counted in the little that is left: capitals, digits, other white space, and punctuation that is no symbol.
-PLAIN_CHARACTERS = r"[ a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]"
+PLAIN_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]"
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]", r"\p{N}", r"[\s\p{Z}]", rf"[\p{{P}}&&[^{SYMBOLS}]]")
 CHARACTER_CLASSES = len(MARKED_CLASSES) + 3
 
@@ -28,7 +29,8 @@ def count_characters(text: Column, character_class: str) -> Column:
 
 
 def marked_characters(text: Column) -> Column:
-    return F.regexp_replace(text, f"{PLAIN_CHARACTERS}+", "")
+    # Java looks characters that are spelt out up in a table, several times as fast as it tests ranges and categories.
+    return F.regexp_replace(F.regexp_replace(text, f"[ {ascii_lowercase}]+", ""), f"{PLAIN_LETTERS}+", "")
 
 
 def character_shares(text: Column, marked: Column) -> Column:
@@ -50,19 +52,19 @@ def duplicate_lines(text: Column) -> Column:
     return let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window found more than once. Windows are compared by a 64-bit hash."""
-    hashes = F.transform(
+def window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each run of ``WINDOW_WORDS`` words."""
+    return F.transform(
         F.slice(words, WINDOW_WORDS, F.size(words)),
         lambda last, start: F.xxhash64(words[start], *(words[start + n] for n in range(1, WINDOW_WORDS - 1)), last),
     )
 
-    def covered(windows: Column) -> Column:
-        in_order = F.sort_array(F.transform(windows, lambda key, n: F.struct(key.alias("key"), n.alias("start"))))
-        any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_repeats, let(let(in_order, _starts_of_repeats), _words_under_windows)).otherwise(0)
 
-    return let(hashes, covered)
+def repeated_words(windows: Column) -> Column:
+    """The number of words that lie in a window whose hash is found more than once."""
+    in_order = F.sort_array(F.transform(windows, lambda key, n: F.struct(key.alias("key"), n.alias("start"))))
+    any_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(any_repeats, let(let(in_order, _starts_of_repeats), _words_under_windows)).otherwise(0)
 
 
 def _starts_of_repeats(in_order: Column) -> Column:
