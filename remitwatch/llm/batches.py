@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Text that is worked on at once. Working arrays are a small multiple of this, or of one longer text.
+# Text that is worked on at once. Working arrays are in proportion to this, or to one longer text.
 SLICE_BYTES = 1 << 20
 UNPACKED_ROWS = 256
 
