@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import money_sum, or_zero
 from remitwatch.operators.feed import vendor_totals
-from remitwatch.operators.joins import lookup
+from remitwatch.operators.joins import HotKeys, find_hot_keys, lookup, salted_lookup
 from remitwatch.sources.scratch import iterate
 
 LINKING_COLUMNS = ("vendor_name", "contact_email")
@@ -37,20 +37,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step adds edges, and each pass about halves a chain.
     """
-    return iterate(edges, lambda current: _small_star(_large_star(current)), until=_are_stars)
+    return iterate(edges, _contract, until=_are_stars)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame) -> DataFrame:
+    """A large component's root comes to hold most of its edges, so both joins are salted."""
+    hot_smaller, hot_larger = find_hot_keys(edges, ["smaller"], ["larger"])
+    return _small_star(_large_star(edges, hot_smaller), hot_larger)
+
+
+def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     smallest = edges.groupBy("larger").agg(F.min("smaller")).toDF("smaller", "smallest")
-    return lookup(edges, smallest, ["smaller"]).select("larger", F.coalesce("smallest", "smaller").alias("smaller"))
+    handed_on = F.coalesce("smallest", "smaller").alias("smaller")
+    return salted_lookup(edges, smallest, hot, "larger").select("larger", handed_on)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("larger").agg(F.min("smaller").alias("smallest"))
     other_end = F.when(F.col("smaller") == F.col("smallest"), F.col("larger")).otherwise(F.col("smaller"))
-    return lookup(edges, smallest, ["larger"]).select(other_end, "smallest").toDF("larger", "smaller").distinct()
+    tied = salted_lookup(edges, smallest, hot, "smaller").select(other_end, "smallest")
+    return tied.toDF("larger", "smaller").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
