@@ -82,6 +82,7 @@ def identify_languages(documents: DataFrame, references: Mapping[str, str], text
     The score is that language's probability against the others and against random bytes, so it is near 0 for a
     text that no reference explains. Ties go to the first language by name. A null text, one without a letter, and
     any text if there are no references, get "und" and 0. Repeated rows stay, and an empty table stays empty.
+    A text of any length is parsed to its end. Other columns pass through, whatever their names.
     """
     return with_fields(documents, _prediction(documents, references, text_column))
 

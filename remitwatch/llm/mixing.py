@@ -89,6 +89,7 @@ def mix_sources(
 
     The draw is a hash of the seed and the id, so reruns and retried tasks agree, and rows that repeat an id are treated
     alike. A row without an id draws by its contents. Null is a source like any other; no rows give no rows.
+    Empty and very long texts are copied like any other, and other columns pass through whatever their names.
     """
     contents = F.when(F.col(id_column).isNull(), F.struct("*").cast("string"))
     rows = pack(documents, source=F.col(source_column), lot=lot(seed, "mix", id_column, contents))

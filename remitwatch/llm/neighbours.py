@@ -47,6 +47,7 @@ def nearest_neighbours(
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a component that is null or not
     finite. A repeated id counts once, with its smallest vector. If either table is empty, so is the result.
+    Other columns are ignored, whatever their names.
     """
     if count < 1:
         raise ValueError("It takes at least one neighbour")

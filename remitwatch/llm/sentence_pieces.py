@@ -43,7 +43,9 @@ def encode_pieces(
     an unbiased importance weight. ``round_trip`` tells whether decoding the ids gave back the text.
 
     The draws depend on the seed, the key and the text alone: repeated rows get the same, and null is a key like any
-    other. A null or empty text has one segmentation, without pieces. An empty table gives no rows.
+    other. A null or empty text has one segmentation, without pieces. A text of any length is encoded whole; only in an
+    unbroken run of over 256 bytes is a token border fixed that often. Other columns are ignored, whatever their
+    names, and an empty table gives no rows.
     """
     if samples < 1:
         raise ValueError("It takes at least one sample")

@@ -15,7 +15,7 @@ from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
@@ -48,6 +48,7 @@ def assign_shards(
     one apart. One more shard or a few more rows move only a small part of the rows, and the fewer the more slack
     there is. Null is a key like any other. Rows that share a key are ordered by their contents and overflow like any
     others, so a hot key breaks neither the balance nor a task. Repeated rows get a slot each; no rows give no rows.
+    A row counts as one however long or empty its text is, and its other columns pass through whatever their names.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("It takes at least one shard and one virtual node, and no negative slack")

@@ -16,7 +16,7 @@ from remitwatch.llm.hamming_balls import BITS, link_fingerprints
 from remitwatch.operators.joins import balanced_lookup
 from remitwatch.operators.linking import connected_components
 from remitwatch.operators.ordering import first_per_group
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import Relay, materialize, scratch_scope
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -61,7 +61,7 @@ def near_duplicate_groups(
 
     Fingerprints at most ``max_distance`` bits apart are linked, and ``component_id`` is the smallest id that links
     lead to. Null and empty texts are copies of each other. A null id names a group only if it has no other id.
-    An empty table gives no rows.
+    Every shingle of even the longest text counts. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _store_fingerprints(documents, shingle_words, id_column, text_column)
     grouped = balanced_lookup(prints, _group_leaders(prints, max_distance), ["fingerprint"], "identity")
@@ -79,7 +79,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one whole row of each group of ``near_duplicate_groups``: that with the smallest id, null last.
 
-    Among rows of a group that share that id, the choice depends on their contents alone.
+    Among rows of a group that share that id, the choice depends on their contents alone. Other columns pass through,
+    whatever their names.
     """
     prints = _store_fingerprints(documents, shingle_words, id_column, text_column)
     leaders = _group_leaders(prints, max_distance).select(F.col("leader").alias("identity")).distinct()
@@ -101,9 +102,11 @@ def _store_fingerprints(documents: DataFrame, shingle_words: int, id_column: str
 
 def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the first identity in its group. Exact copies are folded before any search."""
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("identity").alias("first")))
-    roots = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    members = materialize(rooted)
+    kept = Relay(prints.sparkSession)
+    with scratch_scope():
+        distinct = materialize(prints.groupBy("fingerprint").agg(F.min("identity").alias("first")))
+        roots = connected_components(link_fingerprints(distinct, max_distance)).toDF("fingerprint", "root")
+        rooted = distinct.join(roots, "fingerprint", "left")
+        members = kept.store(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = members.groupBy("root").agg(F.min("first").alias("leader"))
     return balanced_lookup(members, leaders, ["root"], "fingerprint").select("fingerprint", "leader")

@@ -38,7 +38,7 @@ def with_token_counts(
     ``tokenizer_file`` is a ``tokenizers`` JSON file or a SentencePiece model. The lookup pays off for byte-level
     vocabularies; others have their texts encoded whole. Null counts as empty, repeated rows are counted each, and an
     empty table stays empty. About ``sample_documents`` rows tell which pre-tokens are frequent, which bears on speed
-    alone: every count is exact whatever the table holds.
+    alone: every count is exact, for a text of any length. Other columns pass through, whatever their names.
     """
     vocabulary = read_tokenizer_file(tokenizer_file)
     text = F.make_valid_utf8(F.col(text_column))

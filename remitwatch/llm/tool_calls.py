@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.llm.json_schema import schema_violations
 from remitwatch.operators.joins import balanced_lookup, find_hot_keys, salted_lookup, union_all
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import Relay, materialize, scratch_scope
 
 
 def link_tool_calls(
@@ -30,8 +30,10 @@ def link_tool_calls(
     results = _distinct_rows(results, "content")
     issued = calls.dropna(subset="call").groupBy("call").agg(F.min("turn").alias("issued"), F.count("*").alias("uses"))
     answered = results.dropna(subset="call").groupBy("call").agg(F.count("*").alias("answers"))
-    index = materialize(issued.join(answered, "call", "left"))
-    links = materialize(_with_dependencies(index, calls)).hint("shuffle_hash")
+    kept = Relay(calls.sparkSession)
+    with scratch_scope():
+        index = materialize(issued.join(answered, "call", "left"))
+        links = kept.store(_with_dependencies(index, calls)).hint("shuffle_hash")
 
     uses, answers = F.col("uses"), F.col("answers")
     call_problems = _problems(
@@ -63,7 +65,8 @@ def topological_depths(edges: DataFrame) -> DataFrame:
     """For each ``call`` with an edge to a ``prerequisite``: the ``depth`` of its longest chain, null if endless.
 
     This is Kahn's algorithm on all graphs at once. Each round drops the edges whose prerequisite waits for nothing
-    any more, so a call's depth is the number of rounds in which it still has an edge.
+    any more, so a call's depth is the number of rounds in which it still has an edge, and there are as many rounds as
+    the longest chain has calls.
     """
     edges = materialize(edges)
     (hot,) = find_hot_keys(edges, ["prerequisite"])

@@ -55,6 +55,7 @@ def write_warc(
 
     Null HTML is an empty payload. A null id or URL is read back as null, and a null id sorts below all others. White
     space in a URL is percent-encoded. A repeated row gives the same record again, and no rows give no files.
+    No payload is cut short, even if it outgrows ``file_bytes``. Other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
