@@ -37,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). Neither step adds edges, and each pass about halves a chain.
     """
-    return iterate(edges, _contract, until=_are_stars)
+    return iterate(edges, _star_steps, until=_are_stars)
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_steps(edges: DataFrame) -> DataFrame:
     """A large component's root comes to hold most of its edges, so both joins are salted."""
     hot_smaller, hot_larger = find_hot_keys(edges, ["smaller"], ["larger"])
     return _small_star(_large_star(edges, hot_smaller), hot_larger)

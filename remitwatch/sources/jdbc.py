@@ -22,15 +22,21 @@ BATCH_SIZE = 10_000
 _RENAMES = {"jdbc:postgresql:": "ALTER TABLE {} RENAME TO {}", "jdbc:derby:": "RENAME TABLE {} TO {}"}
 # The databases that can roll a TRUNCATE back. Others get a DELETE, which is slower.
 _TRUNCATES_SAFELY = ("jdbc:postgresql:", "jdbc:sqlserver:", "jdbc:derby:")
+# What JDBC tells about a column's definition.
+_COLUMN_TRAITS = ("COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "DECIMAL_DIGITS", "NULLABLE", "COLUMN_DEF")
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address that every executor can reach, and how many connections it may be asked for."""
+    """A JDBC address that every executor can reach, and how many connections it may be asked for.
+
+    Turn ``swap_by_rename`` off if loaded tables have triggers or check constraints, which JDBC cannot see.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    swap_by_rename: bool = True
 
     def reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.format("jdbc").options(url=self.url, fetchsize=BATCH_SIZE, **self.properties)
@@ -79,7 +85,7 @@ def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
 
     Executors fill a staging table side by side, with text in the database's type for any length. One transaction then
     puts it in place, so a failed load leaves the earlier rows. That is a mere rename where the database allows it and
-    the old table has nothing of its own to lose; otherwise the rows are copied within the database.
+    the old table shows nothing of its own; otherwise the rows are copied within the database.
     """
     spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
     texts = [name for name, kind in rows.dtypes if kind == "string"]
@@ -96,7 +102,7 @@ def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
         with database.transaction(spark) as statement:
             # A task that was retried after its commit has staged its rows twice.
             staged_once = _count(statement, staging) == row_count
-            if staged_once and rename and _is_bare_twin(statement, table, staging):
+            if staged_once and rename and database.swap_by_rename and _is_bare_twin(statement, table, staging):
                 statement.executeUpdate(f"ALTER TABLE {staging} DROP COLUMN {quoted['fingerprint']}")
                 statement.executeUpdate(f"DROP TABLE {table}")
                 statement.executeUpdate(rename.format(staging, table.rpartition(".")[2]))
@@ -117,7 +123,7 @@ def write_jdbc(rows: DataFrame, database: Database, table: str) -> None:
 
 
 def _is_bare_twin(statement, table: str, staging: str) -> bool:
-    """Whether a table is just what a load would create: the same columns and grants, no index and no view on it."""
+    """Whether a table is just what a load would create: the same columns and grants, no key, index or view."""
     connection = statement.getConnection()
     catalog = connection.getMetaData()
     fold_case = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
@@ -126,7 +132,8 @@ def _is_bare_twin(statement, table: str, staging: str) -> bool:
         schema, _, own_name = fold_case(name).rpartition(".")
         place = (None, schema or connection.getSchema(), own_name)
         return (
-            _listed(catalog.getColumns(*place, "%"), "COLUMN_NAME", "TYPE_NAME", "COLUMN_SIZE", "NULLABLE"),
+            _listed(catalog.getColumns(*place, "%"), *_COLUMN_TRAITS),
+            _listed(catalog.getImportedKeys(*place), "FK_NAME"),
             _listed(catalog.getTablePrivileges(*place), "GRANTEE", "PRIVILEGE"),
             _listed(catalog.getIndexInfo(*place, False, True), "INDEX_NAME"),
         )
