@@ -15,6 +15,7 @@ from remitwatch.llm.columns import let
 from remitwatch.llm.tool_calls import link_tool_calls
 from remitwatch.operators.joins import union_all
 from remitwatch.operators.ordering import number_within
+from remitwatch.sources.scratch import materialize
 
 PART_MESSAGES = 1024
 SPOKEN, CALL, RESULT = range(3)
@@ -44,7 +45,8 @@ def format_messages(
         _messages(results, RESULT, F.lit("tool"), answer),
     ]
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("depth"), "kind", F.asc_nulls_last("call_id"), "message"]
-    numbered = number_within(union_all(messages), ["conv_id"], order, "position")
+    # Sorting samples its input first, which would validate and serialise every message twice.
+    numbered = number_within(materialize(union_all(messages)), ["conv_id"], order, "position")
     return numbered.select("conv_id", "position", "role", "message", "problems")
 
 

@@ -26,15 +26,9 @@ OBJECT_KEYWORDS = {"properties", "required", "additionalProperties"}
 ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 KEYWORDS = {"type", "enum", "pattern", "items", *BOUNDS, *OBJECT_KEYWORDS, *ANNOTATIONS}
 
-# What each JSON type looks like as canonical JSON.
-TYPE_PATTERNS = {
-    "object": r"^\{",
-    "array": r"^\[",
-    "string": '^"',
-    "boolean": "^[tf]",
-    "null": "^n",
-    "number": "^-?[0-9]",
-}
+# The type that each JSON container can be cast to, and how Spark names the type of each JSON scalar.
+CONTAINER_TYPES = {"object": "map<string,variant>", "array": "array<variant>"}
+SCALAR_TYPES = {"string": "^STRING", "boolean": "^BOOLEAN", "null": "^VOID", "number": "^(BIGINT|DECIMAL|DOUBLE)"}
 
 
 def schema_violations(value: Column, schema: Mapping, path: Column) -> Column:
@@ -101,7 +95,9 @@ def _field_violations(fields: Column, schema: Mapping, path: Column) -> Column:
 def _has_type(value: Column, json_type: str) -> Column:
     if json_type == "integer":
         return _has_type(value, "number") & (_as(value, "double") % 1 == 0)
-    return F.to_json(value).rlike(TYPE_PATTERNS[json_type])
+    if json_type in CONTAINER_TYPES:
+        return _as(value, CONTAINER_TYPES[json_type]).isNotNull()
+    return F.schema_of_variant(value).rlike(SCALAR_TYPES[json_type])
 
 
 def _magnitude(value: Column, json_type: str) -> Column:
