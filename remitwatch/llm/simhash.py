@@ -83,8 +83,9 @@ def drop_near_duplicates(
     whatever their names.
     """
     prints = _store_fingerprints(documents, shingle_words, id_column, text_column)
-    leaders = _group_leaders(prints, max_distance).select(F.col("leader").alias("identity")).distinct()
-    rows = pack(documents, identity=_identity(id_column, text_column))
+    # As text, an identity has the same type on both sides, so the window and the join share one shuffle of the rows.
+    leaders = _group_leaders(prints, max_distance).select(F.col("leader").cast("string").alias("identity")).distinct()
+    rows = pack(documents, identity=_identity(id_column, text_column).cast("string"))
     unrepeated = first_per_group(rows, ["identity"], [F.col("row").dropFields(text_column).cast("string")])
     return unpack(unrepeated.join(leaders, "identity", "left_semi"))
 

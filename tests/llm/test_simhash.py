@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     stored_rows,
     with_clashing_columns,
 )
-from tests.support import records, settings, tuples
+from tests.support import executed_plan, records, settings, tuples
 
 ALL_BITS = 2**64 - 1
 
@@ -98,5 +98,11 @@ def test_exactly_one_whole_row_of_each_group_stays(copies):
     assert_clashing_columns_survived(records(kept))
 
 
+def test_dropping_copies_shuffles_the_texts_once(spark, small_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(simhash.drop_near_duplicates(queries.read_corpus_table(spark, small_dir, "documents")))
+    assert plan.partition("FileScan")[0].count("Exchange") == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
