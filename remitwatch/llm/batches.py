@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 # Text that is worked on at once. Working arrays are in proportion to this, or to one longer text.
 SLICE_BYTES = 1 << 20
 UNPACKED_ROWS = 256
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class PerWorker[T]:
@@ -34,6 +35,15 @@ class PerWorker[T]:
         return built[0]
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have texts sent to Python a few slices at a time, unless the session has a batch size of its own.
+
+    Spark's default is 64 MB, which the executor and every worker, busy or idle, would each keep buffers for.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
+
+
 def read_tokenizer_file(path: str) -> bytes:
     """Read a vocabulary where the application starts; a bare file name is looked for in ``$TOKENIZER_DIR``."""
     return (Path(path) if os.path.dirname(path) else Path(os.environ["TOKENIZER_DIR"], path)).read_bytes()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
 from remitwatch.functions.randomness import with_chance
-from remitwatch.llm.batches import PerWorker, borders_of, concatenated, map_texts, run_sums
+from remitwatch.llm.batches import PerWorker, borders_of, concatenated, keep_batches_small, map_texts, run_sums
 from remitwatch.llm.columns import filter_by, with_fields
 from remitwatch.llm.languages import collect_languages
 from remitwatch.llm.suffix_automaton import PADDING, SuffixAutomaton
@@ -103,6 +103,7 @@ def keep_identified(
 def _prediction(documents: DataFrame, references: Mapping[str, str], text_column: str) -> Column:
     if not references:
         return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+    keep_batches_small(documents.sparkSession)
     parser = PerWorker(documents.sparkSession, CrossParser, dict(references))
     text = F.make_valid_utf8(text_column)
     return map_texts(text, lambda texts: parser.get().identify(texts), "lang_pred string, score double")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from remitwatch.functions.randomness import lot
-from remitwatch.llm.batches import PerWorker, borders_of, bounded_slices, read_tokenizer_file
+from remitwatch.llm.batches import PerWorker, borders_of, bounded_slices, keep_batches_small, read_tokenizer_file
 from remitwatch.llm.gumbel_search import sample_without_replacement
 from remitwatch.llm.piece_lattice import Lattice, PieceVocabulary
 
@@ -49,6 +49,7 @@ def encode_pieces(
     """
     if samples < 1:
         raise ValueError("It takes at least one sample")
+    keep_batches_small(documents.sparkSession)
     vocabulary = PerWorker(documents.sparkSession, PieceVocabulary, read_tokenizer_file(model_file))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from remitwatch.llm.batches import map_texts
+from remitwatch.llm.batches import keep_batches_small, map_texts
 from remitwatch.llm.columns import pack, unpack
 from remitwatch.llm.hamming_balls import BITS, link_fingerprints
 from remitwatch.operators.joins import balanced_lookup
@@ -97,6 +97,7 @@ def _identity(id_column: str, text_column: str) -> Column:
 
 
 def _store_fingerprints(documents: DataFrame, shingle_words: int, id_column: str, text_column: str) -> DataFrame:
+    keep_batches_small(documents.sparkSession)
     bits = fingerprint(F.col(text_column), shingle_words)
     return materialize(documents.select(_identity(id_column, text_column).alias("identity"), bits.alias("fingerprint")))
 
