@@ -82,12 +82,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and tell for every document how many of its words the mix takes."""
+    """Mix the sources to their weights, and tell for every row, repeated or not, how many of its words are taken."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    sized = materialize(documents.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    row_id = F.monotonically_increasing_id().alias("row_id")
+    sized = materialize(documents.select(row_id, "doc_id", "source", word_count(F.col("text")).alias("size")))
     mixed = mix_sources(sized, source_rates(sized, F.col("size"), SOURCE_WEIGHTS), keep_unused=True)
     copies = F.coalesce(F.max("copy"), F.lit(0)).alias("copies")
-    counted = mixed.groupBy("doc_id", "size", "source_size", "target", "source", "rate").agg(copies)
+    counted = mixed.groupBy("row_id", "doc_id", "size", "source_size", "target", "source", "rate").agg(copies)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return counted.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 

@@ -40,6 +40,13 @@ def test_the_query_takes_about_each_sources_target(spark, medium_dir):
         assert abs(sum(row["taken"] for row in rows) - target) <= 4 * deviation + 1e-6
 
 
+def test_the_query_reports_repeated_rows_and_rows_without_an_id_one_by_one(spark, tmp_path):
+    rows = [*[(1, "a b c", None, "web")] * 3, (None, "d e", None, "web"), (None, "f g", None, "web")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    mixed = records(queries.source_mix(spark, str(tmp_path)))
+    assert Counter((row["doc_id"], row["taken"], row["target"]) for row in mixed) == {(1, 3, 13): 3, (None, 2, 13): 2}
+
+
 def test_the_excess_is_reshared_until_no_source_is_above_its_ceiling(spark):
     sizes = {"B": 10, "a": 100, "b": 600, "é": 0, None: 290}
     rows = documents(spark, [(1, "w " * size or None, None, name) for name, size in sizes.items()])
