@@ -15,7 +15,7 @@ from remitwatch.llm.columns import let
 from remitwatch.llm.tool_calls import link_tool_calls
 from remitwatch.operators.joins import union_all
 from remitwatch.operators.ordering import number_within
-from remitwatch.sources.scratch import materialize
+from remitwatch.sources.scratch import Relay, scratch_scope
 
 PART_MESSAGES = 1024
 SPOKEN, CALL, RESULT = range(3)
@@ -34,19 +34,12 @@ def format_messages(
     A null conversation id is one conversation, other nulls are written as JSON null, and arguments that are no JSON
     as a string. Repeated rows count once, and empty tables give no rows.
     """
-    calls, results = link_tool_calls(calls, results, schemas)
-    spoken = turns.select("conv_id", "turn", "role", "text").distinct()
-    plain = {"depth": F.lit(0), "call_id": F.lit(None).cast("string"), "problems": F.array().cast("array<string>")}
-    request = _object(arguments=F.col("arguments"), id=_json("call_id"), name=_json("name"))
-    answer = {"content": _json("content"), "tool_call_id": _json("call_id")}
-    messages = [
-        _messages(spoken.withColumns(plain), SPOKEN, F.col("role"), {"content": _json("text")}),
-        _messages(calls, CALL, F.lit("assistant"), {"tool_call": request}),
-        _messages(results, RESULT, F.lit("tool"), answer),
-    ]
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("depth"), "kind", F.asc_nulls_last("call_id"), "message"]
-    # Sorting samples its input first, which would validate and serialise every message twice.
-    numbered = number_within(materialize(union_all(messages)), ["conv_id"], order, "position")
+    kept = Relay(turns.sparkSession)
+    with scratch_scope():
+        # Sorting samples its input first, which would validate and serialise every message twice.
+        messages = kept.store(_all_messages(turns, calls, results, schemas))
+    numbered = number_within(messages, ["conv_id"], order, "position")
     return numbered.select("conv_id", "position", "role", "message", "problems")
 
 
@@ -68,6 +61,20 @@ def transcripts(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Data
     return parts.withColumns({"problems": F.flatten(F.transform("all", located)), "transcript": line}).drop("all")
 
 
+def _all_messages(turns: DataFrame, calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    calls, results = link_tool_calls(calls, results, schemas)
+    spoken = turns.select("conv_id", "turn", "role", "text").distinct()
+    plain = {"depth": F.lit(0), "call_id": F.lit(None).cast("string"), "problems": F.array().cast("array<string>")}
+    request = _object(arguments=F.col("arguments"), id=_json("call_id"), name=_json("name"))
+    answer = {"content": _json("content"), "tool_call_id": _json("call_id")}
+    messages = [
+        _messages(spoken.withColumns(plain), SPOKEN, F.col("role"), {"content": _json("text")}),
+        _messages(calls, CALL, F.lit("assistant"), {"tool_call": request}),
+        _messages(results, RESULT, F.lit("tool"), answer),
+    ]
+    return union_all(messages)
+
+
 def _messages(rows: DataFrame, kind: int, role: Column, fields: Mapping[str, Column]) -> DataFrame:
     message = let(_object(role=_json(role), **fields), _lower_case_escapes)
     added = {"kind": F.lit(kind), "role": role, "message": message}

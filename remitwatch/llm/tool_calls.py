@@ -87,7 +87,7 @@ def _call_key(call_id: Column) -> Column:
 
 def _distinct_rows(rows: DataFrame, *columns: str) -> DataFrame:
     distinct = rows.select("conv_id", "call_id", *columns).distinct()
-    return materialize(distinct.withColumn("call", _call_key(F.col("call_id"))))
+    return materialize(distinct).withColumn("call", _call_key(F.col("call_id")))
 
 
 def _with_dependencies(index: DataFrame, calls: DataFrame) -> DataFrame:
