@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# A scan with less than this for each core is cheap to shuffle, and may have too few row groups to split.
+SMALL_SCAN_BYTES = 16 << 20
+
 # Results never depend on these settings; speed and the handling of hot keys do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -58,10 +61,21 @@ def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]], at_onc
     return [future.result() for future in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which starts from the sizes of its files and takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast this side of a join by itself, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over the cluster before costly per-row work; a large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    few_files = estimated_bytes(scan) < cores * SMALL_SCAN_BYTES and len(scan.inputFiles()) * 2 <= cores
+    return scan.repartition(cores) if few_files else scan
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
