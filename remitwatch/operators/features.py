@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from remitwatch.functions.moments import SUM_COLUMNS, amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import or_zero, without_noise
 from remitwatch.functions.rules import encode_credit_tier
-from remitwatch.operators.joins import balanced_lookup, find_hot_keys, lookup, salted_lookup
+from remitwatch.operators.joins import balanced_lookup, lookup
 from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.patterns import VENDOR_DAY
 from remitwatch.schemas import PAYMENT_FEATURES
@@ -68,8 +68,8 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
-    (hot_days,) = find_hot_keys(payments, VENDOR_DAY)
-    measured = salted_lookup(enriched, vendor_day_figures(payments), hot_days, "payment_id", match_nulls=True)
+    figures = vendor_day_figures(payments)
+    measured = balanced_lookup(enriched, figures, VENDOR_DAY, "payment_id", match_nulls=True, keys_from=payments)
     return impute_payment_features(measured).select("payment_id", *carried, *PAYMENT_FEATURES)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitwatch.functions.constants import constant
-from remitwatch.session import shuffle_partitions
+from remitwatch.session import fits_broadcast, shuffle_partitions
 
 # A key counts as hot from this share of the rows on.
 HOT_SHARE = 0.02
@@ -80,12 +80,23 @@ def balanced_lookup(
     row_id: Column | str,
     how: str = "left",
     match_nulls: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A ``salted_lookup`` that first scans the key columns of ``rows`` for their hot values."""
-    (hot_keys,) = find_hot_keys(rows, on)
+    """A ``salted_lookup`` that first scans ``rows``, or the cheaper ``keys_from`` with the same keys, for hot values.
+
+    A table that is small enough to be broadcast needs neither the scan nor the salt, since ``rows`` are not shuffled.
+    """
+    if fits_broadcast(table):
+        return lookup(rows, table, on, how, match_nulls) if match_nulls else rows.join(table, list(on), how)
+    (hot_keys,) = find_hot_keys(rows if keys_from is None else keys_from, on)
     return salted_lookup(rows, table, hot_keys, row_id, how, match_nulls)
 
 
+def hashed_side(table: DataFrame) -> DataFrame:
+    """Have a join build a hash table of these narrow rows, whole or per partition, and not sort its other side."""
+    return table if fits_broadcast(table) else table.hint("shuffle_hash")
+
+
 def per_label(rows: DataFrame, column: str, labels: Sequence[str], total: Column) -> Column:
     """A whole-numbered aggregate of the ``rows`` that have this row's label, which is one of ``labels`` or null.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import money_sum, or_zero
 from remitwatch.operators.feed import vendor_totals
-from remitwatch.operators.joins import HotKeys, find_hot_keys, lookup, salted_lookup
+from remitwatch.operators.joins import balanced_lookup, lookup
 from remitwatch.sources.scratch import iterate
 
 LINKING_COLUMNS = ("vendor_name", "contact_email")
@@ -41,23 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _star_steps(edges: DataFrame) -> DataFrame:
-    """A large component's root comes to hold most of its edges, so both joins are salted."""
-    hot_smaller, hot_larger = find_hot_keys(edges, ["smaller"], ["larger"])
-    return _small_star(_large_star(edges, hot_smaller), hot_larger)
+    """A large component's root comes to hold most of its edges, so both joins split hot keys."""
+    return _small_star(_large_star(edges), stored=edges)
 
 
-def _large_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
     smallest = edges.groupBy("larger").agg(F.min("smaller")).toDF("smaller", "smallest")
     handed_on = F.coalesce("smallest", "smaller").alias("smaller")
-    return salted_lookup(edges, smallest, hot, "larger").select("larger", handed_on)
+    return balanced_lookup(edges, smallest, ["smaller"], "larger").select("larger", handed_on)
 
 
-def _small_star(edges: DataFrame, hot: HotKeys) -> DataFrame:
+def _small_star(edges: DataFrame, stored: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("larger").agg(F.min("smaller").alias("smallest"))
     other_end = F.when(F.col("smaller") == F.col("smallest"), F.col("larger")).otherwise(F.col("smaller"))
-    tied = salted_lookup(edges, smallest, hot, "smaller").select(other_end, "smallest")
+    tied = balanced_lookup(edges, smallest, ["larger"], "smaller", keys_from=stored).select(other_end, "smallest")
     return tied.toDF("larger", "smaller").distinct()
 
 

@@ -6,14 +6,28 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from remitwatch import session
 from remitwatch.models.evaluation import stratified_folds
 from remitwatch.operators import joins, ordering, vendor_reports
 from remitwatch.operators.flag_reports import flags_with_vendor
 from remitwatch.operators.quality import check_relationship
 from remitwatch.operators.warehouse import enrich_payments
-from remitwatch.queries import anomalies, feed, flags, grades, ingestion, narratives, quality, sampling, warehouse
+from remitwatch.queries import (
+    anomalies,
+    feed,
+    flags,
+    grades,
+    ingestion,
+    narratives,
+    payables,
+    quality,
+    sampling,
+    warehouse,
+)
+from remitwatch.session import small_table
+from remitwatch.sources.scratch import materialize
 from tests.ledgers import frame, invoice, vendor
-from tests.support import executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, settings
 
 ROWS = 60_000
 
@@ -83,6 +97,35 @@ def test_a_salted_lookup_is_balanced_without_adaptive_execution(spark, skewed):
         assert joined.filter(F.col("key").isNotNull() != F.col("count").isNotNull()).isEmpty()
 
 
+@pytest.mark.parametrize("match_nulls", [False, True])
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+def test_a_small_table_is_broadcast_without_salt_and_gives_the_same_rows(spark, how, match_nulls):
+    rows = spark.range(300).withColumn("key", F.nullif(F.col("id") % 5, F.lit(0)))
+    table = small_table(spark, [(None, "none"), (1, "one"), (2, "two"), (9, "unused")], "key bigint, name string")
+    plain = joins.balanced_lookup(rows, table, ["key"], "id", how, match_nulls)
+    assert not re.search("_salt|Exchange hashpartitioning", executed_plan(plain))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        salted = joins.balanced_lookup(rows, table, ["key"], "id", how, match_nulls)
+        assert "_salt" in executed_plan(salted)
+        assert_same_rows(salted, plain)
+
+
+def test_only_a_small_scan_of_few_files_is_spread_over_the_cores(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    one_file, many_files = (materialize(spark.range(1000, numPartitions=files)) for files in (1, cores))
+    assert session.use_all_cores(one_file).select(F.spark_partition_id()).distinct().count() == cores
+    assert session.use_all_cores(many_files) is many_files
+    monkeypatch.setattr(session, "SMALL_SCAN_BYTES", 1)
+    assert session.use_all_cores(one_file) is one_file
+
+
+@pytest.mark.parametrize("query", [warehouse.payment_features, flags.payment_rule_flags, payables.linked_vendor_groups])
+def test_the_plans_for_large_tables_give_the_same_rows(spark, awkward_dir, query):
+    expected = query(spark, awkward_dir).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_rows(query(spark, awkward_dir), expected)
+
+
 @pytest.mark.usefixtures("not_adaptive")
 def test_payments_of_a_hot_invoice_are_enriched_by_many_tasks(spark, skewed):
     keyed = skewed.select(F.col("id").cast("string").alias("payment_id"), F.col("key").alias("invoice_id"))
@@ -107,6 +150,14 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert_balanced(ordering.number_within(skewed, ["key"], ["id"], "number"))
 
 
+def test_small_and_large_groups_are_numbered_alike(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BLOCK_SIZE", 3)
+    sizes = {None: 5, "large": 4, "on the limit": 3, "alone": 1}
+    expected = [(team, -number, number) for team, size in sizes.items() for number in range(1, size + 1)]
+    numbered = small_table(spark, expected, "team string, key int, number bigint")
+    assert_same_rows(ordering.number_within(numbered.drop("number"), ["team"], [F.desc("key")], "number"), numbered)
+
+
 def test_a_hot_group_is_summed_by_many_tasks(skewed, monkeypatch):
     monkeypatch.setattr(ordering, "BLOCK_SIZE", 1000)
     assert_balanced(ordering.running_total(skewed, F.lit(1), ["key"], "id", "total"))
