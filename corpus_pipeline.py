@@ -16,11 +16,13 @@ from remitwatch.llm.mixing import mix_sources, source_rates
 from remitwatch.llm.queries import PIECE_MODEL_FILE, SOURCE_WEIGHTS, read_corpus_table
 from remitwatch.llm.sentence_pieces import encode_pieces
 from remitwatch.llm.simhash import drop_near_duplicates
+from remitwatch.session import use_all_cores
 from remitwatch.sources.scratch import Relay, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or unlike the prose of any language. Copies share a verdict."""
+    docs = use_all_cores(docs)
     return quality.keep_good_quality(docs, quality.learn_references(docs))
 
 

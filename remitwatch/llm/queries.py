@@ -65,7 +65,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document against the base rules and the corpus's languages, and say whether to keep it."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    documents = use_all_cores(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     return quality.assess_quality(documents, quality.learn_references(documents)).drop("text", "lang")
 
 
