@@ -33,7 +33,7 @@ def link_tool_calls(
     kept = Relay(calls.sparkSession)
     with scratch_scope():
         index = materialize(issued.join(answered, "call", "left"))
-        links = kept.store(_with_dependencies(index, calls)).hint("shuffle_hash")
+        links = kept.store(_with_dependencies(index, calls))
 
     uses, answers = F.col("uses"), F.col("answers")
     call_problems = _problems(
@@ -45,7 +45,7 @@ def link_tool_calls(
     )
     parsed, written = F.col("parsed"), F.col("arguments").cast("variant")
     linked_calls = (
-        balanced_lookup(calls, links, ["call"], F.struct("conv_id", "turn", "arguments"))
+        _hash_join(calls, links, F.struct("conv_id", "turn", "arguments"))
         .withColumn("depth", F.when(uses.isNull(), 0).otherwise(F.col("depth")))
         .withColumn("parsed", F.try_parse_json("arguments"))
         .select(
@@ -54,7 +54,7 @@ def link_tool_calls(
             F.concat(call_problems, _argument_problems(F.col("name"), parsed, schemas)).alias("problems"),
         )
     )
-    linked_results = balanced_lookup(results, links, ["call"], F.struct("conv_id", "content")).select(
+    linked_results = _hash_join(results, links, F.struct("conv_id", "content")).select(
         *("conv_id", F.col("issued").alias("turn"), "depth", "call_id", "content"),
         _problems(no_call=uses.isNull(), several_results=answers > 1).alias("problems"),
     )
@@ -69,18 +69,23 @@ def topological_depths(edges: DataFrame) -> DataFrame:
     the longest chain has calls.
     """
     edges = materialize(edges)
-    (hot,) = find_hot_keys(edges, ["prerequisite"])
     rounds, size, earlier_size = [], edges.count(), None
     while size and size != earlier_size:
         rounds.append(edges.select("call", F.lit(len(rounds) + 1).alias("depth")))
         waiting = edges.select(F.col("call").alias("prerequisite")).distinct()
-        edges = materialize(salted_lookup(edges, waiting, hot, "call", "left_semi"))
+        edges = materialize(balanced_lookup(edges, waiting, ["prerequisite"], "call", "left_semi"))
         size, earlier_size = edges.count(), size
     stuck = edges.select("call", F.lit(None).cast("int").alias("depth"))
     depth = F.when(F.every(F.col("depth").isNotNull()), F.max("depth"))
     return union_all([*rounds, stuck]).groupBy("call").agg(depth.alias("depth"))
 
 
+def _hash_join(rows: DataFrame, links: DataFrame, row_id: Column) -> DataFrame:
+    """There is a link for every call, so they are hashed partition by partition, with reused ids salted."""
+    (hot,) = find_hot_keys(rows, ["call"])
+    return salted_lookup(rows, links.hint("shuffle_hash"), hot, row_id)
+
+
 def _call_key(call_id: Column) -> Column:
     return F.when(call_id.isNotNull(), F.struct("conv_id", call_id.alias("call_id")))
 
