@@ -64,8 +64,7 @@ def near_duplicate_groups(
     Every shingle of even the longest text counts. Other columns are ignored, and an empty table gives no rows.
     """
     prints = _store_fingerprints(documents, shingle_words, id_column, text_column)
-    grouped = balanced_lookup(prints, _group_leaders(prints, max_distance), ["fingerprint"], "identity")
-    return grouped.select(
+    return _with_leaders(prints, max_distance).select(
         F.col("identity.id").alias(id_column), "fingerprint", F.col("leader.id").alias("component_id")
     )
 
@@ -80,14 +79,22 @@ def drop_near_duplicates(
     """Keep exactly one whole row of each group of ``near_duplicate_groups``: that with the smallest id, null last.
 
     Among rows of a group that share that id, the choice depends on their contents alone. Other columns pass through,
-    whatever their names.
+    whatever their names. The list of rows to drop grows with the corpus, so the texts meet it in one shuffle. They are
+    sorted only if some row is repeated.
     """
     prints = _store_fingerprints(documents, shingle_words, id_column, text_column)
+    follows, repeated = F.col("identity") != F.col("leader"), F.count("*") > 1
     # As text, an identity has the same type on both sides, so the window and the join share one shuffle of the rows.
-    leaders = _group_leaders(prints, max_distance).select(F.col("leader").cast("string").alias("identity")).distinct()
+    surplus = materialize(
+        _with_leaders(prints, max_distance)
+        .groupBy(F.col("identity").cast("string").alias("identity"), follows.alias("follows"))
+        .agg(repeated.alias("repeated"))
+        .filter(F.col("follows") | F.col("repeated"))
+    )
     rows = pack(documents, identity=_identity(id_column, text_column).cast("string"))
-    unrepeated = first_per_group(rows, ["identity"], [F.col("row").dropFields(text_column).cast("string")])
-    return unpack(unrepeated.join(leaders, "identity", "left_semi"))
+    if not surplus.filter("repeated").isEmpty():
+        rows = first_per_group(rows, ["identity"], [F.col("row").dropFields(text_column).cast("string")])
+    return unpack(rows.join(surplus.filter("follows").hint("shuffle_hash"), "identity", "left_anti"))
 
 
 def _identity(id_column: str, text_column: str) -> Column:
@@ -102,6 +109,10 @@ def _store_fingerprints(documents: DataFrame, shingle_words: int, id_column: str
     return materialize(documents.select(_identity(id_column, text_column).alias("identity"), bits.alias("fingerprint")))
 
 
+def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    return balanced_lookup(prints, _group_leaders(prints, max_distance), ["fingerprint"], "identity")
+
+
 def _group_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
     """For each distinct fingerprint, the first identity in its group. Exact copies are folded before any search."""
     kept = Relay(prints.sparkSession)

@@ -104,5 +104,12 @@ def test_dropping_copies_shuffles_the_texts_once(spark, small_dir):
     assert plan.partition("FileScan")[0].count("Exchange") == 1
 
 
+def test_copies_among_distinct_rows_are_dropped_without_sorting_the_texts(spark, small_dir):
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_rows(small_dir, "documents")}
+    kept = simhash.drop_near_duplicates(queries.read_corpus_table(spark, small_dir, "documents"))
+    assert "Sort" not in executed_plan(kept)
+    assert sorted(row["doc_id"] for row in records(kept)) == sorted(set(components_by_all_pairs(prints, 3).values()))
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
