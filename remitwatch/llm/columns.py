@@ -14,8 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def words(text: Column) -> Column:
-    """The words of a text; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    """The words of a text; null has none. Java splits at a single character faster than it matches ``WORD``."""
+    return F.array_remove(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), "[\t\n\v\f\r]", " "), " "), "")
 
 
 def word_count(text: Column) -> Column:
