@@ -14,7 +14,7 @@ from remitwatch.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
-# Sequence numbers per block of a running total; one task sorts at most one block of a group.
+# The most rows of one group that a window gives to one task.
 BLOCK_SIZE = 1 << 14
 
 
@@ -48,8 +48,21 @@ def number_within_label(numbered: DataFrame, number: str, column: str, labels: S
 
 
 def number_within(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number each group's rows from 1. A large group is spread over as many tasks as it needs."""
-    return restart_numbering(number_rows(rows, [*group, *order], name), name, group, name)
+    """Number each group's rows from 1. ``rows`` is read more than once.
+
+    Groups of up to ``BLOCK_SIZE`` rows take one shuffle, by the group, which a later step can reuse. Larger ones are
+    sorted by ranges, in as many tasks as they need.
+    """
+    large = materialize(rows.groupBy(*group).agg((F.count("*") > BLOCK_SIZE).alias("_large")).filter("_large"))
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    if large.isEmpty():
+        return rows.withColumn(name, number)
+    in_small, in_large = (
+        balanced_lookup(rows, large, group, F.struct(*rows.columns), how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    spread = restart_numbering(number_rows(in_large, [*group, *order], name), name, group, name)
+    return in_small.withColumn(name, number).unionByName(spread)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "position") -> DataFrame:
