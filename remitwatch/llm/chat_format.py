@@ -37,7 +37,7 @@ def format_messages(
     order = [F.asc_nulls_last("turn"), F.asc_nulls_last("depth"), "kind", F.asc_nulls_last("call_id"), "message"]
     kept = Relay(turns.sparkSession)
     with scratch_scope():
-        # Sorting samples its input first, which would validate and serialise every message twice.
+        # Numbering reads its input more than once, and would validate and serialise every message each time.
         messages = kept.store(_all_messages(turns, calls, results, schemas))
     numbered = number_within(messages, ["conv_id"], order, "position")
     return numbered.select("conv_id", "position", "role", "message", "problems")
