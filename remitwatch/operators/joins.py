@@ -92,11 +92,6 @@ def balanced_lookup(
     return salted_lookup(rows, table, hot_keys, row_id, how, match_nulls)
 
 
-def hashed_side(table: DataFrame) -> DataFrame:
-    """Have a join build a hash table of these narrow rows, whole or per partition, and not sort its other side."""
-    return table if fits_broadcast(table) else table.hint("shuffle_hash")
-
-
 def per_label(rows: DataFrame, column: str, labels: Sequence[str], total: Column) -> Column:
     """A whole-numbered aggregate of the ``rows`` that have this row's label, which is one of ``labels`` or null.
 
