@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from typing import Any
 
@@ -20,6 +20,8 @@ ship_with_tasks(__name__)
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
+# Every batch that a task hands back has a fixed cost, which is far more than that of one short reply.
+REPLIES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -95,9 +97,13 @@ def continue_chats(messages: DataFrame, model: TextModel) -> DataFrame:
 
     def reply_to_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for chat_id, turns in groupby(rows, itemgetter("chat_id")):
-            reply = model.reply([{"role": turn["role"], "content": turn["content"]} for turn in turns])
-            yield pa.record_batch({"chat_id": pa.array([chat_id], pa.int64()), "reply": pa.array([reply], pa.string())})
+        answered = (
+            (chat_id, model.reply([{"role": turn["role"], "content": turn["content"]} for turn in turns]))
+            for chat_id, turns in groupby(rows, itemgetter("chat_id"))
+        )
+        for some in batched(answered, REPLIES_PER_BATCH):
+            chat_ids, texts = zip(*some, strict=True)
+            yield pa.record_batch({"chat_id": pa.array(chat_ids, pa.int64()), "reply": pa.array(texts, pa.string())})
 
     replies = messages.select("chat_id", "role", "content").mapInArrow(reply_to_chats, "chat_id bigint, reply string")
     return replies.withColumns({"model_version": F.lit(model.model_version), "provider": F.lit(model.provider)})

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,21 +99,34 @@ def _questions_with_status(turns: DataFrame) -> DataFrame:
     return latest_questions(turns).join(last_answers, "chat_id", "left").select("chat_id", "turn", "content", answered)
 
 
-def _requests(turns: DataFrame, to_send: DataFrame, snapshot_text: str) -> DataFrame:
-    """All messages for the model, each chat's together and in order: the preamble, then every turn to the question."""
+def _requests(turns: DataFrame, to_send: DataFrame) -> DataFrame:
+    """Each chat's rows together and in order: its fact sheet, which has no role, then every turn to the question."""
     spoken = turns.filter(F.col("role").isin(USER, ASSISTANT))
     ends = to_send.select("chat_id", F.col("turn").alias("question_turn"))
     history = lookup(spoken, ends, ["chat_id"], "inner").filter("turn <= question_turn").drop("question_turn")
     sheets = to_send.select("chat_id", F.col("deep_dive").alias("content"))
     # Calls to a model are slow however few their bytes, so adaptive execution must not merge their tasks.
-    in_order = (
+    return (
         history.unionByName(sheets, allowMissingColumns=True)
         .repartition(shuffle_partitions(turns.sparkSession), "chat_id")
         .sortWithinPartitions("chat_id", F.asc_nulls_first("turn"))
     )
-    preamble = F.array(*_preamble(INSTRUCTIONS, _context(snapshot_text, "content"), ACKNOWLEDGEMENT))
-    messages = F.when(F.col("role").isNull(), preamble).otherwise(F.array(F.struct("role", "content")))
-    return in_order.select("chat_id", F.inline(messages))
+
+
+def _grounded(model: TextModel, snapshot_text: str) -> TextModel:
+    """The model, sent the preamble in place of a fact sheet. The snapshot so reaches a task once, not once per chat."""
+
+    def spelled_out(row: dict) -> list[dict]:
+        if row["role"] is not None:
+            return [row]
+        context = "\n\n".join(part for part in (snapshot_text, row["content"]) if part is not None)
+        preamble = {SYSTEM: INSTRUCTIONS, USER: context, ASSISTANT: ACKNOWLEDGEMENT}
+        return [{"role": role, "content": content} for role, content in preamble.items()]
+
+    def generate(rows: Sequence[dict]) -> str | None:
+        return model.generate([message for row in rows for message in spelled_out(row)])
+
+    return replace(model, generate=generate)
 
 
 def answer_questions(
@@ -130,7 +144,8 @@ def answer_questions(
     latest = materialize(_questions_with_status(turns))
     asked = materialize(latest.join(_with_vendor_sheets(latest, portfolio), ["chat_id", "turn"]))
     to_send = asked.filter(F.col("content").rlike(r"(?U)\S") & ~(F.col("already_answered") & skip_answered))
-    replies = continue_chats(_requests(turns, to_send, snapshot(portfolio, listed).first()["snapshot"]), model)
+    grounded = _grounded(model, snapshot(portfolio, listed).first()["snapshot"])
+    replies = continue_chats(_requests(turns, to_send), grounded)
     answers = asked.join(replies, "chat_id", "left").withColumnsRenamed({"content": "question", "reply": "answer"})
     return answers.select(
         "chat_id", "turn", "vendor_id", "question", "already_answered", "answer", "model_version", "provider"
