@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitwatch.functions.moments import SUM_COLUMNS, amount_deviation, amount_sums, in_cents, mean_amount
+from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import or_zero, without_noise
 from remitwatch.functions.rules import encode_credit_tier
 from remitwatch.operators.joins import balanced_lookup, lookup
@@ -17,11 +17,7 @@ from remitwatch.schemas import PAYMENT_FEATURES
 def vendor_amount_moments(payments: DataFrame) -> DataFrame:
     """Mean and sample deviation of each identified vendor's non-null amounts."""
     sums = payments.dropna(subset=["vendor_id", "amount"]).groupBy("vendor_id").agg(*amount_sums(in_cents("amount")))
-    return sums.select("vendor_id", *_moments())
-
-
-def _moments() -> list[Column]:
-    return [mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation")]
+    return sums.select("vendor_id", mean_amount().alias("vendor_mean"), amount_deviation().alias("vendor_deviation"))
 
 
 def attach_vendor_moments(payments: DataFrame, moments: DataFrame) -> DataFrame:
@@ -34,15 +30,22 @@ def amount_zscore() -> Column:
     return without_noise((F.col("amount").cast("double") - F.col("vendor_mean")) / deviation)
 
 
-def vendor_day_figures(payments: DataFrame) -> DataFrame:
-    """Per identified vendor and date, null included: the day's payments, 0 without a date, and the vendor's moments.
+def vendor_figures(payments: DataFrame) -> DataFrame:
+    """At most one row per identified vendor: its moments and ``busy_days``, the payments on each date with several.
 
-    Exact sums add up over a vendor's days, of which there are no more than the calendar has.
+    Most dates have a single payment and need no entry, and no vendor has more entries than the calendar has days.
     """
-    on_the_day = F.count("payment_date").alias("daily_payment_count")
-    days = payments.dropna(subset="vendor_id").groupBy(*VENDOR_DAY).agg(on_the_day, *amount_sums(in_cents("amount")))
-    of_vendor = {name: F.sum(name).over(Window.partitionBy("vendor_id")) for name in SUM_COLUMNS}
-    return days.withColumns(of_vendor).select(*VENDOR_DAY, "daily_payment_count", *_moments())
+    days = payments.dropna(subset=VENDOR_DAY).groupBy(*VENDOR_DAY).count()
+    busy = days.filter(F.col("count") > 1).select("vendor_id", F.struct("payment_date", "count").alias("busy_day"))
+    moments = vendor_amount_moments(payments)
+    return (
+        moments.unionByName(busy, allowMissingColumns=True)
+        .groupBy("vendor_id")
+        .agg(
+            *(F.max(name).alias(name) for name in moments.columns[1:]),
+            F.map_from_entries(F.collect_list("busy_day")).alias("busy_days"),
+        )
+    )
 
 
 def impute_payment_features(rows: DataFrame) -> DataFrame:
@@ -68,9 +71,11 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
-    figures = vendor_day_figures(payments)
-    measured = balanced_lookup(enriched, figures, VENDOR_DAY, "payment_id", match_nulls=True, keys_from=payments)
-    return impute_payment_features(measured).select("payment_id", *carried, *PAYMENT_FEATURES)
+    measured = balanced_lookup(enriched, vendor_figures(payments), ["vendor_id"], "payment_id", keys_from=payments)
+    vendor, day = F.col("vendor_id"), F.col("payment_date")
+    on_the_day = F.when(vendor.isNotNull() & day.isNotNull(), F.coalesce(F.try_element_at("busy_days", day), F.lit(1)))
+    counted = measured.withColumn("daily_payment_count", on_the_day)
+    return impute_payment_features(counted).select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
 def category_codes(profiles: DataFrame) -> DataFrame:
