@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -104,13 +104,17 @@ class IsolationForest(Estimator, HasInputCols, HasSeed, DefaultParamsReadable, D
         self._set(**params)
 
     def _fit(self, dataset: DataFrame) -> IsolationForestModel:
+        return self.fit_keeping(dataset, dataset.drop("raw_score").columns)
+
+    def fit_keeping(self, dataset: DataFrame, kept: Sequence[str]) -> IsolationForestModel:
+        """``fit``, storing only the ``kept`` columns beside the scores in the model's summary."""
         features, size = self.getInputCols(), dataset.count()
         scales = [scale.rounded() for scale in fit_scales(dataset, features)]
         sample_size = min(self.getOrDefault(self.sampleSize), size)
         trees = self._grow_trees(standardize(dataset, scales), size, sample_size) if size else []
         model = IsolationForestModel(inputCols=features, scales=scales, trees=trees, sampleSize=sample_size)
 
-        scored = materialize(dataset.withColumn("raw_score", model.raw_score()))
+        scored = materialize(dataset.select(*kept, model.raw_score().alias("raw_score")))
         cutoff = contamination_cutoff(scored, "raw_score", self.getOrDefault(self.contamination)) or NEUTRAL_SCORE
         model.summary = TrainingSummary(size, scored.filter(F.col("raw_score") > cutoff).count(), scored)
         return model._set(cutoff=cutoff)

@@ -29,8 +29,13 @@ from remitwatch.sources.store import Release, TableStore
 
 def score_payments(features: DataFrame, detector: IsolationForestModel) -> DataFrame:
     """Every payment's raw and batch-scaled score. The forest runs once; its output is stored."""
-    unneeded = [name for name in PAYMENT_FEATURES if name != "daily_payment_count"]
-    return normalize_anomaly_score(materialize(detector.transform(features).drop(*unneeded)))
+    scored = materialize(features.select(*kept_with_scores(features), detector.raw_score().alias("raw_score")))
+    return normalize_anomaly_score(detector.apply_cutoff(scored))
+
+
+def kept_with_scores(features: DataFrame) -> list[str]:
+    """The columns still needed once the forest has run. Of the features, only the daily count helps to name a flag."""
+    return [name for name in features.columns if name not in PAYMENT_FEATURES or name == "daily_payment_count"]
 
 
 def replace_flags(scored: DataFrame, store: TableStore, run_time: datetime) -> Release:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -31,10 +31,10 @@ def stored_vendor_profiles(ledger: Ledger, as_of: date) -> DataFrame:
     return materialize(ledger_profiles(ledger, as_of))
 
 
-def fit_anomaly_detector(features: DataFrame, location: str) -> tuple[TrainingRun, DataFrame]:
-    """Fit the payment outlier model to stored features and save it. Also returns those rows with their raw scores."""
+def fit_anomaly_detector(features: DataFrame, location: str, kept: Sequence[str] = ()) -> tuple[TrainingRun, DataFrame]:
+    """Fit the payment outlier model to stored features and save it. Also returns their raw scores beside ``kept``."""
     estimator = IsolationForest(inputCols=list(PAYMENT_FEATURES), keyCol="payment_id")
-    model = estimator.fit(features)
+    model = estimator.fit_keeping(features, kept)
     model.save(location)
 
     params = {param.name: value for param, value in estimator.extractParamMap().items()}

@@ -10,6 +10,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR
 from remitwatch.plans.training import train_anomaly_detector
 from remitwatch.queries.common import AS_OF, output_store
 from remitwatch.queries.workspace import Workspace
+from remitwatch.sources.scratch import scratch_scope
 from remitwatch.sources.tables import read_table, read_tables, stream_table
 from remitwatch.streaming import feed, payments
 
@@ -32,7 +33,8 @@ def stream_anomaly_scoring(spark: SparkSession, data_dir: str, output_dir: str |
     """Score feed messages between daily runs with the production outlier model, training one if there is none."""
     workspace = Workspace(spark, data_dir, output_dir)
     if ANOMALY_DETECTOR not in workspace.registry:
-        train_anomaly_detector(workspace.payment_features(), workspace.registry)
+        with scratch_scope():
+            train_anomaly_detector(workspace.payment_features(carried=()), workspace.registry)
     detector, messages = workspace.registry.load(ANOMALY_DETECTOR), stream_table(spark, data_dir, "payment_feed")
     history = read_tables(spark, data_dir, "payments", "invoices")
     feed.score_feed(messages, *history, detector, workspace.store).awaitTermination()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,8 +42,8 @@ class Workspace:
         self.registry = ModelRegistry(spark, models_dir or f"{root}/models")
         self.store = TableStore(spark, root)
 
-    def payment_features(self) -> DataFrame:
-        return materialize(read_payment_features(self.spark, self.data_dir, *SHOWN_IN_FLAGS))
+    def payment_features(self, carried: Sequence[str] = SHOWN_IN_FLAGS) -> DataFrame:
+        return materialize(read_payment_features(self.spark, self.data_dir, *carried))
 
     def vendor_profiles(self) -> DataFrame:
         return training.stored_vendor_profiles(read_ledger(self.spark, self.data_dir), self.run_time.date())
@@ -62,7 +63,8 @@ class Workspace:
         features = self.payment_features()
         if not self._trains:
             return scoring.score_payments(features, self.detector(features))
-        run, scored = training.fit_anomaly_detector(features, self.registry.new_location(ANOMALY_DETECTOR))
+        location = self.registry.new_location(ANOMALY_DETECTOR)
+        run, scored = training.fit_anomaly_detector(features, location, scoring.kept_with_scores(features))
         self.registry.register(ANOMALY_DETECTOR, run)
         return normalize_anomaly_score(self.registry.load(ANOMALY_DETECTOR).apply_cutoff(scored))
 
