@@ -6,8 +6,7 @@ import pyarrow as pa
 
 from remitwatch.models.text import TextModel, continue_chats
 from remitwatch.operators import chat as chats
-from remitwatch.operators.briefs import rule_portfolio
-from remitwatch.queries.common import read_grades, read_rule_flags
+from remitwatch.queries import narratives
 from remitwatch.sources.tables import read_table
 from tests.ledgers import AS_OF, chat, frame, payment, vendor, write_tables
 from tests.support import keyed, records
@@ -15,10 +14,10 @@ from tests.support import keyed, records
 
 def test_the_snapshot_reaches_the_model_without_travelling_with_every_chat(spark, tmp_path, monkeypatch):
     acme = {**vendor("V1"), "vendor_name": "Acme"}
-    data_dir = write_tables(tmp_path, vendor_master=[acme], payments=[payment("Y1", "V1")])
-    vendors, grades = read_table(spark, data_dir, "vendor_master"), read_grades(spark, data_dir, AS_OF)
-    portfolio = rule_portfolio(vendors, grades, read_rule_flags(spark, data_dir)).stored()
-    turns = frame(spark, "chat_turns", [*chat(1, ("user", "How is Acme?")), *chat(2, ("user", "Any news?"))])
+    asked = [*chat(1, ("user", "How is Acme?")), *chat(2, ("user", "Any news?"))]
+    data_dir = write_tables(tmp_path, vendor_master=[acme], payments=[payment("Y1", "V1")], chat_turns=asked)
+    portfolio = narratives._detailed_portfolio(spark, data_dir, AS_OF).stored()
+    turns = read_table(spark, data_dir, "chat_turns")
     sent = []
     monkeypatch.setattr(chats, "continue_chats", lambda rows, model: sent.append(rows) or continue_chats(rows, model))
 
