@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitwatch.functions.dates import days_late
 from remitwatch.functions.moments import amount_deviation, amount_sums, in_cents, mean_amount
 from remitwatch.functions.numbers import or_zero, without_noise
 from remitwatch.functions.rules import encode_credit_tier
@@ -13,6 +14,9 @@ from remitwatch.operators.ordering import number_rows
 from remitwatch.operators.patterns import VENDOR_DAY
 from remitwatch.schemas import PAYMENT_FEATURES
 
+# What must be carried beside the features for ``recorded_payments``.
+RECORDED = ("vendor_id", "payment_date", "paid_amount", "due_date")
+
 
 def vendor_amount_moments(payments: DataFrame) -> DataFrame:
     """Mean and sample deviation of each identified vendor's non-null amounts."""
@@ -78,6 +82,20 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
     return impute_payment_features(counted).select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
+def recorded_payments(features: DataFrame) -> DataFrame:
+    """What the vendor statistics read of enriched payments, taken from their features with nothing imputed.
+
+    Stored features have met their invoices and lie together by vendor, so aggregating them shuffles next to nothing.
+    """
+    return features.select(
+        "vendor_id",
+        "payment_date",
+        F.col("paid_amount").alias("amount"),
+        (F.col("is_disputed_int") == 1).alias("is_disputed"),
+        days_late("payment_date", "due_date").alias("days_late"),
+    )
+
+
 def category_codes(profiles: DataFrame) -> DataFrame:
     """Number the categories that occur from 0, by code point. They are free text, so this stays a table."""
     numbered = number_rows(profiles.select("category").dropna().distinct(), ["category"], "number")

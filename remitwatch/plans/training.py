@@ -12,15 +12,9 @@ from remitwatch.models.evaluation import classification_report, confusion_matrix
 from remitwatch.models.isolation_forest import IsolationForest
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry, TrainingRun
 from remitwatch.models.risk_forest import FOREST_PARAMS, VendorRiskModel, class_sizes
-from remitwatch.operators.features import category_codes, payment_features, vendor_features
+from remitwatch.operators.features import RECORDED, category_codes, payment_features, recorded_payments, vendor_features
 from remitwatch.operators.grading import apply_rules
-from remitwatch.operators.warehouse import (
-    enrich_payments,
-    enriched_view,
-    ledger_profiles,
-    vendor_profiles,
-    vendor_stats,
-)
+from remitwatch.operators.warehouse import enrich_payments, ledger_profiles, vendor_profiles, vendor_stats
 from remitwatch.schemas import PAYMENT_FEATURES, VENDOR_FEATURES, Ledger
 from remitwatch.session import concurrently
 from remitwatch.sources.scratch import materialize, scratch_scope
@@ -99,8 +93,9 @@ def train_models(
 
 @scratch_scope()
 def train_on_ledger(ledger: Ledger, registry: ModelRegistry, as_of: date, evaluate: bool = True) -> dict[str, int]:
-    """``train_models`` straight from the business tables, joining payments and invoices once for both."""
-    enriched = materialize(enriched_view(enrich_payments(ledger.payments, ledger.invoices)))
-    stats = vendor_stats(enriched, ledger.purchase_orders, as_of)
+    """``train_models`` straight from the business tables, joining and storing the payments once for both."""
+    enriched = enrich_payments(ledger.payments, ledger.invoices)
+    features = materialize(payment_features(enriched, ledger.payments, *RECORDED))
+    stats = vendor_stats(recorded_payments(features), ledger.purchase_orders, as_of)
     profiles = materialize(vendor_profiles(stats, ledger.vendor_master))
-    return train_models(lambda: materialize(payment_features(enriched, enriched)), profiles, registry, evaluate)
+    return train_models(lambda: features, profiles, registry, evaluate)
