@@ -7,6 +7,8 @@ sums of two sets of payments can be added or subtracted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ SUM_COLUMNS = ("amount_count", "cents_total", "cents_squares")
 
 # Widens a range by a few floating-point steps, so that an amount exactly on its edge stays inside.
 _EDGE_TOLERANCE = 1e-14
+# Sums run over digits of this base, of which a 64-bit integer can add up 92 billion.
+_BASE = 10**8
 
 
 def in_cents(amount: str) -> Column:
@@ -21,11 +25,30 @@ def in_cents(amount: str) -> Column:
 
 
 def amount_sums(cents: Column) -> list[Column]:
-    """Aggregates named as in ``SUM_COLUMNS``: count, sum and sum of squares of the non-null amounts."""
-    sums = (F.count(cents), F.sum(cents), F.sum(cents * cents))
+    """Aggregates named as in ``SUM_COLUMNS``: count, sum and sum of squares of the non-null amounts.
+
+    Wide decimals are slow to add, so the rows are summed digit by digit and only the totals become decimals.
+    """
+    high, low = _carry_and_digit(cents.cast("bigint"))
+    carry, last = _carry_and_digit(low * low)
+    carry, middle = _carry_and_digit(carry + 2 * high * low)
+    sums = (
+        F.count(cents),
+        _sum_by_digits(high, low).cast("decimal(22,0)"),
+        _sum_by_digits(carry + high * high, middle, last).cast("decimal(35,0)"),
+    )
     return [total.alias(name) for name, total in zip(SUM_COLUMNS, sums, strict=True)]
 
 
+def _carry_and_digit(value: Column) -> tuple[Column, Column]:
+    return F.call_function("div", value, F.lit(_BASE)), value % _BASE
+
+
+def _sum_by_digits(*digits: Column) -> Column:
+    """Aggregate: the sum of the numbers that have these digits, highest first."""
+    return reduce(lambda higher, lower: higher * _BASE + lower, (F.sum(part).cast("decimal(19,0)") for part in digits))
+
+
 def array_sums(cents: Column) -> Column:
     """The same three sums of an array of cents, as a struct."""
 
