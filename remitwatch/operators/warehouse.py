@@ -54,7 +54,7 @@ def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[st
         F.col("status").alias("invoice_status"),
         F.col("amount").alias("invoice_amount"),
     )
-    return balanced_lookup(payments, billed, [*scope, "invoice_id"], "payment_id").withColumns(
+    return balanced_lookup(payments, billed, [*scope, "invoice_id"], "payment_id", text_id="invoice_id").withColumns(
         {
             "days_late": days_late("payment_date", "due_date"),
             "payment_to_invoice_ratio": safe_ratio("amount", "invoice_amount"),
