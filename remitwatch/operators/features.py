@@ -75,7 +75,8 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
-    measured = balanced_lookup(enriched, vendor_figures(payments), ["vendor_id"], "payment_id", keys_from=payments)
+    figures = vendor_figures(payments)
+    measured = balanced_lookup(enriched, figures, ["vendor_id"], "payment_id", keys_from=payments, text_id="vendor_id")
     vendor, day = F.col("vendor_id"), F.col("payment_date")
     on_the_day = F.when(vendor.isNotNull() & day.isNotNull(), F.coalesce(F.try_element_at("busy_days", day), F.lit(1)))
     counted = measured.withColumn("daily_payment_count", on_the_day)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from remitwatch.queries.common import read_enriched
+from remitwatch.queries.common import read_enriched, read_payment_features
 from tests.support import assert_same_rows, executed_plan, settings
 
 UNBROADCAST = {
@@ -30,3 +30,7 @@ def test_each_payment_meets_its_own_invoice_whatever_the_hashes(spark, awkward_d
         monkeypatch.setattr(F, "xxhash64", lambda *columns: F.hash(*columns).cast("bigint") % 2)
     with settings(spark, UNBROADCAST):
         assert_same_rows(read_enriched(spark, awkward_dir), expected)
+
+
+def test_payments_and_vendor_figures_are_sorted_by_a_hash(spark, awkward_dir):
+    assert first_sort_keys(spark, read_payment_features, awkward_dir) == ["xxhash64"] * 4
