@@ -15,6 +15,8 @@ from remitwatch.sources.scratch import materialize
 
 # What a flag shows of its payment, and so must be carried beside the features.
 SHOWN_IN_FLAGS = ("vendor_id", "payment_date", "paid_amount")
+# Of the payments that get no flag, only the vendor and the score are read again.
+FLAG_DETAILS = ("payment_id", "payment_date", "paid_amount", "daily_payment_count")
 
 
 def normalize_anomaly_score(scored: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from remitwatch.models.text import ECHO_MODEL, TextModel
 from remitwatch.operators.briefs import model_portfolio
 from remitwatch.operators.features import payment_features
 from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_rows
-from remitwatch.operators.scores import SHOWN_IN_FLAGS
+from remitwatch.operators.scores import FLAG_DETAILS, SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import enrich_payments, enriched_view, vendor_profiles
 from remitwatch.plans import scoring
 from remitwatch.plans.catalog import publish_names
@@ -157,7 +157,8 @@ class DailyRun:
     def _score(self, release: Release) -> None:
         if WORST_ANOMALIES not in release:
             detector = self.registry.load(ANOMALY_DETECTOR, self._version_of(ANOMALY_DETECTOR))
-            scoring.replace_flags(scoring.score_payments(self._payment_features(), detector), self.work, self.run_time)
+            scored = scoring.score_payments(self._payment_features(), detector, if_outlier=FLAG_DETAILS)
+            scoring.replace_flags(scored, self.work, self.run_time)
             self.on_progress(FLAGS_WRITTEN)
         scoring.score_vendors(_profiles_of(release), self._risk_model, self.work, self.run_time)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -27,9 +28,14 @@ from remitwatch.sources.scratch import materialize
 from remitwatch.sources.store import Release, TableStore
 
 
-def score_payments(features: DataFrame, detector: IsolationForestModel) -> DataFrame:
-    """Every payment's raw and batch-scaled score. The forest runs once; its output is stored."""
-    scored = materialize(features.select(*kept_with_scores(features), detector.raw_score().alias("raw_score")))
+def score_payments(features: DataFrame, detector: IsolationForestModel, if_outlier: Sequence[str] = ()) -> DataFrame:
+    """Every payment's raw and batch-scaled score. The forest runs once; its output is stored.
+
+    The columns in ``if_outlier`` are stored for the outliers alone, and are null on all other payments.
+    """
+    details = {name: F.when(F.col("is_outlier"), F.col(name)) for name in if_outlier}
+    judged = detector.transform(features).withColumns(details)
+    scored = materialize(judged.select(*kept_with_scores(features), "raw_score"))
     return normalize_anomaly_score(detector.apply_cutoff(scored))
 
 

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from remitwatch.operators import features
+from remitwatch.operators import features, scores
 from remitwatch.operators.warehouse import enrich_payments, ledger_profiles, vendor_stats
-from remitwatch.plans import training
+from remitwatch.plans import scoring, training
+from remitwatch.queries.workspace import Workspace
 from remitwatch.sources.tables import read_ledger
-from tests.ledgers import AS_OF
+from tests.ledgers import AS_OF, RUN_TIME
 from tests.support import assert_same_rows
 
 
@@ -39,3 +40,15 @@ def test_training_both_models_stores_the_payments_once(spark, awkward_dir, writt
     monkeypatch.setattr(training, "train_models", read_both_inputs)
     assert_same_rows(training.train_on_ledger(ledger, None, AS_OF), ledger_profiles(ledger, AS_OF))
     assert sum("payment_id" in rows.columns for rows in written) == 1
+
+
+def test_flags_and_worst_scores_need_the_details_of_outliers_alone(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, awkward_dir, str(tmp_path))
+    stored = workspace.payment_features()
+    detector = workspace.detector(stored)
+    whole, lean = (scoring.score_payments(stored, detector, details) for details in ((), scores.FLAG_DETAILS))
+
+    assert_same_rows(scores.flagged_payments(lean, RUN_TIME), scores.flagged_payments(whole, RUN_TIME))
+    assert_same_rows(scores.vendor_worst_anomaly(lean), scores.vendor_worst_anomaly(whole))
+    detailed = lean.dropna("all", subset=scores.FLAG_DETAILS)
+    assert 0 < detailed.count() == whole.filter("is_outlier").count() < lean.count() == stored.count()
