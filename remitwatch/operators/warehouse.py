@@ -169,15 +169,21 @@ def ledger_profiles(ledger: Ledger, as_of: date) -> DataFrame:
 
 
 def derived_relations(
-    ledger: Ledger, as_of: date, scope: Sequence[str] = (), enriched: DataFrame | None = None, store_stats: bool = False
+    ledger: Ledger,
+    as_of: date,
+    scope: Sequence[str] = (),
+    enriched: DataFrame | None = None,
+    store_stats: bool = False,
+    stats_from: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The three relations built on the business tables, under the names that the quality checks use.
 
     Pass ``enriched`` if it is stored already. With ``store_stats`` the payments are aggregated once, now.
+    ``stats_from`` holds the same enriched payments in a form that is cheaper to aggregate.
     """
     if enriched is None:
         enriched = enrich_payments(ledger.payments, ledger.invoices, scope)
-    stats = vendor_stats(enriched, ledger.purchase_orders, as_of, scope)
+    stats = vendor_stats(enriched if stats_from is None else stats_from, ledger.purchase_orders, as_of, scope)
     if store_stats:
         stats = materialize(stats)
     summary = vendor_summary(ledger.vendor_master, stats, scope)

@@ -22,14 +22,16 @@ class GateClosedError(RuntimeError):
 
 
 @scratch_scope()
-def build_warehouse(raw: Ledger, store: TableStore, as_of: date, enriched: DataFrame | None = None) -> Release:
+def build_warehouse(
+    raw: Ledger, store: TableStore, as_of: date, enriched: DataFrame | None = None, stats_from: DataFrame | None = None
+) -> Release:
     """Replace the unscored vendor summary, the flag table, which starts empty, and six views for SQL in this session.
 
     The vendor statistics are stored behind their view, so that the payments are aggregated only once.
-    Pass ``enriched`` payments if they are stored as well.
+    Pass ``enriched`` payments if they are stored as well, or ``stats_from`` if only what the statistics read is.
     """
     staged = stage_ledger(raw)
-    derived = derived_relations(staged, as_of, enriched=enriched, store_stats=True)
+    derived = derived_relations(staged, as_of, enriched=enriched, store_stats=True, stats_from=stats_from)
     tables = {STATS: derived["stats"], SUMMARY: derived["summary"], FLAGS: empty_flags(store.spark)}
     release = store.publish(replace=tables)
 

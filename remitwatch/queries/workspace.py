@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from remitwatch.models.isolation_forest import IsolationForestModel
 from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegistry
 from remitwatch.models.risk_forest import VendorRiskModel
+from remitwatch.operators.features import RECORDED, recorded_payments
 from remitwatch.operators.scores import SHOWN_IN_FLAGS, normalize_anomaly_score
 from remitwatch.operators.warehouse import vendor_profiles
 from remitwatch.plans import scoring, training
@@ -58,9 +59,9 @@ class Workspace:
             training.train_risk_classifier(profiles, self.registry, evaluate=False)
         return self.registry.load(RISK_SCORER)
 
-    def score_payments(self) -> DataFrame:
+    def score_payments(self, features: DataFrame | None = None) -> DataFrame:
         """Training takes its cutoff from a stored pass of the forest over all payments, which then serves here too."""
-        features = self.payment_features()
+        features = self.payment_features() if features is None else features
         if not self._trains:
             return scoring.score_payments(features, self.detector(features))
         location = self.registry.new_location(ANOMALY_DETECTOR)
@@ -72,15 +73,19 @@ class Workspace:
     def flag_payments(self) -> Release:
         return scoring.replace_flags(self.score_payments(), self.store, self.run_time)
 
-    def build_warehouse(self) -> DataFrame:
+    def build_warehouse(self, stats_from: DataFrame | None = None) -> DataFrame:
         """Rebuild the unscored warehouse. Returns the paid vendors' profiles."""
-        build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date())
+        build_warehouse(read_ledger(self.spark, self.data_dir), self.store, self.run_time.date(), stats_from=stats_from)
         return self._warehouse_profiles()
 
     @scratch_scope()
     def score_vendors(self) -> Release:
         """Build the warehouse and fill its flags and scores. The two models' work runs side by side."""
-        both = [lambda: self.risk_model(self.build_warehouse()), self.score_payments]
+        features = self.payment_features(RECORDED)
+        both = [
+            lambda: self.risk_model(self.build_warehouse(recorded_payments(features))),
+            lambda: self.score_payments(features.drop(*set(RECORDED).difference(SHOWN_IN_FLAGS))),
+        ]
         risk_model, scored_payments = concurrently(self.spark, both)
         scoring.replace_flags(scored_payments, self.store, self.run_time)
         return scoring.score_vendors(self._warehouse_profiles(), risk_model, self.store, self.run_time)

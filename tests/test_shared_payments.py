@@ -52,3 +52,8 @@ def test_flags_and_worst_scores_need_the_details_of_outliers_alone(spark, awkwar
     assert_same_rows(scores.vendor_worst_anomaly(lean), scores.vendor_worst_anomaly(whole))
     detailed = lean.dropna("all", subset=scores.FLAG_DETAILS)
     assert 0 < detailed.count() == whole.filter("is_outlier").count() < lean.count() == stored.count()
+
+
+def test_scoring_the_vendors_joins_the_invoices_once(spark, awkward_dir, tmp_path, written):
+    Workspace(spark, awkward_dir, str(tmp_path)).score_vendors()
+    assert sum(any("invoices.parquet" in path for path in rows.inputFiles()) for rows in written) == 1
