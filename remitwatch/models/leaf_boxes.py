@@ -18,8 +18,8 @@ from remitwatch.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _WORD = 64
-# Rows per step, chosen so that the working arrays stay in the processor's cache.
-_ROWS_PER_STEP = 128
+# The words of all rows in one step, chosen so that the working arrays stay in the processor's cache.
+_WORDS_PER_STEP = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -56,18 +56,24 @@ class LeafIndex:
 
     def total_outputs(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """For each row, the sum over all trees of its leaf's outputs."""
-        lookups = [
+        (first_fitting, first_ranges), *others = [
             (fitting, np.searchsorted(edges, column))
             for (edges, fitting), column in zip(self._features, columns, strict=True)
         ]
         totals = np.empty((len(columns[0]), len(self._outputs)))
-        for start in range(0, len(totals), _ROWS_PER_STEP):
-            rows = slice(start, start + _ROWS_PER_STEP)
-            reached, *others = (fitting.take(ranges[rows], axis=0) for fitting, ranges in lookups)
-            for other in others:
-                reached &= other
-            slots = self._word_starts + np.bitwise_count(reached - 1)
-            totals[rows] = self._outputs.take(slots, axis=1).sum(axis=2).T
+        step = max(_WORDS_PER_STEP // len(self._word_starts), 1)
+        # All steps share two arrays. No index is out of range, but ``take`` writes in place only if it need not check.
+        working = np.empty((2, step, len(self._word_starts)), np.uint64)
+        for start in range(0, len(totals), step):
+            rows = slice(start, start + step)
+            reached, spare = working[:, : len(totals) - start]
+            first_fitting.take(first_ranges[rows], axis=0, out=reached, mode="clip")
+            for fitting, ranges in others:
+                reached &= fitting.take(ranges[rows], axis=0, out=spare, mode="clip")
+            reached -= 1
+            slots = np.add(self._word_starts, np.bitwise_count(reached), out=reached.view(np.int64))
+            for number, outputs in enumerate(self._outputs):
+                totals[rows, number] = outputs.take(slots, out=spare.view(np.float64), mode="wrap").sum(axis=1)
         return totals
 
 

@@ -75,12 +75,21 @@ def payment_features(enriched: DataFrame, payments: DataFrame, *carried: str) ->
 
     ``payments`` holds the same payments in whatever form is cheapest to scan, with or without their invoices.
     """
+    return features_of_measured(measure_payments(enriched, payments), *carried)
+
+
+def measure_payments(enriched: DataFrame, payments: DataFrame) -> DataFrame:
+    """The half of ``payment_features`` that shuffles: add the vendor's moments and ``daily_payment_count``."""
     figures = vendor_figures(payments)
     measured = balanced_lookup(enriched, figures, ["vendor_id"], "payment_id", keys_from=payments, text_id="vendor_id")
     vendor, day = F.col("vendor_id"), F.col("payment_date")
     on_the_day = F.when(vendor.isNotNull() & day.isNotNull(), F.coalesce(F.try_element_at("busy_days", day), F.lit(1)))
-    counted = measured.withColumn("daily_payment_count", on_the_day)
-    return impute_payment_features(counted).select("payment_id", *carried, *PAYMENT_FEATURES)
+    return measured.withColumn("daily_payment_count", on_the_day).drop("busy_days")
+
+
+def features_of_measured(measured: DataFrame, *carried: str) -> DataFrame:
+    """The half of ``payment_features`` that follows ``measure_payments``, row by row."""
+    return impute_payment_features(measured).select("payment_id", *carried, *PAYMENT_FEATURES)
 
 
 def recorded_payments(features: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,9 @@ from remitwatch.functions.constants import constant
 from remitwatch.functions.dates import local_timestamp
 from remitwatch.functions.numbers import or_zero
 from remitwatch.operators.joins import balanced_lookup, lookup, union_all
+from remitwatch.operators.uniqueness import proven_unique
 from remitwatch.schemas import INVOICES, PAYMENTS, PURCHASE_ORDERS, RAW_TABLES, VENDORS, Ledger, RawTable
-from remitwatch.session import concurrently
+from remitwatch.session import concurrently, fits_broadcast
 from remitwatch.sources.scratch import materialize
 
 ACCEPTED_VALUES = {
@@ -160,17 +162,22 @@ def unaccepted_values(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def quality_report(
-    relations: Mapping[str, DataFrame], checks: Sequence[Check] = GATE_CHECKS, scopes: DataFrame | None = None
+    relations: Mapping[str, DataFrame],
+    checks: Sequence[Check] = GATE_CHECKS,
+    scopes: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """One row per check with its failures and status, and whether no check at all is an error.
 
-    With ``scopes``, such as a table of drop ids, every scope gets a full report of its own.
+    With ``scopes``, such as a table of drop ids, every scope gets a full report of its own. If the relations are
+    ``stored``, and so cheap to scan again, a large one is grouped by its key only where the key's hashes repeat.
     """
     scope = scopes.columns if scopes is not None else []
     passes = defaultdict(dict)
     for number, check in enumerate(checks):
         passes[check.relation, _grouping_for(check, checks)][number] = check
-    parts = [_count_failures(relations, *target, numbered, scope) for target, numbered in passes.items()]
+    passed = _passed_by_hashes(relations, checks) if stored else ()
+    parts = [_count_failures(relations, *target, numbered, scope, passed) for target, numbered in passes.items()]
     if scopes is not None:
         # A scope without any failure must still get its report.
         parts.append(scopes.withColumns({"number": F.lit(0), "failures": F.lit(0)}))
@@ -200,12 +207,25 @@ def _grouping_for(check: Check, checks: Sequence[Check]) -> str:
     return check.column if check.column in needed or not needed else needed[0]
 
 
+def _passed_by_hashes(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> list[Check]:
+    """The uniqueness checks on large relations that are certain to find nothing."""
+    costly = [check for check in checks if check.kind == "unique" and not fits_broadcast(relations[check.relation])]
+    verdicts = proven_unique([relations[check.relation].select(check.column) for check in costly])
+    return [check for check, is_unique in zip(costly, verdicts, strict=True) if is_unique]
+
+
 def _count_failures(
-    relations: Mapping[str, DataFrame], relation: str, column: str, checks: Mapping[int, Check], scope: Sequence[str]
+    relations: Mapping[str, DataFrame],
+    relation: str,
+    column: str,
+    checks: Mapping[int, Check],
+    scope: Sequence[str],
+    passed: Collection[Check],
 ) -> DataFrame:
     """Answer several checks in one aggregation by a column, after which a hot value is a single row."""
     counts = [_failures_in_group(check).cast("bigint").alias(f"check_{number}") for number, check in checks.items()]
-    values = relations[relation].groupBy(*scope, column).agg(*counts)
+    suspect = reduce(or_, (_may_fail(check) for check in checks.values() if check not in passed), F.lit(False))
+    values = relations[relation].filter(suspect).groupBy(*scope, column).agg(*counts)
     for number, check in checks.items():
         if check.kind == "relationship":
             known = relations[check.parent].select(*scope, column).distinct().withColumn("is_known", F.lit(True))
@@ -216,20 +236,29 @@ def _count_failures(
     return values.select(*scope, F.inline(F.array(*outcomes))).filter(F.col("failures") > 0)
 
 
+def _may_fail(check: Check) -> Column:
+    """The rows that a check has to see: those that fail it, if a single row can tell, and otherwise all."""
+    value = F.col(check.column)
+    match check.kind:
+        case "not_null":
+            return value.isNull()
+        case "range":
+            return ~value.between(*check.values)
+    return F.lit(True)
+
+
 def _failures_in_group(check: Check) -> Column:
     """Aggregate: a check's failures in one group of rows. A relationship's count only if the parent lacks the key."""
     value = F.col(check.column)
     match check.kind:
         case "unique":
             return F.count(value) > 1
-        case "not_null":
-            return F.count_if(value.isNull())
+        case "not_null" | "range":
+            return F.count_if(_may_fail(check))
         case "relationship":
             return F.count(value)
         case "accepted_values":
             return F.bool_or(~value.isin(*check.values))
-        case "range":
-            return F.count_if(~value.between(*check.values))
     raise ValueError(f"Unknown kind of check: {check.kind!r}")
 
 

@@ -39,6 +39,10 @@ MODEL_COLUMNS = {
     "shap_values": "string",
     "scored_at": "timestamp_ntz",
 }
+ENRICHED_COLUMNS = (
+    *("payment_id", "vendor_id", "invoice_id", "payment_date", "amount", "is_disputed"),
+    *("due_date", "invoice_date", "invoice_status", "days_late", "payment_to_invoice_ratio"),
+)
 
 
 def enrich_payments(payments: DataFrame, invoices: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -69,9 +73,7 @@ def enrich_few_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def enriched_view(enriched: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The columns of enriched payments that analysts see."""
-    own = ["payment_id", "vendor_id", "invoice_id", "payment_date", "amount", "is_disputed"]
-    added = ["due_date", "invoice_date", "invoice_status", "days_late", "payment_to_invoice_ratio"]
-    return enriched.select(*scope, *own, *added)
+    return enriched.select(*scope, *ENRICHED_COLUMNS)
 
 
 def payment_tallies(counted: Column | bool = True) -> list[Column]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from remitwatch.functions.numbers import money_sum
 from remitwatch.operators.staging import fill_defaults
+from remitwatch.operators.warehouse import ENRICHED_COLUMNS
 from remitwatch.plans.names import ENRICHED, FLAGS, STATS, SUMMARY
 from remitwatch.schemas import INVOICES, PAYMENTS, PURCHASE_ORDERS, VENDORS
 from remitwatch.sources.files import absolute
@@ -35,7 +36,8 @@ def publish_names(namespace: str, work: Release, published: Release) -> None:
     spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": namespace, "folder": home})
     for view, table in VIEWS.items():
         files = folder(work, table).replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS SELECT * FROM parquet.`{files}`")
+        shown = ", ".join(ENRICHED_COLUMNS) if table == ENRICHED else "*"
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{view} AS SELECT {shown} FROM parquet.`{files}`")
     for table in (SUMMARY, FLAGS):
         name, location = f"{namespace}.{table}", folder(published, table)
         if spark.catalog.tableExists(name):

@@ -16,7 +16,7 @@ from remitwatch.models.registry import ANOMALY_DETECTOR, RISK_SCORER, ModelRegis
 from remitwatch.models.risk_forest import VendorRiskModel
 from remitwatch.models.text import ECHO_MODEL, TextModel
 from remitwatch.operators.briefs import model_portfolio
-from remitwatch.operators.features import payment_features
+from remitwatch.operators.features import features_of_measured, measure_payments
 from remitwatch.operators.quality import kept_rows, screen_ledger, set_aside_rows
 from remitwatch.operators.scores import FLAG_DETAILS, SHOWN_IN_FLAGS
 from remitwatch.operators.warehouse import enrich_payments, enriched_view, vendor_profiles
@@ -24,17 +24,7 @@ from remitwatch.plans import scoring
 from remitwatch.plans.catalog import publish_names
 from remitwatch.plans.digest import compose_digest, new_log_rows
 from remitwatch.plans.loading import load_ledger_files
-from remitwatch.plans.names import (
-    DIGEST_LOG,
-    ENRICHED,
-    FEATURES,
-    FLAGS,
-    QUALITY_REPORT,
-    QUARANTINE,
-    STATS,
-    SUMMARY,
-    WORST_ANOMALIES,
-)
+from remitwatch.plans.names import DIGEST_LOG, ENRICHED, FLAGS, QUALITY_REPORT, QUARANTINE, STATS, SUMMARY, WORST_ANOMALIES
 from remitwatch.plans.training import train_models
 from remitwatch.plans.warehouse import build_warehouse, require_open_gate, run_quality_gate
 from remitwatch.schemas import PAYMENTS, RAW_TABLES, TABLE_SCHEMAS, Ledger
@@ -46,7 +36,7 @@ from remitwatch.sources.tables import has_table, read_ledger, read_table
 STAGES = ("load", "transform", "gate", "score", "explain", "digest")
 FLAGS_WRITTEN = "flags written"
 # The tables of a run that are as large as its input.
-BULK_TABLES = (*(table.name for table in RAW_TABLES), ENRICHED, FEATURES)
+BULK_TABLES = (*(table.name for table in RAW_TABLES), ENRICHED)
 
 log = logging.getLogger(__name__)
 
@@ -130,12 +120,7 @@ class DailyRun:
         return self.registry.load(RISK_SCORER, self._version_of(RISK_SCORER))
 
     def _payment_features(self) -> DataFrame:
-        """Built once per run, by training or by scoring, whichever comes first."""
-        release = self.work.latest()
-        if FEATURES not in release:
-            enriched = release.read(ENRICHED)
-            release = self.work.publish(replace={FEATURES: payment_features(enriched, enriched, *SHOWN_IN_FLAGS)})
-        return release.read(FEATURES)
+        return features_of_measured(self.work.read(ENRICHED), *SHOWN_IN_FLAGS)
 
     def _load(self, _: Release) -> None:
         screened = screen_ledger(read_input(self.spark, self.input_dir, self.run_time, self.work))
@@ -144,15 +129,16 @@ class DailyRun:
         self.work.publish(replace={**kept, QUARANTINE: set_aside_rows(screened)})
 
     def _transform(self, release: Release) -> None:
-        # Three stages read the payments joined to their invoices, which is the day's largest shuffle.
+        # One copy serves the warehouse, the gate and the outlier model. Having met their vendors' figures, its payments
+        # lie together by vendor, so the statistics shuffle next to nothing.
         ledger = _ledger_of(release)
         enriched = enriched_view(enrich_payments(use_all_cores(ledger.payments), ledger.invoices))
-        stored = self.work.publish(replace={ENRICHED: enriched}).read(ENRICHED)
+        stored = self.work.publish(replace={ENRICHED: measure_payments(enriched, ledger.payments)}).read(ENRICHED)
         build_warehouse(ledger, self.work, self.run_time.date(), stored)
 
     def _gate(self, release: Release) -> None:
         derived = {"enriched": release.read(ENRICHED), "stats": release.read(STATS), "summary": release.read(SUMMARY)}
-        require_open_gate(run_quality_gate(_ledger_of(release), derived, self.work))
+        require_open_gate(run_quality_gate(_ledger_of(release), derived, self.work, stored=True))
 
     def _score(self, release: Release) -> None:
         if WORST_ANOMALIES not in release:

@@ -22,9 +22,10 @@ from remitwatch.sources.store import Release, TableStore
 def compose_digest(portfolio: Portfolio, model: TextModel) -> dict[str, str | None] | None:
     """The day's narrative and its author, or ``None`` if no vendor is high risk.
 
-    The one short prompt is sent from here rather than from a task, which Spark might run twice.
+    The one short prompt is sent from here rather than from a task, which Spark might run twice. The portfolio
+    should be built on stored tables: it is read once for its counts and once for its high-risk vendors' texts.
     """
-    facts = digest_prompt(portfolio.stored()).first()
+    facts = digest_prompt(portfolio).first()
     if facts is None:
         return None
     return {"narrative": model.reply(facts["prompt"]), "model_version": model.model_version, "provider": model.provider}

@@ -1,7 +1,6 @@
 """Names of the tables that more than one job reads or writes."""
 
 ENRICHED = "enriched_payments"
-FEATURES = "payment_features"
 STATS = "vendor_statistics"
 SUMMARY = "vendor_risk_summary"
 FLAGS = "payment_anomaly_flags"

@@ -41,9 +41,14 @@ def build_warehouse(
     return release
 
 
-def run_quality_gate(ledger: Ledger, derived: Mapping[str, DataFrame], store: TableStore) -> Release:
-    """Publish the full report of the checks on a ledger and its ``derived_relations``, whatever it says."""
-    return store.publish(replace={QUALITY_REPORT: quality_report({**ledger.by_name(), **derived})})
+def run_quality_gate(
+    ledger: Ledger, derived: Mapping[str, DataFrame], store: TableStore, stored: bool = False
+) -> Release:
+    """Publish the full report of the checks on a ledger and its ``derived_relations``, whatever it says.
+
+    Checking their keys costs less if all of them are ``stored``.
+    """
+    return store.publish(replace={QUALITY_REPORT: quality_report({**ledger.by_name(), **derived}, stored=stored)})
 
 
 def require_open_gate(release: Release) -> None:

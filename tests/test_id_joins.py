@@ -34,3 +34,9 @@ def test_each_payment_meets_its_own_invoice_whatever_the_hashes(spark, awkward_d
 
 def test_payments_and_vendor_figures_are_sorted_by_a_hash(spark, awkward_dir):
     assert first_sort_keys(spark, read_payment_features, awkward_dir) == ["xxhash64"] * 4
+
+
+def test_the_hash_is_the_only_sort_key(spark, awkward_dir):
+    with settings(spark, UNBROADCAST):
+        sorts = re.findall(r"Sort \[.*", executed_plan(read_payment_features(spark, awkward_dir)))
+    assert [sort.count(" ASC ") for sort in sorts] == [1] * 4

@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from remitwatch.operators import features, scores
-from remitwatch.operators.warehouse import enrich_payments, ledger_profiles, vendor_stats
+from remitwatch.operators.warehouse import enrich_payments, enriched_view, ledger_profiles, vendor_stats
 from remitwatch.plans import scoring, training
+from remitwatch.plans.daily import DailyRun
+from remitwatch.plans.names import ENRICHED
 from remitwatch.queries.workspace import Workspace
 from remitwatch.sources.tables import read_ledger
 from tests.ledgers import AS_OF, RUN_TIME
@@ -57,3 +59,17 @@ def test_flags_and_worst_scores_need_the_details_of_outliers_alone(spark, awkwar
 def test_scoring_the_vendors_joins_the_invoices_once(spark, awkward_dir, tmp_path, written):
     Workspace(spark, awkward_dir, str(tmp_path)).score_vendors()
     assert sum(any("invoices.parquet" in path for path in rows.inputFiles()) for rows in written) == 1
+
+
+def test_the_daily_run_stores_the_joined_payments_once_and_no_vendor_texts(spark, awkward_dir, tmp_path, written):
+    run = DailyRun(spark, awkward_dir, str(tmp_path), f"{tmp_path}/models", RUN_TIME, namespace="one_copy")
+    run.train_models(evaluate=False)
+    run.run()
+    assert sum({"payment_id", "days_late"} <= set(rows.columns) for rows in written) == 1
+    assert not any("risk_text" in rows.columns for rows in written)
+
+    payments = run.work.read("payments")
+    enriched = enriched_view(enrich_payments(payments, run.work.read("invoices")))
+    assert_same_rows(spark.table("one_copy.int_vendor_payment_joined"), enriched)
+    stored = features.features_of_measured(run.work.read(ENRICHED))
+    assert_same_rows(stored, features.payment_features(enriched, enriched))
